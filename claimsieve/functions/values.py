@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(19,4)"
@@ -18,20 +18,32 @@ AMOUNT_PATTERN = r"\A[+-]?(?:[0-9]{1,14}(?:\.[0-9]*)?|\.[0-9]+)\z"
 LINE_NUMBER_PATTERN = r"\A[+-]?[0-9]{1,9}\z"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The columns that hold numbers as text, and the names of their values.
+AMOUNTS = {"service_paid_amount": "paid", "allowed_amount": "allowed", "submitted_amount": "submitted"}
+NUMBERS = {"claim_line": "line_number", **AMOUNTS}
 
-def _number(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(pattern), text).when(text == "", "0").cast(data_type)
 
+def _number(text: str, pattern: str, data_type: str) -> Column:
+    return F.expr(f"cast(case when {text} rlike r'{pattern}' then {text} when {text} = '' then '0' end as {data_type})")
 
-def amount(text: Column | str) -> Column:
+
+def amount(column: str) -> Column:
     """Read money such as ``$1,234.50`` to four decimals; blank text is 0."""
-    bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    return _number(F.trim(bare), AMOUNT_PATTERN, AMOUNT_TYPE)
+    return _number(f"trim(replace(replace({column}, '$'), ','))", AMOUNT_PATTERN, AMOUNT_TYPE)
 
 
-def line_number(text: Column | str = "claim_line") -> Column:
+def line_number(column: str) -> Column:
     """Read a line number such as ``003`` as an integer; blank text is 0."""
-    return _number(F.trim(text), LINE_NUMBER_PATTERN, "int")
+    return _number(f"trim({column})", LINE_NUMBER_PATTERN, "int")
+
+
+def with_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_number``, ``paid``, ``allowed`` and ``submitted`` to claim lines.
+
+    Each is converted once per line however many tests use it, and not at all if none does.
+    """
+    amounts = {value: amount(column) for column, value in AMOUNTS.items()}
+    return lines.withColumns({"line_number": line_number("claim_line"), **amounts})
 
 
 def strict_date(text: Column) -> Column:

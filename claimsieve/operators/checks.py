@@ -5,7 +5,6 @@ Wherever a check takes an expression, it takes a ``Column`` or Spark SQL text su
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -85,14 +84,14 @@ class NullCheck(LineCheck):
 class ConditionalCheck(LineCheck):
     """Fails a line whose ``match`` is among ``values`` and whose ``check`` meets ``condition``.
 
-    ``condition`` is the SQL that follows the checked value, such as ``!= 0`` or ``is null``.
+    Both are SQL: ``check`` such as ``paid - allowed``, and ``condition`` what follows it, such as ``> 0``.
     """
 
     category = "conditional_value_check"
 
     match: Expression
     values: Sequence[object]
-    check: Expression
+    check: str
     condition: str
     ignore_case: bool = False
 
@@ -103,10 +102,8 @@ class ConditionalCheck(LineCheck):
         match, values = _column(self.match), list(self.values)
         if self.ignore_case:
             match, values = loose_form(match), [loose_form(F.lit(value)) for value in values]
-        checked = f"_checked_{uuid.uuid4().hex[:8]}"
         # CASE, not AND: only then is a strict cast in ``check`` sure to skip the lines that do not match.
-        lines = lines.withColumn(checked, F.when(match.isin(values), _column(self.check)))
-        return lines, match.isin(values) & F.expr(f"{checked} {self.condition}")
+        return lines, F.when(match.isin(values), F.expr(f"({self.check}) {self.condition}"))
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)

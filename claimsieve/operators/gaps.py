@@ -1,4 +1,4 @@
-"""Gaps in the line numbers of claims.
+"""Gaps in the ``line_number`` of claims; lines without one are left out.
 
 Sorting each claim would hand a placeholder claim number, with all its lines, to one task. Here the
 number line is cut into blocks, and only one summary per block is ever brought together.
@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import line_number
-
 # Numbers per bit mask. With one more bit for the number just before the block, it fits a signed long.
 MASK_WIDTH = 62
 HOME_BLOCK = 0
@@ -29,11 +27,6 @@ _RUN_BREAKS = f"({_PREDECESSOR_PRESENT} & ~{_PRESENT})"
 _GAPS = f"bit_count({_RUN_STARTS}) - int(block = {HOME_BLOCK})"
 
 
-def numbered(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
-    """Return the claim and ``line_number`` of the lines whose number is readable."""
-    return lines.select(*claim_key, line_number().cast("long").alias("line_number")).where("line_number is not null")
-
-
 def number_masks(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     """Fold each claim's line numbers into one bit mask per block. Works on streams, too.
 
@@ -41,13 +34,16 @@ def number_masks(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     the claim does, and holds the claim's ``lowest`` and ``highest`` number.
     """
     blocks = F.expr(
-        f"if(line_number between 0 and {MASK_WIDTH - 2}, array({HOME_BLOCK}L),"
-        f" array({HOME_BLOCK}L, floor(line_number / {MASK_WIDTH}), floor((line_number + 1) / {MASK_WIDTH})))"
+        f"""case
+            when line_number >= 0 and line_number + 1 < {MASK_WIDTH} then array({HOME_BLOCK}L)
+            when line_number is not null
+                then array({HOME_BLOCK}L, floor(line_number / {MASK_WIDTH}), floor((line_number + 1) / {MASK_WIDTH}))
+        end"""
     )
     offset = f"line_number + 1 - block * {MASK_WIDTH}"
     bit = F.expr(f"if({offset} between 0 and {MASK_WIDTH}, shiftleft(1L, int({offset})), 0L)")
     return (
-        numbered(lines, claim_key)
+        lines.selectExpr(*claim_key, "bigint(line_number) as line_number")
         .withColumn("block", F.explode(blocks))
         .groupBy(*claim_key, "block")
         .agg(F.bit_or(bit).alias("mask"), F.min("line_number").alias("lowest"), F.max("line_number").alias("highest"))
@@ -73,14 +69,15 @@ def describe_gaps(masks: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_arrays(numbers: DataFrame, claim_key: Sequence[str]) -> DataFrame:
-    block = F.floor(F.col("line_number") / ARRAY_WIDTH).alias("block")
-    return numbers.groupBy(*claim_key, block).agg(F.sort_array(F.collect_set("line_number")).alias("numbers"))
+def _number_arrays(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
+    block = F.expr(f"floor(line_number / {ARRAY_WIDTH}) as block")
+    numbers = F.expr("sort_array(collect_set(bigint(line_number))) as numbers")
+    return lines.where("line_number is not null").groupBy(*claim_key, block).agg(numbers)
 
 
 def list_gaps(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     """Return ``line_before``, ``line_after`` and ``missing_lines`` of every gap."""
-    arrays = _number_arrays(numbered(lines, claim_key), claim_key)
+    arrays = _number_arrays(lines, claim_key)
     neighbours = F.expr("arrays_zip(numbers, slice(numbers, 2, size(numbers)))")
     within = arrays.select(*claim_key, F.inline(neighbours).alias("line_before", "line_after"))
     between = arrays.select(
@@ -97,7 +94,7 @@ def list_gaps(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
 
 def number_ranks(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     """Return each claim's distinct line numbers with their ``rank`` in numeric order, from 0."""
-    arrays = _number_arrays(numbered(lines, claim_key), claim_key)
+    arrays = _number_arrays(lines, claim_key)
     earlier = Window.partitionBy(*claim_key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = arrays.select(*claim_key, "block", F.sum(F.size("numbers")).over(earlier).alias("offset"))
     return (

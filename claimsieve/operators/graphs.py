@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import join_lookup
-from claimsieve.session import materialize
+from claimsieve.session import materialize, materialize_counting
 
 # The most links that one task holds in memory at a time.
 LINKS_PER_CHUNK = 2_000_000
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Unlike a plain repartition, rebalancing splits the partition of a node with very many links.
         roots = both_ways.hint("rebalance", "source").mapInArrow(_contraction(len(levels)), "node long, root long")
         nodes = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        nodes, split_nodes = _materialize_counting(nodes, F.size("roots") > 1)
+        nodes, split_nodes = materialize_counting(nodes, F.size("roots") > 1)
         levels.append(nodes.select("node", F.col("roots")[0].alias("component")))
         if not split_nodes:
             break
@@ -103,7 +103,7 @@ def follow_parents(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     Every pass jumps to the ancestor's ancestor, which doubles the distance covered.
     """
     chains = links.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long"), "ended": F.lit(False)})
-    chains, unfinished = _materialize_counting(chains, ~F.col("ended"))
+    chains, unfinished = materialize_counting(chains, ~F.col("ended"))
     while unfinished:
         ahead = chains.selectExpr(*scope, "node as root", "root as next_root", "depth as more", "ended as next_ended")
         jumped = join_lookup(chains, ahead, [*scope, "root"]).selectExpr(
@@ -113,15 +113,8 @@ def follow_parents(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             "nvl(next_ended, true) as ended",
         )
         unfinished_before = unfinished
-        chains, unfinished = _materialize_counting(jumped, ~F.col("ended"))
+        chains, unfinished = materialize_counting(jumped, ~F.col("ended"))
         # While any chain that ends is unfinished, the shortest one finishes; so the rest are loops.
         if unfinished == unfinished_before:
             break
     return chains.selectExpr(*links.columns, "if(ended, root, null) as root", "if(ended, int(depth), null) as depth")
-
-
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Store ``rows`` and count, in the same job, those that meet ``condition``."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
-    return stored, observation.get.get("matches", 0)

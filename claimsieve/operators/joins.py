@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimsieve.session import materialize_counting
+
 # Session settings: the most bytes to broadcast, and the rows of one key that a join task should get.
 BROADCAST_LIMIT = "spark.claimsieve.join.broadcastLimit"
 ROWS_PER_TASK = "spark.claimsieve.join.rowsPerTask"
@@ -17,6 +19,9 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 # Only the heaviest keys are split. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
+# Hot keys are found in a sample that holds about this many rows for each task's worth of a key.
+SAMPLED_ROWS_PER_TASK = 100
+
 _ROW_OVERHEAD = 32
 _FIELD_WIDTH = 8
 
@@ -43,30 +48,39 @@ def is_small(rows: DataFrame) -> bool:
     # The optimizer's figure comes from compressed file sizes, hence the wide margin.
     if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * 16 < limit:
         return True
-    width = sum((_width(field) for field in rows.schema), F.lit(_ROW_OVERHEAD).cast("long"))
-    return (rows.agg(F.sum(width)).collect()[0][0] or 0) < limit
+    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"nvl(sum({_ROW_OVERHEAD}L + {width}), 0)").collect()[0][0] < limit
 
 
-def _width(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.lit(_FIELD_WIDTH)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_WIDTH
+def _width(value: str, kind: T.DataType) -> str:
+    """Return SQL for roughly the bytes that ``value`` takes in memory."""
+    if isinstance(kind, T.StructType):
+        return " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        return _width(f"to_json({value})", T.StringType())
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"{_FIELD_WIDTH} + nvl(octet_length({value}), 0)"
+    return str(_FIELD_WIDTH)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     rows_per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    # Two integers per hot key: a few megabytes at most, whatever the keys hold.
-    hot_keys = (
-        facts.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_pieces"))
+    # The sample only decides how keys are spread; every row is joined. It is stored so that both sides
+    # agree on it, and at two integers per hot key it takes a few megabytes at most.
+    hot_keys, hot_key_count = materialize_counting(
+        facts.select(key_hash)
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_pieces"))
         .where("_pieces > 1")
-        .orderBy(F.desc("_pieces"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
+        .orderBy(F.desc("_pieces"))
+        .limit(MAX_HOT_KEYS),
+        F.lit(True),
     )
+    if not hot_key_count:
+        return facts.join(lookup, list(on), how)
 
     def with_pieces(rows: DataFrame) -> DataFrame:
         return rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left").fillna(1, ["_pieces"])

@@ -44,7 +44,8 @@ class CodeList:
         """
         if self.per:
             name = _helper_name()
-            lines = join_lookup(lines, self.table.groupBy(*self.per).agg(self._has_null_entry().alias(name)), self.per)
+            lists = self.table.groupBy(*self.per).agg(F.bool_or(F.isnull(self.column)).alias(name))
+            lines = join_lookup(lines, lists, self.per)
             has_null = F.col(name)
         elif self._has_null is False:
             has_null = F.lit(False)
@@ -59,13 +60,11 @@ class CodeList:
             missing &= F.expr(f"{code} is not null and {listed} is null")
         return lines, has_null.isNull() | missing
 
-    def _has_null_entry(self) -> Column:
-        return F.bool_or(F.isnull(self.column))
-
     @cached_property
     def _has_null(self) -> bool | None:
         """Whether an entry is null; ``None`` if the list is empty."""
-        return self.table.agg(self._has_null_entry()).collect()[0][0]
+        least = self.table.select(self.column).orderBy(F.asc_nulls_first(self.column)).head()
+        return None if least is None else least[0] is None
 
 
 def _helper_name() -> str:

@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import verdicts
 from claimsieve.functions.times import utc_day
-from claimsieve.functions.values import amount, ascii_upper
+from claimsieve.functions.values import ascii_upper
 from claimsieve.operators.checks import Check, ConditionalCheck, Expression, LookupCheck, QueryCheck, RangeCheck
 from claimsieve.operators.enrolment import with_enrolment
 from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.reshape import stack
-from claimsieve.operators.validation import flag_lines, validate
+from claimsieve.operators.validation import VERDICT_COLUMNS, flag_lines, validate
 from claimsieve.plans import standard
 from claimsieve.sources.inputs import read_claims, read_table
 from claimsieve.sources.schemas import BATCH_KEY
 
-VERDICT_COLUMNS = ("total_count", "error_count", "error_percentage", "result_status")
-
 CLAIMS_WITH_SEVERAL_MEMBERS = """
     SELECT claim_number
     FROM {lines}
@@ -85,7 +83,7 @@ def expression_rule_check(
     data_dir: str,
     match: Expression | None = None,
     values: Sequence[object] = standard.PAID,
-    check: Expression | None = None,
+    check: str = "paid - allowed",
     condition: str = "> 0",
     threshold: float = 5,
 ) -> DataFrame:
@@ -97,7 +95,7 @@ def expression_rule_check(
         name="Expression_Rule_Check",
         match=ascii_upper(F.trim("claim_status")) if match is None else match,
         values=values,
-        check=amount("service_paid_amount") - amount("allowed_amount") if check is None else check,
+        check=check,
         condition=condition,
         threshold=threshold,
     )
@@ -111,7 +109,7 @@ def value_range_checks(spark: SparkSession, data_dir: str, checks: Sequence[Rang
     """
     if checks is None:
         checks = [
-            RangeCheck(name="SubmittedAmount_Range_Check", value=amount("submitted_amount"), low=0, high=5000, threshold=1),
+            RangeCheck(name="SubmittedAmount_Range_Check", value="submitted", low=0, high=5000, threshold=1),
             RangeCheck(name="PaidDate_Range_Check", value="paid_date", low="dos_from", high=utc_day("loaded_at"), threshold=1),
         ]
     return check_batches(spark, data_dir, checks)

@@ -5,45 +5,44 @@ The table is configuration: its usable rows become checks, and these share their
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import amount
+from claimsieve.functions.values import AMOUNTS
 from claimsieve.operators.checks import Check, ConditionalCheck, DuplicateCheck, LookupCheck, NullCheck
+from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.reshape import union_all
-from claimsieve.operators.validation import validate
+from claimsieve.operators.validation import VERDICT_COLUMNS, validate
+from claimsieve.operators.worklist import active_batches
+from claimsieve.plans.runner import Runner
 from claimsieve.plans.standard import CODE_LISTS, code_list
-from claimsieve.sources import schemas
 from claimsieve.sources.inputs import no_rows, read_claims, read_table
+from claimsieve.sources.logs import Logs
+from claimsieve.sources.schemas import BATCH_KEY, CLAIM_LINES, PROFILE_FIGURES, SUMMARY_LOG, TEXT
 
+DECLARED_MODEL_NAME = "declared_rules"
+
+KINDS = (NullCheck, LookupCheck, DuplicateCheck, ConditionalCheck)
 OPERATORS = ("<", "<=", "=", "!=", ">=", ">")
 
 # Keeps the generated code of one scan small; further rules get scans of their own.
 RULES_PER_SCAN = 50
 
-RULE_RESULTS = schemas.layout(
-    schemas.layout(rule_id=schemas.LONG),
-    schemas.BATCH,
-    schemas.pick(schemas.SUMMARY_LOG, ["total_count", "error_count", "error_percentage", "result_status"]),
-)
-
 
 def vet_rules(rules: DataFrame) -> DataFrame:
     """Add ``columns``, the parsed column list, and ``problem``, the first reason why a rule cannot run."""
-    any_column = schemas.CLAIM_LINES.names
-    text_columns = [field.name for field in schemas.CLAIM_LINES if field.dataType == schemas.TEXT]
-    category = F.col("test_category")
-    null, lookup, duplicate, conditional = (
-        category == kind.category for kind in (NullCheck, LookupCheck, DuplicateCheck, ConditionalCheck)
-    )
+    any_column = CLAIM_LINES.names
+    text_columns = [field.name for field in CLAIM_LINES if field.dataType == TEXT]
+    null, lookup, duplicate, conditional = (F.col("test_category") == kind.category for kind in KINDS)
 
     def lists_only(names: list[str]) -> Column:
         return F.forall("columns", lambda name: name.isin(names))
 
-    amount_rule = F.col("match_column").isin(text_columns) & F.col("check_column").isin(*schemas.AMOUNT_COLUMNS)
+    amount_rule = F.col("match_column").isin(text_columns) & F.col("check_column").isin(*AMOUNTS)
     requirements = {
         "bad_category": null | lookup | duplicate | conditional,
         "no_threshold": F.col("threshold").isNotNull(),
@@ -64,50 +63,77 @@ def declared_rule_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select("rule_id", "test_name", "problem", F.isnull("problem").alias("usable"))
 
 
-def _run_declared(spark: SparkSession, data_dir: str, kind: type[Check], settings: Callable[[Row], dict]) -> DataFrame:
-    """Run the usable rules of one kind on all batches. Results carry the rule's id, as names may repeat."""
+def declared_checks(spark: SparkSession, data_dir: str, kinds: Sequence[type[Check]] = KINDS) -> list[Check]:
+    """Return the usable rules of the given kinds as checks.
+
+    Declared names may repeat or be missing, so a check's name ends in its rule's id.
+    """
     rules = vet_rules(read_table(spark, data_dir, "declared_rules"))
-    usable = rules.where((F.col("test_category") == kind.category) & F.isnull("problem")).collect()
-    checks = [
-        kind(name=str(rule.rule_id), threshold=rule.threshold, health_plan=rule.health_plan, **settings(rule))
-        for rule in usable
-    ]
-    if not checks:
-        return no_rows(spark, RULE_RESULTS)
+    usable = rules.where(F.col("test_category").isin([kind.category for kind in kinds]) & F.isnull("problem"))
+    codes = cache(partial(code_list, spark, data_dir))
+    return [_as_check(rule, codes) for rule in sorted(usable.collect(), key=attrgetter("rule_id"))]
+
+
+def _as_check(rule: Row, codes: Callable[[str], CodeList]) -> Check:
+    name = f"{'Rule' if rule.test_name is None else rule.test_name}_{rule.rule_id}"
+    common = {"name": name, "threshold": rule.threshold, "health_plan": rule.health_plan}
+    if rule.test_category == NullCheck.category:
+        return NullCheck(columns=rule.columns, **common)
+    if rule.test_category == DuplicateCheck.category:
+        return DuplicateCheck(columns=rule.columns, **common)
+    if rule.test_category == LookupCheck.category:
+        return LookupCheck(columns=rule.columns, code_list=codes(rule.lookup_table), **common)
+    return ConditionalCheck(
+        match=rule.match_column,
+        values=[value for value in rule.match_values if value is not None],
+        check=AMOUNTS[rule.check_column],
+        condition=f"{rule.check_operator} {rule.check_value:f}",
+        **common,
+    )
+
+
+def _per_scan(checks: Sequence[Check]) -> list[Sequence[Check]]:
+    return [checks[start : start + RULES_PER_SCAN] for start in range(0, len(checks), RULES_PER_SCAN)]
+
+
+def _check_all_batches(spark: SparkSession, data_dir: str, kind: type[Check]) -> DataFrame:
     lines = read_claims(spark, data_dir)
-    results = union_all(
-        validate(lines, checks[start : start + RULES_PER_SCAN]) for start in range(0, len(checks), RULES_PER_SCAN)
+    results = [validate(lines, checks) for checks in _per_scan(declared_checks(spark, data_dir, [kind]))]
+    return union_all(results or [no_rows(spark, SUMMARY_LOG)]).selectExpr(
+        "bigint(substring_index(test_name, '_', -1)) as rule_id", *BATCH_KEY, *VERDICT_COLUMNS
     )
-    return results.withColumn("rule_id", F.col("test_name").cast("long")).select(*RULE_RESULTS.names)
 
 
 def declared_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared rules that fail a line on which a whole group of columns is null."""
-    return _run_declared(spark, data_dir, NullCheck, lambda rule: {"columns": rule.columns})
+    return _check_all_batches(spark, data_dir, NullCheck)
 
 
 def declared_conditional_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared rules of the form: where a column has one of these values, an amount must not be so."""
-
-    def settings(rule: Row) -> dict:
-        return {
-            "match": rule.match_column,
-            "values": [value for value in rule.match_values if value is not None],
-            "check": amount(rule.check_column),
-            "condition": f"{rule.check_operator} {rule.check_value:f}",
-        }
-
-    return _run_declared(spark, data_dir, ConditionalCheck, settings)
+    return _check_all_batches(spark, data_dir, ConditionalCheck)
 
 
 def declared_lookup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared rules that fail a line on which none of some columns is in a code list."""
-    codes = cache(lambda name: code_list(spark, data_dir, name))
-    return _run_declared(
-        spark, data_dir, LookupCheck, lambda rule: {"columns": rule.columns, "code_list": codes(rule.lookup_table)}
-    )
+    return _check_all_batches(spark, data_dir, LookupCheck)
 
 
 def declared_duplicate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared duplicate rules; a plan may have several, each with its own key."""
-    return _run_declared(spark, data_dir, DuplicateCheck, lambda rule: {"columns": rule.columns})
+    return _check_all_batches(spark, data_dir, DuplicateCheck)
+
+
+def log_declared_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all usable declared rules on the active batches, update the summary and failure logs, and return the results.
+
+    The rows go under a model name of their own, so they never replace those of the standard tests.
+    """
+    lines, logs = read_claims(spark, data_dir), Logs(spark, output_dir, data_dir)
+    batches = active_batches(logs.worklist.read())
+    logged = [no_rows(spark, SUMMARY_LOG).drop(*PROFILE_FIGURES.names)]
+    for checks in _per_scan(declared_checks(spark, data_dir)):
+        runner = Runner(lines, logs, checks, model_name=DECLARED_MODEL_NAME)
+        logged.append(runner.log_results(runner.validate(batches)))
+        runner.log_failing_lines(logged[-1])
+    return union_all(logged)

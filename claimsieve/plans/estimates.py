@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.times import utc_month
-from claimsieve.functions.values import AMOUNT_TYPE, amount
+from claimsieve.functions.values import AMOUNT_TYPE, AMOUNTS
 from claimsieve.functions.verdicts import percentage
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.reshape import stack, subtotals
@@ -16,7 +16,7 @@ from claimsieve.operators.validation import validate
 from claimsieve.plans.standard import PROFILED_COLUMNS, line_tests
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources.inputs import read_claims, require_columns
-from claimsieve.sources.schemas import AMOUNT_COLUMNS, BATCH_KEY
+from claimsieve.sources.schemas import BATCH_KEY
 from claimsieve.sources.tables import StoredTable
 
 # 2^14 registers give distinct counts a standard error of 0.8 %.
@@ -86,8 +86,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, percentiles: Seq
     """Estimate each plan's amount percentiles, as a basis for range checks. Each is an amount that occurs."""
     # Sketching whole ten-thousandths keeps every digit; a double would not.
     sketches = [
-        (name, F.kll_sketch_agg_bigint((amount(name) * 10_000).cast("long"), QUANTILE_SKETCH_SIZE))
-        for name in AMOUNT_COLUMNS
+        (name, F.kll_sketch_agg_bigint(F.expr(f"bigint({value} * 10000)"), QUANTILE_SKETCH_SIZE))
+        for name, value in AMOUNTS.items()
     ]
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     return (

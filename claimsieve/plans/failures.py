@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions import verdicts
-from claimsieve.functions.values import amount
+from claimsieve.functions.values import AMOUNTS
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.ordering import top_rows
 from claimsieve.operators.reshape import stack, subtotals, union_all
@@ -16,7 +16,7 @@ from claimsieve.operators.validation import failed_names, fails_any, flag_lines,
 from claimsieve.plans.standard import MODEL_NAME, line_tests
 from claimsieve.session import materialize
 from claimsieve.sources.inputs import read_claims, read_table
-from claimsieve.sources.schemas import AMOUNT_COLUMNS, BATCH_KEY
+from claimsieve.sources.schemas import BATCH_KEY
 
 TRIAL_THRESHOLDS = (0, 1, 2, 5, 10, 20)
 
@@ -57,7 +57,7 @@ def paid_amount_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the money on failing lines by plan and line of business, by plan, and overall."""
     lines, failing = flag_lines(read_claims(spark, data_dir), line_tests(spark, data_dir))
     totals = lines.groupBy("health_plan", "line_of_business", fails_any(failing).alias("failing")).agg(
-        F.count("*").alias("lines"), F.sum(F.abs(amount("service_paid_amount"))).alias("money")
+        F.count("*").alias("lines"), F.sum(F.abs("paid")).alias("money")
     )
     return subtotals(
         totals,
@@ -149,9 +149,9 @@ def suggest_conditional_rules(
 
     Each result is a conditional check that today's lines would pass at ``threshold`` percent.
     """
-    signs = [F.signum(amount(name)).alias(name) for name in AMOUNT_COLUMNS]
+    signs = [F.signum(value).alias(name) for name, value in AMOUNTS.items()]
     combinations = read_claims(spark, data_dir).groupBy(*MATCH_COLUMNS, *signs).count()
-    conditions = [(name, sign, F.expr(f"{name} {sign}")) for name in AMOUNT_COLUMNS for sign in SIGN_CONDITIONS]
+    conditions = [(name, sign, F.expr(f"{name} {sign}")) for name in AMOUNTS for sign in SIGN_CONDITIONS]
     outcomes = combinations.select("*", stack(conditions, "check_column", "check_condition", "holds")).where("holds is not null")
 
     condition = ["check_column", "check_condition"]

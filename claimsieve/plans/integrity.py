@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import amount, line_number
 from claimsieve.operators import gaps, graphs
 from claimsieve.operators.joins import join_lookup
 from claimsieve.plans.standard import DUPLICATE_KEYS, PAID, REVERSED
@@ -102,7 +101,6 @@ def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     movements = (
         read_claims(spark, data_dir)
         .where(status.isin(*PAID, *REVERSED) & F.col("claim_number").isNotNull())
-        .withColumns({"line_number": line_number(), "paid": amount("service_paid_amount")})
         .where(F.col("line_number").isNotNull() & (F.signum(paid) == F.when(status.isin(*PAID), 1).otherwise(-1)))
         .select(*CLAIM_KEY, "line_number", F.abs(paid).alias("amount"), "record_id", (paid > 0).alias("is_payment"))
         .distinct()

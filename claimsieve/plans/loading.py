@@ -7,25 +7,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import amount, line_number
+from claimsieve.functions.values import NUMBERS, with_numbers
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.reshape import stack, union_all
-from claimsieve.operators.validation import failed_names, flag_lines
+from claimsieve.operators.validation import VERDICT_COLUMNS, failed_names, fails_any, flag_lines, validate
 from claimsieve.operators.worklist import active_batches
-from claimsieve.plans.standard import line_tests
+from claimsieve.plans.standard import line_tests, standard_tests
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources.claim_files import ACCEPTED_LINES, REJECTED_LINES, latest_deliveries, parse_lines
 from claimsieve.sources.inputs import read_claims, read_table
 from claimsieve.sources.schemas import AMOUNT, BATCH_KEY, CLAIM_LINES, DELIVERED_FIELDS, INT, TEXT, layout, pick
 from claimsieve.sources.tables import StoredTable
 
-# Each number that lines hold as text: its name once converted, its column, and how it is read.
-NUMBERS = (
-    ("line_number", "claim_line", line_number),
-    ("paid", "service_paid_amount", amount),
-    ("allowed", "allowed_amount", amount),
-    ("submitted", "submitted_amount", amount),
-)
 UNREADABLE = "Unreadable_Value"
 
 CLEAN_LINES = layout(CLAIM_LINES, line_number=INT, paid=AMOUNT, allowed=AMOUNT, submitted=AMOUNT)
@@ -43,7 +36,7 @@ def staged_claims(
     spark: SparkSession, data_dir: str, health_plan: str | None = "TessmirNM", process_id: str | None = None
 ) -> DataFrame:
     """Return the stored claim lines of a plan, a process, or both. An unset or empty filter keeps everything."""
-    return read_claims(spark, data_dir, health_plan, process_id)
+    return read_claims(spark, data_dir, health_plan, process_id).drop(*NUMBERS.values())
 
 
 def load_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,10 +58,23 @@ def load_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def validate_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the standard tests on each file's latest delivery before it is loaded, so that a bad one can be sent back.
+
+    Only the lines that loading would accept are tested.
+    """
+    parsed = parse_lines(latest_deliveries(read_table(spark, data_dir, "claim_file_lines")))
+    # Stored, so that the tests' scans do not each split the text again.
+    accepted = materialize(parsed.where("reject_reason is null").select(*ACCEPTED_LINES.names))
+    keys = ["file_name", *BATCH_KEY]
+    results = validate(with_numbers(accepted), standard_tests(spark, data_dir), keys=keys)
+    return results.select(*keys, "test_name", *VERDICT_COLUMNS)
+
+
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per batch and column, the amounts and line numbers that are not numbers and so escape the tests."""
     lines = read_claims(spark, data_dir)
-    suspects = [(column, F.when(read(column).isNull(), F.col(column))) for _, column, read in NUMBERS]
+    suspects = [(column, F.when(F.isnull(number), F.col(column))) for column, number in NUMBERS.items()]
     unreadable = (
         lines.select(*BATCH_KEY, stack(suspects, "column_name", "text"))
         .where("text is not null")
@@ -94,18 +100,21 @@ def publish_clean_claims(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     batches = active_batches(read_table(spark, data_dir, "worklist"))
     lines = join_lookup(read_claims(spark, data_dir), batches, BATCH_KEY, "left_semi")
-    lines = lines.withColumns({name: read(column) for name, column, read in NUMBERS})
     lines, failing = flag_lines(lines, line_tests(spark, data_dir))
-    failing[UNREADABLE] = F.expr(" or ".join(f"({column} is not null and {name} is null)" for name, column, _ in NUMBERS))
-    judged = materialize(lines.select(*CLEAN_LINES.names, F.concat_ws(",", *failed_names(failing)).alias("reasons")))
-
-    def publish(destination: str, schema, belongs: str) -> DataFrame:
-        table = StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
-        return table.replace(judged.where(belongs), batches).withColumn("destination", F.lit(destination))
-
-    published = [publish("clean", CLEAN_LINES, "reasons = ''"), publish("quarantine", QUARANTINED_LINES, "reasons != ''")]
-    numbers = [name for name, _, _ in NUMBERS]
-    return union_all(published).select("record_id", *BATCH_KEY, "claim_number", *numbers, "reasons", "destination")
+    failing[UNREADABLE] = F.expr(" or ".join(f"({column} is not null and {number} is null)" for column, number in NUMBERS.items()))
+    judged = lines.withColumn("reasons", F.concat_ws(",", *failed_names(failing)))
+
+    # Reading the lines twice costs less than storing them whole in between.
+    published = [
+        StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
+        .replace(judged.where(belongs), batches)
+        .withColumn("destination", F.lit(destination))
+        for destination, schema, belongs in (
+            ("clean", CLEAN_LINES, ~fails_any(failing)),
+            ("quarantine", QUARANTINED_LINES, fails_any(failing)),
+        )
+    ]
+    return union_all(published).select("record_id", *BATCH_KEY, "claim_number", *NUMBERS.values(), "reasons", "destination")
 
 
 def current_lines_table(spark: SparkSession, output_dir: str | None = None) -> StoredTable:
@@ -117,8 +126,7 @@ def merge_load(table: StoredTable, load: DataFrame) -> None:
     """Merge staged lines into the table of current lines. Only lines that beat the stored version are written."""
     version = F.struct(*VERSION_ORDER)
     newest = (
-        load.withColumn("line_number", line_number())
-        .where("claim_number is not null and line_number is not null")
+        load.where("claim_number is not null and line_number is not null")
         .groupBy(*CURRENT_LINE_KEY)
         .agg(F.max(version).alias("offered"))
     )

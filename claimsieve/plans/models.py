@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import amount, diagnosis_form, service_form
+from claimsieve.functions.values import diagnosis_form, service_form
 from claimsieve.functions.verdicts import over_threshold
 from claimsieve.operators.checks import NullCheck
 from claimsieve.operators.joins import join_lookup
@@ -51,9 +51,7 @@ def expected_allowed_amount(
 
     The prediction is the usual price of the service times the plan's price level.
     """
-    lines = read_claims(spark, data_dir).withColumns(
-        {"allowed": amount("allowed_amount"), "service": service_form("service_code")}
-    )
+    lines = read_claims(spark, data_dir).withColumn("service", service_form("service_code"))
     training, scored = _split(lines.where("allowed > 0"), train_until)
     model = MedianEffects.fit(training.withColumn("log_price", F.ln("allowed")), ["service", "health_plan"], "log_price")
     return model.predict(scored, "log_price").selectExpr(

@@ -8,21 +8,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import amount, value_pattern
+from claimsieve.functions.values import AMOUNTS, value_pattern
 from claimsieve.functions.verdicts import percentage
 from claimsieve.operators.ordering import preceding_sums, quantile, running_totals, top_rows
 from claimsieve.operators.profiling import ColumnValues, profile
 from claimsieve.operators.reshape import stack
 from claimsieve.plans.standard import PROFILED_COLUMNS
-from claimsieve.sources.inputs import read_claims, require_columns
-from claimsieve.sources.schemas import AMOUNT_COLUMNS, BATCH_KEY
+from claimsieve.sources.inputs import read_claims, read_table, require_columns
+from claimsieve.sources.schemas import BATCH_KEY
 
 PATTERN_COLUMNS = ("claim_line", "member_id", "service_code", "service_paid_amount", "primary_diag_code")
 
 
 def profile_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the whole staging table."""
-    lines = read_claims(spark, data_dir)
+    lines = read_table(spark, data_dir, "claim_lines")
     return profile(lines, lines.columns, keys=[])
 
 
@@ -31,7 +31,7 @@ def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["health_plan", "column_name"]
     frequencies = (
         read_claims(spark, data_dir)
-        .select("health_plan", stack([(name, amount(name)) for name in AMOUNT_COLUMNS], "column_name", "amount"))
+        .select("health_plan", stack([(name, F.col(value)) for name, value in AMOUNTS.items()], "column_name", "amount"))
         .groupBy(*key, "amount")
         .agg(F.count("amount").alias("lines"))
     )

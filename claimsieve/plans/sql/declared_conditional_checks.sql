@@ -1,20 +1,3 @@
-WITH counts AS (
-    SELECT rule_id, threshold, health_plan, process_id, count(*) AS total_count,
-        count(*) FILTER (
-            list_contains(match_values, match_text) AND CASE check_operator
-                WHEN '<' THEN checked < check_value
-                WHEN '<=' THEN checked <= check_value
-                WHEN '=' THEN checked = check_value
-                WHEN '!=' THEN checked != check_value
-                WHEN '>=' THEN checked >= check_value
-                WHEN '>' THEN checked > check_value
-            END
-        ) AS error_count
-    FROM rule_lines
-    WHERE test_category = 'conditional_value_check'
-    GROUP BY ALL
-)
-SELECT rule_id, health_plan, process_id, total_count, error_count,
-    ((20000 * error_count + total_count) // (2 * total_count) * 0.01)::DECIMAL(5, 2) AS error_percentage,
-    CASE WHEN error_percentage > threshold THEN 'FAIL' ELSE 'PASS' END AS result_status
-FROM counts
+SELECT rule_id, health_plan, process_id, total_count, error_count, error_percentage, result_status
+FROM rule_results
+WHERE total_count > 0 AND test_category = 'conditional_value_check'

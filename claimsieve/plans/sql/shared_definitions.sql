@@ -224,7 +224,7 @@ vetted_rules AS (
 ),
 -- Each line under each usable rule of its plan, with the values that the rule names, as text.
 rule_lines AS (
-    SELECT rule_id, test_category, threshold, lookup_table, match_values, check_operator, check_value,
+    SELECT rule_id, test_category, lookup_table, match_values, check_operator, check_value,
         row_number() OVER () AS line_id, l.health_plan, l.process_id,
         list_transform(column_names, lambda name: to_json(l) ->> name) AS listed_values,
         to_json(l) ->> match_column AS match_text,
@@ -234,6 +234,49 @@ rule_lines AS (
     JOIN lines l ON r.health_plan IS NULL OR r.health_plan = l.health_plan
     WHERE problem IS NULL
 ),
+rule_failures AS (
+    SELECT rule_id, health_plan, process_id
+    FROM rule_lines
+    WHERE CASE test_category
+        WHEN 'column_null_check' THEN list_count(listed_values) = 0
+        WHEN 'conditional_value_check' THEN list_contains(match_values, match_text) AND CASE check_operator
+            WHEN '<' THEN checked < check_value
+            WHEN '<=' THEN checked <= check_value
+            WHEN '=' THEN checked = check_value
+            WHEN '!=' THEN checked != check_value
+            WHEN '>=' THEN checked >= check_value
+            WHEN '>' THEN checked > check_value
+        END
+    END
+    UNION ALL
+    SELECT rule_id, health_plan, process_id
+    FROM (SELECT *, unnest(listed_values) AS code FROM rule_lines WHERE test_category = 'reference_table_check')
+    GROUP BY rule_id, health_plan, process_id, line_id
+    HAVING bool_and(coalesce(CASE lookup_table
+        WHEN 'diagnosis_codes' THEN replace(code, '.', '') NOT IN (SELECT diagnosis_code_nodec FROM diagnosis_codes)
+        ELSE left(trim(code, ' '), 5) NOT IN (SELECT service_code FROM service_codes)
+    END, false))
+),
+rule_duplicates AS (
+    SELECT rule_id, health_plan, process_id
+    FROM rule_lines
+    WHERE test_category = 'client_specific_check'
+    GROUP BY rule_id, health_plan, process_id, listed_values
+    HAVING count(*) > 1
+),
+-- Every usable rule on every known batch of its plan.
+rule_results AS (
+    SELECT r.rule_id, b.health_plan, b.process_id, test_category, test_name, threshold, total_count,
+        coalesce(errors, 0) AS error_count,
+        ((20000 * error_count + total_count) // (2 * greatest(total_count, 1)) * 0.01)::DECIMAL(5, 2) AS error_percentage,
+        CASE WHEN error_percentage > threshold THEN 'FAIL' ELSE 'PASS' END AS result_status
+    FROM known_batches b
+    JOIN vetted_rules r ON r.health_plan IS NULL OR r.health_plan = b.health_plan
+    LEFT JOIN (
+        SELECT *, count(*) AS errors FROM (FROM rule_failures UNION ALL FROM rule_duplicates) GROUP BY ALL
+    ) e ON e.rule_id = r.rule_id AND e.health_plan = b.health_plan AND e.process_id = b.process_id
+    WHERE problem IS NULL
+),
 -- Delivered lines other than headers, with their fields and the reason for rejecting them.
 file_fields AS (
     SELECT *, list_transform(string_split(raw_text, '|'), lambda field: nullif(field, '')) AS fields,

@@ -1,10 +1,13 @@
-"""The standard tests and profiled columns: what a run checks unless it is told otherwise."""
+"""The standard tests and profiled columns: what a run checks unless it is told otherwise.
+
+The tests expect lines whose numbers have been read, as ``read_claims`` and ``with_numbers`` give them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from claimsieve.functions.values import amount, diagnosis_form, service_form
+from claimsieve.functions.values import diagnosis_form, service_form
 from claimsieve.operators.checks import Check, ConditionalCheck, DuplicateCheck, GapCheck, LookupCheck, NullCheck
 from claimsieve.operators.lookups import CodeList
 from claimsieve.sources.inputs import read_table
@@ -72,9 +75,8 @@ def service_test(spark: SparkSession, data_dir: str) -> LookupCheck:
 
 def status_tests() -> list[ConditionalCheck]:
     """The sign of the paid amount must suit the claim's status."""
-    paid = amount("service_paid_amount")
     return [
-        ConditionalCheck(name=name, match="claim_status", values=statuses, check=paid, condition=wrong, threshold=5)
+        ConditionalCheck(name=name, match="claim_status", values=statuses, check="paid", condition=wrong, threshold=5)
         for name, statuses, wrong in (
             ("PaidClaims_PositivePaidAmount_Check", PAID, "< 0"),
             ("DeniedClaims_ZeroPaidAmount_Check", DENIED, "!= 0"),
@@ -85,12 +87,11 @@ def status_tests() -> list[ConditionalCheck]:
 
 def zero_amount_tests() -> list[ConditionalCheck]:
     """Nothing may be paid where nothing was allowed or submitted."""
-    paid = amount("service_paid_amount")
     return [
-        ConditionalCheck(name=name, match=amount(column), values=[0], check=paid, condition="!= 0", threshold=5)
-        for name, column in (
-            ("Zero_AllowedAmount_NonZero_PaidAmount_Check", "allowed_amount"),
-            ("Zero_SubmittedAmount_NonZero_PaidAmount_Check", "submitted_amount"),
+        ConditionalCheck(name=name, match=amount, values=[0], check="paid", condition="!= 0", threshold=5)
+        for name, amount in (
+            ("Zero_AllowedAmount_NonZero_PaidAmount_Check", "allowed"),
+            ("Zero_SubmittedAmount_NonZero_PaidAmount_Check", "submitted"),
         )
     ]
 

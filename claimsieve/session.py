@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -62,3 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count, in the same job, those that meet ``condition``."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
+    return stored, observation.get.get("matches", 0)

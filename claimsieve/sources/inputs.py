@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimsieve.functions.values import with_numbers
 from claimsieve.sources import files
 from claimsieve.sources.schemas import INPUT_TABLES
 
@@ -37,7 +38,7 @@ def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, refusing one that lacks a column."""
     schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(_checked_path(spark, data_dir, name)).select(*schema.names)
+    return spark.read.schema(schema).parquet(_checked_path(spark, data_dir, name)).to(schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,12 +54,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_claims(
     spark: SparkSession, data_dir: str, health_plan: str | None = None, process_id: str | None = None
 ) -> DataFrame:
-    """Read the claim lines, cut to one plan and one process where these are set and not empty."""
+    """Read the claim lines with their numbers, cut to a plan and a process where these are set and not empty."""
     lines = read_table(spark, data_dir, "claim_lines")
     for name, wanted in (("health_plan", health_plan), ("process_id", process_id)):
         if wanted:
             lines = lines.where(F.col(name) == wanted)
-    return lines
+    return with_numbers(lines)
+
+
+def stream_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the claim lines with their numbers as a stream."""
+    return with_numbers(stream_table(spark, data_dir, "claim_lines"))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

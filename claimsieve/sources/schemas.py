@@ -66,8 +66,6 @@ CLAIM_LINES = layout(
     loaded_at=TIMESTAMP,
 )
 
-AMOUNT_COLUMNS = ("service_paid_amount", "allowed_amount", "submitted_amount")
-
 # What the failure log keeps of a failing line.
 DETAIL_COLUMNS = (
     "record_id",

@@ -61,8 +61,8 @@ class StoredTable:
         if not commits:
             return no_rows(self.spark, self.schema) if self._seed is None else self._seed.select(*self.schema.names)
         rows = self._scan(commits).where("NOT _removed")
-        replacements = [commit for commit in commits if commit.kind == REPLACE]
-        if replacements and len(commits) > 1:
+        replacements = [commit for commit in commits[1:] if commit.kind == REPLACE]
+        if replacements:
             key = F.struct(*self.key).alias("_key")
             latest = self._scan(replacements).groupBy(key).agg(F.max("_version").alias("_replaced_in"))
             rows = join_lookup(rows.select("*", key), latest, ["_key"]).where("_version >= nvl(_replaced_in, 0)")
@@ -121,14 +121,17 @@ class StoredTable:
         if self._seed is not None and not self._commits():
             self.compact()
 
+    def _typed(self, names: Sequence[str]) -> list[str]:
+        return [f"cast(`{name}` as {self.schema[name].dataType.simpleString()}) as `{name}`" for name in names]
+
     def _write(self, kind: str, rows: DataFrame, removed_keys: DataFrame | None = None, label: str = "") -> DataFrame:
         before = self._commits()
         commit = Commit(before[-1].version + 1 if before else 1, kind, uuid.uuid4().hex, label)
-        stored = rows.select(*self.schema.names).to(self.schema).withColumn("_removed", F.lit(False))
+        stored = rows.selectExpr(*self._typed(self.schema.names), f"{commit.version} as _version", "false as _removed")
         if removed_keys is not None:
-            removals = removed_keys.select(*self.key, F.lit(True).alias("_removed"))
+            removals = removed_keys.selectExpr(*self._typed(self.key), f"{commit.version} as _version", "true as _removed")
             stored = stored.unionByName(removals, allowMissingColumns=True)
-        stored.withColumn("_version", F.lit(commit.version)).write.parquet(f"{self.path}/data/{commit.folder}")
+        stored.write.parquet(f"{self.path}/data/{commit.folder}")
         if self._commits() != before:
             raise RuntimeError(f"another writer changed {self.path}; this write was left out")
         marker = ".".join(filter(None, (f"{commit.version:010d}", kind, commit.folder, label)))

@@ -15,7 +15,7 @@ from claimsieve.plans.runner import Runner
 from claimsieve.plans.standard import standard_tests
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources import claim_files
-from claimsieve.sources.inputs import read_claims, stream_table
+from claimsieve.sources.inputs import read_claims, stream_claims, stream_table
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH, BATCH_KEY, LONG, TEXT, TIMESTAMP, layout
 from claimsieve.sources.tables import StoredTable
@@ -89,7 +89,7 @@ def stream_batch_deliveries(
         stored = join_lookup(table.read(), batches_of(slots), BATCH_KEY, "left_semi")
         table.replace(_merge_stretches(union_all([slots, stored]), pause), label=label)
 
-    run_stream(stream_table(spark, data_dir, "claim_lines"), f"{folder}/checkpoint", update, poll_interval)
+    run_stream(stream_claims(spark, data_dir), f"{folder}/checkpoint", update, poll_interval)
     return table.read()
 
 

@@ -9,10 +9,10 @@ from claimsieve.functions.verdicts import error_percentage, result_status
 from claimsieve.operators import gaps
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.reshape import union_all
-from claimsieve.plans.batch_checks import VERDICT_COLUMNS
+from claimsieve.operators.validation import VERDICT_COLUMNS
 from claimsieve.plans.integrity import CLAIM_KEY, DUPLICATE_KEY_COLUMNS, under_plan_keys
 from claimsieve.session import materialize, output_folder
-from claimsieve.sources.inputs import stream_table
+from claimsieve.sources.inputs import stream_claims
 from claimsieve.sources.schemas import BATCH_KEY, CLAIM_LINES, LONG, SUMMARY_LOG, layout, pick
 from claimsieve.sources.tables import StoredTable
 from claimsieve.streaming.runtime import run_stream
@@ -32,7 +32,7 @@ def stream_duplicate_check(
     duplicated = StoredTable(spark, f"{folder}/keys", DUPLICATED_KEYS, DUPLICATE_KEY)
     verdicts = StoredTable(spark, f"{folder}/verdicts", DUPLICATE_VERDICTS, BATCH_KEY)
     counts = (
-        under_plan_keys(stream_table(spark, data_dir, "claim_lines"))
+        under_plan_keys(stream_claims(spark, data_dir))
         .groupingSets([DUPLICATE_KEY, BATCH_KEY], *DUPLICATE_KEY)
         .agg(F.count("*").alias("line_count"), (F.grouping_id() != 0).alias("is_total"))
         .where("is_total or line_count > 1")
@@ -59,7 +59,7 @@ def stream_open_gaps(
     every new line; the rare other blocks are kept in a side table, so that no other claim needs reading.
     """
     folder = f"{output_folder(spark, output_dir)}/open_gaps"
-    lines = stream_table(spark, data_dir, "claim_lines").where("claim_number is not null")
+    lines = stream_claims(spark, data_dir).where("claim_number is not null")
     masks = gaps.number_masks(lines, CLAIM_KEY)
     far_blocks = StoredTable(spark, f"{folder}/far_blocks", masks.schema, [*CLAIM_KEY, "block"])
     open_gaps = StoredTable(spark, f"{folder}/claims", OPEN_GAPS, CLAIM_KEY)

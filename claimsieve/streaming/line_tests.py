@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.times import utc_day
 from claimsieve.functions.verdicts import percentage
-from claimsieve.operators.validation import count_line_errors, fails_any, flag_lines, judge, line_failures
-from claimsieve.plans.batch_checks import VERDICT_COLUMNS
+from claimsieve.operators.validation import (
+    VERDICT_COLUMNS,
+    count_line_errors,
+    fails_any,
+    flag_lines,
+    judge,
+    line_failures,
+)
 from claimsieve.plans.standard import line_tests
 from claimsieve.session import output_folder
-from claimsieve.sources.inputs import stream_table
+from claimsieve.sources.inputs import stream_claims
 from claimsieve.sources.schemas import BATCH_KEY, FAILURE_DETAIL, SUMMARY_LOG, pick
 from claimsieve.sources.tables import StoredTable
 from claimsieve.streaming.runtime import count_arrivals, run_stream
@@ -27,7 +33,7 @@ def stream_line_tests(
     folder = f"{output_folder(spark, output_dir)}/line_test_results"
     table = StoredTable(spark, folder, LINE_TEST_RESULTS, [*BATCH_KEY, "test_name"])
     tests = line_tests(spark, data_dir)
-    results = judge(count_line_errors(stream_table(spark, data_dir, "claim_lines"), tests), tests)
+    results = judge(count_line_errors(stream_claims(spark, data_dir), tests), tests)
     run_stream(results, f"{folder}/checkpoint", lambda changed, _: table.replace(changed), poll_interval)
     return table.read()
 
@@ -38,7 +44,7 @@ def stream_failing_records(
     """Emit each record once per line test that it fails, however often and however late it is loaded again."""
     folder = f"{output_folder(spark, output_dir)}/failing_records"
     table = StoredTable(spark, folder, FAILING_RECORDS)
-    lines = stream_table(spark, data_dir, "claim_lines")
+    lines = stream_claims(spark, data_dir)
     failures = line_failures(lines, line_tests(spark, data_dir), [*BATCH_KEY, "record_id"])
     run_stream(count_arrivals(failures).where("is_new"), f"{folder}/checkpoint", table.append, poll_interval)
     return table.read()
@@ -49,7 +55,7 @@ def stream_weekly_error_rates(
 ) -> DataFrame:
     """Keep each plan's share of failing lines for the seven days of load time that start at every UTC midnight."""
     folder = f"{output_folder(spark, output_dir)}/weekly_error_rates"
-    lines, failing = flag_lines(stream_table(spark, data_dir, "claim_lines"), line_tests(spark, data_dir))
+    lines, failing = flag_lines(stream_claims(spark, data_dir), line_tests(spark, data_dir))
     rates = (
         lines.select("health_plan", "loaded_at", fails_any(failing).alias("fails"))
         .groupBy("health_plan", F.window("loaded_at", "7 days", "1 day"))

@@ -12,7 +12,7 @@ from claimsieve.operators.profiling import ColumnValues
 from claimsieve.operators.reshape import union_all
 from claimsieve.plans.standard import PROFILED_COLUMNS
 from claimsieve.session import materialize, output_folder
-from claimsieve.sources.inputs import no_rows, stream_table
+from claimsieve.sources.inputs import no_rows, stream_claims
 from claimsieve.sources.schemas import BATCH, BATCH_KEY, INT, layout
 from claimsieve.sources.tables import StoredTable
 from claimsieve.streaming.runtime import count_arrivals, run_stream
@@ -34,7 +34,7 @@ def stream_column_profile(
     counts, so its work depends on its own lines, not on how large their batches have grown.
     """
     folder = f"{output_folder(spark, output_dir)}/column_profile"
-    lines = stream_table(spark, data_dir, "claim_lines")
+    lines = stream_claims(spark, data_dir)
     values = ColumnValues(lines, columns)
     key = [*BATCH_KEY, "column_index"]
     counts = count_arrivals(lines.select(*BATCH_KEY, values.unpivot(ALL_LINES)))
