@@ -4,7 +4,7 @@ import pytest
 
 from claimsieve.catalog import JOBS
 from claimsieve.crosscheck import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
 
 EXACT_JOBS = [name for name, job in JOBS.items() if expected_sql(job)]
 
@@ -18,3 +18,41 @@ def test_on_the_sample_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_odd_rows(spark, odd_data, name):
     assert_matches_sql(JOBS[name](spark, odd_data), JOBS[name], odd_data)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "failure_detail_upsert",
+        "worklist_queue",
+        "member_lookup_check",
+        "member_coverage_check",
+        "gaps_filled_by_other_batches",
+        "duplicate_clusters",
+        "amount_profile",
+        "profile_drift",
+        "failure_streak_alerts",
+        "run_durations",
+    ],
+)
+def test_with_salted_joins_and_several_slices(spark, odd_data, name):
+    assert_matches_sql(JOBS[name](spark, odd_data), JOBS[name], odd_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "run_single_batch",
+        "declared_null_checks",
+        "profile_all_columns",
+        "paid_amount_at_risk",
+        "lookup_list_health",
+        "duplicate_clusters",
+        "replacement_chains",
+        "stream_column_profile",
+    ],
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path)
+    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
