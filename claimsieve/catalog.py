@@ -11,7 +11,9 @@ from claimsieve.plans import (
     loading,
     models,
     profiles,
+    rule_files,
     runs,
+    upkeep,
 )
 from claimsieve.streaming import intake, line_tests
 from claimsieve.streaming import integrity as live_integrity
@@ -32,6 +34,8 @@ TOPICS = {
         runs.worklist_queue,
         runs.requeue_batches,
         runs.failed_verdicts,
+        upkeep.export_log,
+        upkeep.compact_logs,
     ),
     "Checks of every batch": (
         batch_checks.null_checks,
@@ -46,6 +50,7 @@ TOPICS = {
         batch_checks.member_lookup_check,
         batch_checks.member_coverage_check,
         batch_checks.validate_whole_plans,
+        batch_checks.validate_selection,
         batch_checks.validate_ignoring_case,
     ),
     "Declared rules": (
@@ -55,6 +60,7 @@ TOPICS = {
         declared.declared_lookup_checks,
         declared.declared_duplicate_checks,
         declared.log_declared_rules,
+        rule_files.validate_client_rules,
     ),
     "Loading and publishing": (
         loading.staged_claims,

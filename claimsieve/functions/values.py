@@ -1,6 +1,6 @@
 """How stored text is read as amounts, line numbers and codes.
 
-Conversions never raise: text that is not a number becomes null, so one bad line cannot stop a run.
+Text that is not a number becomes null, so that one bad line cannot stop a run.
 """
 
 from __future__ import annotations
@@ -37,13 +37,27 @@ def line_number(column: str) -> Column:
     return _number(f"trim({column})", LINE_NUMBER_PATTERN, "int")
 
 
-def with_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_number``, ``paid``, ``allowed`` and ``submitted`` to claim lines.
+def is_zero_amount(column: str) -> Column:
+    """Tell whether an amount is 0. Every way to write 0 sorts below ``1``, so most text needs no conversion."""
+    return (F.col(column) < "1") & (amount(column) == 0)
 
-    Each is converted once per line however many tests use it, and not at all if none does.
+
+def with_numbers(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Add ``line_number``, ``paid``, ``allowed`` and ``submitted``, as far as ``lines`` have their text columns.
+
+    Each is converted once per line however many tests use it, and not at all if none does. With ``strict``,
+    unreadable text stops the job that converts it instead of becoming null.
     """
-    amounts = {value: amount(column) for column, value in AMOUNTS.items()}
-    return lines.withColumns({"line_number": line_number("claim_line"), **amounts})
+    numbers = {}
+    for column, name in NUMBERS.items():
+        if column not in lines.columns:
+            continue
+        value = amount(column) if column in AMOUNTS else line_number(column)
+        if strict:
+            refusal = F.raise_error(F.concat(F.lit(f"{column} is not a number: "), column))
+            value = F.coalesce(value, F.when(F.col(column).isNotNull(), refusal))
+        numbers[name] = value
+    return lines.withColumns(numbers)
 
 
 def strict_date(text: Column) -> Column:

@@ -9,6 +9,8 @@ Both use integers and decimals only, so ties such as 1.005 % never depend on bin
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def result_status(threshold: Column, errors: str = "error_count", total: str = "
     return F.when(_rounded_percentage(errors, total) > threshold, FAIL).otherwise(PASS)
 
 
+def logged_verdict(threshold: Decimal | float) -> dict[str, Column]:
+    """Return ``error_percentage`` and ``result_status`` for rows that have an error count and a total count."""
+    return {"error_percentage": error_percentage(), "result_status": result_status(F.lit(Decimal(str(threshold))))}
+
+
 def over_threshold() -> Column:
     """Tell whether the exact percentage of a test's summary row is above its threshold."""
     return F.expr("100 * error_count > threshold_percentage * greatest(total_count, 1)")

@@ -6,7 +6,7 @@ Wherever a check takes an expression, it takes a ``Column`` or Spark SQL text su
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.values import loose_form
 from claimsieve.operators import gaps
+from claimsieve.operators.duplicates import DuplicateKey, key_columns, under_keys
 from claimsieve.operators.lookups import CodeList
+from claimsieve.operators.reshape import union_all
 
 Expression = Column | str
 
@@ -62,7 +64,16 @@ class BatchCheck(Check):
 
     @abstractmethod
     def count_errors(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Return ``keys`` and ``error_count``, one row per batch; batches without errors may be left out."""
+        """Return rows of ``keys`` and ``error_count`` that add up to each batch's errors."""
+
+    @classmethod
+    def count_together(cls, lines: DataFrame, keys: Sequence[str], checks: Mapping[str, BatchCheck]) -> DataFrame:
+        """Count several checks of this kind, each into the column that names it. Override it to share work."""
+        counts = []
+        for column, check in checks.items():
+            own_lines = lines if check.health_plan is None else lines.where(F.col("health_plan") == check.health_plan)
+            counts.append(check.count_errors(own_lines, keys).withColumnRenamed("error_count", column))
+        return union_all(counts)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -151,7 +162,7 @@ class GapCheck(BatchCheck):
 
     def count_errors(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         masks = gaps.number_masks(lines, [*keys, "claim_number"])
-        return gaps.count_gaps(masks, keys).withColumnRenamed("gap_count", "error_count")
+        return gaps.gap_shares(masks, keys).withColumnRenamed("gap_count", "error_count")
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -167,8 +178,22 @@ class DuplicateCheck(BatchCheck):
         _require_list(self, "columns")
 
     def count_errors(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-        copies = lines.groupBy(*dict.fromkeys([*keys, *self.columns])).agg(F.count("*").alias("_copies"))
-        return copies.where("_copies > 1").groupBy(*keys).agg(F.count("*").alias("error_count"))
+        return self.count_together(lines, keys, {"error_count": self})
+
+    @classmethod
+    def count_together(cls, lines: DataFrame, keys: Sequence[str], checks: Mapping[str, DuplicateCheck]) -> DataFrame:
+        """Count under the keys of all ``checks`` with one scan and one shuffle."""
+        rules = [
+            DuplicateKey(check.health_plan, [name for name in check.columns if name not in keys])
+            for check in checks.values()
+        ]
+        return (
+            under_keys(lines, rules)
+            .groupBy(*keys, "key_index", *key_columns(rules))
+            .agg(F.count("*").alias("_copies"))
+            .where("_copies > 1")
+            .selectExpr(*keys, *(f"bigint(key_index = {index}) as {column}" for index, column in enumerate(checks)))
+        )
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -190,7 +215,7 @@ class QueryCheck(BatchCheck):
 
     def count_errors(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         if callable(self.query):
-            return self.query(lines, keys).groupBy(*keys).agg(F.count("*").alias("error_count"))
+            return self.query(lines, keys).select(*keys, F.lit(1).alias("error_count"))
         same_batch = " AND ".join(f"_line.{key} = _batch.{key}" for key in keys)
         # Other braces, as in a regular expression, must survive the formatting that binds the table.
         pieces = (piece.replace("{", "{{").replace("}", "}}") for piece in self.query.split("{lines}"))

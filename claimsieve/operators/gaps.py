@@ -50,9 +50,9 @@ def number_masks(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     )
 
 
-def count_gaps(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Total the gaps of all claims under each value of ``keys``, as ``gap_count``."""
-    return masks.groupBy(*keys).agg(F.expr(f"sum({_GAPS}) as gap_count"))
+def gap_shares(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return rows of ``keys`` and ``gap_count`` that add up to the gaps of all claims under those keys."""
+    return masks.selectExpr(*keys, f"{_GAPS} as gap_count").where("gap_count != 0")
 
 
 def describe_gaps(masks: DataFrame, claim_key: Sequence[str]) -> DataFrame:
@@ -69,6 +69,18 @@ def describe_gaps(masks: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     )
 
 
+def _numbers_of_suspects(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
+    """Return the distinct line numbers of all claims but the many whose home block shows them to be whole."""
+    is_whole = f"block = {HOME_BLOCK} and highest - lowest + 1 = bit_count({_PRESENT})"
+    return (
+        number_masks(lines, claim_key)
+        .where(f"not ({is_whole})")
+        .withColumn("bit", F.explode(F.expr(f"sequence(0, {MASK_WIDTH - 1})")))
+        .where(f"getbit({_PRESENT}, bit) = 1")
+        .selectExpr(*claim_key, f"block * {MASK_WIDTH} + bit as line_number")
+    )
+
+
 def _number_arrays(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     block = F.expr(f"floor(line_number / {ARRAY_WIDTH}) as block")
     numbers = F.expr("sort_array(collect_set(bigint(line_number))) as numbers")
@@ -77,7 +89,7 @@ def _number_arrays(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
 
 def list_gaps(lines: DataFrame, claim_key: Sequence[str]) -> DataFrame:
     """Return ``line_before``, ``line_after`` and ``missing_lines`` of every gap."""
-    arrays = _number_arrays(lines, claim_key)
+    arrays = _number_arrays(_numbers_of_suspects(lines, claim_key), claim_key)
     neighbours = F.expr("arrays_zip(numbers, slice(numbers, 2, size(numbers)))")
     within = arrays.select(*claim_key, F.inline(neighbours).alias("line_before", "line_after"))
     between = arrays.select(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import join_lookup
-from claimsieve.session import materialize, materialize_counting
+from claimsieve.operators.reshape import stack
+from claimsieve.session import materialize, materialize_with_total
 
 # The most links that one task holds in memory at a time.
 LINKS_PER_CHUNK = 2_000_000
@@ -19,18 +20,17 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[Sequence[str]
 
     Each node is linked to its key's least node only, so a key shared by n rows gives n links, not n².
     """
-    complete_keys = (
-        F.when(
-            F.expr(" and ".join(f"{name} is not null" for name in key)),
-            F.array(F.lit(str(index)), *(F.col(name).cast("string") for name in key)),
-        )
+    # All keys share one shuffle as rows of text parts; shorter ones are padded.
+    parts = [f"part_{position}" for position in range(max(map(len, keys)))]
+    padded = [
+        (index, *(F.col(name).cast("string") for name in key), *[""] * (len(parts) - len(key)))
         for index, key in enumerate(keys)
-    )
-    keyed = rows.select(F.col(node).alias("source"), F.explode(F.array(*complete_keys)).alias("key"))
-    keyed = keyed.where("key is not null")
-    shared = keyed.groupBy("key").agg(F.min("source").alias("target"), F.max("source").alias("last"))
-    hubs = materialize(shared.where("target < last").drop("last"))
-    return join_lookup(keyed, hubs, ["key"], "inner").where("source != target").drop("key")
+    ]
+    flat_key = ["key_index", *parts]
+    keyed = rows.select(F.col(node).alias("source"), stack(padded, *flat_key)).dropna(subset=parts)
+    shared = keyed.groupBy(*flat_key).agg(F.min("source").alias("target"), F.max("source").alias("last"))
+    hubs = shared.where("target < last").drop("last")
+    return join_lookup(keyed, hubs, flat_key, "inner").where("source != target").select("source", "target")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,9 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both_ways = links.select(F.expr("stack(2, source, target, target, source) as (source, target)")).distinct()
         # Unlike a plain repartition, rebalancing splits the partition of a node with very many links.
-        roots = both_ways.hint("rebalance", "source").mapInArrow(_contraction(len(levels)), "node long, root long")
+        # The sort makes a task that is run again cut the same chunks, and so choose the same roots.
+        grouped = both_ways.hint("rebalance", "source").sortWithinPartitions("source", "target")
+        roots = grouped.mapInArrow(_contraction(len(levels)), "node long, root long")
+        # A node has at most one root per chunk, however many links it has.
         nodes = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        nodes, split_nodes = materialize_counting(nodes, F.size("roots") > 1)
+        nodes, split_nodes = materialize_with_total(nodes, F.count_if(F.size("roots") > 1))
         levels.append(nodes.select("node", F.col("roots")[0].alias("component")))
         if not split_nodes:
             break
@@ -54,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for level in reversed(levels):
-        merged = join_lookup(level, labels.toDF("component", "merged"), ["component"])
+        merged = join_lookup(level, labels.toDF("component", "merged"), ["component"], stored=True)
         labels = materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return labels
 
@@ -103,17 +106,18 @@ def follow_parents(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     Every pass jumps to the ancestor's ancestor, which doubles the distance covered.
     """
     chains = links.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long"), "ended": F.lit(False)})
-    chains, unfinished = materialize_counting(chains, ~F.col("ended"))
+    still_going = F.count_if(~F.col("ended"))
+    chains, unfinished = materialize_with_total(chains, still_going)
     while unfinished:
         ahead = chains.selectExpr(*scope, "node as root", "root as next_root", "depth as more", "ended as next_ended")
-        jumped = join_lookup(chains, ahead, [*scope, "root"]).selectExpr(
+        jumped = join_lookup(chains, ahead, [*scope, "root"], stored=True).selectExpr(
             *links.columns,
             "nvl(next_root, root) as root",
             "depth + nvl(more, 0) as depth",
             "nvl(next_ended, true) as ended",
         )
         unfinished_before = unfinished
-        chains, unfinished = materialize_counting(jumped, ~F.col("ended"))
+        chains, unfinished = materialize_with_total(jumped, still_going)
         # While any chain that ends is unfinished, the shortest one finishes; so the rest are loops.
         if unfinished == unfinished_before:
             break

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsieve.session import materialize_counting
+from claimsieve.session import materialize_with_total
 
 # Session settings: the most bytes to broadcast, and the rows of one key that a join task should get.
 BROADCAST_LIMIT = "spark.claimsieve.join.broadcastLimit"
@@ -16,7 +16,10 @@ ROWS_PER_TASK = "spark.claimsieve.join.rowsPerTask"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
-# Only the heaviest keys are split. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
+# Spark's size figures come from compressed files; rows are assumed to take this many times more in memory.
+COMPRESSION_MARGIN = 16
+
+# Only the heaviest keys are split. Any other holds under 1 / MAX_HOT_KEYS of the rows and is joined as it is.
 MAX_HOT_KEYS = 100_000
 
 # Hot keys are found in a sample that holds about this many rows for each task's worth of a key.
@@ -26,15 +29,20 @@ _ROW_OVERHEAD = 32
 _FIELD_WIDTH = 8
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has at most one row per key.
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", stored: bool = False
+) -> DataFrame:
+    """Join ``facts`` to a ``lookup`` with at most one row per key; in semi and anti joins, keys may repeat.
 
-    A lookup that proves small is broadcast. Any other is shuffled, with the facts of hot keys spread
-    over several tasks. Either way each side may be computed twice, so materialize a costly one first.
+    A lookup that proves small is broadcast. Any other is shuffled, with the facts of hot keys spread over
+    several tasks. Measuring a lookup materializes it, unless ``stored`` says that it is a plain read already.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how in ("left_semi", "left_anti"):
+        lookup = _key_set(lookup, on)
+    elif how not in ("inner", "left"):
         raise ValueError(f"a lookup cannot be joined by {how!r}")
-    if is_small(lookup):
+    lookup, small = measure(lookup, stored)
+    if small:
         return facts.join(F.broadcast(lookup), list(on), how)
     if facts.isStreaming:
         # A stream cannot be counted ahead; the size of a micro-batch bounds its hot keys.
@@ -42,14 +50,44 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return _salted_join(facts, lookup, on, how)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether ``rows`` fit the broadcast limit, measuring them unless their files are tiny."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    # The optimizer's figure comes from compressed file sizes, hence the wide margin.
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * 16 < limit:
-        return True
+def prune(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the facts whose key is not ``wanted`` if that takes no shuffle, and else keep them all.
+
+    This only saves work. It suits callers that reduce the facts and can then discard unwanted keys cheaply.
+    """
+    keys, small = measure(_key_set(wanted, on))
+    return facts.join(F.broadcast(keys), list(on), "left_semi") if small else facts
+
+
+def measure(rows: DataFrame, stored: bool = False) -> tuple[DataFrame, bool]:
+    """Return ``rows`` and whether they fit the broadcast limit. Their bytes are counted unless their files are tiny."""
+    if _has_tiny_files(rows):
+        return rows, True
+    if stored:
+        size = rows.agg(_total_bytes(rows)).first()[0] or 0
+    else:
+        rows, size = materialize_with_total(rows, _total_bytes(rows))
+    return rows, size < _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _has_tiny_files(rows: DataFrame) -> bool:
+    # The figure that ``explain("cost")`` prints; PySpark has no other accessor for it.
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size * COMPRESSION_MARGIN < _broadcast_limit(rows)
+
+
+def _key_set(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    keys = rows.select(*on)
+    return keys if _has_tiny_files(keys) else keys.distinct()
+
+
+def _total_bytes(rows: DataFrame) -> Column:
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return rows.selectExpr(f"nvl(sum({_ROW_OVERHEAD}L + {width}), 0)").collect()[0][0] < limit
+    return F.expr(f"sum({_ROW_OVERHEAD}L + {width})")
 
 
 def _width(value: str, kind: T.DataType) -> str:
@@ -57,7 +95,7 @@ def _width(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         return " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, (T.ArrayType, T.MapType)):
-        return _width(f"to_json({value})", T.StringType())
+        return _width(f"string({value})", T.StringType())
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"{_FIELD_WIDTH} + nvl(octet_length({value}), 0)"
     return str(_FIELD_WIDTH)
@@ -69,7 +107,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     key_hash = F.xxhash64(*on).alias("_key_hash")
     # The sample only decides how keys are spread; every row is joined. It is stored so that both sides
     # agree on it, and at two integers per hot key it takes a few megabytes at most.
-    hot_keys, hot_key_count = materialize_counting(
+    hot_keys, hot_key_count = materialize_with_total(
         facts.select(key_hash)
         .sample(fraction, seed=0)
         .groupBy("_key_hash")
@@ -77,7 +115,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"))
         .limit(MAX_HOT_KEYS),
-        F.lit(True),
+        F.count("*"),
     )
     if not hot_key_count:
         return facts.join(lookup, list(on), how)

@@ -39,17 +39,18 @@ class MajorityClassifier:
             .count()
             .groupBy("feature", "value")
             .agg(F.expr("max(struct(count, label)) as winner"), F.sum("count").alias("seen"))
-            .selectExpr("feature", "value", f"struct(winner.count / (seen + {DOUBT}) as confidence, winner.label) as vote")
+            .withColumn("confidence", F.expr(f"winner.count / (seen + {DOUBT})"))
+            .selectExpr("feature", "value", "struct(confidence, winner.label) as vote")
         )
-        overall = votes.where("feature is null").select("vote.label").collect()
-        return cls(features, votes, overall[0][0] if overall else None)
+        overall = votes.where("feature is null").select("vote.label").first()
+        return cls(features, votes, overall.label if overall else None)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted label as ``name``. It is null only if there was nothing to learn from."""
         columns = [f"_vote_{feature}" for feature in self.features]
         for feature, column in zip(self.features, columns):
             votes = self.votes.where(F.col("feature") == feature).select("value", "vote").toDF(feature, column)
-            rows = join_lookup(rows, votes, [feature])
+            rows = join_lookup(rows, votes, [feature], stored=True)
         best = F.array_max(F.array(*columns))["label"]
         return rows.withColumn(name, F.coalesce(best, F.lit(self.fallback))).drop(*columns)
 
@@ -70,12 +71,12 @@ class MedianEffects:
         median = F.percentile_approx("residual", 0.5, MEDIAN_ACCURACY)
         cells = rows.withColumn("residual", F.col(target)).groupBy(*features).agg(median.alias("residual"))
         cells = materialize(cells)
-        baseline = cells.agg(median).collect()[0][0]
+        baseline = cells.agg(median).first()[0]
         cells = cells.withColumn("residual", F.col("residual") - (baseline or 0.0))
         effects = {}
         for feature in features:
             effects[feature] = materialize(cells.groupBy(feature).agg(median.alias("_effect")))
-            cells = join_lookup(cells, effects[feature], [feature])
+            cells = join_lookup(cells, effects[feature], [feature], stored=True)
             cells = cells.withColumn("residual", F.expr("residual - nvl(_effect, 0)")).drop("_effect")
         return cls(baseline, effects)
 
@@ -83,6 +84,6 @@ class MedianEffects:
         """Add the prediction as ``name``. A null or unseen feature value has no effect."""
         rows = rows.withColumn(name, F.lit(self.baseline).cast("double"))
         for feature, effect in self.effects.items():
-            rows = join_lookup(rows, effect, [feature])
+            rows = join_lookup(rows, effect, [feature], stored=True)
             rows = rows.withColumn(name, F.col(name) + F.expr("nvl(_effect, 0)")).drop("_effect")
         return rows

@@ -52,12 +52,13 @@ class CodeList:
         else:
             return lines, F.lit(self._has_null is None)
 
-        missing = ~has_null
+        # A value is looked up only on the lines whose earlier values were all missing.
+        codes, missing = self.codes(), ~has_null
         for value in values:
             code, listed = _helper_name(), _helper_name()
-            entries = self.codes().select(*self.per, F.col("code").alias(code), F.lit(True).alias(listed))
-            lines = join_lookup(lines.withColumn(code, self.form(value)), entries, [*self.per, code])
-            missing &= F.expr(f"{code} is not null and {listed} is null")
+            entries = codes.selectExpr(*self.per, f"code as {code}", f"true as {listed}")
+            lines = join_lookup(lines.withColumn(code, F.when(missing, self.form(value))), entries, [*self.per, code])
+            missing = F.expr(f"{code} is not null and {listed} is null")
         return lines, has_null.isNull() | missing
 
     @cached_property

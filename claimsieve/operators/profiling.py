@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from claimsieve.functions.times import utc_text
 from claimsieve.functions.verdicts import percentage
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.joins import prune
 from claimsieve.operators.reshape import stack, union_all
 from claimsieve.sources.inputs import require_columns
 from claimsieve.sources.schemas import BATCH_KEY, LONG, layout
@@ -84,7 +84,7 @@ class ColumnValues:
         extremes = dict(zip(self.extreme_names(), 2 * list(self.slots.values())))
         return layout(total_count=LONG, null_count=LONG, distinct_count=LONG, **extremes)
 
-    def report(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def report(self, figures: DataFrame, keys: Sequence[str], extreme_length: int = EXTREME_LENGTH) -> DataFrame:
         """Present counts and typed extremes per column as a profile."""
         return figures.select(
             *keys,
@@ -93,33 +93,38 @@ class ColumnValues:
             "null_count",
             percentage("null_count", "total_count").alias("null_percentage"),
             "distinct_count",
-            F.substring(self.text("min_"), 1, EXTREME_LENGTH).alias("min_value"),
-            F.substring(self.text("max_"), 1, EXTREME_LENGTH).alias("max_value"),
+            F.substring(self.text("min_"), 1, extreme_length).alias("min_value"),
+            F.substring(self.text("max_"), 1, extreme_length).alias("max_value"),
         )
 
 
 def profile(
-    lines: DataFrame, columns: Sequence[str] | None, batches: DataFrame | None = None, keys: Sequence[str] = BATCH_KEY
+    lines: DataFrame,
+    columns: Sequence[str] | None,
+    batches: DataFrame | None = None,
+    keys: Sequence[str] = BATCH_KEY,
+    extreme_length: int = EXTREME_LENGTH,
 ) -> DataFrame:
     """Return lines, nulls, distinct values, minimum and maximum for each batch and column.
 
-    Given distinct ``batches``, exactly those are profiled, and one without lines gets zeros. Without
-    ``keys`` the whole table is one batch.
+    Given ``batches``, which may repeat, exactly those are profiled, and one without lines gets zeros.
+    Without ``keys`` the whole table is one batch.
     """
     values = ColumnValues(lines, columns)
     if batches is not None:
-        lines = join_lookup(lines, batches.select(*keys), keys, "left_semi")
+        lines = prune(lines, batches, keys)
     elif not keys:
         batches = lines.sparkSession.range(1, numPartitions=1)
 
-    counts = values.count(lines, keys)
+    counts = values.count(lines, keys).withColumn("wanted", F.lit(batches is None))
     if batches is not None:
-        every_column = F.explode(F.sequence(F.lit(0), F.lit(len(values.columns) - 1))).alias("column_index")
-        counts = union_all([counts, batches.select(*keys, every_column, F.lit(0).alias("line_count"))])
+        every_column = f"explode(sequence(0, {len(values.columns) - 1})) as column_index"
+        counts = union_all([counts, batches.selectExpr(*keys, every_column, "0 as line_count", "true as wanted")])
     figures = counts.groupBy(*keys, "column_index").agg(
         F.sum("line_count").alias("total_count"),
         F.sum(F.when(values.is_null(), F.col("line_count")).otherwise(0)).alias("null_count"),
         F.count_if(~values.is_null()).alias("distinct_count"),
         *values.extremes(),
+        F.bool_or("wanted").alias("wanted"),
     )
-    return values.report(figures, keys)
+    return values.report(figures.where("wanted"), keys, extreme_length)

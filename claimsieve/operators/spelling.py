@@ -12,7 +12,7 @@ def near_matches(texts: DataFrame, codes: DataFrame) -> DataFrame:
     Two such strings are equal once at most one character is deleted from each, so an equi-join on those
     variants finds every pair without comparing all texts with all codes.
     """
-    longest_code = codes.agg(F.max(F.length("code"))).collect()[0][0] or 0
+    longest_code = codes.agg(F.max(F.length("code"))).first()[0] or 0
     within_reach = texts.select("text").where(F.length("text") <= longest_code + 1)
     return (
         _with_variants(within_reach, "text")
@@ -26,4 +26,5 @@ def near_matches(texts: DataFrame, codes: DataFrame) -> DataFrame:
 def _with_variants(rows: DataFrame, column: str) -> DataFrame:
     # The position after the last character deletes nothing. Hashing keeps the join narrow; matches are verified.
     positions = rows.withColumn("position", F.explode(F.expr(f"sequence(1, length({column}) + 1)")))
-    return positions.select(column, F.expr(f"xxhash64(left({column}, position - 1) || substr({column}, position + 1)) as variant"))
+    variant = f"left({column}, position - 1) || substr({column}, position + 1)"
+    return positions.selectExpr(column, f"xxhash64({variant}) as variant")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import verdicts
-from claimsieve.operators.checks import Check, LineCheck
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.checks import BatchCheck, Check, LineCheck
+from claimsieve.operators.joins import join_lookup, prune
 from claimsieve.operators.reshape import stack, union_all
 from claimsieve.sources.schemas import BATCH_KEY, DETAIL_COLUMNS, THRESHOLD
 
@@ -25,7 +25,7 @@ def flag_lines(lines: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, di
         if isinstance(check, LineCheck):
             lines, condition = check.apply(lines)
             if check.health_plan is not None:
-                condition = _in_plan(check) & condition
+                condition = (F.col("health_plan") == check.health_plan) & condition
             failing[check.name] = F.coalesce(condition, F.lit(False))
     return lines, failing
 
@@ -64,7 +64,8 @@ def judge(counts: DataFrame, checks: Sequence[Check], keys: Sequence[str] = BATC
         (check.category, check.name, F.col(name), str(check.threshold), check.health_plan)
         for name, check in _counters(checks)
     ]
-    rows = counts.select(*keys, "total_count", stack(tests, "test_category", "test_name", "error_count", "_limit", "_plan"))
+    per_test = stack(tests, "test_category", "test_name", "error_count", "_limit", "_plan")
+    rows = counts.select(*keys, "total_count", per_test)
     if any(check.health_plan is not None for check in checks):
         rows = rows.where("_plan is null or _plan = health_plan")
     threshold = F.col("_limit").cast(THRESHOLD)
@@ -85,51 +86,51 @@ def validate(
 ) -> DataFrame:
     """Return counts, percentage and PASS or FAIL for each batch and check that applies to it.
 
-    ``keys`` say what a batch is. Given distinct ``batches``, exactly those are validated, and one without
-    lines passes with zeros. A check that names an unknown column is refused here, before any line is read.
+    ``keys`` say what a batch is; without any, all lines are one batch. Given ``batches``, which may repeat,
+    exactly those are validated, and one without lines passes with zeros. A check that names an unknown
+    column is refused here, before any line is read.
     """
     if not checks:
         raise ValueError("there are no checks to run")
     plans = {check.health_plan for check in checks}
+    if plans != {None} and "health_plan" not in keys:
+        raise ValueError("a check of one plan needs batches that are told apart by health_plan")
     if None not in plans:
         lines = lines.where(F.col("health_plan").isin(sorted(plans)))
     if batches is not None:
-        lines = join_lookup(lines, batches.select(*keys), keys, "left_semi")
+        lines = prune(lines, batches, keys)
 
-    parts = [count_line_errors(lines, checks, keys)]
+    batch_checks = defaultdict(dict)
     for name, check in _counters(checks):
-        if not isinstance(check, LineCheck):
-            own_lines = lines if check.health_plan is None else lines.where(_in_plan(check))
-            parts.append(check.count_errors(own_lines, keys).withColumnRenamed("error_count", name))
-    if batches is not None:
-        parts.append(batches.select(*keys))
-    if len(parts) == 1:
-        return judge(parts[0], checks, keys)
+        if isinstance(check, BatchCheck):
+            batch_checks[type(check)][name] = check
+    parts = [count_line_errors(lines, checks, keys)]
+    parts += [kind.count_together(lines, keys, of_kind) for kind, of_kind in batch_checks.items()]
+    sums = [F.expr(f"nvl(sum({name}), 0) as {name}") for name in ("total_count", *dict(_counters(checks)))]
 
-    names = ["total_count", *(name for name, _ in _counters(checks))]
-    counts = union_all(parts).groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in names))
+    if batches is not None:
+        # Batches are chosen among the counts, so that even a huge worklist never makes the lines shuffle.
+        parts.append(batches.selectExpr(*keys, "true as _wanted"))
+        counts = union_all(parts).groupBy(*keys).agg(*sums, F.bool_or("_wanted").alias("_wanted")).where("_wanted")
+    elif batch_checks:
+        counts = union_all(parts).groupBy(*keys).agg(*sums)
+    else:
+        counts = parts[0]
     return judge(counts, checks, keys)
 
 
 def failing_lines(
     lines: DataFrame, checks: Sequence[Check], results: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS
 ) -> DataFrame:
-    """Return the lines behind each line check that ``results`` report as FAIL.
+    """Return the lines behind each line check that ``results``, from :func:`validate`, report as FAIL.
 
-    ``results`` come from :func:`validate` and should be stored. Only batches with a failure are evaluated.
+    ``results`` are read twice and should be stored. Only lines that fail a test are ever shuffled.
     """
     names = [check.name for check in checks if isinstance(check, LineCheck)]
-    failed = (
-        results.where((F.col("result_status") == verdicts.FAIL) & F.col("test_name").isin(names))
-        .groupBy(*BATCH_KEY)
-        .agg(F.collect_list("test_name").alias("_failed_tests"))
-    )
-    suspects = join_lookup(lines, failed, BATCH_KEY, "inner")
-    return (
-        line_failures(suspects, checks, [*BATCH_KEY, *columns, "_failed_tests"])
-        .where("array_contains(_failed_tests, test_name)")
-        .select(*BATCH_KEY, "test_category", "test_name", *columns)
-    )
+    failed = results.where((F.col("result_status") == verdicts.FAIL) & F.col("test_name").isin(names))
+    failures = line_failures(prune(lines, failed, BATCH_KEY), checks, [*BATCH_KEY, *columns])
+    logged = join_lookup(failures, failed, [*BATCH_KEY, "test_name"], "left_semi")
+    return logged.select(*BATCH_KEY, "test_category", "test_name", *columns)
 
 
 def batch_outcomes(results: DataFrame) -> DataFrame:
@@ -151,10 +152,6 @@ def _counters(checks: Sequence[Check]) -> list[tuple[str, Check]]:
     return [(f"_errors_{index}", check) for index, check in enumerate(checks)]
 
 
-def _in_plan(check: Check) -> Column:
-    return F.col("health_plan") == check.health_plan
-
-
 def _require_distinct_names(checks: Sequence[Check]) -> None:
     repeated = sorted(name for name, uses in Counter(check.name for check in checks).items() if uses > 1)
     if repeated:

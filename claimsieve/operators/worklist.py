@@ -18,16 +18,6 @@ def active_entries(worklist: DataFrame) -> DataFrame:
     return waiting.select("entry_id", *BATCH_KEY)
 
 
-def batches_of(entries: DataFrame) -> DataFrame:
-    """Return each batch that ``entries`` name, once."""
-    return entries.select(*BATCH_KEY).distinct()
-
-
-def active_batches(worklist: DataFrame) -> DataFrame:
-    """Return each batch that has an active entry, once."""
-    return batches_of(active_entries(worklist))
-
-
 def with_batch_position(entries: DataFrame) -> DataFrame:
     """Add ``batch_position``, which numbers the batches from 1 by their lowest entry."""
     batches = entries.groupBy(*BATCH_KEY).agg(F.min("entry_id").alias("first_entry"))
@@ -43,6 +33,6 @@ def closed_entries(worklist: DataFrame, batches: DataFrame) -> DataFrame:
 
 def new_entries(worklist: DataFrame, batches: DataFrame) -> DataFrame:
     """Return one waiting entry per batch, with ids above all those in ``worklist``."""
-    highest = worklist.agg(F.max("entry_id")).collect()[0][0] or 0
+    highest = worklist.agg(F.max("entry_id")).first()[0] or 0
     numbered = with_position(batches.select(*BATCH_KEY), [], BATCH_KEY, "entry_id")
     return numbered.withColumns({"entry_id": F.col("entry_id") + highest, "is_active": F.lit(WAITING)})

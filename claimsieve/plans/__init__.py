@@ -1,4 +1,4 @@
-"""Batch jobs and reports. Each takes a session and the folder of input tables, and returns a DataFrame.
+"""Batch jobs and reports. Each takes a session and the source of the input tables, and returns a DataFrame.
 
 A job that writes also takes ``output_dir``; without it, the job writes to a new folder under
 ``spark.checkpoint.dir``. Input tables are never changed.

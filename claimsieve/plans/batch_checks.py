@@ -29,58 +29,58 @@ CLAIMS_WITH_SEVERAL_MEMBERS = """
 """
 
 
-def check_batches(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
+def check_batches(spark: SparkSession, source: str, checks: Sequence[Check]) -> DataFrame:
     """Return counts and verdict for each batch and check."""
-    return validate(read_claims(spark, data_dir), checks).select(*BATCH_KEY, "test_name", *VERDICT_COLUMNS)
+    return validate(read_claims(spark, source), checks).select(*BATCH_KEY, "test_name", *VERDICT_COLUMNS)
 
 
-def _check_once(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:
-    return check_batches(spark, data_dir, [check]).drop("test_name")
+def _check_once(spark: SparkSession, source: str, check: Check) -> DataFrame:
+    return check_batches(spark, source, [check]).drop("test_name")
 
 
-def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_checks(spark: SparkSession, source: str) -> DataFrame:
     """Check for lines with neither place of service nor bill type, and for lines without any diagnosis."""
-    return check_batches(spark, data_dir, standard.null_tests())
+    return check_batches(spark, source, standard.null_tests())
 
 
-def conditional_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditional_value_checks(spark: SparkSession, source: str) -> DataFrame:
     """Check for paid amounts that contradict the status, or a zero allowed or submitted amount."""
-    return check_batches(spark, data_dir, [*standard.status_tests(), *standard.zero_amount_tests()])
+    return check_batches(spark, source, [*standard.status_tests(), *standard.zero_amount_tests()])
 
 
-def diagnosis_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_lookup_check(spark: SparkSession, source: str) -> DataFrame:
     """Check for lines on which neither of the first two diagnoses is a current code."""
-    return _check_once(spark, data_dir, standard.diagnosis_test(spark, data_dir))
+    return _check_once(spark, source, standard.diagnosis_test(spark, source))
 
 
-def service_code_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_code_lookup_check(spark: SparkSession, source: str) -> DataFrame:
     """Check for service codes that are not current."""
-    return _check_once(spark, data_dir, standard.service_test(spark, data_dir))
+    return _check_once(spark, source, standard.service_test(spark, source))
 
 
-def missing_claim_lines_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_claim_lines_check(spark: SparkSession, source: str) -> DataFrame:
     """Check for gaps in the line numbers of claims."""
-    return _check_once(spark, data_dir, standard.gap_test())
+    return _check_once(spark, source, standard.gap_test())
 
 
-def client_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_duplicate_check(spark: SparkSession, source: str) -> DataFrame:
     """Check for lines that repeat under their plan's key; plans without a key give no row."""
-    return check_batches(spark, data_dir, standard.duplicate_tests())
+    return check_batches(spark, source, standard.duplicate_tests())
 
 
 def custom_query_check(
-    spark: SparkSession, data_dir: str, query: str = CLAIMS_WITH_SEVERAL_MEMBERS, threshold: float = 0
+    spark: SparkSession, source: str, query: str = CLAIMS_WITH_SEVERAL_MEMBERS, threshold: float = 0
 ) -> DataFrame:
     """Check each batch with SQL that reads it as ``{lines}`` and returns its errors.
 
     The default rule finds claims whose lines name more than one member.
     """
-    return _check_once(spark, data_dir, QueryCheck(name="Custom_Query_Check", query=query, threshold=threshold))
+    return _check_once(spark, source, QueryCheck(name="Custom_Query_Check", query=query, threshold=threshold))
 
 
 def expression_rule_check(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     match: Expression | None = None,
     values: Sequence[object] = standard.PAID,
     check: str = "paid - allowed",
@@ -99,56 +99,71 @@ def expression_rule_check(
         condition=condition,
         threshold=threshold,
     )
-    return _check_once(spark, data_dir, rule)
+    return _check_once(spark, source, rule)
 
 
-def value_range_checks(spark: SparkSession, data_dir: str, checks: Sequence[RangeCheck] | None = None) -> DataFrame:
+def value_range_checks(spark: SparkSession, source: str, checks: Sequence[RangeCheck] | None = None) -> DataFrame:
     """Check that values lie within bounds.
 
     By default, submitted amounts lie between 0 and 5,000, and payment falls between service and loading.
     """
     if checks is None:
+        load_day = utc_day("loaded_at")
         checks = [
             RangeCheck(name="SubmittedAmount_Range_Check", value="submitted", low=0, high=5000, threshold=1),
-            RangeCheck(name="PaidDate_Range_Check", value="paid_date", low="dos_from", high=utc_day("loaded_at"), threshold=1),
+            RangeCheck(name="PaidDate_Range_Check", value="paid_date", low="dos_from", high=load_day, threshold=1),
         ]
-    return check_batches(spark, data_dir, checks)
+    return check_batches(spark, source, checks)
 
 
-def member_lookup_check(spark: SparkSession, data_dir: str, threshold: float = 5) -> DataFrame:
+def member_lookup_check(spark: SparkSession, source: str, threshold: float = 5) -> DataFrame:
     """Check for members that their plan's roster lacks, whatever the enrolment dates."""
-    roster = CodeList(read_table(spark, data_dir, "member_roster"), "member_id", per=["health_plan"])
+    roster = CodeList(read_table(spark, source, "member_roster"), "member_id", per=["health_plan"])
     check = LookupCheck(name="Member_Lookup_Check", columns=["member_id"], code_list=roster, threshold=threshold)
-    return _check_once(spark, data_dir, check)
+    return _check_once(spark, source, check)
 
 
-def member_coverage_check(spark: SparkSession, data_dir: str, threshold: float = 5) -> DataFrame:
+def member_coverage_check(spark: SparkSession, source: str, threshold: float = 5) -> DataFrame:
     """Check for services on days when a listed member was not enrolled.
 
     ``checked_count`` tells how many lines had a day of service and a member on the roster.
     """
-    lines = with_enrolment(read_claims(spark, data_dir), read_table(spark, data_dir, "member_roster"))
+    lines = with_enrolment(read_claims(spark, source), read_table(spark, source, "member_roster"))
     counts = lines.groupBy(*BATCH_KEY).agg(
         F.count("enrolled").alias("checked_count"),
         F.count("*").alias("total_count"),
         F.count_if(~F.col("enrolled")).alias("error_count"),
     )
-    return counts.withColumns(
-        {"error_percentage": verdicts.error_percentage(), "result_status": verdicts.result_status(F.expr(str(threshold)))}
-    )
+    return counts.withColumns(verdicts.logged_verdict(threshold))
 
 
-def validate_whole_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_whole_plans(spark: SparkSession, source: str) -> DataFrame:
     """Run the standard tests with each plan as one batch, so that gaps and duplicates span its processes."""
-    results = validate(read_claims(spark, data_dir), standard.standard_tests(spark, data_dir), keys=["health_plan"])
+    results = validate(read_claims(spark, source), standard.standard_tests(spark, source), keys=["health_plan"])
     return results.select("health_plan", "test_name", *VERDICT_COLUMNS)
 
 
-def validate_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_selection(
+    spark: SparkSession, source: str, health_plan: str | None = None, process_id: str | None = None
+) -> DataFrame:
+    """Run the standard tests on the lines of a plan, a process, both or neither, taken together as one batch.
+
+    A plan's own tests apply only if that plan is selected. ``fails_run`` is the verdict on the exact percentage.
+    """
+    tests = [
+        replace(test, health_plan=None)
+        for test in standard.standard_tests(spark, source)
+        if test.health_plan in (None, health_plan)
+    ]
+    results = validate(read_claims(spark, source, health_plan, process_id), tests, keys=[])
+    return results.withColumn("fails_run", verdicts.over_threshold())
+
+
+def validate_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
     """Run the tests that match text twice: exactly, and ignoring case and trailing spaces as many databases do."""
-    lookups = [standard.diagnosis_test(spark, data_dir), standard.service_test(spark, data_dir)]
+    lookups = [standard.diagnosis_test(spark, source), standard.service_test(spark, source)]
     statuses = standard.status_tests()
-    lines, exact = flag_lines(read_claims(spark, data_dir), [*lookups, *statuses])
+    lines, exact = flag_lines(read_claims(spark, source), [*lookups, *statuses])
     lines, loose = flag_lines(
         lines,
         [replace(test, code_list=test.code_list.ignoring_case()) for test in lookups]

@@ -29,12 +29,12 @@ def _uses(lines: DataFrame, codes: CodeList, columns: tuple[str, ...]) -> DataFr
     return lines.select(*BATCH_KEY, code.alias("code")).where("code is not null")
 
 
-def top_unknown_codes(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def top_unknown_codes(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
     """Rank each plan's most used codes that the lists lack, to show which fixes pay most."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     unknown = []
     for code_set, (list_name, columns) in CODE_SETS.items():
-        codes = code_list(spark, data_dir, list_name)
+        codes = code_list(spark, source, list_name)
         uses = join_lookup(_uses(lines, codes, columns), codes.codes(), ["code"], "left_anti")
         unknown.append(uses.withColumn("code_set", F.lit(code_set)))
     counts = (
@@ -46,13 +46,13 @@ def top_unknown_codes(spark: SparkSession, data_dir: str, limit: int = 20) -> Da
     return ranked.select("health_plan", "code_set", "code_rank", "code", "use_count", "batch_count")
 
 
-def suggest_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_code_corrections(spark: SparkSession, source: str) -> DataFrame:
     """Propose, for every unknown primary diagnosis, the listed code that is at most one typing error away.
 
     Case and padding are forgiven. Among equally near codes, the one in widest use wins.
     """
-    codes = code_list(spark, data_dir, "diagnosis_codes")
-    used = _uses(read_claims(spark, data_dir), codes, ("primary_diag_code",)).withColumn("is_listed", F.lit(False))
+    codes = code_list(spark, source, "diagnosis_codes")
+    used = _uses(read_claims(spark, source), codes, ("primary_diag_code",)).withColumn("is_listed", F.lit(False))
     usage = materialize(
         union_all([used, codes.codes().withColumn("is_listed", F.lit(True))])
         .groupBy("code")
@@ -61,7 +61,7 @@ def suggest_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = usage.where("is_listed")
     unknown = usage.where("not is_listed").withColumn("text", ascii_upper(F.trim("code")))
     best = (
-        join_lookup(near_matches(unknown, listed), listed, ["code"])
+        join_lookup(near_matches(unknown, listed), listed, ["code"], stored=True)
         .groupBy("text")
         .agg(F.count("*").alias("candidates"), F.expr("min(struct(distance, -line_count, code)) as best"))
     )
@@ -70,12 +70,12 @@ def suggest_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_list_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_list_health(spark: SparkSession, source: str) -> DataFrame:
     """Audit the code lists: one null entry silently disables a lookup test, and an empty list fails every line."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     audits = []
     for list_name, columns in CODE_SETS.values():
-        codes = code_list(spark, data_dir, list_name)
+        codes = code_list(spark, source, list_name)
         entries = codes.table.select(F.col(codes.column).alias("code"), F.lit(True).alias("entry"))
         per_code = (
             union_all([entries, _uses(lines, codes, columns)])
@@ -93,5 +93,9 @@ def lookup_list_health(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.expr("count(code) filter (where uses = 0) as unused_count"),
             )
         )
-    effect = "case when row_count = 0 then 'fails_every_line' when null_count > 0 then 'fails_no_line' else 'normal' end"
+    effect = """case
+        when row_count = 0 then 'fails_every_line'
+        when null_count > 0 then 'fails_no_line'
+        else 'normal'
+    end"""
     return union_all(audits).withColumn("effect", F.expr(effect))

@@ -17,7 +17,7 @@ from claimsieve.operators.checks import Check, ConditionalCheck, DuplicateCheck,
 from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import VERDICT_COLUMNS, validate
-from claimsieve.operators.worklist import active_batches
+from claimsieve.operators.worklist import active_entries
 from claimsieve.plans.runner import Runner
 from claimsieve.plans.standard import CODE_LISTS, code_list
 from claimsieve.sources.inputs import no_rows, read_claims, read_table
@@ -43,34 +43,35 @@ def vet_rules(rules: DataFrame) -> DataFrame:
         return F.forall("columns", lambda name: name.isin(names))
 
     amount_rule = F.col("match_column").isin(text_columns) & F.col("check_column").isin(*AMOUNTS)
+    known_columns = F.when(lookup, lists_only(text_columns)).otherwise(lists_only(any_column))
     requirements = {
         "bad_category": null | lookup | duplicate | conditional,
         "no_threshold": F.col("threshold").isNotNull(),
-        "bad_column": F.when(conditional, amount_rule).when(lookup, lists_only(text_columns)).otherwise(lists_only(any_column)),
+        "bad_column": F.when(conditional, amount_rule).otherwise(known_columns),
         "bad_lookup": ~lookup | F.col("lookup_table").isin(*CODE_LISTS),
         "no_plan": ~duplicate | F.col("health_plan").isNotNull(),
         "no_values": ~conditional | F.exists("match_values", F.isnotnull),
         "bad_condition": ~conditional | (F.col("check_value").isNotNull() & F.col("check_operator").isin(*OPERATORS)),
     }
     unmet = (F.when(met, None).otherwise(problem) for problem, met in requirements.items())
-    columns = F.transform(F.split("column_list", ","), lambda name: F.trim(name))
+    columns = F.array_distinct(F.transform(F.split("column_list", ","), lambda name: F.trim(name)))
     return rules.withColumn("columns", columns).withColumn("problem", F.coalesce(*unmet))
 
 
-def declared_rule_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_rule_guard(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each declared rule whether it can be used, and if not, why."""
-    rules = vet_rules(read_table(spark, data_dir, "declared_rules"))
+    rules = vet_rules(read_table(spark, source, "declared_rules"))
     return rules.select("rule_id", "test_name", "problem", F.isnull("problem").alias("usable"))
 
 
-def declared_checks(spark: SparkSession, data_dir: str, kinds: Sequence[type[Check]] = KINDS) -> list[Check]:
+def declared_checks(spark: SparkSession, source: str, kinds: Sequence[type[Check]] = KINDS) -> list[Check]:
     """Return the usable rules of the given kinds as checks.
 
     Declared names may repeat or be missing, so a check's name ends in its rule's id.
     """
-    rules = vet_rules(read_table(spark, data_dir, "declared_rules"))
+    rules = vet_rules(read_table(spark, source, "declared_rules"))
     usable = rules.where(F.col("test_category").isin([kind.category for kind in kinds]) & F.isnull("problem"))
-    codes = cache(partial(code_list, spark, data_dir))
+    codes = cache(partial(code_list, spark, source))
     return [_as_check(rule, codes) for rule in sorted(usable.collect(), key=attrgetter("rule_id"))]
 
 
@@ -96,44 +97,44 @@ def _per_scan(checks: Sequence[Check]) -> list[Sequence[Check]]:
     return [checks[start : start + RULES_PER_SCAN] for start in range(0, len(checks), RULES_PER_SCAN)]
 
 
-def _check_all_batches(spark: SparkSession, data_dir: str, kind: type[Check]) -> DataFrame:
-    lines = read_claims(spark, data_dir)
-    results = [validate(lines, checks) for checks in _per_scan(declared_checks(spark, data_dir, [kind]))]
+def _check_all_batches(spark: SparkSession, source: str, kind: type[Check]) -> DataFrame:
+    lines = read_claims(spark, source)
+    results = [validate(lines, checks) for checks in _per_scan(declared_checks(spark, source, [kind]))]
     return union_all(results or [no_rows(spark, SUMMARY_LOG)]).selectExpr(
         "bigint(substring_index(test_name, '_', -1)) as rule_id", *BATCH_KEY, *VERDICT_COLUMNS
     )
 
 
-def declared_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_null_checks(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared rules that fail a line on which a whole group of columns is null."""
-    return _check_all_batches(spark, data_dir, NullCheck)
+    return _check_all_batches(spark, source, NullCheck)
 
 
-def declared_conditional_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_conditional_checks(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared rules of the form: where a column has one of these values, an amount must not be so."""
-    return _check_all_batches(spark, data_dir, ConditionalCheck)
+    return _check_all_batches(spark, source, ConditionalCheck)
 
 
-def declared_lookup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_lookup_checks(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared rules that fail a line on which none of some columns is in a code list."""
-    return _check_all_batches(spark, data_dir, LookupCheck)
+    return _check_all_batches(spark, source, LookupCheck)
 
 
-def declared_duplicate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_duplicate_checks(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared duplicate rules; a plan may have several, each with its own key."""
-    return _check_all_batches(spark, data_dir, DuplicateCheck)
+    return _check_all_batches(spark, source, DuplicateCheck)
 
 
-def log_declared_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def log_declared_rules(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Run all usable declared rules on the active batches, update the summary and failure logs, and return the results.
 
     The rows go under a model name of their own, so they never replace those of the standard tests.
     """
-    lines, logs = read_claims(spark, data_dir), Logs(spark, output_dir, data_dir)
-    batches = active_batches(logs.worklist.read())
+    lines, logs = read_claims(spark, source), Logs(spark, output_dir, source)
+    entries = active_entries(logs.entries())
     logged = [no_rows(spark, SUMMARY_LOG).drop(*PROFILE_FIGURES.names)]
-    for checks in _per_scan(declared_checks(spark, data_dir)):
+    for checks in _per_scan(declared_checks(spark, source)):
         runner = Runner(lines, logs, checks, model_name=DECLARED_MODEL_NAME)
-        logged.append(runner.log_results(runner.validate(batches)))
+        logged.append(runner.log_summary(runner.validate(entries)))
         runner.log_failing_lines(logged[-1])
     return union_all(logged)

@@ -4,76 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.times import utc_month
-from claimsieve.functions.values import AMOUNT_TYPE, AMOUNTS
+from claimsieve.functions.values import AMOUNT_TYPE, AMOUNTS, with_numbers
 from claimsieve.functions.verdicts import percentage
+from claimsieve.operators import sketches
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.reshape import stack, subtotals
+from claimsieve.operators.sketches import Summary, summarize
 from claimsieve.operators.validation import validate
 from claimsieve.plans.standard import PROFILED_COLUMNS, line_tests
-from claimsieve.session import materialize, output_folder
+from claimsieve.session import output_folder
 from claimsieve.sources.inputs import read_claims, require_columns
 from claimsieve.sources.schemas import BATCH_KEY
 from claimsieve.sources.tables import StoredTable
 
-# 2^14 registers give distinct counts a standard error of 0.8 %.
-DISTINCT_SKETCH_BITS = 14
-
-# Keeps a quantile's rank within about 0.02 % of the values.
-QUANTILE_SKETCH_SIZE = 16_384
 PERCENTILES = (1, 25, 50, 75, 99)
-
-# Keeps the count of a frequent value within about 0.03 % of the rows.
-TRACKED_VALUES = 10_000
 PLACEHOLDER_COLUMNS = ("member_id", "claim_number", "service_code", "primary_diag_code")
 
 
-def _distinct_sketch(column: str, *within: str) -> Column:
-    # Hashing first admits any type, and empty text, which the sketch would skip.
-    value = F.when(F.col(column).isNotNull(), F.xxhash64(*within, column))
-    return F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)
-
-
-def approx_column_profile(spark: SparkSession, data_dir: str, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: str, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Profile each plan's columns with exact line and null counts and an estimated number of distinct values."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     require_columns(lines, columns)
+    summaries = {"total_count": Summary(F.count("*"))}
+    for name in columns:
+        summaries[f"nulls_{name}"] = Summary(F.count_if(F.isnull(name)))
+        summaries[f"values_{name}"] = sketches.distinct_values(name)
     figures = [
-        (name, F.count("*"), F.count_if(F.isnull(name)), F.hll_sketch_estimate(_distinct_sketch(name)))
+        (name, F.col("total_count"), F.col(f"nulls_{name}"), F.hll_sketch_estimate(f"values_{name}"))
         for name in columns
     ]
-    return lines.groupBy("health_plan").agg(stack(figures, "column_name", "total_count", "null_count", "distinct_estimate"))
+    per_column = stack(figures, "column_name", "total_count", "null_count", "distinct_estimate")
+    return summarize(lines, ["health_plan"], summaries).select("health_plan", per_column)
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_rollup(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each batch's members and claims, and total them by month, by plan and overall.
 
     The totals come from the stored sketches alone. A batch counts in the month of its first line.
     """
     per_batch = (
-        read_claims(spark, data_dir)
+        read_claims(spark, source)
         .groupBy(*BATCH_KEY)
         .agg(
             utc_month(F.min("loaded_at")).alias("load_month"),
             F.count("*").alias("line_count"),
-            _distinct_sketch("member_id", "health_plan").alias("members"),
-            _distinct_sketch("claim_number", "health_plan").alias("claims"),
+            sketches.distinct_values("member_id", "health_plan").build.alias("members"),
+            sketches.distinct_values("claim_number", "health_plan").build.alias("claims"),
         )
     )
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/batch_sketches", per_batch.schema, BATCH_KEY)
     table.replace(per_batch)
 
-    months = table.read().groupBy("health_plan", "load_month").agg(
-        F.count("*").alias("batch_count"),
-        F.sum("line_count").alias("line_count"),
-        F.hll_union_agg("members").alias("members"),
-        F.hll_union_agg("claims").alias("claims"),
-    )
+    monthly = {
+        "batch_count": Summary(F.count("*")),
+        "line_count": Summary(F.sum("line_count")),
+        "members": Summary(F.hll_union_agg("members"), F.hll_union_agg),
+        "claims": Summary(F.hll_union_agg("claims"), F.hll_union_agg),
+    }
     return subtotals(
-        months,
+        summarize(table.read(), ["health_plan", "load_month"], monthly),
         {"month": ["health_plan", "load_month"], "plan": ["health_plan"], "all": []},
         F.expr("nvl(sum(batch_count), 0) as batch_count"),
         F.expr("nvl(sum(line_count), 0) as line_count"),
@@ -82,18 +75,14 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimate each plan's amount percentiles, as a basis for range checks. Each is an amount that occurs."""
     # Sketching whole ten-thousandths keeps every digit; a double would not.
-    sketches = [
-        (name, F.kll_sketch_agg_bigint(F.expr(f"bigint({value} * 10000)"), QUANTILE_SKETCH_SIZE))
-        for name, value in AMOUNTS.items()
-    ]
+    summaries = {name: sketches.quantiles(F.expr(f"bigint({value} * 10000)")) for name, value in AMOUNTS.items()}
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     return (
-        read_claims(spark, data_dir)
-        .groupBy("health_plan")
-        .agg(stack(sketches, "column_name", "sketch"))
+        summarize(read_claims(spark, source), ["health_plan"], summaries)
+        .select("health_plan", stack([(name, F.col(name)) for name in AMOUNTS], "column_name", "sketch"))
         .withColumn("value_count", F.kll_sketch_get_n_bigint("sketch"))
         .where("value_count > 0")
         .select("*", F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks)).alias("index", "units"))
@@ -108,32 +97,37 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, percentiles: Seq
 
 
 def approx_dominant_values(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = PLACEHOLDER_COLUMNS, min_share: float = 0.0045
+    spark: SparkSession, source: str, columns: Sequence[str] = PLACEHOLDER_COLUMNS, min_share: float = 0.0045
 ) -> DataFrame:
     """Spot placeholders: values estimated to fill at least ``min_share`` of the whole table."""
-    if not 10 / TRACKED_VALUES <= min_share <= 1:
-        raise ValueError(f"the sketch can only find shares between {10 / TRACKED_VALUES} and 1")
-    lines = read_claims(spark, data_dir)
+    least_share = 10 / sketches.TRACKED_VALUES
+    if not least_share <= min_share <= 1:
+        raise ValueError(f"the sketch can only find shares between {least_share} and 1")
+    lines = read_claims(spark, source)
     require_columns(lines, columns)
+    summaries = {"total_count": Summary(F.count("*")), **{name: sketches.frequent_values(name) for name in columns}}
     # Twice as many as can hold the share leaves room for null and for the sketch's error.
     listed = int(2 / min_share) + 1
-    frequent = [(name, F.expr(f"approx_top_k(string({name}), {listed}, {TRACKED_VALUES})")) for name in columns]
+    # Under a constant key, an empty table gives no sketch at all instead of one that cannot be read.
     return (
-        lines.agg(stack(frequent, "column_name", "values"), F.count("*").alias("total_count"))
-        .select("column_name", F.inline("values").alias("value_text", "count_estimate"), "total_count")
+        summarize(lines.withColumn("whole_table", F.lit(True)), ["whole_table"], summaries)
+        .select("total_count", stack([(name, F.col(name)) for name in columns], "column_name", "sketch"))
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {listed})"))
+        .select("column_name", F.inline("frequent").alias("value_text", "count_estimate"), "total_count")
         .where(F.col("value_text").isNotNull() & (F.col("count_estimate") >= F.col("total_count") * min_share))
     )
 
 
-def sampled_error_rates(spark: SparkSession, data_dir: str, lines_per_plan: int = 5000, seed: int = 7) -> DataFrame:
+def sampled_error_rates(spark: SparkSession, source: str, lines_per_plan: int = 5000, seed: int = 7) -> DataFrame:
     """Estimate each plan's line-test error rates from a uniform sample, as a quick look before a full run."""
-    lines = read_claims(spark, data_dir)
-    sizes = materialize(lines.groupBy("health_plan").agg(F.count("*").alias("plan_lines")))
+    lines = read_claims(spark, source)
+    sizes = lines.groupBy("health_plan").agg(F.count("*").alias("plan_lines"))
     # Drawn right at the scan, where a retried task sees the same rows in the same order. A hash of the
     # row would take or leave all its copies together.
     drawn = join_lookup(lines.withColumn("draw", F.rand(seed)), sizes, ["health_plan"])
-    sample = drawn.where(F.col("draw") * F.col("plan_lines") < lines_per_plan)
-    return validate(sample, line_tests(spark, data_dir), keys=["health_plan", "plan_lines"]).select(
+    # The numbers are read again after the draw, so that only the sampled lines pay for it.
+    sample = with_numbers(drawn.where(F.col("draw") * F.col("plan_lines") < lines_per_plan))
+    return validate(sample, line_tests(spark, source), keys=["health_plan", "plan_lines"]).select(
         "health_plan",
         "test_name",
         F.col("plan_lines").alias("total_count"),

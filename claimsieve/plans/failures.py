@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import verdicts
 from claimsieve.functions.values import AMOUNTS
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.joins import prune
 from claimsieve.operators.ordering import top_rows
 from claimsieve.operators.reshape import stack, subtotals, union_all
 from claimsieve.operators.validation import failed_names, fails_any, flag_lines, line_failures, validate
@@ -24,9 +24,9 @@ MATCH_COLUMNS = ("claim_status", "line_of_business", "place_of_service", "bill_t
 SIGN_CONDITIONS = ("< 0", "> 0", "= 0", "!= 0")
 
 
-def failure_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Measure per plan how often two line tests fail on the same lines, to find shared causes and redundant rules."""
-    lines, failing = flag_lines(read_claims(spark, data_dir), line_tests(spark, data_dir))
+    lines, failing = flag_lines(read_claims(spark, source), line_tests(spark, source))
     # Lines collapse to the few combinations of tests that they fail before any tests are paired.
     combinations = lines.groupBy("health_plan", F.concat_ws(",", *failed_names(failing)).alias("tests")).count()
     pairs = (
@@ -37,7 +37,10 @@ def failure_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("lines_both"))
     )
     # A test overlaps most with itself, and that overlap is its own number of failing lines.
-    own_lines = {f"lines_{side}": F.max("lines_both").over(Window.partitionBy("health_plan", f"test_{side}")) for side in "ab"}
+    own_lines = {
+        "lines_a": F.max("lines_both").over(Window.partitionBy("health_plan", "test_a")),
+        "lines_b": F.max("lines_both").over(Window.partitionBy("health_plan", "test_b")),
+    }
     return (
         pairs.withColumns(own_lines)
         .where("test_a < test_b")
@@ -53,9 +56,9 @@ def failure_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def paid_amount_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_amount_at_risk(spark: SparkSession, source: str) -> DataFrame:
     """Total the money on failing lines by plan and line of business, by plan, and overall."""
-    lines, failing = flag_lines(read_claims(spark, data_dir), line_tests(spark, data_dir))
+    lines, failing = flag_lines(read_claims(spark, source), line_tests(spark, source))
     totals = lines.groupBy("health_plan", "line_of_business", fails_any(failing).alias("failing")).agg(
         F.count("*").alias("lines"), F.sum(F.abs("paid")).alias("money")
     )
@@ -69,11 +72,11 @@ def paid_amount_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def threshold_what_if(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = TRIAL_THRESHOLDS) -> DataFrame:
+def threshold_what_if(spark: SparkSession, source: str, thresholds: Sequence[int] = TRIAL_THRESHOLDS) -> DataFrame:
     """Show how many of a plan's batches would fail each line test under other thresholds, and with how many lines."""
     fails = F.col("error_percentage") > F.col("threshold")
     return (
-        validate(read_claims(spark, data_dir), line_tests(spark, data_dir))
+        validate(read_claims(spark, source), line_tests(spark, source))
         .withColumn("threshold", F.explode(F.lit(list(dict.fromkeys(thresholds)))))
         .groupBy("health_plan", "test_name", "threshold")
         .agg(
@@ -84,15 +87,14 @@ def threshold_what_if(spark: SparkSession, data_dir: str, thresholds: Sequence[i
     )
 
 
-def failure_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_detail_changes(spark: SparkSession, source: str) -> DataFrame:
     """Tell how many records in the failure log still fail, were fixed or are gone, and how many fail anew."""
-    tests = line_tests(spark, data_dir)
+    tests = line_tests(spark, source)
     names = [test.name for test in tests]
-    logged = read_table(spark, data_dir, "failure_detail").where(
+    logged = read_table(spark, source, "failure_detail").where(
         (F.col("model_name") == MODEL_NAME) & F.col("test_name").isin(names)
     )
-    lines = join_lookup(read_claims(spark, data_dir), logged.select(*BATCH_KEY).distinct(), BATCH_KEY, "left_semi")
-    lines, failing = flag_lines(lines, tests)
+    lines, failing = flag_lines(prune(read_claims(spark, source), logged, BATCH_KEY), tests)
 
     # One bit per test keeps the shuffle at one row per record. A record without lines has no ``failing`` bits.
     failing_bits = sum(failing[name].cast("long") * (1 << index) for index, name in enumerate(names))
@@ -111,7 +113,7 @@ def failure_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         records.select("*", F.posexplode(F.lit(names)).alias("bit", "test_name"))
-        .selectExpr(*BATCH_KEY, "test_name", "getbit(logged, bit) = 1 as was_logged", "getbit(failing, bit) = 1 as fails")
+        .withColumns({"was_logged": F.expr("getbit(logged, bit) = 1"), "fails": F.expr("getbit(failing, bit) = 1")})
         .where("was_logged or fails")
         .groupBy(*BATCH_KEY, "test_name")
         .agg(
@@ -125,11 +127,12 @@ def failure_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sample_failure_examples(spark: SparkSession, data_dir: str, examples: int = 5, seed: int = 7) -> DataFrame:
+def sample_failure_examples(spark: SparkSession, source: str, examples: int = 5, seed: int = 7) -> DataFrame:
     """Draw a few failing records of every failed line test and batch for manual review, the same ones each time."""
-    lines, tests = read_claims(spark, data_dir), line_tests(spark, data_dir)
+    lines, tests = read_claims(spark, source), line_tests(spark, source)
     test_key = [*BATCH_KEY, "test_name"]
-    records = materialize(line_failures(lines, tests, [*BATCH_KEY, "record_id"]).groupBy(*test_key, "record_id").count())
+    failures = line_failures(lines, tests, [*BATCH_KEY, "record_id"])
+    records = materialize(failures.groupBy(*test_key, "record_id").count())
     thresholds = F.create_map(*(F.lit(item) for test in tests for item in (test.name, test.threshold)))
     failed = (
         records.groupBy(*test_key)
@@ -143,18 +146,18 @@ def sample_failure_examples(spark: SparkSession, data_dir: str, examples: int =
 
 
 def suggest_conditional_rules(
-    spark: SparkSession, data_dir: str, min_matches: int = 100, threshold: float = 5
+    spark: SparkSession, source: str, min_matches: int = 100, threshold: float = 5
 ) -> DataFrame:
     """Mine conditions on amounts that are common overall but almost never hold for some value of another column.
 
     Each result is a conditional check that today's lines would pass at ``threshold`` percent.
     """
     signs = [F.signum(value).alias(name) for name, value in AMOUNTS.items()]
-    combinations = read_claims(spark, data_dir).groupBy(*MATCH_COLUMNS, *signs).count()
+    combinations = read_claims(spark, source).groupBy(*MATCH_COLUMNS, *signs).count()
     conditions = [(name, sign, F.expr(f"{name} {sign}")) for name in AMOUNTS for sign in SIGN_CONDITIONS]
-    outcomes = combinations.select("*", stack(conditions, "check_column", "check_condition", "holds")).where("holds is not null")
-
     condition = ["check_column", "check_condition"]
+    outcomes = combinations.select("*", stack(conditions, *condition, "holds")).where("holds is not null")
+
     counts = (F.sum("count").alias("match_count"), F.expr("sum(if(holds, count, 0)) as error_count"))
     common = F.expr(f"100 * error_count > {threshold} * match_count")
     # One row per amount column and condition at most, whatever the data.

@@ -1,4 +1,7 @@
-"""Reports from the logs of earlier runs. They read no claim lines."""
+"""Reports from the logs of earlier runs. They read no claim lines and write nothing.
+
+Given the ``output_dir`` of the runs, they read the logs kept there; else they read those in ``source``.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from claimsieve.operators.checks import ConditionalCheck, LookupCheck, NullCheck
 from claimsieve.operators.ordering import quantile, running_totals
 from claimsieve.operators.reshape import union_all
 from claimsieve.plans.standard import MODEL_NAME
-from claimsieve.sources.inputs import read_table
+from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY, LOG_KEY
 
 CATEGORIES_WITH_DETAIL = tuple(kind.category for kind in (NullCheck, ConditionalCheck, LookupCheck))
@@ -21,26 +24,27 @@ CATEGORIES_WITH_DETAIL = tuple(kind.category for kind in (NullCheck, Conditional
 PLAN_TEST = ("health_plan", "test_name")
 
 
-def current_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the summary log without the rows of retired models."""
-    return read_table(spark, data_dir, "summary_log").where(F.col("model_name") == MODEL_NAME)
+def current_summaries(logs: Logs) -> DataFrame:
+    """Read the summary log without the rows of other models."""
+    return logs.summary_log.read().where(F.col("model_name") == MODEL_NAME)
 
 
-def _logged_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _logged_verdicts(logs: Logs) -> DataFrame:
     status = F.col("result_status")
-    return current_summaries(spark, data_dir).where(status.isin(PASS, FAIL)).withColumn("failed", status == FAIL)
+    return current_summaries(logs).where(status.isin(PASS, FAIL)).withColumn("failed", status == FAIL)
 
 
-def _last_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_log").groupBy(*BATCH_KEY).agg(F.max("run_start_time").alias("last_run"))
+def _last_runs(logs: Logs) -> DataFrame:
+    return logs.run_log.read().groupBy(*BATCH_KEY).agg(F.max("run_start_time").alias("last_run"))
 
 
-def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_reconciliation(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Find the log keys on which interrupted or concurrent runs left the summary and failure logs at odds."""
     has_detail = (F.col("result_status") == FAIL) & F.col("test_category").isin(*CATEGORIES_WITH_DETAIL)
     promised = F.coalesce(F.when(has_detail, F.col("error_count")), F.lit(0))
-    summaries = read_table(spark, data_dir, "summary_log").select(*LOG_KEY, promised.alias("promised"))
-    details = read_table(spark, data_dir, "failure_detail").select(*LOG_KEY)
+    logs = Logs(spark, output_dir, source)
+    summaries = logs.summary_log.read().select(*LOG_KEY, promised.alias("promised"))
+    details = logs.failure_detail.read().select(*LOG_KEY)
     problem = """case
         when summary_rows = 0 then 'no_summary'
         when summary_rows > 1 then 'repeated_summary'
@@ -60,19 +64,20 @@ def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_scorecard(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Total each plan's failed batches and errors per test and month of the batch's last run, for a dashboard.
 
     Where a result was logged more than once, the worst one counts. Batches without a run have a null month.
     """
+    logs = Logs(spark, output_dir, source)
     worst = (
-        _logged_verdicts(spark, data_dir)
+        _logged_verdicts(logs)
         .where("error_count is not null")
         .groupBy(*BATCH_KEY, "test_name")
         .agg(F.expr("max(struct(failed, error_count, total_count)) as worst"))
     )
     return (
-        worst.join(_last_runs(spark, data_dir), list(BATCH_KEY), "left")
+        worst.join(_last_runs(logs), list(BATCH_KEY), "left")
         .groupBy("health_plan", utc_month("last_run").alias("run_month"), "test_name")
         .agg(
             F.count("*").alias("batch_count"),
@@ -84,13 +89,16 @@ def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failure_streak_alerts(spark: SparkSession, data_dir: str, min_batches: int = 3) -> DataFrame:
+def failure_streak_alerts(
+    spark: SparkSession, source: str, output_dir: str | None = None, min_batches: int = 3
+) -> DataFrame:
     """Report every stretch in which a plan failed one test in at least ``min_batches`` batches in a row."""
+    logs = Logs(spark, output_dir, source)
     results = (
-        _logged_verdicts(spark, data_dir)
+        _logged_verdicts(logs)
         .groupBy(*BATCH_KEY, "test_name")
         .agg(F.bool_or("failed").alias("failed"))
-        .join(_last_runs(spark, data_dir), list(BATCH_KEY))
+        .join(_last_runs(logs), list(BATCH_KEY))
     )
     # Failed batches belong to the same streak exactly if equally many batches passed before them.
     ordered = running_totals(results, PLAN_TEST, ["last_run", "process_id"], {"passes": F.expr("int(not failed)")})
@@ -112,15 +120,16 @@ def failure_streak_alerts(spark: SparkSession, data_dir: str, min_batches: int =
     )
 
 
-def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_durations(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Report each plan's runs per month: how many there were, how many failed and how long they took.
 
     Runs that end before they start are counted but have no duration.
     """
     key = ["health_plan", "run_month"]
     micros = "unix_micros(run_end_time) - unix_micros(run_start_time)"
+    logs = Logs(spark, output_dir, source)
     by_duration = (
-        read_table(spark, data_dir, "run_log")
+        logs.run_log.read()
         .distinct()
         .groupBy(
             "health_plan",
@@ -149,11 +158,15 @@ def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_thresholds(
-    spark: SparkSession, data_dir: str, passing_share: Fraction = Fraction(9, 10), min_batches: int = 5
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    passing_share: Fraction = Fraction(9, 10),
+    min_batches: int = 5,
 ) -> DataFrame:
     """Propose, per plan and test, the lowest threshold at which ``passing_share`` of the logged batches pass."""
     frequencies = (
-        current_summaries(spark, data_dir)
+        current_summaries(Logs(spark, output_dir, source))
         .where("total_count > 0 and error_percentage is not null")
         .groupBy(*BATCH_KEY, "test_name")
         .agg(F.max("error_percentage").alias("figure"), F.max("threshold_percentage").alias("threshold"))

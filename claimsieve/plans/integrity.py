@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.operators import gaps, graphs
+from claimsieve.operators.duplicates import key_columns, under_keys
 from claimsieve.operators.joins import join_lookup
 from claimsieve.plans.standard import DUPLICATE_KEYS, PAID, REVERSED
 from claimsieve.session import materialize
 from claimsieve.sources.inputs import read_claims
-from claimsieve.sources.schemas import BATCH_KEY
+from claimsieve.sources.schemas import BATCH_KEY, CLAIM_KEY
 
-CLAIM_KEY = ("health_plan", "claim_number")
 RESEND_KEY = (*CLAIM_KEY, "claim_line", "dos_from", "paid_date", "service_paid_amount")
 
 # Records are versions of one service if they agree on either of these.
@@ -21,33 +21,22 @@ SAME_SERVICE_KEYS = (
     ("health_plan", "member_id", "dos_from", "service_code"),
 )
 
-DUPLICATE_KEY_COLUMNS = tuple(dict.fromkeys(name for key in DUPLICATE_KEYS.values() for name in key))
 
-
-def under_plan_keys(lines: DataFrame) -> DataFrame:
-    """Keep the plans that define a duplicate key, and blank the key columns that a line's plan does not use."""
-
-    def if_used(name: str) -> Column:
-        return F.when(F.col("health_plan").isin([plan for plan, key in DUPLICATE_KEYS.items() if name in key]), F.col(name))
-
-    keyed = lines.where(F.col("health_plan").isin(*DUPLICATE_KEYS))
-    return keyed.withColumns({name: if_used(name) for name in DUPLICATE_KEY_COLUMNS})
-
-
-def claim_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_line_gaps(spark: SparkSession, source: str) -> DataFrame:
     """List each gap in a claim's line numbers within a batch, so that the missing lines can be requested."""
-    return gaps.list_gaps(read_claims(spark, data_dir), [*BATCH_KEY, "claim_number"])
+    return gaps.list_gaps(read_claims(spark, source), [*BATCH_KEY, "claim_number"])
 
 
-def gaps_filled_by_other_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaps_filled_by_other_batches(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each gap whether the plan's other batches hold all, some or none of its missing lines."""
-    lines = read_claims(spark, data_dir).where("claim_number is not null")
+    lines = read_claims(spark, source).where("claim_number is not null")
     found = materialize(gaps.list_gaps(lines, [*BATCH_KEY, "claim_number"]))
     # Ranking a claim's numbers across all batches turns "how many lie between" into a subtraction.
-    affected = join_lookup(lines, found.select(*CLAIM_KEY).distinct(), CLAIM_KEY, "left_semi")
+    affected = join_lookup(lines, found, CLAIM_KEY, "left_semi")
     ranks = materialize(gaps.number_ranks(affected, CLAIM_KEY))
     for end in ("before", "after"):
-        found = join_lookup(found, ranks.toDF(*CLAIM_KEY, f"line_{end}", f"rank_{end}"), [*CLAIM_KEY, f"line_{end}"])
+        number = [*CLAIM_KEY, f"line_{end}"]
+        found = join_lookup(found, ranks.toDF(*number, f"rank_{end}"), number, stored=True)
     return found.withColumn("found_lines", F.expr("rank_after - rank_before - 1")).selectExpr(
         *BATCH_KEY,
         "claim_number",
@@ -59,11 +48,11 @@ def gaps_filled_by_other_batches(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def duplicate_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_claim_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the keys that repeat within a batch, with the records that carry them."""
     return (
-        under_plan_keys(read_claims(spark, data_dir))
-        .groupBy(*BATCH_KEY, *DUPLICATE_KEY_COLUMNS)
+        under_keys(read_claims(spark, source), DUPLICATE_KEYS)
+        .groupBy(*BATCH_KEY, *key_columns(DUPLICATE_KEYS))
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("record_id").alias("record_count"),
@@ -74,10 +63,10 @@ def duplicate_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_batch_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Find lines that a plan sent again in another batch, where the per-batch test cannot see them."""
     per_batch = (
-        read_claims(spark, data_dir)
+        read_claims(spark, source)
         .where("claim_number is not null")
         .groupBy(*RESEND_KEY, "process_id")
         .agg(F.count("*").alias("lines"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest"))
@@ -94,13 +83,14 @@ def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_reversals(spark: SparkSession, source: str) -> DataFrame:
     """Find amounts that were reversed on a claim line more often than they were paid, in any batches."""
     key = [*CLAIM_KEY, "line_number", "amount"]
     status, paid = F.col("claim_status"), F.col("paid")
+    lines = read_claims(spark, source).where(status.isin(*PAID, *REVERSED))
+    # Most claims were never reversed, and their payments need not be counted.
     movements = (
-        read_claims(spark, data_dir)
-        .where(status.isin(*PAID, *REVERSED) & F.col("claim_number").isNotNull())
+        join_lookup(lines, lines.where(status.isin(*REVERSED)), CLAIM_KEY, "left_semi")
         .where(F.col("line_number").isNotNull() & (F.signum(paid) == F.when(status.isin(*PAID), 1).otherwise(-1)))
         .select(*CLAIM_KEY, "line_number", F.abs(paid).alias("amount"), "record_id", (paid > 0).alias("is_payment"))
         .distinct()
@@ -113,17 +103,17 @@ def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the records that are versions of one service, directly or through any chain of other records."""
-    links = graphs.links_by_shared_key(read_claims(spark, data_dir), "record_id", SAME_SERVICE_KEYS)
+    links = graphs.links_by_shared_key(read_claims(spark, source), "record_id", SAME_SERVICE_KEYS)
     members = graphs.connected_components(links)
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     return join_lookup(members, clusters, ["component"]).selectExpr("node as record_id", "cluster_id", "cluster_size")
 
 
-def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def replacement_chains(spark: SparkSession, source: str) -> DataFrame:
     """Follow each replacement claim back to its original, and tell whether the chain is complete, broken or a loop."""
-    lines = read_claims(spark, data_dir).where("claim_number is not null")
+    lines = read_claims(spark, source).where("claim_number is not null")
     links = (
         lines.where("replaces_claim_number is not null")
         .groupBy("health_plan", F.col("claim_number").alias("node"))
@@ -132,7 +122,7 @@ def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     chains = graphs.follow_parents(links, ["health_plan"])
     root_key = ["health_plan", "root"]
     claims = lines.select("health_plan", F.col("claim_number").alias("root"))
-    originals = materialize(join_lookup(claims, chains.select(*root_key).distinct(), root_key, "left_semi").distinct())
+    originals = join_lookup(claims, chains, root_key, "left_semi").distinct()
     return join_lookup(chains, originals.withColumn("is_claim", F.lit(True)), root_key).selectExpr(
         "health_plan",
         "node as claim_number",

@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.values import NUMBERS, with_numbers
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.joins import join_lookup, prune
 from claimsieve.operators.reshape import stack, union_all
 from claimsieve.operators.validation import VERDICT_COLUMNS, failed_names, fails_any, flag_lines, validate
-from claimsieve.operators.worklist import active_batches
+from claimsieve.operators.worklist import active_entries
 from claimsieve.plans.standard import line_tests, standard_tests
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources.claim_files import ACCEPTED_LINES, REJECTED_LINES, latest_deliveries, parse_lines
 from claimsieve.sources.inputs import read_claims, read_table
-from claimsieve.sources.schemas import AMOUNT, BATCH_KEY, CLAIM_LINES, DELIVERED_FIELDS, INT, TEXT, layout, pick
+from claimsieve.sources.schemas import (
+    AMOUNT,
+    BATCH_KEY,
+    CLAIM_KEY,
+    CLAIM_LINES,
+    DELIVERED_FIELDS,
+    INT,
+    TEXT,
+    layout,
+    pick,
+)
 from claimsieve.sources.tables import StoredTable
 
 UNREADABLE = "Unreadable_Value"
@@ -24,7 +34,7 @@ UNREADABLE = "Unreadable_Value"
 CLEAN_LINES = layout(CLAIM_LINES, line_number=INT, paid=AMOUNT, allowed=AMOUNT, submitted=AMOUNT)
 QUARANTINED_LINES = layout(CLEAN_LINES, reasons=TEXT)
 
-CURRENT_LINE_KEY = ("health_plan", "claim_number", "line_number")
+CURRENT_LINE_KEY = (*CLAIM_KEY, "line_number")
 # The greatest version of a line wins, compared by these columns in turn.
 VERSION_ORDER = ("loaded_at", "record_id", "process_id", "claim_status", "service_paid_amount")
 CURRENT_LINES = pick(CLEAN_LINES, [*CURRENT_LINE_KEY, *VERSION_ORDER[1:], "loaded_at"])
@@ -33,20 +43,20 @@ START_OF_2025 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def staged_claims(
-    spark: SparkSession, data_dir: str, health_plan: str | None = "TessmirNM", process_id: str | None = None
+    spark: SparkSession, source: str, health_plan: str | None = "TessmirNM", process_id: str | None = None
 ) -> DataFrame:
     """Return the stored claim lines of a plan, a process, or both. An unset or empty filter keeps everything."""
-    return read_claims(spark, data_dir, health_plan, process_id).drop(*NUMBERS.values())
+    return read_claims(spark, source, health_plan, process_id).drop(*NUMBERS.values())
 
 
-def load_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_claim_files(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load each file's latest delivery into a staging table, and quarantine the lines that do not fit.
 
     Loading a file again replaces its lines in both tables. Returns every loaded line, with null fields
     and a ``reject_reason`` if it was quarantined.
     """
     folder = output_folder(spark, output_dir)
-    file_lines = read_table(spark, data_dir, "claim_file_lines")
+    file_lines = read_table(spark, source, "claim_file_lines")
     file_names = file_lines.select("file_name").distinct()
     parsed = parse_lines(latest_deliveries(file_lines))
     staging = StoredTable(spark, f"{folder}/staged_lines", ACCEPTED_LINES, ["file_name"])
@@ -58,22 +68,22 @@ def load_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def validate_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_claim_files(spark: SparkSession, source: str) -> DataFrame:
     """Run the standard tests on each file's latest delivery before it is loaded, so that a bad one can be sent back.
 
     Only the lines that loading would accept are tested.
     """
-    parsed = parse_lines(latest_deliveries(read_table(spark, data_dir, "claim_file_lines")))
+    parsed = parse_lines(latest_deliveries(read_table(spark, source, "claim_file_lines")))
     # Stored, so that the tests' scans do not each split the text again.
     accepted = materialize(parsed.where("reject_reason is null").select(*ACCEPTED_LINES.names))
     keys = ["file_name", *BATCH_KEY]
-    results = validate(with_numbers(accepted), standard_tests(spark, data_dir), keys=keys)
+    results = validate(with_numbers(accepted), standard_tests(spark, source), keys=keys)
     return results.select(*keys, "test_name", *VERDICT_COLUMNS)
 
 
-def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
     """Find, per batch and column, the amounts and line numbers that are not numbers and so escape the tests."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     suspects = [(column, F.when(F.isnull(number), F.col(column))) for column, number in NUMBERS.items()]
     unreadable = (
         lines.select(*BATCH_KEY, stack(suspects, "column_name", "text"))
@@ -91,30 +101,33 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_clean_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_clean_claims(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Convert the lines of active batches to numbers, and split them into a clean table and a quarantine.
 
     A line is quarantined if it fails a line test or holds an unreadable number. A rerun replaces a batch
     in both tables. Returns each line's numbers, reasons and destination.
     """
     folder = output_folder(spark, output_dir)
-    batches = active_batches(read_table(spark, data_dir, "worklist"))
-    lines = join_lookup(read_claims(spark, data_dir), batches, BATCH_KEY, "left_semi")
-    lines, failing = flag_lines(lines, line_tests(spark, data_dir))
-    failing[UNREADABLE] = F.expr(" or ".join(f"({column} is not null and {number} is null)" for column, number in NUMBERS.items()))
+    entries = active_entries(read_table(spark, source, "worklist"))
+    lines = join_lookup(read_claims(spark, source), entries, BATCH_KEY, "left_semi")
+    lines, failing = flag_lines(lines, line_tests(spark, source))
+    unreadable = (f"({column} is not null and {number} is null)" for column, number in NUMBERS.items())
+    failing[UNREADABLE] = F.expr(" or ".join(unreadable))
     judged = lines.withColumn("reasons", F.concat_ws(",", *failed_names(failing)))
 
     # Reading the lines twice costs less than storing them whole in between.
     published = [
         StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
-        .replace(judged.where(belongs), batches)
+        .replace(judged.where(belongs), entries)
         .withColumn("destination", F.lit(destination))
         for destination, schema, belongs in (
             ("clean", CLEAN_LINES, ~fails_any(failing)),
             ("quarantine", QUARANTINED_LINES, fails_any(failing)),
         )
     ]
-    return union_all(published).select("record_id", *BATCH_KEY, "claim_number", *NUMBERS.values(), "reasons", "destination")
+    return union_all(published).select(
+        "record_id", *BATCH_KEY, "claim_number", *NUMBERS.values(), "reasons", "destination"
+    )
 
 
 def current_lines_table(spark: SparkSession, output_dir: str | None = None) -> StoredTable:
@@ -130,19 +143,21 @@ def merge_load(table: StoredTable, load: DataFrame) -> None:
         .groupBy(*CURRENT_LINE_KEY)
         .agg(F.max(version).alias("offered"))
     )
-    stored = table.read().select(*CURRENT_LINE_KEY, version.alias("stored"))
-    winners = newest.join(stored, list(CURRENT_LINE_KEY), "left").where("stored is null or offered > stored")
-    table.replace(winners.select(*CURRENT_LINE_KEY, "offered.*"))
+    if table.exists():
+        # A small load shuffles only the stored lines of its own claims.
+        stored = prune(table.read(), load, CLAIM_KEY).select(*CURRENT_LINE_KEY, version.alias("stored"))
+        newest = newest.join(stored, list(CURRENT_LINE_KEY), "left").where("stored is null or offered > stored")
+    table.replace(newest.select(*CURRENT_LINE_KEY, "offered.*"))
 
 
 def merge_current_claim_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backfill_until: datetime = START_OF_2025
+    spark: SparkSession, source: str, output_dir: str | None = None, backfill_until: datetime = START_OF_2025
 ) -> DataFrame:
     """Keep one row per claim line, its latest version, and return the table.
 
     Lines loaded before ``backfill_until`` build the table; the later ones are merged into it as a new load.
     """
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     table = current_lines_table(spark, output_dir)
     backfill = F.col("loaded_at") < F.lit(backfill_until)
     merge_load(table, lines.where(backfill))

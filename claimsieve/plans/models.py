@@ -20,11 +20,15 @@ from claimsieve.plans.loading import START_OF_2025
 from claimsieve.plans.standard import PROFILE_PREFIX, PROFILED_COLUMNS, standard_tests
 from claimsieve.session import materialize
 from claimsieve.sources.inputs import read_claims
+from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY
 
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILE_SPAN = 1.349
 
+# Quartiles are estimated to within 1 / QUARTILE_ACCURACY of their rank.
+QUARTILE_ACCURACY = 500
+
 # Rates may always differ by this much, so that a huge batch is not unusual over a trifle.
 MIN_SPREAD = 0.005
 
@@ -34,10 +38,10 @@ def _split(lines: DataFrame, train_until: datetime) -> tuple[DataFrame, DataFram
     return lines.where(earlier), lines.where(~earlier)
 
 
-def impute_place_of_service(spark: SparkSession, data_dir: str, train_until: datetime = START_OF_2025) -> DataFrame:
+def impute_place_of_service(spark: SparkSession, source: str, train_until: datetime = START_OF_2025) -> DataFrame:
     """Predict the place of service of every line loaded from ``train_until`` on, from its service and diagnosis."""
     features = {"service": service_form("service_code"), "diagnosis": diagnosis_form("primary_diag_code")}
-    training, scored = _split(read_claims(spark, data_dir).withColumns(features), train_until)
+    training, scored = _split(read_claims(spark, source).withColumns(features), train_until)
     model = MajorityClassifier.fit(training, list(features), "place_of_service")
     return model.predict(scored, "predicted_place").selectExpr(
         "record_id", "place_of_service as actual_place", "predicted_place"
@@ -45,15 +49,16 @@ def impute_place_of_service(spark: SparkSession, data_dir: str, train_until: dat
 
 
 def expected_allowed_amount(
-    spark: SparkSession, data_dir: str, train_until: datetime = START_OF_2025, outlier_factor: float = 5
+    spark: SparkSession, source: str, train_until: datetime = START_OF_2025, outlier_factor: float = 5
 ) -> DataFrame:
     """Predict the allowed amount of later lines, and flag those off by more than ``outlier_factor`` either way.
 
     The prediction is the usual price of the service times the plan's price level.
     """
-    lines = read_claims(spark, data_dir).withColumn("service", service_form("service_code"))
+    lines = read_claims(spark, source).withColumn("service", service_form("service_code"))
     training, scored = _split(lines.where("allowed > 0"), train_until)
-    model = MedianEffects.fit(training.withColumn("log_price", F.ln("allowed")), ["service", "health_plan"], "log_price")
+    prices = training.withColumn("log_price", F.ln("allowed"))
+    model = MedianEffects.fit(prices, ["service", "health_plan"], "log_price")
     return model.predict(scored, "log_price").selectExpr(
         "record_id",
         "allowed",
@@ -62,7 +67,9 @@ def expected_allowed_amount(
     )
 
 
-def anomalous_batches(spark: SparkSession, data_dir: str, alert_score: float = 4) -> DataFrame:
+def anomalous_batches(
+    spark: SparkSession, source: str, output_dir: str | None = None, alert_score: float = 4
+) -> DataFrame:
     """Rank, within each plan, the batches that pass every standard test by how unusual they look.
 
     A batch is described by the error rate of each test and the null rate of each profiled column. A plan's
@@ -73,16 +80,18 @@ def anomalous_batches(spark: SparkSession, data_dir: str, alert_score: float = 4
     """
     # A null rate is a null check that cannot fail, which lets it share the tests' scan.
     null_rates = [NullCheck(name=PROFILE_PREFIX + name, columns=[name], threshold=100) for name in PROFILED_COLUMNS]
-    present = materialize(validate(read_claims(spark, data_dir), [*standard_tests(spark, data_dir), *null_rates]))
-    logged = current_summaries(spark, data_dir).withColumn("error_count", F.coalesce("error_count", "null_count"))
+    present = materialize(validate(read_claims(spark, source), [*standard_tests(spark, source), *null_rates]))
+    summaries = current_summaries(Logs(spark, output_dir, source))
+    logged = summaries.withColumn("error_count", F.coalesce("error_count", "null_count"))
 
     rate = F.expr("error_count / total_count")
     normal = (
         union_all([present, logged])
         .where("total_count > 0 and error_count between 0 and total_count")
         .groupBy(*PLAN_TEST)
-        .agg(F.percentile_approx(rate, [0.25, 0.5, 0.75]).alias("quartiles"))
-        .selectExpr(*PLAN_TEST, "quartiles[1] as normal_rate", f"(quartiles[2] - quartiles[0]) / {QUARTILE_SPAN} as spread")
+        .agg(F.percentile_approx(rate, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias("quartiles"))
+        .withColumn("spread", F.expr("quartiles[2] - quartiles[0]") / QUARTILE_SPAN)
+        .selectExpr(*PLAN_TEST, "quartiles[1] as normal_rate", "spread")
     )
     chance_variance = "greatest(normal_rate * (1 - normal_rate), 1 / total_count) / total_count"
     deviation = F.expr(f"abs(rate - normal_rate) / sqrt(pow(greatest(spread, {MIN_SPREAD}), 2) + {chance_variance})")

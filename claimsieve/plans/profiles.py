@@ -20,18 +20,19 @@ from claimsieve.sources.schemas import BATCH_KEY
 PATTERN_COLUMNS = ("claim_line", "member_id", "service_code", "service_paid_amount", "primary_diag_code")
 
 
-def profile_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_all_columns(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of the whole staging table."""
-    lines = read_table(spark, data_dir, "claim_lines")
+    lines = read_table(spark, source, "claim_lines")
     return profile(lines, lines.columns, keys=[])
 
 
-def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each plan's amounts as numbers, since their minimum and maximum as text mislead."""
     key = ["health_plan", "column_name"]
+    amounts = stack([(name, F.col(value)) for name, value in AMOUNTS.items()], "column_name", "amount")
     frequencies = (
-        read_claims(spark, data_dir)
-        .select("health_plan", stack([(name, F.col(value)) for name, value in AMOUNTS.items()], "column_name", "amount"))
+        read_claims(spark, source)
+        .select("health_plan", amounts)
         .groupBy(*key, "amount")
         .agg(F.count("amount").alias("lines"))
     )
@@ -52,10 +53,10 @@ def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_column_values(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = PROFILED_COLUMNS, limit: int = 10
+    spark: SparkSession, source: str, columns: Sequence[str] = PROFILED_COLUMNS, limit: int = 10
 ) -> DataFrame:
     """List each plan's most frequent values per column, to reveal placeholders and odd spellings."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     values = ColumnValues(lines, columns)
     counts = values.count(lines, ["health_plan"]).where(~values.is_null()).withColumn("value_text", values.text())
     top = top_rows(counts, ["health_plan", "column_index"], [F.desc("line_count"), "value_text"], limit, "value_rank")
@@ -69,9 +70,9 @@ def top_column_values(
     )
 
 
-def value_patterns(spark: SparkSession, data_dir: str, columns: Sequence[str] = PATTERN_COLUMNS) -> DataFrame:
+def value_patterns(spark: SparkSession, source: str, columns: Sequence[str] = PATTERN_COLUMNS) -> DataFrame:
     """Count each plan's formats of identifiers, codes and amounts, to show which need cleaning."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     values = ColumnValues(lines, columns)
     # Counting values first computes each pattern once per distinct value rather than once per line.
     counts = values.count(lines, ["health_plan"]).where(~values.is_null()).withColumn("text", values.text())
@@ -82,21 +83,23 @@ def value_patterns(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
 def profile_drift(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     columns: Sequence[str] = PROFILED_COLUMNS,
     baseline_batches: int = 5,
     tolerance: float = 5,
 ) -> DataFrame:
     """Flag batches whose share of nulls is over ``tolerance`` points off that of the plan's preceding batches."""
-    lines = read_claims(spark, data_dir)
+    lines = read_claims(spark, source)
     require_columns(lines, columns)
     batches = lines.groupBy(*BATCH_KEY).agg(
         F.min("loaded_at").alias("first_loaded"),
         F.count("*").alias("lines"),
         *(F.count_if(F.isnull(name)).alias(name) for name in columns),
     )
-    pooled = preceding_sums(batches, ["health_plan"], ["first_loaded", "process_id"], ["lines", *columns], baseline_batches)
-    nulls = stack([(name, F.col(name), F.col(f"{name}_before")) for name in columns], "column_name", "nulls", "nulls_before")
+    load_order = ["first_loaded", "process_id"]
+    pooled = preceding_sums(batches, ["health_plan"], load_order, ["lines", *columns], baseline_batches)
+    counts = [(name, F.col(name), F.col(f"{name}_before")) for name in columns]
+    nulls = stack(counts, "column_name", "nulls", "nulls_before")
     # Cross-multiplied in decimals, so that a difference of exactly the tolerance never counts.
     difference = "abs(cast(nulls as decimal(18)) * lines_before - cast(nulls_before as decimal(18)) * lines)"
     return pooled.select(*BATCH_KEY, "lines", "lines_before", nulls).select(

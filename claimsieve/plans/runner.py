@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from claimsieve.operators.profiling import profile
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import batch_outcomes, failing_lines, validate
 from claimsieve.plans.standard import MODEL_NAME, PROFILE_CATEGORY, PROFILE_PREFIX, PROFILED_COLUMNS
-from claimsieve.session import materialize
+from claimsieve.session import materialize_with_total
 from claimsieve.sources.logs import Logs
-from claimsieve.sources.schemas import BATCH_KEY, PROFILE_FIGURES, TEST_FIGURES
+from claimsieve.sources.schemas import BATCH_KEY, SUMMARY_LOG
 
 logger = logging.getLogger(__name__)
 
@@ -32,12 +33,21 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
+class Run(NamedTuple):
+    """What a run found: each entry with its batch's outcome, and the rows written to the summary log."""
+
+    outcomes: DataFrame
+    summary: DataFrame
+
+
 @dataclass
 class Runner:
     """Checks ``lines`` and keeps ``logs`` up to date, for any number of batches at once.
 
     Every step can be repeated without harm, and entries are closed last. After a stop at any point,
     running the entries that are still active leaves the same tables as an uninterrupted run.
+
+    Wherever a method takes ``entries``, any rows with a ``health_plan`` and a ``process_id`` will do.
     """
 
     lines: DataFrame
@@ -45,7 +55,10 @@ class Runner:
     checks: Sequence[Check] = ()
     profiled_columns: Sequence[str] | None = PROFILED_COLUMNS
     model_name: str = MODEL_NAME
-    clock: Callable[[], datetime] = utc_now
+
+    def active_entries(self) -> DataFrame:
+        """Return the worklist entries that wait for a run."""
+        return worklist.active_entries(self.logs.entries())
 
     def run_worklist(self, batches_per_wave: int | None = None) -> DataFrame:
         """Run every active entry and return its outcome.
@@ -53,51 +66,52 @@ class Runner:
         With ``batches_per_wave``, batches are finished that many at a time in queue order, so that a
         stop costs at most one wave. Each wave reads the claim lines anew.
         """
-        entries = worklist.active_entries(self.logs.worklist.read())
+        entries = self.active_entries()
         if batches_per_wave is None:
-            return self.run(entries)
+            return self.run(entries).outcomes
         if batches_per_wave < 1:
             raise ValueError("a wave needs at least one batch")
-        wave = F.expr(f"(batch_position - 1) div {batches_per_wave}")
-        queue = materialize(worklist.with_batch_position(entries).select(*entries.columns, wave.alias("wave")))
-        last_wave = queue.agg(F.max("wave")).collect()[0][0] or 0
-        return union_all(self.run(queue.where(f"wave = {number}").drop("wave")) for number in range(last_wave + 1))
-
-    def run(self, entries: DataFrame) -> DataFrame:
-        """Run the batches that ``entries`` name, and return each entry with its batch's outcome."""
-        started = self.clock()
-        batches = worklist.batches_of(entries)
+        wave = F.expr(f"(batch_position - 1) div {batches_per_wave} as wave")
+        queue = worklist.with_batch_position(entries).select(*entries.columns, wave)
+        queue, last_wave = materialize_with_total(queue, F.max("wave"))
+        waves = (queue.where(F.col("wave") == number).drop("wave") for number in range(last_wave + 1))
+        return union_all(self.run(wave_entries).outcomes for wave_entries in waves)
+
+    def run(self, entries: DataFrame) -> Run:
+        """Run the batches that ``entries`` name, log one run per entry, and close the batches."""
+        started = utc_now()
         # Planning the tests first refuses a missing column before anything is written.
-        results = self.validate(batches)
+        results = self.validate(entries)
         try:
-            self.log_profile(batches)
-            profiling_status = SUCCESS
+            profiles, profiling_status = [self.log_summary(self.profile(entries))], SUCCESS
         except Exception:
             logger.exception("Profiling failed; validation goes ahead")
-            profiling_status = FAIL
-        results = self.log_results(results)
+            profiles, profiling_status = [], FAIL
+        results = self.log_summary(results)
         self.log_failing_lines(results)
 
         # The label changes only with a close, so a retry replaces run rows that were logged but not closed.
-        label = f"{RUN_LABEL}{sum(name.startswith(RUN_LABEL) for name in self.logs.worklist.labels()) + 1}"
-        outcomes = self.log_runs(entries, results, profiling_status, started, label)
-        self.logs.worklist.replace(worklist.closed_entries(self.logs.worklist.read(), batches), label=label)
-        return outcomes
-
-    def validate(self, batches: DataFrame) -> DataFrame:
-        """Plan the checks on ``batches``; nothing is written."""
-        return validate(self.lines, self.checks, batches)
-
-    def log_profile(self, batches: DataFrame) -> DataFrame:
-        """Profile ``batches``, replace their profile rows in the summary log, and return the new rows."""
-        rows = profile(self.lines, self.profiled_columns, batches).withColumns(
-            {"test_category": F.lit(PROFILE_CATEGORY), "test_name": F.concat(F.lit(PROFILE_PREFIX), "column_name")}
-        )
-        return self._log_summary(rows, unused=TEST_FIGURES.names)
-
-    def log_results(self, results: DataFrame) -> DataFrame:
-        """Replace the summary log's rows for these test results, and return the new rows."""
-        return self._log_summary(results, unused=PROFILE_FIGURES.names)
+        closes = sum(name.startswith(RUN_LABEL) for name in self.logs.worklist.labels())
+        label = f"{RUN_LABEL}{closes + 1}"
+        outcomes = self.log_runs(entries, results, profiling_status, started, label=label)
+        self.close(entries, label)
+        logger.info("Finished %s; its logs are in %s", label, self.logs.folder)
+        return Run(outcomes, union_all([results, *profiles]))
+
+    def validate(self, entries: DataFrame) -> DataFrame:
+        """Plan the checks on the batches of ``entries``; nothing is written."""
+        return validate(self.lines, self.checks, entries)
+
+    def profile(self, entries: DataFrame) -> DataFrame:
+        """Plan the profile of the batches of ``entries``, labelled for the summary log; nothing is written."""
+        labels = {"test_category": F.lit(PROFILE_CATEGORY), "test_name": F.concat(F.lit(PROFILE_PREFIX), "column_name")}
+        return profile(self.lines, self.profiled_columns, entries).withColumns(labels).drop("column_name")
+
+    def log_summary(self, rows: DataFrame) -> DataFrame:
+        """Replace the summary log's rows for these test results or profiles, and return the new rows."""
+        unused = sorted(set(SUMMARY_LOG.names) - {"model_name", *rows.columns})
+        filled = rows.withColumns({"model_name": F.lit(self.model_name), **dict.fromkeys(unused, F.lit(None))})
+        return self.logs.summary_log.replace(filled).drop(*unused)
 
     def log_failing_lines(self, results: DataFrame) -> DataFrame:
         """Replace the failure log's rows for these stored results, and return the new rows.
@@ -105,21 +119,28 @@ class Runner:
         Every test that ran loses its old rows, so one that now passes ends without any.
         """
         model = F.lit(self.model_name)
-        ran = results.where(F.col("test_name").isin([check.name for check in self.checks if check.owns_failure_detail]))
+        owners = [check.name for check in self.checks if check.owns_failure_detail]
+        cleared = results.where(F.col("test_name").isin(owners)).withColumn("model_name", model)
         rows = failing_lines(self.lines, self.checks, results).withColumn("model_name", model)
-        return self.logs.failure_detail.replace(rows, keys=ran.withColumn("model_name", model))
+        return self.logs.failure_detail.replace(rows, keys=cleared)
 
     def log_runs(
-        self, entries: DataFrame, results: DataFrame, profiling_status: str, started: datetime, label: str = ""
+        self,
+        entries: DataFrame,
+        results: DataFrame,
+        profiling_status: str,
+        started: datetime,
+        ended: datetime | None = None,
+        label: str = "",
     ) -> DataFrame:
-        """Append one run per entry to the run log, and return the entries with their outcome."""
+        """Append one run per entry to the run log, ending now by default, and return the entries' outcomes."""
         # A batch to which no check applies has no results, and nothing that could fail.
         outcomes = (
             join_lookup(entries, batch_outcomes(results), BATCH_KEY)
             .fillna({"tests_run": 0, "validation_status": SUCCESS})
             .withColumn("profiling_status", F.lit(profiling_status))
         )
-        times = {"run_start_time": F.lit(started), "run_end_time": F.lit(self.clock())}
+        times = {"run_start_time": F.lit(started), "run_end_time": F.lit(ended or utc_now())}
         self.logs.run_log.append(outcomes.withColumns(times), label)
         return outcomes.select(
             *entries.columns,
@@ -130,6 +151,6 @@ class Runner:
             "validation_status",
         )
 
-    def _log_summary(self, rows: DataFrame, unused: Sequence[str]) -> DataFrame:
-        filled = rows.withColumns({"model_name": F.lit(self.model_name), **{name: F.lit(None) for name in unused}})
-        return self.logs.summary_log.replace(filled).drop(*unused)
+    def close(self, entries: DataFrame, label: str = "") -> None:
+        """Close every worklist row of the batches of ``entries``."""
+        self.logs.worklist.replace(worklist.closed_entries(self.logs.entries(), entries), label=label)

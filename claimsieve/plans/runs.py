@@ -1,6 +1,7 @@
 """The jobs that run batches and keep the worklist and logs.
 
-Each starts from the tables in ``output_dir`` where they exist, and else from copies of the input tables.
+Each starts from the tables in ``output_dir`` where they exist, and else from those in ``source``. Those
+that take a ``rule_file`` use its tests and profiled columns instead of the standard ones.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from claimsieve.operators import worklist
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.ordering import running_totals
 from claimsieve.operators.reshape import union_all
-from claimsieve.operators.validation import validate
+from claimsieve.plans.rule_files import load_suite
 from claimsieve.plans.runner import Runner, utc_now
-from claimsieve.plans.standard import PROFILE_PREFIX, PROFILED_COLUMNS, line_tests, standard_tests
+from claimsieve.plans.standard import PROFILED_COLUMNS, line_tests
 from claimsieve.session import materialize
 from claimsieve.sources.inputs import read_claims, read_table
 from claimsieve.sources.logs import Logs
@@ -28,137 +29,155 @@ from claimsieve.sources.schemas import BATCH_KEY
 NIGHTLY_SLOT = (datetime(2025, 7, 1, 2, 0, tzinfo=timezone.utc), datetime(2025, 7, 1, 2, 30, tzinfo=timezone.utc))
 
 
-def standard_runner(
+def open_runner(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str | None = None,
+    rule_file: str | None = None,
     health_plan: str | None = None,
     process_id: str | None = None,
 ) -> Runner:
-    """Return a runner of the standard tests over the claim lines, optionally cut to a plan and process."""
-    lines = read_claims(spark, data_dir, health_plan, process_id)
-    return Runner(lines, Logs(spark, output_dir, data_dir), standard_tests(spark, data_dir))
-
-
-def _waiting(logs: Logs) -> DataFrame:
-    return worklist.active_batches(logs.worklist.read())
+    """Return a runner over the claim lines of ``source``, optionally cut to a plan and a process."""
+    suite = load_suite(spark, source, rule_file)
+    lines = read_claims(spark, source, health_plan, process_id)
+    return Runner(lines, Logs(spark, output_dir, source), suite.checks, suite.profiled_columns, suite.model_name)
 
 
 def run_worklist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches_per_wave: int | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    rule_file: str | None = None,
+    batches_per_wave: int | None = None,
 ) -> DataFrame:
     """Profile and validate every active worklist entry, write all three logs, and close the entries.
 
     Returns one row per entry with its line count, tests run and failed, and both statuses. Called again
-    with the same ``output_dir`` after a stop, it goes on with the entries that are still active.
+    with the same ``output_dir``, it takes the entries that a stop left active and those that are new.
     """
-    return standard_runner(spark, data_dir, output_dir).run_worklist(batches_per_wave)
+    return open_runner(spark, source, output_dir, rule_file).run_worklist(batches_per_wave)
 
 
 def run_single_batch(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str | None = None,
+    rule_file: str | None = None,
     health_plan: str = "OrvelaVT",
     process_id: str = "PRC00000001",
 ) -> DataFrame:
-    """Run one batch, queued or not, and return the summary rows that the run wrote."""
+    """Run one batch, queued or not, and return the summary rows that the run wrote.
+
+    The batch is profiled, validated, logged and closed like any of the worklist. The default is the
+    weekly catch-all feed.
+    """
     if not health_plan or not process_id:
         raise ValueError("a batch needs both a health plan and a process")
-    runner = standard_runner(spark, data_dir, output_dir, health_plan, process_id)
-    runner.run(spark.sql("SELECT ? AS health_plan, ? AS process_id", args=[health_plan, process_id]))
-
-    tests = [check.name for check in runner.checks if check.health_plan in (None, health_plan)]
-    return runner.logs.summary_log.read().where(
-        (F.col("health_plan") == health_plan)
-        & (F.col("process_id") == process_id)
-        & (F.col("model_name") == runner.model_name)
-        & F.col("test_name").isin(tests + [PROFILE_PREFIX + name for name in runner.profiled_columns])
-    )
+    batch = spark.sql("SELECT ? AS health_plan, ? AS process_id", args=[health_plan, process_id])
+    return open_runner(spark, source, output_dir, rule_file, health_plan, process_id).run(batch).summary
+
 
+def validate_active_batches(
+    spark: SparkSession, source: str, output_dir: str | None = None, rule_file: str | None = None
+) -> DataFrame:
+    """Run the tests on every active batch, update the summary and failure logs, and return the results.
 
-def validate_active_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the standard tests on every active batch, update the summary and failure logs, and return the results."""
-    runner = standard_runner(spark, data_dir, output_dir)
-    results = runner.log_results(runner.validate(_waiting(runner.logs)))
+    This is the validation half of a run: it logs no run and closes no entry.
+    """
+    runner = open_runner(spark, source, output_dir, rule_file)
+    results = runner.log_summary(runner.validate(runner.active_entries()))
     runner.log_failing_lines(results)
     return results
 
 
 def profile_active_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] | None = PROFILED_COLUMNS
+    spark: SparkSession, source: str, output_dir: str | None = None, columns: Sequence[str] | None = PROFILED_COLUMNS
 ) -> DataFrame:
-    """Profile ``columns`` of every active batch, update the summary log, and return the profile rows."""
-    logs = Logs(spark, output_dir, data_dir)
-    return Runner(read_claims(spark, data_dir), logs, profiled_columns=columns).log_profile(_waiting(logs))
+    """Profile ``columns`` of every active batch, update the summary log, and return the profile rows.
 
+    This is the profiling half of a run. A missing list or an unknown column is refused.
+    """
+    runner = Runner(read_claims(spark, source), Logs(spark, output_dir, source), profiled_columns=columns)
+    return runner.log_summary(runner.profile(runner.active_entries()))
 
-def failure_detail_of_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the lines behind every line test that an active batch fails, for those who fix them."""
-    runner = Runner(read_claims(spark, data_dir), Logs(spark, output_dir), line_tests(spark, data_dir))
-    batches = worklist.active_batches(read_table(spark, data_dir, "worklist"))
-    return runner.log_failing_lines(materialize(runner.validate(batches)))
 
+def failure_detail_of_run(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return the lines behind every line test that an active batch fails, for those who fix them.
 
-def summary_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the test and profile results of all active batches into the summary log, and return the whole log."""
-    runner = standard_runner(spark, data_dir, output_dir)
-    batches = _waiting(runner.logs)
-    runner.log_results(runner.validate(batches))
-    runner.log_profile(batches)
-    return runner.logs.summary_log.compact()
+    The table starts empty rather than from the source's failure log, so it can be handed over as it is.
+    """
+    runner = Runner(read_claims(spark, source), Logs(spark, output_dir), line_tests(spark, source))
+    entries = worklist.active_entries(read_table(spark, source, "worklist"))
+    return runner.log_failing_lines(materialize(runner.validate(entries)))
 
 
-def failure_detail_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the failing lines of all active batches into the failure log, and return the whole log."""
-    runner = standard_runner(spark, data_dir, output_dir)
-    runner.log_failing_lines(materialize(runner.validate(_waiting(runner.logs))))
-    return runner.logs.failure_detail.compact()
+def summary_log_upsert(
+    spark: SparkSession, source: str, output_dir: str | None = None, rule_file: str | None = None
+) -> DataFrame:
+    """Merge the test and profile results of all active batches into the summary log, and return the whole log.
+
+    It is a single write, so the log gets either all of the new rows or none.
+    """
+    runner = open_runner(spark, source, output_dir, rule_file)
+    entries = runner.active_entries()
+    runner.log_summary(union_all([runner.validate(entries), runner.profile(entries)]))
+    return runner.logs.summary_log.read()
+
+
+def failure_detail_upsert(
+    spark: SparkSession, source: str, output_dir: str | None = None, rule_file: str | None = None
+) -> DataFrame:
+    """Merge the failing lines of all active batches into the failure log, and return the whole log.
+
+    A test that now passes loses its old lines.
+    """
+    runner = open_runner(spark, source, output_dir, rule_file)
+    runner.log_failing_lines(materialize(runner.validate(runner.active_entries())))
+    return runner.logs.failure_detail.read()
 
 
 def append_runs(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str | None = None,
-    times: tuple[datetime, datetime] | None = None,
+    started: datetime | None = None,
+    ended: datetime | None = None,
 ) -> DataFrame:
     """Validate every active entry, append its outcome to the run log, and return the whole log.
 
-    ``times`` are the start and end to log; without them the real clock is used.
+    A start or end that is not given is taken from the real clock.
     """
-    runner = standard_runner(spark, data_dir, output_dir)
-    runner.clock = iter(times).__next__ if times else utc_now
-    started = runner.clock()
-    entries = worklist.active_entries(runner.logs.worklist.read())
-    results = materialize(runner.validate(worklist.batches_of(entries)))
-    runner.log_runs(entries, results, verdicts.SUCCESS, started)
+    started = started or utc_now()
+    runner = open_runner(spark, source, output_dir)
+    entries = runner.active_entries()
+    runner.log_runs(entries, materialize(runner.validate(entries)), verdicts.SUCCESS, started, ended)
     return runner.logs.run_log.read()
 
 
-def run_log_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_log_append(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Append the active entries' outcomes to the run log under the nightly slot's times, and return the log."""
-    return append_runs(spark, data_dir, output_dir, NIGHTLY_SLOT)
+    return append_runs(spark, source, output_dir, *NIGHTLY_SLOT)
 
 
-def worklist_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Close every entry of every active batch, and return the whole worklist."""
-    table = Logs(spark, output_dir, data_dir).worklist
-    entries = table.read()
-    table.replace(worklist.closed_entries(entries, worklist.active_batches(entries)))
-    return table.read()
+def worklist_close(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Close every entry of every active batch, whatever its flag, and return the whole worklist."""
+    logs = Logs(spark, output_dir, source)
+    entries = logs.entries()
+    logs.worklist.replace(worklist.closed_entries(entries, worklist.active_entries(entries)))
+    return logs.entries()
 
 
-def worklist_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def worklist_queue(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Show the active entries in running order, with the lines each brings and the lines ahead of it."""
-    entries = worklist.active_entries(read_table(spark, data_dir, "worklist"))
-    sizes = read_claims(spark, data_dir).groupBy(*BATCH_KEY).agg(F.count("*").alias("line_count"))
+    entries = worklist.active_entries(Logs(spark, output_dir, source).entries())
+    sizes = read_claims(spark, source).groupBy(*BATCH_KEY).agg(F.count("*").alias("line_count"))
     batches = (
         union_all([entries, sizes])
         .groupBy(*BATCH_KEY)
         .agg(F.min("entry_id").alias("first_entry"), F.expr("nvl(sum(line_count), 0) as line_count"))
         .where("first_entry is not null")
     )
-    sized = join_lookup(entries, materialize(batches), BATCH_KEY, "inner")
+    sized = join_lookup(entries, batches, BATCH_KEY, "inner")
     queue = running_totals(sized, [], ["entry_id"], {"queue_position": F.lit(1), "lines_so_far": F.col("line_count")})
     return queue.selectExpr(
         "entry_id",
@@ -170,22 +189,22 @@ def worklist_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def requeue_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def requeue_batches(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Queue the batches that were never run or got lines after their last run began, and return them.
 
     Batches that already wait are left alone, so a second call adds nothing.
     """
-    logs = Logs(spark, output_dir, data_dir)
-    entries = logs.worklist.read()
+    logs = Logs(spark, output_dir, source)
+    entries = logs.entries()
     last_runs = logs.run_log.read().groupBy(*BATCH_KEY).agg(F.max("run_start_time").alias("last_run_start"))
-    due = (
-        join_lookup(read_claims(spark, data_dir), last_runs, BATCH_KEY)
+    changed = (
+        join_lookup(read_claims(spark, source), last_runs, BATCH_KEY)
         .where("last_run_start is null or loaded_at > last_run_start")
         .groupBy(*BATCH_KEY, "last_run_start")
         .agg(F.count("*").alias("unchecked_lines"), F.max("loaded_at").alias("last_loaded_at"))
-        .join(worklist.active_batches(entries), list(BATCH_KEY), "left_anti")
     )
-    due = materialize(due)
+    waiting = worklist.active_entries(entries).select(*BATCH_KEY).distinct()
+    due = materialize(changed.join(waiting, list(BATCH_KEY), "left_anti"))
     logs.worklist.append(worklist.new_entries(entries, due))
     return due.selectExpr(
         *BATCH_KEY,
@@ -196,10 +215,15 @@ def requeue_batches(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def failed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tests that make an active batch's run fail, beside the status that the log shows for them."""
-    batches = worklist.active_batches(read_table(spark, data_dir, "worklist"))
-    results = validate(read_claims(spark, data_dir), standard_tests(spark, data_dir), batches)
+def failed_verdicts(
+    spark: SparkSession, source: str, output_dir: str | None = None, rule_file: str | None = None
+) -> DataFrame:
+    """List the tests that would make an active batch's run fail, beside the status that the log would show.
+
+    A run fails on the exact percentage and the log on the rounded one, so the two can differ. Writes nothing.
+    """
+    runner = open_runner(spark, source, output_dir, rule_file)
+    results = runner.validate(runner.active_entries())
     return results.where(verdicts.over_threshold()).select(
         *BATCH_KEY,
         "test_name",

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from claimsieve.functions.values import diagnosis_form, service_form
+from claimsieve.functions.values import diagnosis_form, is_zero_amount, service_form
 from claimsieve.operators.checks import Check, ConditionalCheck, DuplicateCheck, GapCheck, LookupCheck, NullCheck
+from claimsieve.operators.duplicates import DuplicateKey
 from claimsieve.operators.lookups import CodeList
 from claimsieve.sources.inputs import read_table
 
@@ -41,16 +42,16 @@ CODE_LISTS = {
 }
 
 # What makes two lines the same, for the plans that define it.
-DUPLICATE_KEYS = {
-    "OrvelaVT": ("claim_number", "claim_line"),
-    "TessmirNM": ("claim_number", "claim_line", "dos_from", "paid_date", "service_paid_amount"),
-}
+DUPLICATE_KEYS = (
+    DuplicateKey("OrvelaVT", ("claim_number", "claim_line")),
+    DuplicateKey("TessmirNM", ("claim_number", "claim_line", "dos_from", "paid_date", "service_paid_amount")),
+)
 
 
-def code_list(spark: SparkSession, data_dir: str, name: str) -> CodeList:
+def code_list(spark: SparkSession, source: str, name: str) -> CodeList:
     """Read one of the code lists."""
     column, form = CODE_LISTS[name]
-    return CodeList(read_table(spark, data_dir, name), column, form)
+    return CodeList(read_table(spark, source, name), column, form)
 
 
 def null_tests() -> list[NullCheck]:
@@ -61,15 +62,15 @@ def null_tests() -> list[NullCheck]:
     ]
 
 
-def diagnosis_test(spark: SparkSession, data_dir: str) -> LookupCheck:
+def diagnosis_test(spark: SparkSession, source: str) -> LookupCheck:
     """One of the first two diagnoses must be a current code."""
-    codes = code_list(spark, data_dir, "diagnosis_codes")
+    codes = code_list(spark, source, "diagnosis_codes")
     return LookupCheck(name="DX1_DX2_Lookup_Check", columns=DIAGNOSIS_COLUMNS[:2], code_list=codes, threshold=1)
 
 
-def service_test(spark: SparkSession, data_dir: str) -> LookupCheck:
+def service_test(spark: SparkSession, source: str) -> LookupCheck:
     """The service must be a current code."""
-    codes = code_list(spark, data_dir, "service_codes")
+    codes = code_list(spark, source, "service_codes")
     return LookupCheck(name="ServiceCode_Lookup_Check", columns=["service_code"], code_list=codes, threshold=5)
 
 
@@ -88,10 +89,10 @@ def status_tests() -> list[ConditionalCheck]:
 def zero_amount_tests() -> list[ConditionalCheck]:
     """Nothing may be paid where nothing was allowed or submitted."""
     return [
-        ConditionalCheck(name=name, match=amount, values=[0], check="paid", condition="!= 0", threshold=5)
-        for name, amount in (
-            ("Zero_AllowedAmount_NonZero_PaidAmount_Check", "allowed"),
-            ("Zero_SubmittedAmount_NonZero_PaidAmount_Check", "submitted"),
+        ConditionalCheck(name=name, match=is_zero, values=[True], check="paid", condition="!= 0", threshold=5)
+        for name, is_zero in (
+            ("Zero_AllowedAmount_NonZero_PaidAmount_Check", is_zero_amount("allowed_amount")),
+            ("Zero_SubmittedAmount_NonZero_PaidAmount_Check", is_zero_amount("submitted_amount")),
         )
     ]
 
@@ -105,16 +106,16 @@ def duplicate_tests() -> list[DuplicateCheck]:
     """No line may repeat under its plan's key."""
     return [
         DuplicateCheck(name=f"Client_Specific_Duplicate_Check_{plan}", health_plan=plan, columns=key, threshold=0)
-        for plan, key in DUPLICATE_KEYS.items()
+        for plan, key in DUPLICATE_KEYS
     ]
 
 
-def line_tests(spark: SparkSession, data_dir: str) -> list[Check]:
+def line_tests(spark: SparkSession, source: str) -> list[Check]:
     """Return the nine tests that judge each line on its own."""
-    lookups = [diagnosis_test(spark, data_dir), service_test(spark, data_dir)]
+    lookups = [diagnosis_test(spark, source), service_test(spark, source)]
     return [*null_tests(), *lookups, *status_tests(), *zero_amount_tests()]
 
 
-def standard_tests(spark: SparkSession, data_dir: str) -> list[Check]:
+def standard_tests(spark: SparkSession, source: str) -> list[Check]:
     """Return the line tests, the gap test and each plan's duplicate test."""
-    return [*line_tests(spark, data_dir), gap_test(), *duplicate_tests()]
+    return [*line_tests(spark, source), gap_test(), *duplicate_tests()]

@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # No result depends on these settings; they only suit the jobs' shape.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +19,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Waves and micro-batches repeat plans that hold more generated classes than the default cache does.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams that remember every key they have seen outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,8 +52,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path under the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/claimsieve/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/claimsieve/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -65,8 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count, in the same job, those that meet ``condition``."""
+def materialize_with_total(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and take a count or sum of them in the same job. It is 0 if there are no rows."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
-    return stored, observation.get.get("matches", 0)
+    stored = materialize(rows.observe(observation, aggregate.alias("total")))
+    return stored, observation.get.get("total") or 0

@@ -1,4 +1,8 @@
-"""Readers for the input tables, which lie in one folder as ``<name>.parquet`` files or directories."""
+"""Readers for the input tables.
+
+A ``source`` says where they are. It is either a folder that holds them as ``<name>.parquet`` files or
+directories, or ``catalog:<database>`` for tables and views of any format that the session's catalogs know.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from claimsieve.functions.values import with_numbers
 from claimsieve.sources import files
-from claimsieve.sources.schemas import INPUT_TABLES
+from claimsieve.sources.schemas import INPUT_TABLES, layout, pick
+
+CATALOG_PREFIX = "catalog:"
 
 # Bounds a micro-batch, so that a stream works off a backlog in steps that survive a restart.
 MAX_BYTES_PER_MICRO_BATCH = 256 * 1024**3
@@ -28,46 +34,77 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the inp
         raise MissingColumnError(f"{table} lacks the columns {', '.join(missing)}")
 
 
-def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    # A declared schema alone would read a missing column as nulls, and null passes most tests.
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    require_columns(spark.read.parquet(path), INPUT_TABLES[name].names, name)
-    return path
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Tell whether ``source`` holds a table of this name."""
+    address = _address(source, name)
+    return spark.catalog.tableExists(address) if _is_catalog(source) else files.exists(spark, address)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema, refusing one that lacks a column."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(_checked_path(spark, data_dir, name)).to(schema)
+def open_table(spark: SparkSession, source: str, name: str, columns: Iterable[str]) -> DataFrame:
+    """Read any table of ``source`` as it is stored, refusing one that lacks any of ``columns``."""
+    address = _address(source, name)
+    rows = spark.table(address) if _is_catalog(source) else spark.read.parquet(address)
+    require_columns(rows, columns, name)
+    return rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream of the files that appear in it."""
-    path = _checked_path(spark, data_dir, name)
-    if files.is_file(spark, path):
+def read_table(spark: SparkSession, source: str, name: str, keep_other_columns: bool = False) -> DataFrame:
+    """Read an input table under its declared schema.
+
+    A missing column is refused: the schema alone would read it as nulls, and null passes most tests.
+    """
+    schema = INPUT_TABLES[name]
+    rows = open_table(spark, source, name, schema.names)
+    if keep_other_columns:
+        schema = layout(schema, pick(rows.schema, (column for column in rows.columns if column not in schema.names)))
+    if not _is_catalog(source):
+        rows = spark.read.schema(schema).parquet(_address(source, name))
+    return rows.to(schema)
+
+
+def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read an input table under its declared schema, as a stream of the rows that appear in it."""
+    schema, address = INPUT_TABLES[name], _address(source, name)
+    open_table(spark, source, name, schema.names)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH)
+    if _is_catalog(source):
+        return reader.table(address).to(schema)
+    if files.is_file(spark, address):
         # The file source takes directories and patterns, so name the one file by a pattern.
-        path = f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH)
-    return reader.parquet(path)
+        address = _address(source, f"{{{name}}}")
+    return reader.schema(schema).parquet(address)
 
 
 def read_claims(
-    spark: SparkSession, data_dir: str, health_plan: str | None = None, process_id: str | None = None
+    spark: SparkSession, source: str, health_plan: str | None = None, process_id: str | None = None
 ) -> DataFrame:
-    """Read the claim lines with their numbers, cut to a plan and a process where these are set and not empty."""
-    lines = read_table(spark, data_dir, "claim_lines")
+    """Read the claim lines with their numbers, cut to a plan and a process where these are set and not empty.
+
+    Columns beyond the declared ones are kept, so that rules and profiles can use them.
+    """
+    lines = read_table(spark, source, "claim_lines", keep_other_columns=True)
     for name, wanted in (("health_plan", health_plan), ("process_id", process_id)):
         if wanted:
             lines = lines.where(F.col(name) == wanted)
     return with_numbers(lines)
 
 
-def stream_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_claims(spark: SparkSession, source: str) -> DataFrame:
     """Read the claim lines with their numbers as a stream."""
-    return with_numbers(stream_table(spark, data_dir, "claim_lines"))
+    return with_numbers(stream_table(spark, source, "claim_lines"))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
     columns = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
     return spark.range(0).selectExpr(*columns).limit(0)
+
+
+def _is_catalog(source: str) -> bool:
+    return source.startswith(CATALOG_PREFIX)
+
+
+def _address(source: str, name: str) -> str:
+    if _is_catalog(source):
+        return ".".join(filter(None, (source.removeprefix(CATALOG_PREFIX), name)))
+    return f"{source.rstrip('/')}/{name}.parquet"

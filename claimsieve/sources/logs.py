@@ -5,30 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.session import output_folder
-from claimsieve.sources.inputs import read_table
-from claimsieve.sources.schemas import INPUT_TABLES, LOG_KEY
+from claimsieve.sources.inputs import has_table, read_table
+from claimsieve.sources.schemas import BATCH_KEY, INPUT_TABLES, LOG_KEY
 from claimsieve.sources.tables import StoredTable
 
+# The source may later hand out an id that requeueing has used here, so the id alone is not enough.
+ENTRY_KEY = ("entry_id", *BATCH_KEY)
+
 
 class Logs:
     """The worklist and logs stored under ``output_dir``.
 
-    A table that has not been written there yet starts from its namesake in ``seed_dir``, which is never
-    changed, or empty if there is no ``seed_dir``.
+    A table that has not been written there yet starts from its namesake in ``source``, which is never
+    changed, or empty if there is none.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, seed_dir: str | None = None):
+    TABLES = ("worklist", "summary_log", "failure_detail", "run_log")
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, source: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
-        self.seed_dir = seed_dir
+        self.source = source
 
     @cached_property
     def worklist(self) -> StoredTable:
         """The batches to check, in queue order."""
-        return self._table("worklist", ["entry_id"])
+        return self._table("worklist", ENTRY_KEY)
 
     @cached_property
     def summary_log(self) -> StoredTable:
@@ -45,6 +50,15 @@ class Logs:
         """One row for every time a batch was run."""
         return self._table("run_log")
 
+    def entries(self) -> DataFrame:
+        """Return the stored worklist, plus the entries that the source has gained since it was copied."""
+        stored, offered = self.worklist.read(), self.worklist.seed
+        if offered is None or not self.worklist.exists():
+            return stored
+        known = [offered[name].eqNullSafe(stored[name]) for name in ENTRY_KEY]
+        return stored.unionByName(offered.join(stored, known, "left_anti"))
+
     def _table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        seed = read_table(self.spark, self.seed_dir, name) if self.seed_dir else None
+        seeded = self.source is not None and has_table(self.spark, self.source, name)
+        seed = read_table(self.spark, self.source, name) if seeded else None
         return StoredTable(self.spark, f"{self.folder}/{name}", INPUT_TABLES[name], key, seed)

@@ -32,6 +32,9 @@ def pick(schema: T.StructType, names: Iterable[str]) -> T.StructType:
 BATCH = layout(health_plan=TEXT, process_id=TEXT)
 BATCH_KEY = tuple(BATCH.names)
 
+# Claim numbers are unique only within a plan. A claim's lines may come in several batches.
+CLAIM_KEY = ("health_plan", "claim_number")
+
 # A rerun replaces the log rows that share these columns.
 LOG_KEY = (*BATCH_KEY, "model_name", "test_name")
 
@@ -84,9 +87,7 @@ DETAIL_COLUMNS = (
 
 # The summary log holds test rows and profile rows; each kind leaves the other's figures null.
 LOG_LABELS = layout(BATCH, model_name=TEXT, test_category=TEXT, test_name=TEXT)
-TEST_FIGURES = layout(
-    error_count=LONG, threshold_percentage=THRESHOLD, error_percentage=PERCENTAGE, result_status=TEXT
-)
+TEST_FIGURES = layout(error_count=LONG, threshold_percentage=THRESHOLD, error_percentage=PERCENTAGE, result_status=TEXT)
 PROFILE_FIGURES = layout(null_count=LONG, null_percentage=DOUBLE, distinct_count=LONG, min_value=TEXT, max_value=TEXT)
 SUMMARY_LOG = layout(LOG_LABELS, layout(total_count=LONG), TEST_FIGURES, PROFILE_FIGURES)
 

@@ -1,4 +1,4 @@
-"""Parquet tables that take appends and replace-by-key without a table format."""
+"""Parquet tables that take appends and replace-by-key, for clusters without a table format."""
 
 from __future__ import annotations
 
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.reshape import union_all
 from claimsieve.sources import files
 from claimsieve.sources.inputs import no_rows
 from claimsieve.sources.schemas import INT, layout
 
 SNAPSHOT, APPEND, REPLACE = "snapshot", "append", "replace"
 
+SEED_VERSION = 0
+
 # Readers resolve replacements with a join; after this many, the next writer folds them into a snapshot.
 MAX_PENDING_REPLACEMENTS = 20
 
@@ -27,18 +30,19 @@ class Commit(NamedTuple):
     version: int
     kind: str
     folder: str
-    label: str
+    label: str = ""
 
 
 class StoredTable:
     """A table whose every write is all or nothing and costs only as much as the rows it brings.
 
     A write puts its rows in a new folder under ``data/`` and then creates an empty marker under
-    ``commits/``. Readers follow the markers, so a write that stops halfway changes nothing, and a
-    DataFrame from :meth:`read` keeps showing the table as it was. No file is ever changed or deleted.
+    ``commits/``. Readers follow the markers and keep each key's latest rows, so a write that stops halfway
+    changes nothing, and a DataFrame from :meth:`read` keeps showing the table as it was. No file is ever
+    changed or deleted.
 
-    ``key`` names the columns that :meth:`replace` matches on; nulls are equal. ``seed`` holds the rows
-    that a new table starts with. A table takes one writer at a time.
+    ``key`` names the columns that :meth:`replace` matches on; nulls are equal. ``seed`` holds the rows that
+    a new table starts with, which its first write copies. A table takes one writer at a time.
     """
 
     def __init__(
@@ -53,19 +57,26 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = tuple(key)
-        self._seed = seed
+        self.seed = seed
+
+    def exists(self) -> bool:
+        """Tell whether the table has ever been written."""
+        return bool(self._commits())
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now."""
         commits = self._live_commits()
         if not commits:
-            return no_rows(self.spark, self.schema) if self._seed is None else self._seed.select(*self.schema.names)
+            return no_rows(self.spark, self.schema) if self.seed is None else self.seed.select(*self.schema.names)
         rows = self._scan(commits).where("NOT _removed")
-        replacements = [commit for commit in commits[1:] if commit.kind == REPLACE]
-        if replacements:
+        if retried := _retried_appends(commits):
+            rows = rows.where(~F.col("_version").isin(retried))
+        if replacements := [commit for commit in commits if commit.kind == REPLACE]:
             key = F.struct(*self.key).alias("_key")
-            latest = self._scan(replacements).groupBy(key).agg(F.max("_version").alias("_replaced_in"))
-            rows = join_lookup(rows.select("*", key), latest, ["_key"]).where("_version >= nvl(_replaced_in, 0)")
+            replacing = self._scan(replacements).where(f"_version > {SEED_VERSION}")
+            latest = replacing.groupBy(key).agg(F.max("_version").alias("_replaced_in"))
+            rows = join_lookup(rows.select("*", key), latest, ["_key"])
+            rows = rows.where("_replaced_in is null or _version >= _replaced_in")
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -73,20 +84,24 @@ class StoredTable:
 
         An append that repeats a ``label`` takes the place of the earlier one, which makes retries safe.
         """
-        self._store_seed()
         return self._write(APPEND, rows, label=label)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, label: str = "") -> DataFrame:
         """Remove all rows whose key occurs in ``rows`` or ``keys``, add ``rows``, and return them as stored."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to replace by")
-        self._store_seed()
-        if sum(commit.kind == REPLACE for commit in self._live_commits()) >= MAX_PENDING_REPLACEMENTS:
+        commits = self._live_commits()
+        if not commits and self.seed is None:
+            return self._write(SNAPSHOT, rows, label=label)
+        if sum(commit.kind == REPLACE for commit in commits) >= MAX_PENDING_REPLACEMENTS:
             self.compact()
         return self._write(REPLACE, rows, keys, label)
 
     def compact(self) -> DataFrame:
-        """Rewrite the current rows into one folder that is read without a join, and return them."""
+        """Rewrite the current rows into one folder that is read without a join, and return them.
+
+        Earlier appends can no longer be retried under their label afterwards.
+        """
         return self._write(SNAPSHOT, self.read())
 
     def labels(self) -> set[str]:
@@ -94,46 +109,49 @@ class StoredTable:
         return {commit.label for commit in self._commits() if commit.label}
 
     def unused_folders(self) -> list[str]:
-        """List the data folders that new readers no longer need, for a retention job to remove."""
+        """List the data folders that new readers do not need. Call it while nothing writes to the table."""
         used = {commit.folder for commit in self._live_commits()}
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
     def _commits(self) -> list[Commit]:
-        fields = (name.split(".", 3) for name in files.list_names(self.spark, f"{self.path}/commits"))
-        return [Commit(int(version), kind, folder, label[0] if label else "") for version, kind, folder, *label in fields]
+        markers = (name.split(".", 3) for name in files.list_names(self.spark, f"{self.path}/commits"))
+        return [Commit(int(version), *others) for version, *others in markers]
 
     def _live_commits(self) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self._commits():
-            if commit.kind == SNAPSHOT:
-                live = []
-            elif commit.kind == APPEND and commit.label:
-                live = [earlier for earlier in live if (earlier.kind, earlier.label) != (APPEND, commit.label)]
-            live.append(commit)
-        return live
+        commits = self._commits()
+        last_snapshot = max((index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
+        return commits[last_snapshot:]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = layout(self.schema, _version=INT, _removed=BooleanType())
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
 
-    def _store_seed(self) -> None:
-        if self._seed is not None and not self._commits():
-            self.compact()
-
-    def _typed(self, names: Sequence[str]) -> list[str]:
-        return [f"cast(`{name}` as {self.schema[name].dataType.simpleString()}) as `{name}`" for name in names]
+    def _stamped(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
+        names = self.key if removed else self.schema.names
+        typed = (f"cast(`{name}` as {self.schema[name].dataType.simpleString()}) as `{name}`" for name in names)
+        return rows.selectExpr(*typed, f"{version} as _version", f"{removed} as _removed")
 
     def _write(self, kind: str, rows: DataFrame, removed_keys: DataFrame | None = None, label: str = "") -> DataFrame:
         before = self._commits()
-        commit = Commit(before[-1].version + 1 if before else 1, kind, uuid.uuid4().hex, label)
-        stored = rows.selectExpr(*self._typed(self.schema.names), f"{commit.version} as _version", "false as _removed")
+        commit = Commit((before[-1].version if before else SEED_VERSION) + 1, kind, uuid.uuid4().hex, label)
+        parts = [self._stamped(rows, commit.version)]
         if removed_keys is not None:
-            removals = removed_keys.selectExpr(*self._typed(self.key), f"{commit.version} as _version", "true as _removed")
-            stored = stored.unionByName(removals, allowMissingColumns=True)
-        stored.write.parquet(f"{self.path}/data/{commit.folder}")
+            parts.append(self._stamped(removed_keys, commit.version, removed=True))
+        if self.seed is not None and not before and kind != SNAPSHOT:
+            parts.append(self._stamped(self.seed, SEED_VERSION))
+        union_all(parts).write.parquet(f"{self.path}/data/{commit.folder}")
+
         if self._commits() != before:
             raise RuntimeError(f"another writer changed {self.path}; this write was left out")
         marker = ".".join(filter(None, (f"{commit.version:010d}", kind, commit.folder, label)))
         files.create_marker(self.spark, f"{self.path}/commits/{marker}")
-        return self._scan([commit]).where("NOT _removed").select(*self.schema.names)
+        written = self._scan([commit]).where(f"_version = {commit.version} AND NOT _removed")
+        return written.drop("_version", "_removed")
+
+
+def _retried_appends(commits: Sequence[Commit]) -> list[int]:
+    """Return the versions of the appends whose label a later one repeats."""
+    appends = [commit for commit in commits if commit.kind == APPEND and commit.label]
+    latest = {commit.label: commit.version for commit in appends}
+    return [commit.version for commit in appends if commit.version != latest[commit.label]]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import batch_outcomes
-from claimsieve.operators.worklist import active_entries, batches_of
-from claimsieve.plans.runner import Runner
-from claimsieve.plans.standard import standard_tests
+from claimsieve.operators.worklist import active_entries
+from claimsieve.plans.rule_files import load_suite
+from claimsieve.plans.runner import Runner, utc_now
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources import claim_files
 from claimsieve.sources.inputs import read_claims, stream_claims, stream_table
@@ -39,7 +39,7 @@ NOT_PROFILED = "SKIPPED"
 
 
 def stream_claim_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
     """Load delivered lines into staging or quarantine as they come, and account for every line of each delivery."""
     folder = f"{output_folder(spark, output_dir)}/claim_files"
@@ -56,13 +56,13 @@ def stream_claim_files(
         counts = (F.count_if(F.expr(fate)).alias(name) for name, fate in LINE_FATES.items())
         accounts.append(stored.groupBy(*FILE_DELIVERY.names).agg(*counts), label)
 
-    run_stream(stream_table(spark, data_dir, "claim_file_lines"), f"{folder}/checkpoint", load, poll_interval)
+    run_stream(stream_table(spark, source, "claim_file_lines"), f"{folder}/checkpoint", load, poll_interval)
     return accounts.read().groupBy(*FILE_DELIVERY.names).agg(*(F.sum(name).alias(name) for name in LINE_FATES))
 
 
 def stream_batch_deliveries(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str | None = None,
     poll_interval: str | None = None,
     max_pause: timedelta = timedelta(minutes=30),
@@ -86,10 +86,10 @@ def stream_batch_deliveries(
                 F.count("*").alias("line_count"),
             )
         )
-        stored = join_lookup(table.read(), batches_of(slots), BATCH_KEY, "left_semi")
+        stored = join_lookup(table.read(), slots, BATCH_KEY, "left_semi")
         table.replace(_merge_stretches(union_all([slots, stored]), pause), label=label)
 
-    run_stream(stream_claims(spark, data_dir), f"{folder}/checkpoint", update, poll_interval)
+    run_stream(stream_claims(spark, source), f"{folder}/checkpoint", update, poll_interval)
     return table.read()
 
 
@@ -109,19 +109,25 @@ def _merge_stretches(stretches: DataFrame, pause_micros: int) -> DataFrame:
 
 
 def stream_worklist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    poll_interval: str | None = None,
+    rule_file: str | None = None,
 ) -> DataFrame:
     """Validate batches as their worklist entries arrive, and return each batch's outcome from the logs."""
     logs = Logs(spark, f"{output_folder(spark, output_dir)}/worklist_runs")
 
     def run(entries: DataFrame, label: str) -> None:
-        # Read anew each time, to see the lines and codes that were loaded since the stream began.
-        runner = Runner(read_claims(spark, data_dir), logs, standard_tests(spark, data_dir))
-        started = runner.clock()
-        results = runner.log_results(runner.validate(batches_of(entries)))
-        runner.log_runs(entries, results, NOT_PROFILED, started, label)
-
-    run_stream(active_entries(stream_table(spark, data_dir, "worklist")), f"{logs.folder}/checkpoint", run, poll_interval)
+        started = utc_now()
+        # Read anew each time, to see the lines, codes and rules that came since the stream began.
+        suite = load_suite(spark, source, rule_file)
+        runner = Runner(read_claims(spark, source), logs, suite.checks, model_name=suite.model_name)
+        results = runner.log_summary(runner.validate(entries))
+        runner.log_runs(entries, results, NOT_PROFILED, started, label=label)
+
+    arrivals = active_entries(stream_table(spark, source, "worklist"))
+    run_stream(arrivals, f"{logs.folder}/checkpoint", run, poll_interval)
     runs = logs.run_log.read().groupBy(*BATCH_KEY).agg(F.count("*").alias("entry_count"))
     return runs.join(batch_outcomes(logs.summary_log.read()), list(BATCH_KEY)).selectExpr(
         *BATCH_KEY,

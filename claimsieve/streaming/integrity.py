@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.verdicts import error_percentage, result_status
+from claimsieve.functions.verdicts import logged_verdict
 from claimsieve.operators import gaps
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.duplicates import key_columns, under_keys
+from claimsieve.operators.joins import join_lookup, prune
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import VERDICT_COLUMNS
-from claimsieve.plans.integrity import CLAIM_KEY, DUPLICATE_KEY_COLUMNS, under_plan_keys
+from claimsieve.plans.standard import DUPLICATE_KEYS
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources.inputs import stream_claims
-from claimsieve.sources.schemas import BATCH_KEY, CLAIM_LINES, LONG, SUMMARY_LOG, layout, pick
+from claimsieve.sources.schemas import BATCH_KEY, CLAIM_KEY, CLAIM_LINES, LONG, SUMMARY_LOG, layout, pick
 from claimsieve.sources.tables import StoredTable
 from claimsieve.streaming.runtime import run_stream
 
-DUPLICATE_KEY = (*BATCH_KEY, *DUPLICATE_KEY_COLUMNS)
+DUPLICATE_KEY = (*BATCH_KEY, *key_columns(DUPLICATE_KEYS))
 DUPLICATED_KEYS = layout(pick(CLAIM_LINES, DUPLICATE_KEY), line_count=LONG)
 DUPLICATE_VERDICTS = pick(SUMMARY_LOG, [*BATCH_KEY, *VERDICT_COLUMNS])
 
@@ -25,14 +26,14 @@ OPEN_GAPS = layout(pick(CLAIM_LINES, CLAIM_KEY), gap_count=LONG, missing_lines=L
 
 
 def stream_duplicate_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
     """Keep each batch's duplicate verdict current under its plan's key, along with the keys that repeat."""
     folder = f"{output_folder(spark, output_dir)}/duplicate_check"
     duplicated = StoredTable(spark, f"{folder}/keys", DUPLICATED_KEYS, DUPLICATE_KEY)
     verdicts = StoredTable(spark, f"{folder}/verdicts", DUPLICATE_VERDICTS, BATCH_KEY)
     counts = (
-        under_plan_keys(stream_claims(spark, data_dir))
+        under_keys(stream_claims(spark, source), DUPLICATE_KEYS)
         .groupingSets([DUPLICATE_KEY, BATCH_KEY], *DUPLICATE_KEY)
         .agg(F.count("*").alias("line_count"), (F.grouping_id() != 0).alias("is_total"))
         .where("is_total or line_count > 1")
@@ -41,17 +42,17 @@ def stream_duplicate_check(
     def update(changes: DataFrame, _label: str) -> None:
         changes = materialize(changes)
         duplicated.replace(changes.where("not is_total"))
-        errors = duplicated.read().groupBy(*BATCH_KEY).count()
-        totals = changes.where("is_total").join(errors, list(BATCH_KEY), "left")
-        figures = totals.selectExpr(*BATCH_KEY, "line_count as total_count", "nvl(count, 0) as error_count")
-        verdicts.replace(figures.withColumns({"error_percentage": error_percentage(), "result_status": result_status(F.lit(0))}))
+        totals = changes.where("is_total").selectExpr(*BATCH_KEY, "line_count as total_count")
+        errors = prune(duplicated.read(), totals, BATCH_KEY).groupBy(*BATCH_KEY).agg(F.count("*").alias("error_count"))
+        figures = totals.join(errors, list(BATCH_KEY), "left").fillna(0, ["error_count"])
+        verdicts.replace(figures.withColumns(logged_verdict(threshold=0)))
 
     run_stream(counts, f"{folder}/checkpoint", update, poll_interval)
     return verdicts.read()
 
 
 def stream_open_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
     """Track the claims that still miss lines, and withdraw a claim once its gaps are filled by any batch.
 
@@ -59,7 +60,7 @@ def stream_open_gaps(
     every new line; the rare other blocks are kept in a side table, so that no other claim needs reading.
     """
     folder = f"{output_folder(spark, output_dir)}/open_gaps"
-    lines = stream_claims(spark, data_dir).where("claim_number is not null")
+    lines = stream_claims(spark, source).where("claim_number is not null")
     masks = gaps.number_masks(lines, CLAIM_KEY)
     far_blocks = StoredTable(spark, f"{folder}/far_blocks", masks.schema, [*CLAIM_KEY, "block"])
     open_gaps = StoredTable(spark, f"{folder}/claims", OPEN_GAPS, CLAIM_KEY)

@@ -27,35 +27,35 @@ FAILING_RECORDS = pick(FAILURE_DETAIL, [*BATCH_KEY, "record_id", "test_name", "t
 
 
 def stream_line_tests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
     """Keep every batch's line-test counts and verdicts current. The state is one row of counts per batch."""
     folder = f"{output_folder(spark, output_dir)}/line_test_results"
     table = StoredTable(spark, folder, LINE_TEST_RESULTS, [*BATCH_KEY, "test_name"])
-    tests = line_tests(spark, data_dir)
-    results = judge(count_line_errors(stream_claims(spark, data_dir), tests), tests)
+    tests = line_tests(spark, source)
+    results = judge(count_line_errors(stream_claims(spark, source), tests), tests)
     run_stream(results, f"{folder}/checkpoint", lambda changed, _: table.replace(changed), poll_interval)
     return table.read()
 
 
 def stream_failing_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
     """Emit each record once per line test that it fails, however often and however late it is loaded again."""
     folder = f"{output_folder(spark, output_dir)}/failing_records"
     table = StoredTable(spark, folder, FAILING_RECORDS)
-    lines = stream_claims(spark, data_dir)
-    failures = line_failures(lines, line_tests(spark, data_dir), [*BATCH_KEY, "record_id"])
+    lines = stream_claims(spark, source)
+    failures = line_failures(lines, line_tests(spark, source), [*BATCH_KEY, "record_id"])
     run_stream(count_arrivals(failures).where("is_new"), f"{folder}/checkpoint", table.append, poll_interval)
     return table.read()
 
 
 def stream_weekly_error_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll_interval: str | None = None
+    spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
     """Keep each plan's share of failing lines for the seven days of load time that start at every UTC midnight."""
     folder = f"{output_folder(spark, output_dir)}/weekly_error_rates"
-    lines, failing = flag_lines(stream_claims(spark, data_dir), line_tests(spark, data_dir))
+    lines, failing = flag_lines(stream_claims(spark, source), line_tests(spark, source))
     rates = (
         lines.select("health_plan", "loaded_at", fails_any(failing).alias("fails"))
         .groupBy("health_plan", F.window("loaded_at", "7 days", "1 day"))

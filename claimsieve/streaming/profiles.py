@@ -23,7 +23,7 @@ ALL_LINES = -1
 
 def stream_column_profile(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str | None = None,
     poll_interval: str | None = None,
     columns: Sequence[str] = PROFILED_COLUMNS,
@@ -34,7 +34,7 @@ def stream_column_profile(
     counts, so its work depends on its own lines, not on how large their batches have grown.
     """
     folder = f"{output_folder(spark, output_dir)}/column_profile"
-    lines = stream_claims(spark, data_dir)
+    lines = stream_claims(spark, source)
     values = ColumnValues(lines, columns)
     key = [*BATCH_KEY, "column_index"]
     counts = count_arrivals(lines.select(*BATCH_KEY, values.unpivot(ALL_LINES)))
