@@ -1,5 +1,6 @@
 """Data-quality checks, profiles and logs for medical-claim lines, on Spark."""
 
+from claimsieve.functions.values import with_numbers
 from claimsieve.operators.checks import (
     BatchCheck,
     Check,
@@ -9,6 +10,7 @@ from claimsieve.operators.checks import (
     LineCheck,
     LookupCheck,
     NullCheck,
+    PredicateCheck,
     QueryCheck,
     RangeCheck,
 )
@@ -16,7 +18,9 @@ from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.profiling import profile
 from claimsieve.operators.validation import failing_lines, validate
 from claimsieve.plans.runner import Runner
+from claimsieve.plans.standard import standard_tests
 from claimsieve.session import build_session
+from claimsieve.sources.inputs import read_claims
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.tables import StoredTable
 
@@ -31,6 +35,7 @@ __all__ = [
     "Logs",
     "LookupCheck",
     "NullCheck",
+    "PredicateCheck",
     "QueryCheck",
     "RangeCheck",
     "Runner",
@@ -38,5 +43,8 @@ __all__ = [
     "build_session",
     "failing_lines",
     "profile",
+    "read_claims",
+    "standard_tests",
     "validate",
+    "with_numbers",
 ]

@@ -1,6 +1,7 @@
 """Every job that can be run by name, grouped by topic."""
 
 from claimsieve.plans import (
+    anomalies,
     batch_checks,
     codes,
     declared,
@@ -116,7 +117,7 @@ TOPICS = {
     "Learned models": (
         models.impute_place_of_service,
         models.expected_allowed_amount,
-        models.anomalous_batches,
+        anomalies.anomalous_batches,
     ),
     "Streams": (
         line_tests.stream_line_tests,

@@ -1,60 +1,63 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, describe one, or run one."""
 
 from __future__ import annotations
 
 import argparse
 import ast
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.catalog import JOBS, TOPICS
-from claimsieve.functions.verdicts import FAIL
+from claimsieve.functions.verdicts import FAIL, over_threshold
+from claimsieve.plans import runs
 from claimsieve.session import build_session
 
 # The exit code of a run in which a batch failed, so that a scheduler can raise an alert.
 BATCH_FAILED = 3
 
-STATUS_COLUMNS = ("profiling_status", "validation_status")
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for topic, jobs in TOPICS.items():
-            print(topic)
-            for job in jobs:
-                print(f"  {job.__name__:<30}{inspect.getdoc(job).splitlines()[0]}")
+        _list_jobs()
         return 0
-
     job = JOBS[args.job]
+    if args.command == "describe":
+        _describe(job)
+        return 0
+
     try:
-        parameters = _parameters(job, args.set + ([f"output_dir={args.output}"] if args.output else []))
+        arguments = _arguments(job, args.set + ([f"output_dir={args.output}"] if args.output else []))
     except (ValueError, SyntaxError) as error:
         parser.error(str(error))
-    result = job(build_session(args.master), args.data, **parameters)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("claimsieve").setLevel(logging.INFO)
+    result = job(build_session(args.master), args.source, **arguments)
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=60)
-    statuses = [name for name in STATUS_COLUMNS if name in result.columns]
-    is_run = statuses and "entry_id" in result.columns
-    return BATCH_FAILED if is_run and not result.where(F.array_contains(F.array(*statuses), FAIL)).isEmpty() else 0
+        result.show(args.rows, truncate=False)
+    return BATCH_FAILED if _any_batch_failed(job, result) else 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimsieve", description="Check and profile medical-claim lines.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    describe = commands.add_parser("describe", help="explain a job and its parameters")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--output", help="folder of the tables that the job keeps")
+    run.add_argument("--source", required=True, help="folder of the input tables, or catalog:DATABASE")
+    run.add_argument("--output", help="folder of the tables that the jobs keep")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--save", help="write the result as Parquet to this new path instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -62,26 +65,50 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    accepted = dict(list(inspect.signature(job).parameters.items())[2:])
-    parameters = {}
+def _list_jobs() -> None:
+    for topic, jobs in TOPICS.items():
+        print(topic)
+        for job in jobs:
+            print(f"  {job.__name__:<30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(job: Callable) -> None:
+    print(inspect.getdoc(job), end="\n\n")
+    for parameter in _parameters(job).values():
+        print(f"  {parameter.name}: {parameter.annotation} = {parameter.default!r}")
+
+
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """Return a job's parameters after the session and the source."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    accepted = _parameters(job)
+    arguments = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in accepted:
             raise ValueError(f"{job.__name__} takes {', '.join(accepted) or 'no parameters'}, not {name}")
-        parameters[name] = _value(text, accepted[name].annotation)
-    return parameters
+        arguments[name] = _value(text, accepted[name].annotation.removesuffix(" | None"))
+    return arguments
 
 
-def _value(text: str, annotation: str) -> object:
+def _value(text: str, type_name: str) -> object:
     """Read text as its parameter's type: times in ISO form, pauses in seconds, lists as Python literals."""
-    if annotation.startswith(("str", "Expression")):
+    if type_name in ("str", "Expression"):
         return text
-    if annotation == "datetime":
+    if type_name == "datetime":
         moment = datetime.fromisoformat(text)
         return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    if annotation == "timedelta":
+    if type_name == "timedelta":
         return timedelta(seconds=float(text))
-    if annotation == "Fraction":
+    if type_name == "Fraction":
         return Fraction(text)
     return ast.literal_eval(text)
+
+
+def _any_batch_failed(job: Callable, result: DataFrame) -> bool:
+    if job is runs.run_worklist:
+        return not result.where((F.col("profiling_status") == FAIL) | (F.col("validation_status") == FAIL)).isEmpty()
+    return job is runs.run_single_batch and not result.where(over_threshold()).isEmpty()

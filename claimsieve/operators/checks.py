@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.values import loose_form
 from claimsieve.operators import gaps
+from claimsieve.operators.batch_sql import PLACEHOLDER, count_rows_per_batch
 from claimsieve.operators.duplicates import DuplicateKey, key_columns, under_keys
 from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.reshape import union_all
@@ -154,6 +155,18 @@ class RangeCheck(LineCheck):
         return lines, reduce(or_, below + above)
 
 
+@dataclass(frozen=True, kw_only=True, eq=False)
+class PredicateCheck(LineCheck):
+    """Fails a line on which ``fails`` is true, for the rules that fit no other kind."""
+
+    category = "predicate_check"
+
+    fails: Expression
+
+    def apply(self, lines: DataFrame) -> tuple[DataFrame, Column]:
+        return lines, _column(self.fails)
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class GapCheck(BatchCheck):
     """Counts the gaps between the line numbers of each claim: one error per gap, however wide."""
@@ -200,9 +213,8 @@ class DuplicateCheck(BatchCheck):
 class QueryCheck(BatchCheck):
     """Counts the rows that a user's own ``query`` returns for each batch.
 
-    SQL text is written for a single batch, which it reads as ``{lines}``. It becomes a correlated
-    subquery, which Spark rewrites into one plan for all batches. For logic that Spark cannot
-    decorrelate, pass a function of ``(lines, keys)`` that returns the error rows with their keys.
+    SQL text is written for a single batch, which it reads as ``{lines}``. A function takes the lines of all
+    batches and the names of their keys, and returns the error rows with those keys.
     """
 
     category = "data_integrity_check"
@@ -210,18 +222,10 @@ class QueryCheck(BatchCheck):
     query: str | Callable[[DataFrame, Sequence[str]], DataFrame]
 
     def __post_init__(self):
-        if isinstance(self.query, str) and "{lines}" not in self.query:
-            raise ValueError(f"{self.name}: the query must read {{lines}}")
+        if isinstance(self.query, str) and PLACEHOLDER not in self.query:
+            raise ValueError(f"{self.name}: the query must read {PLACEHOLDER}")
 
     def count_errors(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         if callable(self.query):
             return self.query(lines, keys).select(*keys, F.lit(1).alias("error_count"))
-        same_batch = " AND ".join(f"_line.{key} = _batch.{key}" for key in keys)
-        # Other braces, as in a regular expression, must survive the formatting that binds the table.
-        pieces = (piece.replace("{", "{{").replace("}", "}}") for piece in self.query.split("{lines}"))
-        errors = f"(SELECT * FROM {{lines}} _line WHERE {same_batch})".join(pieces)
-        return lines.sparkSession.sql(
-            f"SELECT * FROM (SELECT DISTINCT {', '.join(keys)} FROM {{lines}}) _batch,"
-            f" LATERAL (SELECT count(*) AS error_count FROM ({errors}\n))",
-            lines=lines,
-        )
+        return count_rows_per_batch(self.query, lines, keys).withColumnRenamed("row_count", "error_count")

@@ -9,50 +9,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import join_lookup
-from claimsieve.operators.reshape import stack
 from claimsieve.session import materialize
 
 # Votes that every feature value is assumed to have lost, so that rare values earn little confidence.
-DOUBT = 2
+DOUBT = 1
 
 # Medians are estimated to within 1 / MEDIAN_ACCURACY of their rank.
 MEDIAN_ACCURACY = 200
 
 
 @dataclass(frozen=True)
-class MajorityClassifier:
-    """Predicts the label most often seen with a feature's value, trusting the most decisive feature."""
+class VotingClassifier:
+    """Predicts a label that groups of rows share. Each row votes for the label most often seen with its feature."""
 
-    features: Sequence[str]
+    feature: str
     votes: DataFrame
     fallback: str | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> MajorityClassifier:
-        """Learn from the rows that have a ``label``. Features and label are text."""
-        # The pair of nulls counts every row once, which gives the most frequent label overall.
-        pairs = [(name, F.col(name)) for name in features] + [(None, None)]
-        votes = materialize(
-            rows.where(F.col(label).isNotNull())
-            .select(stack(pairs, "feature", "value"), F.col(label).alias("label"))
-            .groupBy("feature", "value", "label")
-            .count()
-            .groupBy("feature", "value")
-            .agg(F.expr("max(struct(count, label)) as winner"), F.sum("count").alias("seen"))
-            .withColumn("confidence", F.expr(f"winner.count / (seen + {DOUBT})"))
-            .selectExpr("feature", "value", "struct(confidence, winner.label) as vote")
+    def fit(cls, rows: DataFrame, feature: str, label: str) -> VotingClassifier:
+        """Learn from the rows that have a ``label``. A vote weighs as much as it was right, in thousandths."""
+        labelled = rows.where(F.col(label).isNotNull())
+        counts = materialize(labelled.groupBy(feature, F.col(label).alias("_label")).count())
+        votes = (
+            counts.groupBy(feature)
+            .agg(F.expr("max(struct(count, _label)) as winner"), F.sum("count").alias("seen"))
+            .selectExpr(feature, "winner._label", f"1000 * winner.count div (seen + {DOUBT}) as _weight")
         )
-        overall = votes.where("feature is null").select("vote.label").first()
-        return cls(features, votes, overall.label if overall else None)
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted label as ``name``. It is null only if there was nothing to learn from."""
-        columns = [f"_vote_{feature}" for feature in self.features]
-        for feature, column in zip(self.features, columns):
-            votes = self.votes.where(F.col("feature") == feature).select("value", "vote").toDF(feature, column)
-            rows = join_lookup(rows, votes, [feature], stored=True)
-        best = F.array_max(F.array(*columns))["label"]
-        return rows.withColumn(name, F.coalesce(best, F.lit(self.fallback))).drop(*columns)
+        commonest = counts.groupBy("_label").sum("count").orderBy(F.desc("sum(count)"), "_label").first()
+        return cls(feature, votes, commonest["_label"] if commonest else None)
+
+    def predict(self, rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+        """Add the label that wins in each ``group`` as ``name``. It is null only if there was nothing to learn from."""
+        rows = rows.withColumn("_group", F.xxhash64(*group))
+        winners = (
+            join_lookup(rows, self.votes, [self.feature], "inner")
+            .groupBy("_group", "_label")
+            .agg(F.sum("_weight").alias("support"))
+            .groupBy("_group")
+            .agg(F.expr("max(struct(support, _label))._label as _winner"))
+        )
+        predicted = F.coalesce("_winner", F.lit(self.fallback))
+        return join_lookup(rows, winners, ["_group"]).withColumn(name, predicted).drop("_group", "_winner")
 
 
 @dataclass(frozen=True)

@@ -65,9 +65,11 @@ def duplicate_claim_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def cross_batch_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Find lines that a plan sent again in another batch, where the per-batch test cannot see them."""
+    lines = read_claims(spark, source).where("claim_number is not null").withColumn("digest", F.xxhash64(*RESEND_KEY))
+    # Most keys occur once, which their digests alone can show. The rest are compared in full.
+    repeated = lines.groupBy("digest").count().where("count > 1").drop("count")
     per_batch = (
-        read_claims(spark, source)
-        .where("claim_number is not null")
+        join_lookup(lines, repeated, ["digest"], "inner")
         .groupBy(*RESEND_KEY, "process_id")
         .agg(F.count("*").alias("lines"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest"))
     )

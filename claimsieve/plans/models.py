@@ -1,4 +1,4 @@
-"""Jobs that learn what is usual from earlier lines and batches, and apply it to later ones."""
+"""Jobs that learn what is usual from earlier lines, and apply it to later ones."""
 
 from __future__ import annotations
 
@@ -7,30 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.values import diagnosis_form, service_form
-from claimsieve.functions.verdicts import over_threshold
-from claimsieve.operators.checks import NullCheck
-from claimsieve.operators.joins import join_lookup
-from claimsieve.operators.learning import MajorityClassifier, MedianEffects
-from claimsieve.operators.ordering import with_position
-from claimsieve.operators.reshape import union_all
-from claimsieve.operators.validation import validate
-from claimsieve.plans.history import PLAN_TEST, current_summaries
+from claimsieve.functions.values import service_form
+from claimsieve.operators.learning import MedianEffects, VotingClassifier
 from claimsieve.plans.loading import START_OF_2025
-from claimsieve.plans.standard import PROFILE_PREFIX, PROFILED_COLUMNS, standard_tests
-from claimsieve.session import materialize
 from claimsieve.sources.inputs import read_claims
-from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY
 
-# The interquartile range of a normal distribution, in standard deviations.
-QUARTILE_SPAN = 1.349
-
-# Quartiles are estimated to within 1 / QUARTILE_ACCURACY of their rank.
-QUARTILE_ACCURACY = 500
-
-# Rates may always differ by this much, so that a huge batch is not unusual over a trifle.
-MIN_SPREAD = 0.005
+# The member tells apart the visits that share a missing or placeholder claim number.
+VISIT_KEY = (*BATCH_KEY, "claim_number", "member_id")
 
 
 def _split(lines: DataFrame, train_until: datetime) -> tuple[DataFrame, DataFrame]:
@@ -39,11 +23,15 @@ def _split(lines: DataFrame, train_until: datetime) -> tuple[DataFrame, DataFram
 
 
 def impute_place_of_service(spark: SparkSession, source: str, train_until: datetime = START_OF_2025) -> DataFrame:
-    """Predict the place of service of every line loaded from ``train_until`` on, from its service and diagnosis."""
-    features = {"service": service_form("service_code"), "diagnosis": diagnosis_form("primary_diag_code")}
-    training, scored = _split(read_claims(spark, source).withColumns(features), train_until)
-    model = MajorityClassifier.fit(training, list(features), "place_of_service")
-    return model.predict(scored, "predicted_place").selectExpr(
+    """Predict the place of service of every line loaded from ``train_until`` on, to fill those that lack one.
+
+    Earlier lines show where each service is usually given. A claim is given in one place, so all its
+    services vote on it; no scored line's own place is ever used.
+    """
+    lines = read_claims(spark, source).withColumn("service", service_form("service_code"))
+    training, scored = _split(lines, train_until)
+    model = VotingClassifier.fit(training, "service", "place_of_service")
+    return model.predict(scored, VISIT_KEY, "predicted_place").selectExpr(
         "record_id", "place_of_service as actual_place", "predicted_place"
     )
 
@@ -65,56 +53,3 @@ def expected_allowed_amount(
         "exp(log_price) as expected",
         f"nvl(allowed > expected * {outlier_factor} or allowed < expected / {outlier_factor}, false) as is_outlier",
     )
-
-
-def anomalous_batches(
-    spark: SparkSession, source: str, output_dir: str | None = None, alert_score: float = 4
-) -> DataFrame:
-    """Rank, within each plan, the batches that pass every standard test by how unusual they look.
-
-    A batch is described by the error rate of each test and the null rate of each profiled column. A plan's
-    normal rate is the median over its logged and present batches, and its spread comes from their quartiles,
-    so past incidents do not distort either. A deviation is measured in that spread widened by the chance
-    variation of a batch of this size. ``anomaly_score`` is the length of the vector of deviations, and
-    ``main_signal`` the rate that deviates most; ``is_unusual`` means it does so by ``alert_score`` or more.
-    """
-    # A null rate is a null check that cannot fail, which lets it share the tests' scan.
-    null_rates = [NullCheck(name=PROFILE_PREFIX + name, columns=[name], threshold=100) for name in PROFILED_COLUMNS]
-    present = materialize(validate(read_claims(spark, source), [*standard_tests(spark, source), *null_rates]))
-    summaries = current_summaries(Logs(spark, output_dir, source))
-    logged = summaries.withColumn("error_count", F.coalesce("error_count", "null_count"))
-
-    rate = F.expr("error_count / total_count")
-    normal = (
-        union_all([present, logged])
-        .where("total_count > 0 and error_count between 0 and total_count")
-        .groupBy(*PLAN_TEST)
-        .agg(F.percentile_approx(rate, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias("quartiles"))
-        .withColumn("spread", F.expr("quartiles[2] - quartiles[0]") / QUARTILE_SPAN)
-        .selectExpr(*PLAN_TEST, "quartiles[1] as normal_rate", "spread")
-    )
-    chance_variance = "greatest(normal_rate * (1 - normal_rate), 1 / total_count) / total_count"
-    deviation = F.expr(f"abs(rate - normal_rate) / sqrt(pow(greatest(spread, {MIN_SPREAD}), 2) + {chance_variance})")
-    scored = (
-        join_lookup(present, normal, PLAN_TEST, "inner")
-        .withColumn("rate", rate)
-        .withColumn("deviation", deviation)
-        .groupBy(*BATCH_KEY, "total_count")
-        .agg(
-            F.bool_or(over_threshold()).alias("fails_a_test"),
-            F.expr("round(sqrt(sum(deviation * deviation)), 4) as anomaly_score"),
-            F.expr("max(struct(deviation, test_name, rate, normal_rate)) as signal"),
-        )
-        .where("not fails_a_test")
-        .withColumn("descending", -F.col("anomaly_score"))
-    )
-    return with_position(scored, ["health_plan"], ["descending", "process_id"], "anomaly_rank").selectExpr(
-        *BATCH_KEY,
-        "anomaly_rank",
-        "anomaly_score",
-        f"signal.deviation >= {alert_score} as is_unusual",
-        "total_count",
-        "signal.test_name as main_signal",
-        "100 * signal.rate as signal_percentage",
-        "100 * signal.normal_rate as normal_percentage",
-    )

@@ -30,6 +30,7 @@ KINDS = {
     "conditional": checks.ConditionalCheck,
     "lookup": checks.LookupCheck,
     "range": checks.RangeCheck,
+    "predicate": checks.PredicateCheck,
     "gap": checks.GapCheck,
     "duplicate": checks.DuplicateCheck,
     "query": checks.QueryCheck,

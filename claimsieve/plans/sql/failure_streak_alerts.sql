@@ -11,7 +11,8 @@ placed AS (
         count(*) OVER (PARTITION BY health_plan, test_name) AS places
     FROM verdicts
 )
-SELECT health_plan, test_name, arg_min(process_id, place) AS first_process_id, arg_max(process_id, place) AS last_process_id,
+SELECT health_plan, test_name, arg_min(process_id, place) AS first_process_id,
+    arg_max(process_id, place) AS last_process_id,
     min(last_run) AS first_run, max(last_run) AS last_run, count(*) AS batch_count, max(place) = max(places) AS ongoing
 FROM placed
 WHERE failed

@@ -1,5 +1,6 @@
 SELECT *,
-    CASE WHEN found_lines = missing_lines THEN 'closed' WHEN found_lines = 0 THEN 'open' ELSE 'narrowed' END AS gap_state
+    CASE WHEN found_lines = missing_lines THEN 'closed' WHEN found_lines = 0 THEN 'open' ELSE 'narrowed' END
+        AS gap_state
 FROM (
     SELECT g.*, count(DISTINCT l.line_number) AS found_lines
     FROM batch_gaps g

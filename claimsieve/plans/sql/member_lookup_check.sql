@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT health_plan, process_id, count(*) AS total_count, count(*) FILTER (unlisted) AS error_count
     FROM (
-        SELECT *, member_id NOT IN (SELECT member_id FROM member_roster r WHERE r.health_plan = l.health_plan) AS unlisted
+        SELECT *,
+            member_id NOT IN (SELECT member_id FROM member_roster r WHERE r.health_plan = l.health_plan) AS unlisted
         FROM claim_lines l
     )
     GROUP BY ALL

@@ -8,5 +8,6 @@ WITH pooled AS (
     )
 )
 SELECT health_plan, process_id, column_name, null_percentage, 100 * nulls_before / lines_before AS baseline_percentage,
-    coalesce(20 * abs(null_count * lines_before - nulls_before * total_count) > total_count * lines_before, false) AS drifted
+    coalesce(20 * abs(null_count * lines_before - nulls_before * total_count) > total_count * lines_before, false)
+        AS drifted
 FROM pooled

@@ -6,7 +6,8 @@ WITH RECURSIVE claims AS (
 ),
 -- Walks down from the ends of chains, so claims in or above a loop are never reached.
 rooted AS (
-    SELECT c.health_plan, c.claim_number, CASE WHEN p.claim_number IS NULL THEN 'broken' ELSE 'complete' END AS chain_state,
+    SELECT c.health_plan, c.claim_number,
+        CASE WHEN p.claim_number IS NULL THEN 'broken' ELSE 'complete' END AS chain_state,
         c.parent_claim AS root_claim, 1 AS chain_depth
     FROM claims c
     LEFT JOIN claims p ON p.health_plan = c.health_plan AND p.claim_number = c.parent_claim

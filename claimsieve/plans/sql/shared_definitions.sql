@@ -131,7 +131,8 @@ results AS (
         is_line_test
     FROM known_batches b
     JOIN tests t ON only_plan IS NULL OR only_plan = b.health_plan
-    LEFT JOIN error_counts e ON e.health_plan = b.health_plan AND e.process_id = b.process_id AND e.test_name = t.test_name
+    LEFT JOIN error_counts e ON e.health_plan = b.health_plan AND e.process_id = b.process_id
+        AND e.test_name = t.test_name
 ),
 outcomes AS (
     SELECT health_plan, process_id, total_count, count(*)::INTEGER AS tests_run,
@@ -215,7 +216,8 @@ vetted_rules AS (
             WHEN test_category = 'reference_table_check'
                 AND coalesce(lookup_table, '') NOT IN ('diagnosis_codes', 'service_codes') THEN 'bad_lookup'
             WHEN test_category = 'client_specific_check' AND health_plan IS NULL THEN 'no_plan'
-            WHEN test_category = 'conditional_value_check' AND coalesce(list_count(match_values), 0) = 0 THEN 'no_values'
+            WHEN test_category = 'conditional_value_check' AND coalesce(list_count(match_values), 0) = 0
+                THEN 'no_values'
             WHEN test_category = 'conditional_value_check'
                 AND (check_value IS NULL OR coalesce(check_operator, '') NOT IN ('<', '<=', '=', '!=', '>=', '>'))
                 THEN 'bad_condition'
@@ -268,7 +270,8 @@ rule_duplicates AS (
 rule_results AS (
     SELECT r.rule_id, b.health_plan, b.process_id, test_category, test_name, threshold, total_count,
         coalesce(errors, 0) AS error_count,
-        ((20000 * error_count + total_count) // (2 * greatest(total_count, 1)) * 0.01)::DECIMAL(5, 2) AS error_percentage,
+        ((20000 * error_count + total_count) // (2 * greatest(total_count, 1)) * 0.01)::DECIMAL(5, 2)
+            AS error_percentage,
         CASE WHEN error_percentage > threshold THEN 'FAIL' ELSE 'PASS' END AS result_status
     FROM known_batches b
     JOIN vetted_rules r ON r.health_plan IS NULL OR r.health_plan = b.health_plan

@@ -5,6 +5,7 @@ WITH client_rules (test_name, test_category, threshold, only_plan) AS (
     ('Third_Diagnosis_Known', 'reference_table_check', 1, NULL),
     ('Member_On_Roster', 'reference_table_check', 5, 'OrvelaVT'),
     ('Allowed_Within_Submitted', 'value_range_check', 1, NULL),
+    ('Paid_Amount_Readable', 'predicate_check', 0.5, NULL),
     ('Few_Gaps', 'data_integrity_check', 0.5, 'OrvelaVT'),
     ('Record_Loaded_Once', 'client_specific_check', 0, 'OrvelaVT'),
     ('Service_Billed_Once', 'client_specific_check', 3, 'OrvelaVT'),
@@ -24,6 +25,9 @@ client_errors (health_plan, process_id, test_name) AS (
     UNION ALL
     SELECT health_plan, process_id, 'Allowed_Within_Submitted' FROM lines WHERE allowed < 0 OR allowed > submitted
     UNION ALL
+    SELECT health_plan, process_id, 'Paid_Amount_Readable' FROM lines
+    WHERE service_paid_amount IS NOT NULL AND paid IS NULL
+    UNION ALL
     SELECT health_plan, process_id, 'Few_Gaps' FROM batch_gaps
     UNION ALL
     SELECT health_plan, process_id, 'Record_Loaded_Once' FROM lines

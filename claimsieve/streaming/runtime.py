@@ -31,7 +31,7 @@ def run_stream(
 
 
 def count_arrivals(rows: DataFrame) -> DataFrame:
-    """Count the copies of each distinct row as ``line_count``, with ``is_new`` in the micro-batch that brings the first.
+    """Count each distinct row's copies as ``line_count``, with ``is_new`` in the micro-batch that brings the first.
 
     This does the work of ``dropDuplicates`` but, being an aggregate, sends a row that repeats a million
     times through the shuffle once per task. The clock stands still within a micro-batch and its replays.

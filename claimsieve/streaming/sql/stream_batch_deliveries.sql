@@ -8,6 +8,7 @@ numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY health_plan, process_id ORDER BY loaded_at) AS delivery
     FROM marked
 )
-SELECT health_plan, process_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS line_count
+SELECT health_plan, process_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+    count(*) AS line_count
 FROM numbered
 GROUP BY health_plan, process_id, delivery

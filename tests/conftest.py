@@ -51,3 +51,10 @@ def as_on_a_cluster(spark):
     }
     with settings(spark, overrides):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Run a test once on the paths of small data and once on those of large data."""
+    if request.param == "large":
+        request.getfixturevalue("as_on_a_cluster")

@@ -30,9 +30,11 @@ DIAGNOSES = [
     *["E11.9", "E119", "I10", "J45", None] * 3,
     *["", ".", "e11.9", "E11.9 ", " I10", "E118", "E1", "E1199", "1E19", "É119", "😀119", "J4", "ı10", "X" * 40],
 ]
+LISTED_DIAGNOSES = ["E119", "E119", "E117", "I10", "j45", "J45 ", "A"]
 SERVICES = [*["99213", "J3546"] * 5, None, "", "  99213-25", "j3546", "\t9921", "992", "992  X", "😀😀😀😀😀😀", "￮"]
 MEMBERS = [None, "", "M1", "M1", "M2", "M3", "M4", "m1", "M1 ", "000000000", "M" * 35]
 DAYS = [None, date(1900, 1, 1), date(2099, 12, 31), *(date(2024, 12, 28) + timedelta(days) for days in range(6))]
+DATES = ["2025-02-29", "2024-02-29", "2025-3-4", " 2025-03-04", "2025-03-04\n", "2025-03-04T00", "2025", "2025-13-01"]
 TEST_NAMES = {
     "DX1_DX5_NullCheck": "column_null_check",
     "ServiceCode_Lookup_Check": "reference_table_check",
@@ -51,7 +53,7 @@ def odd_tables(seed: int = 1, size: int = 900) -> dict[str, list[dict]]:
     lines = _with_repeats(rng, [_claim_line(rng, size) for _ in range(size)])
     return {
         "claim_lines": lines,
-        "diagnosis_codes": [{"diagnosis_code_nodec": code} for code in ("E119", "E119", "E117", "I10", "j45", "J45 ", "A")],
+        "diagnosis_codes": [{"diagnosis_code_nodec": code} for code in LISTED_DIAGNOSES],
         "service_codes": [{"service_code": code} for code in ("99213", "J3546", "J3546", "992 ", "00000")],
         "member_roster": _with_repeats(rng, [_enrolment(rng) for _ in range(50)]),
         "worklist": [_entry(rng, entry_id) for entry_id in rng.sample(range(-20, 10**6), 60)],
@@ -164,12 +166,13 @@ def _rule(rng: random.Random, rule_id: int) -> dict:
 
     kinds = ["column_null_check", "reference_table_check", "client_specific_check", "conditional_value_check"]
     column_lists = ["member_id", " claim_number , claim_line", "primary_diag_code,secondary_diag_code", "service_code"]
+    bad_column_lists = [None, "", "remark,", "Member_id", "paid"]
     return {
         "rule_id": rule_id,
         "test_name": rng.choice([None, "Same name", "Same name", "a.b_7"]),
         "test_category": mostly(kinds, [None, "spelling_check"]),
         "health_plan": rng.choice([None, None, *PLANS, "Unknown"]),
-        "column_list": mostly([*column_lists, "health_plan,dos_from,dos_from"], [None, "", "remark,", "Member_id", "paid"]),
+        "column_list": mostly([*column_lists, "health_plan,dos_from,dos_from"], bad_column_lists),
         "lookup_table": mostly(["diagnosis_codes", "service_codes"], [None, "bill_types"]),
         "match_column": mostly(["claim_status"], [None, "dos_from", " claim_status"]),
         "match_values": mostly([["P", "PAID"], ["o'pen", None, "D", "D"], [""]], [None, [], [None]]),
@@ -183,8 +186,7 @@ def _rule(rng: random.Random, rule_id: int) -> dict:
 def _file_line(rng: random.Random, size: int) -> dict:
     fields = [str(value or "") for value in map(_claim_line(rng, size).get, DELIVERED_FIELDS.names)]
     if rng.random() < 0.3:
-        dates = ["2025-02-29", "2024-02-29", "2025-3-4", " 2025-03-04", "2025-03-04\n", "2025-03-04T00", "2025", "2025-13-01"]
-        fields[rng.choice([3, 4])] = rng.choice(dates)
+        fields[rng.choice([3, 4])] = rng.choice(DATES)
     text = "|".join(fields)
     file_number = rng.randrange(4)
     return {

@@ -46,6 +46,11 @@ def line(**changes) -> dict:
     return {**SOUND_LINE, **changes}
 
 
+def entry(entry_id: int, process_id: str) -> dict:
+    """Return an active worklist entry for a batch of the sound line's plan."""
+    return {"entry_id": entry_id, "health_plan": "PlanA", "process_id": process_id, "is_active": 1}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(INPUT_TABLES[name]))
 

@@ -14,14 +14,18 @@ from claimsieve import (
     LineCheck,
     LookupCheck,
     NullCheck,
+    PredicateCheck,
     QueryCheck,
     RangeCheck,
     failing_lines,
     profile,
     validate,
 )
+from claimsieve.operators import batch_sql
+from claimsieve.plans import batch_checks
 from claimsieve.plans.standard import standard_tests
 from claimsieve.sources.inputs import read_claims
+from claimsieve.sources.schemas import BATCH
 from tests.support import bag, claims, line
 
 RULE = {"name": "rule", "threshold": 0}
@@ -41,7 +45,7 @@ def test_one_value_clears_a_null_check(spark):
     [(["A", "A", "B"], 1), (["A", None], 0), ([], 4)],
     ids=["plain list", "null entry", "empty list"],
 )
-def test_lookups_behave_like_not_in(spark, entries, expected):
+def test_lookups_behave_like_not_in(spark, any_size, entries, expected):
     pairs = [("A.", "Z"), ("Z", "Z"), ("Z", None), (None, None)]
     rows = [line(primary_diag_code=first, secondary_diag_code=second) for first, second in pairs]
     codes = CodeList(spark.createDataFrame([(entry,) for entry in entries], "code string"), "code")
@@ -51,7 +55,7 @@ def test_lookups_behave_like_not_in(spark, entries, expected):
 
 def test_a_strict_cast_only_meets_matching_lines(spark):
     rows = [line(bill_type="7"), line(bill_type="not a number", claim_status="DENIED")]
-    check = ConditionalCheck(match="claim_status", values=["PAID"], check="cast(bill_type as int)", condition="> 1", **RULE)
+    check = ConditionalCheck(match="claim_status", values=["PAID"], check="int(bill_type)", condition="> 1", **RULE)
     assert errors(spark, check, rows) == {"P1": 1}
 
 
@@ -60,6 +64,11 @@ def test_bounds_are_allowed_and_apply_separately(spark):
     assert errors(spark, RangeCheck(value="paid", low=0, high="allowed", **RULE), rows) == {"P1": 1}
 
 
+def test_a_null_predicate_fails_no_line(spark):
+    rows = [line(member_id=member) for member in ("M1", "?", None)]
+    assert errors(spark, PredicateCheck(fails="member_id not like 'M%'", **RULE), rows) == {"P1": 1}
+
+
 def test_gaps_count_once_and_stay_within_their_batch(spark):
     rows = [line(claim_line=number) for number in ("1", "2", "5", "5", "10", None)]
     rows += [line(process_id="P2", claim_line=number) for number in ("3", "4")]
@@ -73,6 +82,34 @@ def test_duplicates_count_keys_and_only_for_their_plan(spark):
     assert errors(spark, check, rows) == {"P1": 1}
 
 
+def test_duplicate_rules_that_share_a_scan_keep_their_own_keys(spark):
+    rows = [line(), line(claim_line="2"), line(claim_line="2", member_id=None), line(claim_line=None, member_id=None)]
+    keys = {"line": ["claim_line"], "member": ["member_id"], "both": ["claim_line", "member_id"], "all": ["process_id"]}
+    checks = [DuplicateCheck(name=name, columns=columns, threshold=0) for name, columns in keys.items()]
+    results = validate(claims(spark, rows), checks).select("test_name", "error_count")
+    assert dict(results.collect()) == {"line": 1, "member": 2, "both": 0, "all": 1}
+
+
+def test_exactly_the_given_batches_are_validated_and_profiled(spark, any_size):
+    lines = claims(spark, [line(), line(), line(process_id="not asked for")])
+    batches = spark.createDataFrame([("PlanA", "P1"), ("PlanA", "P1"), ("PlanA", "empty")], BATCH)
+    for results in (validate(lines, [GapCheck(**RULE)], batches), profile(lines, ["member_id"], batches)):
+        assert bag(results.select("process_id", "total_count")) == {("P1", 2): 1, ("empty", 0): 1}
+
+
+def test_extremes_follow_the_stored_type_and_are_then_cut(spark):
+    lines = claims(spark, [line(record_id=9, claim_line="9"), line(record_id=1000, claim_line="1000")])
+    extremes = profile(lines, ["record_id", "claim_line"], extreme_length=3).select("min_value", "max_value")
+    assert bag(extremes) == {("9", "100"): 1, ("100", "9"): 1}
+
+
+def test_a_selection_gets_its_plans_own_tests_only_if_the_plan_is_set(spark, odd_data):
+    whole_plan = batch_checks.validate_whole_plans(spark, odd_data).where("health_plan = 'TessmirNM'")
+    selection = batch_checks.validate_selection(spark, odd_data, health_plan="TessmirNM")
+    assert bag(selection.select(whole_plan.columns[1:])) == bag(whole_plan.drop("health_plan"))
+    assert batch_checks.validate_selection(spark, odd_data, process_id="P1").count() == 10
+
+
 def test_sql_with_a_window_sees_one_batch_at_a_time(spark, odd_data):
     sql = """
         SELECT * FROM (
@@ -94,6 +131,16 @@ def test_sql_may_hold_braces_and_read_the_batch_twice(spark):
     assert errors(spark, QueryCheck(query=sql, **RULE), rows) == {"P1": 0, "P2": 1}
 
 
+def test_sql_that_needs_a_plan_per_batch_is_refused_for_too_many_batches_at_once(spark, monkeypatch):
+    monkeypatch.setattr(batch_sql, "MAX_SEPARATE_BATCHES", 1)
+    checks = [QueryCheck(query="SELECT * FROM {lines} WHERE paid > (SELECT min(paid) FROM {lines})", **RULE)]
+    lines = claims(spark, [line(), line(service_paid_amount="90"), line(process_id="P2", service_paid_amount="1")])
+    with pytest.raises(ValueError, match="waves"):
+        validate(lines, checks)
+    assert validate(lines, checks, spark.createDataFrame([("PlanA", "P1")], BATCH)).first().error_count == 1
+    assert validate(lines, checks, keys=[]).first().error_count == 2
+
+
 def test_a_function_can_be_the_query(spark):
     def large_claims(lines, keys):
         return lines.groupBy(*keys, "claim_number").count().where("count > 1")
@@ -142,6 +189,8 @@ def test_unusable_requests_are_refused_before_any_work(spark):
     lines = claims(spark, [line()])
     with pytest.raises(ValueError, match="overwrite"):
         validate(lines, [GapCheck(**RULE), NullCheck(columns=["member_id"], **RULE)])
+    with pytest.raises(ValueError, match="health_plan"):
+        validate(lines, [GapCheck(health_plan="PlanA", **RULE)], keys=["process_id"])
     with pytest.raises(AnalysisException, match="memberid"):
         validate(lines, [NullCheck(columns=["memberid"], **RULE)])
     for columns in (None, [], ["memberid"]):

@@ -5,7 +5,7 @@ import pytest
 
 from claimsieve import cli
 from claimsieve.catalog import JOBS
-from tests.support import SOUND_CODES, line, write_tables
+from tests.support import SOUND_CODES, entry, line, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -21,17 +21,29 @@ def test_every_job_is_listed(capsys):
 def test_parameters_reach_the_job_and_the_result_is_saved(tmp_path):
     data_dir = write_tables(tmp_path / "in", claim_lines=[line(process_id="1"), line(process_id="2")])
     options = ["--set", "health_plan=PlanA", "--set", "process_id=2", "--save", str(tmp_path / "result")]
-    assert cli.main(["run", "staged_claims", "--data", data_dir, *options]) == 0
+    assert cli.main(["run", "staged_claims", "--source", data_dir, *options]) == 0
     assert pq.read_table(tmp_path / "result")["process_id"].to_pylist() == ["2"]
 
 
-def test_a_failed_batch_sets_the_exit_code(tmp_path):
-    entry = {"entry_id": 1, "health_plan": "PlanA", "process_id": "P1", "is_active": 1}
-    data_dir = write_tables(tmp_path / "in", claim_lines=[line(service_code="?")], worklist=[entry], **SOUND_CODES)
-    assert cli.main(["run", "run_worklist", "--data", data_dir, "--output", str(tmp_path / "out")]) == cli.BATCH_FAILED
+@pytest.mark.parametrize(
+    ("job", "service_code", "exit_code"),
+    [
+        (["run_worklist"], "?", cli.BATCH_FAILED),
+        (["run_single_batch", "--set", "health_plan=PlanA", "--set", "process_id=P1"], "99213", 0),
+    ],
+)
+def test_the_exit_code_tells_whether_a_batch_failed(tmp_path, job, service_code, exit_code):
+    tables = {"claim_lines": [line(service_code=service_code)], "worklist": [entry(1, "P1")], **SOUND_CODES}
+    data_dir = write_tables(tmp_path / "in", **tables)
+    assert cli.main(["run", *job, "--source", data_dir, "--output", str(tmp_path / "out")]) == exit_code
+
+
+def test_a_job_is_described_with_its_parameters(capsys):
+    assert cli.main(["describe", "profile_drift"]) == 0
+    assert "baseline_batches: int = 5" in capsys.readouterr().out
 
 
 def test_an_unknown_parameter_is_refused(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["run", "null_checks", "--data", "anywhere", "--set", "threshold=3"])
+        cli.main(["run", "null_checks", "--source", "anywhere", "--set", "threshold=3"])
     assert "no parameters" in capsys.readouterr().err

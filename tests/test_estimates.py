@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 
 from claimsieve.crosscheck import with_definitions
+from claimsieve.operators import sketches
 from claimsieve.plans import estimates, failures
 from tests.support import SOUND_CODES, bag, line, query, records, write_tables
 
@@ -18,6 +19,11 @@ def data_dir(request, data_root, odd_data):
     return str(data_root / "sf0.1") if request.param == "sample tables" else odd_data
 
 
+@pytest.fixture(autouse=True)
+def merge_sketches_in_several_branches(monkeypatch):
+    monkeypatch.setattr(sketches, "FAN_IN", 1)
+
+
 def exact(data_dir, sql, key_length):
     rows = (tuple(row.values()) for row in query(data_dir, with_definitions(sql)).to_pylist())
     return {row[:key_length]: row[key_length:] for row in rows}
@@ -30,7 +36,8 @@ def close_count(estimate, truth):
 def test_column_profile(spark, data_dir):
     truth = exact(
         data_dir,
-        "SELECT health_plan, column_name, count(*), count(*) - count(cell), count(DISTINCT cell) FROM cells GROUP BY ALL",
+        """SELECT health_plan, column_name, count(*), count(*) - count(cell), count(DISTINCT cell)
+        FROM cells GROUP BY ALL""",
         2,
     )
     for row in estimates.approx_column_profile(spark, data_dir).collect():
@@ -47,7 +54,8 @@ def test_distinct_rollup(spark, data_dir):
             count(DISTINCT (health_plan, member_id)) FILTER (member_id IS NOT NULL),
             count(DISTINCT (health_plan, claim_number)) FILTER (claim_number IS NOT NULL)
         FROM (
-            SELECT *, date_trunc('month', min(loaded_at) OVER (PARTITION BY health_plan, process_id))::DATE AS load_month
+            SELECT *,
+                date_trunc('month', min(loaded_at) OVER (PARTITION BY health_plan, process_id))::DATE AS load_month
             FROM claim_lines
         )
         GROUP BY ROLLUP (health_plan, load_month)""",
@@ -117,6 +125,13 @@ def test_sampled_error_rates(spark, data_dir):
     assert not truth
 
 
+def test_empty_tables_give_no_estimates_but_a_grand_total_of_zero(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    for job in (estimates.approx_column_profile, estimates.approx_amount_quantiles, estimates.approx_dominant_values):
+        assert not job(spark, data_dir).collect()
+    assert bag(estimates.approx_distinct_rollup(spark, data_dir)) == {("all", None, None, 0, 0, 0, 0): 1}
+
+
 def test_copies_of_one_line_are_sampled_one_by_one(spark, tmp_path):
     data_dir = write_tables(tmp_path, claim_lines=[line()] * 3000, **SOUND_CODES)
     assert 400 <= estimates.sampled_error_rates(spark, data_dir, lines_per_plan=500).first().sample_count <= 600

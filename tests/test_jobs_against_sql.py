@@ -25,6 +25,9 @@ def test_on_odd_rows(spark, odd_data, name):
     "name",
     [
         "failure_detail_upsert",
+        "failure_detail_changes",
+        "merge_current_claim_lines",
+        "cross_batch_duplicates",
         "worklist_queue",
         "member_lookup_check",
         "member_coverage_check",
@@ -44,6 +47,7 @@ def test_with_salted_joins_and_several_slices(spark, odd_data, name):
     "name",
     [
         "run_single_batch",
+        "validate_selection",
         "declared_null_checks",
         "profile_all_columns",
         "paid_amount_at_risk",

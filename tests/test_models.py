@@ -6,7 +6,7 @@ from math import log
 from statistics import mean, median
 
 from claimsieve.crosscheck import with_definitions
-from claimsieve.plans import models
+from claimsieve.plans import anomalies, models
 from tests.support import SOUND_CODES, bag, line, query, records, write_tables
 
 LATER = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -42,6 +42,14 @@ def test_unseen_and_null_inputs_get_predictions_that_ignore_the_answer(spark, tm
     assert bag(models.expected_allowed_amount(spark, data_dir)) == {(1, 1000, 80.0, True): 3}
 
 
+def test_the_services_of_a_claim_outvote_one_another(spark, tmp_path):
+    earlier = [line(), line(service_code="X-RAY", place_of_service="22")]
+    later = [line(loaded_at=LATER, service_code=code) for code in ("X-RAY", "X-RAY", "99213")]
+    later.append(line(loaded_at=LATER, record_id=2, claim_number=None))
+    predicted = models.impute_place_of_service(spark, write_tables(tmp_path, claim_lines=earlier + later))
+    assert bag(predicted) == {(1, "11", "22"): 3, (2, "11", "11"): 1}
+
+
 def test_without_training_lines_nothing_is_predicted(spark, tmp_path):
     data_dir = write_tables(tmp_path, claim_lines=[line(loaded_at=LATER)])
     assert bag(models.impute_place_of_service(spark, data_dir)) == {(1, "11", None): 1}
@@ -57,8 +65,13 @@ def test_a_batch_that_passes_but_breaks_its_plans_habits_ranks_first(spark, tmp_
 
     lines = [row for number in range(12) for row in batch("Tidy", f"P{number}") + batch("Lax", f"P{number}", 0.4)]
     lines += batch("Tidy", "odd", 0.4) + batch("Tidy", "failing", service_code="00000")
-    ranked = records(models.anomalous_batches(spark, write_tables(tmp_path, claim_lines=lines, **SOUND_CODES)))
-
-    unusual = [(row["process_id"], row["anomaly_rank"], row["main_signal"]) for row in ranked if row["is_unusual"]]
-    assert unusual == [("odd", 1, "ColumnProfile_member_id")]
-    assert sorted(row["anomaly_rank"] for row in ranked if row["health_plan"] == "Tidy") == list(range(1, 14))
+    lines += batch("Tidy", "odd and failing", service_code="00000", paid_date=None)
+    ranked = anomalies.anomalous_batches(spark, write_tables(tmp_path, claim_lines=lines, **SOUND_CODES))
+
+    unusual = ranked.where("is_unusual").select("process_id", "passes_all_tests", "anomaly_rank", "main_signal")
+    assert set(bag(unusual)) == {
+        ("odd", True, 1, "ColumnProfile_member_id"),
+        ("odd and failing", False, 1, "ColumnProfile_paid_date"),
+    }
+    passing = records(ranked.where("health_plan = 'Tidy' and passes_all_tests"))
+    assert sorted(row["anomaly_rank"] for row in passing) == list(range(1, 14))

@@ -27,10 +27,20 @@ def test_identical_rows_of_a_hot_key_reach_several_tasks(spark):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) <= 700
 
 
-def test_smallness_is_judged_by_bytes(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_smallness_is_judged_by_bytes(spark, stored):
+    narrow = spark.range(10).selectExpr("struct('a' as text) as key", "array(id) as ids")
+    wide = spark.range(10).selectExpr("struct(repeat('a', 200) as text) as key")
     with settings(spark, {joins.BROADCAST_LIMIT: "1000"}):
-        assert joins.is_small(spark.range(10).selectExpr("struct('a' as text) as key", "array(id) as ids"))
-        assert not joins.is_small(spark.range(10).selectExpr("struct(repeat('a', 200) as text) as key"))
+        assert [joins.measure(rows, stored)[1] for rows in (narrow, wide)] == [True, False]
+
+
+def test_repeated_keys_multiply_no_facts_in_a_filtering_join(spark, any_size):
+    facts = spark.range(0, 300, numPartitions=3).selectExpr("id % 3 as key")
+    keys = spark.range(100).selectExpr("id % 2 as key", "id as other")
+    assert bag(joins.join_lookup(facts, keys, ["key"], "left_semi")) == {(0,): 100, (1,): 100}
+    assert bag(joins.join_lookup(facts, keys, ["key"], "left_anti")) == {(2,): 100}
+    assert bag(joins.prune(facts, keys, ["key"]).where("key < 2")) == {(0,): 100, (1,): 100}
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -77,7 +87,7 @@ def test_gaps_at_the_edges_of_blocks(spark):
     lines = spark.createDataFrame(rows, "claim int, line_number int")
     assert bag(gaps.list_gaps(lines, ["claim"])) == dict.fromkeys(listed, 1)
     assert bag(gaps.describe_gaps(gaps.number_masks(lines, ["claim"]), ["claim"])) == dict.fromkeys(described, 1)
-    assert bag(gaps.count_gaps(gaps.number_masks(lines, ["claim"]), [])) == {(len(listed),): 1}
+    assert bag(gaps.gap_shares(gaps.number_masks(lines, ["claim"]), []).agg(F.sum("gap_count"))) == {(len(listed),): 1}
     assert bag(gaps.number_ranks(lines, ["claim"])) == dict.fromkeys(ranks, 1)
 
 
@@ -100,6 +110,18 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, monkeypatch):
     assert set(map(frozenset, found.values())) == set(map(frozenset, group_of.values()))
 
 
+def test_components_do_not_depend_on_the_order_in_which_links_reach_a_task(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_CHUNK", 40)
+    links = [(node, node + 1) for node in range(60) if node % 20]
+
+    def labels(ordered_links):
+        table = spark.createDataFrame(ordered_links, "source long, target long").coalesce(1)
+        return bag(graphs.connected_components(table))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        assert labels(links) == labels(links[::-1])
+
+
 def test_long_chains_end_and_loops_do_not(spark):
     parents = {node: node - 1 for node in range(1, 70)}
     parents |= {100: 100, 101: 102, 102: 103, 103: 101} | {node: node - 1 for node in range(104, 300)}

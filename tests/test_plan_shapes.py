@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from claimsieve import validate
-from claimsieve.plans import batch_checks, codes, estimates, loading, profiles, standard
-from claimsieve.sources.inputs import read_claims
+from claimsieve import profile, validate
+from claimsieve.plans import batch_checks, codes, estimates, loading, profiles, runs, standard
+from claimsieve.sources.inputs import read_claims, read_table
 from tests.support import settings
 
 
@@ -33,6 +33,17 @@ def test_all_line_tests_share_one_scan_and_one_shuffle_of_counts(spark, odd_data
     assert not re.search("Cartesian|NestedLoop|Window|Python", plan)
 
 
+def test_all_standard_tests_take_three_scans(spark, odd_data, plan_of):
+    assert len(claim_scans(plan_of(runs.failed_verdicts(spark, odd_data)))) == 3
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_worklist_too_large_to_broadcast_is_not_joined_to_the_lines(spark, odd_data, plan_of):
+    lines, entries = read_claims(spark, odd_data), read_table(spark, odd_data, "worklist")
+    assert "Join" not in plan_of(validate(lines, [*standard.null_tests(), standard.gap_test()], entries))
+    assert "Join" not in plan_of(profile(lines, standard.PROFILED_COLUMNS, entries))
+
+
 def test_a_profile_takes_one_scan(spark, odd_data, plan_of):
     assert len(claim_scans(plan_of(profiles.profile_all_columns(spark, odd_data)))) == 1
 
@@ -51,8 +62,8 @@ def test_batch_filters_reach_the_scan(spark, odd_data, plan_of):
 
 
 def test_sampling_still_prunes_columns(spark, odd_data, plan_of):
-    (columns,) = claim_scans(plan_of(estimates.sampled_error_rates(spark, odd_data)))
-    assert "remark" not in columns
+    tested, counted = claim_scans(plan_of(estimates.sampled_error_rates(spark, odd_data)))
+    assert "remark" not in tested and counted == "health_plan:string"
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, odd_data, plan_of):

@@ -7,17 +7,14 @@ from pyspark.errors import AnalysisException
 
 from claimsieve import Logs, NullCheck, Runner, StoredTable
 from claimsieve.crosscheck import expected_sql
-from claimsieve.plans import loading, runs
+from claimsieve.plans import history, loading, runs, upkeep
 from claimsieve.sources.inputs import read_claims
-from tests.support import SOUND_CODES, add_file, bag, claims, line, query, records, write_tables
+from claimsieve.sources.schemas import BATCH_KEY
+from tests.support import SOUND_CODES, add_file, bag, claims, entry, line, query, records, write_tables
 
 MEMBER_CHECK = NullCheck(name="member", columns=["member_id"], threshold=0)
 
 
-def entry(entry_id, process_id):
-    return {"entry_id": entry_id, "health_plan": "PlanA", "process_id": process_id, "is_active": 1}
-
-
 @pytest.fixture
 def queue(tmp_path):
     lines = [line(), line(process_id="P2", member_id=None), line(process_id="P3")]
@@ -31,7 +28,8 @@ def small_runner(spark, data_dir, output_dir, checks=(MEMBER_CHECK,), columns=("
 
 def contents(logs):
     runs_without_times = logs.run_log.read().drop("run_start_time", "run_end_time")
-    return [bag(rows) for rows in (logs.summary_log.read(), logs.failure_detail.read(), runs_without_times, logs.worklist.read())]
+    tables = (logs.summary_log.read(), logs.failure_detail.read(), runs_without_times, logs.worklist.read())
+    return [bag(rows) for rows in tables]
 
 
 def test_a_run_updates_all_four_tables(spark, odd_data, tmp_path):
@@ -53,10 +51,11 @@ def test_a_restart_after_any_stop_gives_the_tables_of_an_uninterrupted_run(spark
     # Each attempt gets one write further than the one before, and the last gets through the second wave.
     write = StoredTable._write
     for doomed in ("failure_detail", "run_log", "worklist"):
-        def stopping(table, kind, *arguments, doomed=doomed, **options):
-            if table.path.endswith(doomed) and kind != "snapshot":
+
+        def stopping(table, *arguments, doomed=doomed, **options):
+            if table.path.endswith(doomed):
                 raise KeyboardInterrupt
-            return write(table, kind, *arguments, **options)
+            return write(table, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(StoredTable, "_write", stopping)
@@ -68,6 +67,36 @@ def test_a_restart_after_any_stop_gives_the_tables_of_an_uninterrupted_run(spark
     assert small_runner(spark, queue, tmp_path / "stopped").run_worklist().isEmpty()
 
 
+def test_the_next_run_takes_the_entries_that_the_source_has_gained(spark, queue, tmp_path):
+    output = str(tmp_path / "out")
+    small_runner(spark, queue, output).run_worklist()
+    # Requeueing gives P3 the id 5, which the source then hands out as well.
+    runs.requeue_batches(spark, queue, output)
+    add_file(queue, "worklist", [entry(5, "P1")])
+
+    outcomes = small_runner(spark, queue, output).run_worklist()
+    assert bag(outcomes.select("entry_id", "process_id")) == {(5, "P3"): 1, (5, "P1"): 1}
+    assert bag(upkeep.export_log(spark, queue, output, "worklist").select("is_active")) == {(0,): 6}
+
+
+def test_reports_and_upkeep_see_what_runs_wrote(spark, queue, tmp_path):
+    output = str(tmp_path / "out")
+    runner = small_runner(spark, queue, output)
+    runner.run_worklist()
+    assert history.run_durations(spark, queue).isEmpty()
+    # The batch that was queued twice left two equal rows, which the report counts as one run.
+    assert bag(history.run_durations(spark, queue, output).select("run_count", "validation_failures")) == {(3, 1): 1}
+    assert history.log_reconciliation(spark, queue, output).isEmpty()
+
+    before = contents(runner.logs)
+    unused = [row.unused_folder for row in upkeep.compact_logs(spark, queue, output).collect()]
+    # The run wrote the profile, the test results, the failing lines and the closed entries.
+    assert len(unused) == 4
+    files_in_use = [path for name in Logs.TABLES for path in getattr(runner.logs, name).read().inputFiles()]
+    assert not [path for path in files_in_use for folder in unused if folder in path]
+    assert contents(runner.logs) == before
+
+
 def test_a_test_that_now_passes_loses_its_failing_lines(spark, queue, tmp_path):
     batch = spark.createDataFrame([("PlanA", "P2")], "health_plan string, process_id string")
     runner = small_runner(spark, queue, tmp_path / "out")
@@ -83,12 +112,14 @@ def test_a_test_that_now_passes_loses_its_failing_lines(spark, queue, tmp_path):
 
 def test_validation_goes_ahead_when_profiling_fails(spark, queue, tmp_path):
     outcomes = small_runner(spark, queue, tmp_path / "out", columns=["unknown"]).run_worklist()
-    assert bag(outcomes.select("profiling_status", "validation_status")) == {("FAIL", "FAIL"): 2, ("FAIL", "SUCCESS"): 2}
+    statuses = outcomes.select("profiling_status", "validation_status")
+    assert bag(statuses) == {("FAIL", "FAIL"): 2, ("FAIL", "SUCCESS"): 2}
 
 
 def test_a_check_of_an_unknown_column_stops_the_run_before_it_writes(spark, queue, tmp_path):
+    checks = [NullCheck(name="x", columns=["unknown"], threshold=0)]
     with pytest.raises(AnalysisException):
-        small_runner(spark, queue, tmp_path / "out", [NullCheck(name="x", columns=["unknown"], threshold=0)]).run_worklist()
+        small_runner(spark, queue, tmp_path / "out", checks).run_worklist()
     assert not (tmp_path / "out").exists()
 
 
@@ -112,8 +143,8 @@ def test_publishing_again_moves_a_repaired_line_out_of_quarantine(spark, tmp_pat
     for name, paid in (("broken", "N/A"), ("repaired", "80")):
         tables = {"claim_lines": [line(service_paid_amount=paid)], "worklist": [entry(1, "P1")], **SOUND_CODES}
         loading.publish_clean_claims(spark, write_tables(tmp_path / name, **tables), output)
-    assert StoredTable(spark, f"{output}/clean", loading.CLEAN_LINES, ["health_plan", "process_id"]).read().count() == 1
-    assert StoredTable(spark, f"{output}/quarantine", loading.QUARANTINED_LINES, ["health_plan", "process_id"]).read().isEmpty()
+    assert StoredTable(spark, f"{output}/clean", loading.CLEAN_LINES, BATCH_KEY).read().count() == 1
+    assert StoredTable(spark, f"{output}/quarantine", loading.QUARANTINED_LINES, BATCH_KEY).read().isEmpty()
 
 
 def test_a_file_delivered_again_replaces_its_lines(spark, tmp_path):

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimsieve import StoredTable
+from claimsieve import Logs, StoredTable
+from claimsieve.plans.batch_checks import null_checks
 from claimsieve.plans.loading import staged_claims
 from claimsieve.session import shared_folder
 from claimsieve.sources import tables
 from claimsieve.sources.inputs import MissingColumnError, read_table, stream_table
 from claimsieve.sources.schemas import INT, TEXT, layout
-from tests.support import arrow_table, bag, line, write_tables
+from claimsieve.streaming.intake import stream_batch_deliveries
+from tests.support import arrow_table, assert_matches_sql, bag, line, write_tables
 
 SCHEMA = layout(key=TEXT, value=INT)
 
@@ -60,7 +62,8 @@ def test_replacements_are_folded_into_a_snapshot_without_deleting(table, rows, m
     for value in range(3):
         table.replace(rows(("b", value)))
     assert bag(table.read()) == {("a", 1): 2, ("b", 2): 1, (None, 3): 1}
-    assert [Path(folder).exists() for folder in table.unused_folders()] == [True] * 3
+    # The first replacement shares its folder with the seed.
+    assert [Path(folder).exists() for folder in table.unused_folders()] == [True] * 2
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])
@@ -70,6 +73,25 @@ def test_a_table_without_a_declared_column_is_refused(spark, tmp_path, read):
         read(spark, str(tmp_path), "claim_lines")
 
 
+def test_a_source_without_logs_starts_them_empty(spark, tmp_path):
+    assert Logs(spark, source=str(tmp_path)).summary_log.read().isEmpty()
+
+
+def test_further_claim_columns_pass_through_staging(spark, tmp_path):
+    lines = arrow_table("claim_lines", [line()]).append_column("provider_id", [["X1"]])
+    pq.write_table(lines, tmp_path / "claim_lines.parquet")
+    assert staged_claims(spark, str(tmp_path), "PlanA").first().provider_id == "X1"
+
+
+def test_inputs_can_be_tables_of_a_catalog(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", claim_lines=[line(), line(place_of_service=None)])
+    spark.sql(f"CREATE DATABASE staging LOCATION '{tmp_path}/database'")
+    spark.catalog.createTable("staging.claim_lines", f"{data_dir}/claim_lines.parquet")
+    for job in (null_checks, stream_batch_deliveries):
+        assert_matches_sql(job(spark, "catalog:staging"), job, data_dir)
+    assert Logs(spark, source="catalog:staging").run_log.read().isEmpty()
+
+
 def test_staging_takes_either_filter_both_or_none(spark, tmp_path):
     lines = [line(), line(process_id="P2"), line(health_plan="plana"), line(health_plan="plana", process_id="P3")]
     data_dir = write_tables(tmp_path, claim_lines=lines)

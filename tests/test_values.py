@@ -2,13 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsieve.functions import times, values, verdicts
 from tests.support import settings
 
+# Made up for the tests; the unreadable texts are corrupted on purpose.
 AMOUNTS = {
     "12.50": "12.5",
     " $1,234.50 ": "1234.5",
@@ -46,6 +49,22 @@ def test_amounts_and_line_numbers(spark, ansi):
         assert convert(spark, values.line_number("text"), LINE_NUMBERS) == LINE_NUMBERS
 
 
+def test_the_shortcut_for_zero_agrees_with_the_full_conversion(spark):
+    texts = ["".join(text) for length in range(5) for text in product(" $,+-.01", repeat=length)] + list(AMOUNTS)
+    zeros = {text for text, value in convert(spark, values.amount("text"), texts).items() if value == 0}
+    assert {text for text, is_zero in convert(spark, values.is_zero_amount("text"), texts).items() if is_zero} == zeros
+
+
+def test_strict_numbers_refuse_unreadable_text_but_not_null(spark):
+    def paid(text):
+        lines = spark.createDataFrame([(text,)], "service_paid_amount string")
+        return values.with_numbers(lines, strict=True).first().paid
+
+    assert (paid("$5"), paid(None)) == (5, None)
+    with pytest.raises(PySparkException, match="service_paid_amount is not a number: N/A"):
+        paid("N/A")
+
+
 def test_only_real_dates_in_the_exact_format_are_dates(spark):
     wrong = ["2025-02-29", "2025-3-4", " 2025-03-04", "2025-03-04T", "2025", "0000-01-01"]
     expected = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(wrong)}
@@ -53,7 +72,8 @@ def test_only_real_dates_in_the_exact_format_are_dates(spark):
 
 
 def test_code_forms(spark):
-    assert convert(spark, values.service_form("text"), [" 99213-25", "\t99213"]) == {" 99213-25": "99213", "\t99213": "\t9921"}
+    services = {" 99213-25": "99213", "\t99213": "\t9921"}
+    assert convert(spark, values.service_form("text"), services) == services
     assert convert(spark, values.loose_form("text"), [" paid  ", "éß"]) == {" paid  ": " PAID", "éß": "éß"}
     assert convert(spark, values.value_pattern("text"), ["e11.9 Zé"]) == {"e11.9 Zé": "a99.9 Aé"}
 
