@@ -22,7 +22,7 @@ from claimsieve.plans.runner import Runner
 from claimsieve.plans.standard import CODE_LISTS, code_list
 from claimsieve.sources.inputs import no_rows, read_claims, read_table
 from claimsieve.sources.logs import Logs
-from claimsieve.sources.schemas import BATCH_KEY, CLAIM_LINES, PROFILE_FIGURES, SUMMARY_LOG, TEXT
+from claimsieve.sources.schemas import BATCH_KEY, PROFILE_FIGURES, SUMMARY_LOG, TEXT
 
 DECLARED_MODEL_NAME = "declared_rules"
 
@@ -33,10 +33,10 @@ OPERATORS = ("<", "<=", "=", "!=", ">=", ">")
 RULES_PER_SCAN = 50
 
 
-def vet_rules(rules: DataFrame) -> DataFrame:
-    """Add ``columns``, the parsed column list, and ``problem``, the first reason why a rule cannot run."""
-    any_column = CLAIM_LINES.names
-    text_columns = [field.name for field in CLAIM_LINES if field.dataType == TEXT]
+def vet_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``columns``, the parsed list, and ``problem``, the first reason why a rule cannot run on ``lines``."""
+    any_column = lines.columns
+    text_columns = [field.name for field in lines.schema if field.dataType == TEXT]
     null, lookup, duplicate, conditional = (F.col("test_category") == kind.category for kind in KINDS)
 
     def lists_only(names: list[str]) -> Column:
@@ -58,10 +58,14 @@ def vet_rules(rules: DataFrame) -> DataFrame:
     return rules.withColumn("columns", columns).withColumn("problem", F.coalesce(*unmet))
 
 
+def _vetted_rules(spark: SparkSession, source: str) -> DataFrame:
+    lines = read_table(spark, source, "claim_lines", keep_other_columns=True)
+    return vet_rules(read_table(spark, source, "declared_rules"), lines)
+
+
 def declared_rule_guard(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each declared rule whether it can be used, and if not, why."""
-    rules = vet_rules(read_table(spark, source, "declared_rules"))
-    return rules.select("rule_id", "test_name", "problem", F.isnull("problem").alias("usable"))
+    return _vetted_rules(spark, source).select("rule_id", "test_name", "problem", F.isnull("problem").alias("usable"))
 
 
 def declared_checks(spark: SparkSession, source: str, kinds: Sequence[type[Check]] = KINDS) -> list[Check]:
@@ -69,7 +73,7 @@ def declared_checks(spark: SparkSession, source: str, kinds: Sequence[type[Check
 
     Declared names may repeat or be missing, so a check's name ends in its rule's id.
     """
-    rules = vet_rules(read_table(spark, source, "declared_rules"))
+    rules = _vetted_rules(spark, source)
     usable = rules.where(F.col("test_category").isin([kind.category for kind in kinds]) & F.isnull("problem"))
     codes = cache(partial(code_list, spark, source))
     return [_as_check(rule, codes) for rule in sorted(usable.collect(), key=attrgetter("rule_id"))]

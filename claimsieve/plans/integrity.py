@@ -123,8 +123,8 @@ def replacement_chains(spark: SparkSession, source: str) -> DataFrame:
     )
     chains = graphs.follow_parents(links, ["health_plan"])
     root_key = ["health_plan", "root"]
-    claims = lines.select("health_plan", F.col("claim_number").alias("root"))
-    originals = join_lookup(claims, chains, root_key, "left_semi").distinct()
+    claims = lines.select("health_plan", F.col("claim_number").alias("root")).distinct()
+    originals = claims.join(chains.select(*root_key).distinct(), root_key, "left_semi")
     return join_lookup(chains, originals.withColumn("is_claim", F.lit(True)), root_key).selectExpr(
         "health_plan",
         "node as claim_number",

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsieve.functions.values import NUMBERS, with_numbers
 from claimsieve.operators.joins import join_lookup, prune
@@ -108,24 +109,21 @@ def publish_clean_claims(spark: SparkSession, source: str, output_dir: str | Non
     in both tables. Returns each line's numbers, reasons and destination.
     """
     folder = output_folder(spark, output_dir)
-    entries = active_entries(read_table(spark, source, "worklist"))
-    lines = join_lookup(read_claims(spark, source), entries, BATCH_KEY, "left_semi")
-    lines, failing = flag_lines(lines, line_tests(spark, source))
+    batches = active_entries(read_table(spark, source, "worklist")).select(*BATCH_KEY).distinct()
+    lines, failing = flag_lines(prune(read_claims(spark, source), batches, BATCH_KEY), line_tests(spark, source))
     unreadable = (f"({column} is not null and {number} is null)" for column, number in NUMBERS.items())
     failing[UNREADABLE] = F.expr(" or ".join(unreadable))
     judged = lines.withColumn("reasons", F.concat_ws(",", *failed_names(failing)))
 
-    # Reading the lines twice costs less than storing them whole in between.
-    published = [
-        StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
-        .replace(judged.where(belongs), entries)
-        .withColumn("destination", F.lit(destination))
-        for destination, schema, belongs in (
-            ("clean", CLEAN_LINES, ~fails_any(failing)),
-            ("quarantine", QUARANTINED_LINES, fails_any(failing)),
-        )
-    ]
-    return union_all(published).select(
+    # Reading the lines twice costs less than storing them whole in between. Each is joined in one pass only.
+    def publish(destination: str, schema: StructType, belongs: Column) -> DataFrame:
+        table = StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
+        rows = join_lookup(judged.where(belongs), batches, BATCH_KEY, "inner")
+        return table.replace(rows, keys=batches).withColumn("destination", F.lit(destination))
+
+    clean = publish("clean", CLEAN_LINES, ~fails_any(failing))
+    quarantined = publish("quarantine", QUARANTINED_LINES, fails_any(failing))
+    return union_all([clean, quarantined]).select(
         "record_id", *BATCH_KEY, "claim_number", *NUMBERS.values(), "reasons", "destination"
     )
 

@@ -20,13 +20,16 @@ from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import batch_outcomes, failing_lines, validate
 from claimsieve.plans.standard import MODEL_NAME, PROFILE_CATEGORY, PROFILE_PREFIX, PROFILED_COLUMNS
 from claimsieve.session import materialize_with_total
+from claimsieve.sources.inputs import no_rows
 from claimsieve.sources.logs import Logs
-from claimsieve.sources.schemas import BATCH_KEY, SUMMARY_LOG
+from claimsieve.sources.schemas import BATCH_KEY, INT, LONG, SUMMARY_LOG, TEXT, layout
 
 logger = logging.getLogger(__name__)
 
 RUN_LABEL = "run-"
 
+OUTCOME = layout(total_count=LONG, tests_run=INT, tests_failed=INT, profiling_status=TEXT, validation_status=TEXT)
+
 
 def utc_now() -> datetime:
     """Return the current time in whole seconds."""
@@ -66,11 +69,16 @@ class Runner:
         With ``batches_per_wave``, batches are finished that many at a time in queue order, so that a
         stop costs at most one wave. Each wave reads the claim lines anew.
         """
-        entries = self.active_entries()
+        if batches_per_wave is not None and batches_per_wave < 1:
+            raise ValueError("a wave needs at least one batch")
+        # Stored, so that an entry which arrives during the run is not closed without having been checked.
+        entries, waiting = materialize_with_total(self.active_entries(), F.count("*"))
+        logger.info("%d worklist entries are waiting", waiting)
+        if not waiting:
+            return no_rows(entries.sparkSession, layout(entries.schema, OUTCOME))
         if batches_per_wave is None:
             return self.run(entries).outcomes
-        if batches_per_wave < 1:
-            raise ValueError("a wave needs at least one batch")
+
         wave = F.expr(f"(batch_position - 1) div {batches_per_wave} as wave")
         queue = worklist.with_batch_position(entries).select(*entries.columns, wave)
         queue, last_wave = materialize_with_total(queue, F.max("wave"))
@@ -138,18 +146,12 @@ class Runner:
         outcomes = (
             join_lookup(entries, batch_outcomes(results), BATCH_KEY)
             .fillna({"tests_run": 0, "validation_status": SUCCESS})
+            .withColumn("tests_failed", F.expr("nvl(array_size(failed_tests), 0)"))
             .withColumn("profiling_status", F.lit(profiling_status))
         )
         times = {"run_start_time": F.lit(started), "run_end_time": F.lit(ended or utc_now())}
         self.logs.run_log.append(outcomes.withColumns(times), label)
-        return outcomes.select(
-            *entries.columns,
-            "total_count",
-            "tests_run",
-            F.expr("nvl(array_size(failed_tests), 0) as tests_failed"),
-            "profiling_status",
-            "validation_status",
-        )
+        return outcomes.select(*entries.columns, *OUTCOME.names)
 
     def close(self, entries: DataFrame, label: str = "") -> None:
         """Close every worklist row of the batches of ``entries``."""

@@ -195,21 +195,29 @@ def requeue_batches(spark: SparkSession, source: str, output_dir: str | None = N
     Batches that already wait are left alone, so a second call adds nothing.
     """
     logs = Logs(spark, output_dir, source)
-    entries = logs.entries()
-    last_runs = logs.run_log.read().groupBy(*BATCH_KEY).agg(F.max("run_start_time").alias("last_run_start"))
-    changed = (
-        join_lookup(read_claims(spark, source), last_runs, BATCH_KEY)
-        .where("last_run_start is null or loaded_at > last_run_start")
-        .groupBy(*BATCH_KEY, "last_run_start")
-        .agg(F.count("*").alias("unchecked_lines"), F.max("loaded_at").alias("last_loaded_at"))
+    lines, entries = read_claims(spark, source), logs.entries()
+    loads = lines.groupBy(*BATCH_KEY).agg(F.count("*").alias("lines"), F.max("loaded_at").alias("last_loaded_at"))
+    due = materialize(
+        union_all([loads, logs.run_log.read(), worklist.active_entries(entries)])
+        .groupBy(*BATCH_KEY)
+        .agg(
+            F.max("lines").alias("lines"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.max("run_start_time").alias("last_run_start"),
+            F.count("entry_id").alias("waiting_entries"),
+        )
+        .where("lines > 0 and waiting_entries = 0 and (last_run_start is null or last_loaded_at > last_run_start)")
     )
-    waiting = worklist.active_entries(entries).select(*BATCH_KEY).distinct()
-    due = materialize(changed.join(waiting, list(BATCH_KEY), "left_anti"))
     logs.worklist.append(worklist.new_entries(entries, due))
-    return due.selectExpr(
+
+    # Only the few batches with late lines are joined to the lines, not every batch that ever ran.
+    rerun = due.where("last_run_start is not null").select(*BATCH_KEY, "last_run_start")
+    late = join_lookup(lines, rerun, BATCH_KEY, "inner", stored=True).where("loaded_at > last_run_start")
+    late_counts = late.groupBy(*BATCH_KEY).agg(F.count("*").alias("late_lines"))
+    return due.join(late_counts, list(BATCH_KEY), "left").selectExpr(
         *BATCH_KEY,
         "if(last_run_start is null, 'never_run', 'late_lines') as reason",
-        "unchecked_lines",
+        "nvl(late_lines, lines) as unchecked_lines",
         "last_run_start",
         "last_loaded_at",
     )

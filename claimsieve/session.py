@@ -12,15 +12,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# No result depends on these settings; they only suit the jobs' shape.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings; they only suit the jobs' shape.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Waves and micro-batches repeat plans that hold more generated classes than the default cache does.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Streams that remember every key they have seen outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -29,11 +29,15 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+    """Return a session that suits the jobs. The SQL defaults yield to ``settings`` and to those of the cluster."""
     builder = SparkSession.builder.appName("claimsieve")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

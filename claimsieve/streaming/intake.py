@@ -89,7 +89,9 @@ def stream_batch_deliveries(
         stored = join_lookup(table.read(), slots, BATCH_KEY, "left_semi")
         table.replace(_merge_stretches(union_all([slots, stored]), pause), label=label)
 
-    run_stream(stream_claims(spark, source), f"{folder}/checkpoint", update, poll_interval)
+    # Spark does not prune the columns that a micro-batch function leaves unused.
+    load_times = stream_claims(spark, source).select(*BATCH_KEY, "loaded_at")
+    run_stream(load_times, f"{folder}/checkpoint", update, poll_interval)
     return table.read()
 
 
