@@ -1,6 +1,6 @@
 """Data-quality checks, profiles and logs for medical-claim lines, on Spark."""
 
-from claimsieve.functions.values import with_numbers
+from claimsieve.functions.values import register_sql_functions, with_numbers
 from claimsieve.operators.checks import (
     BatchCheck,
     Check,
@@ -44,6 +44,7 @@ __all__ = [
     "failing_lines",
     "profile",
     "read_claims",
+    "register_sql_functions",
     "standard_tests",
     "validate",
     "with_numbers",

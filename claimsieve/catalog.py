@@ -75,6 +75,7 @@ TOPICS = {
         integrity.claim_line_gaps,
         integrity.gaps_filled_by_other_batches,
         integrity.duplicate_claim_keys,
+        integrity.compare_duplicate_keys,
         integrity.cross_batch_duplicates,
         integrity.unmatched_reversals,
         integrity.duplicate_clusters,
@@ -102,6 +103,7 @@ TOPICS = {
     ),
     "Log reports": (
         history.log_reconciliation,
+        history.incomplete_runs,
         history.monthly_scorecard,
         history.failure_streak_alerts,
         history.run_durations,

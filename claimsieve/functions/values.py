@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(19,4)"
@@ -23,18 +23,32 @@ AMOUNTS = {"service_paid_amount": "paid", "allowed_amount": "allowed", "submitte
 NUMBERS = {"claim_line": "line_number", **AMOUNTS}
 
 
-def _number(text: str, pattern: str, data_type: str) -> Column:
-    return F.expr(f"cast(case when {text} rlike r'{pattern}' then {text} when {text} = '' then '0' end as {data_type})")
+def _number_sql(text: str, pattern: str, data_type: str) -> str:
+    return f"cast(case when {text} rlike r'{pattern}' then {text} when {text} = '' then '0' end as {data_type})"
+
+
+def _amount_sql(column: str) -> str:
+    return _number_sql(f"trim(replace(replace({column}, '$'), ','))", AMOUNT_PATTERN, AMOUNT_TYPE)
+
+
+def _line_number_sql(column: str) -> str:
+    return _number_sql(f"trim({column})", LINE_NUMBER_PATTERN, "int")
 
 
 def amount(column: str) -> Column:
     """Read money such as ``$1,234.50`` to four decimals; blank text is 0."""
-    return _number(f"trim(replace(replace({column}, '$'), ','))", AMOUNT_PATTERN, AMOUNT_TYPE)
+    return F.expr(_amount_sql(column))
 
 
 def line_number(column: str) -> Column:
     """Read a line number such as ``003`` as an integer; blank text is 0."""
-    return _number(f"trim({column})", LINE_NUMBER_PATTERN, "int")
+    return F.expr(_line_number_sql(column))
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Let rules written in SQL read any text column as a number, with ``to_amount`` and ``to_line_number``."""
+    for name, body in (("to_amount", _amount_sql("text")), ("to_line_number", _line_number_sql("text"))):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
 
 
 def is_zero_amount(column: str) -> Column:

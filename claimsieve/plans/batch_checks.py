@@ -39,32 +39,52 @@ def _check_once(spark: SparkSession, source: str, check: Check) -> DataFrame:
 
 
 def null_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Check for lines with neither place of service nor bill type, and for lines without any diagnosis."""
+    """Check for lines with neither place of service nor bill type, and for lines without any diagnosis.
+
+    One value in the group clears a line, and empty text is a value. Returns two rows per batch.
+    """
     return check_batches(spark, source, standard.null_tests())
 
 
 def conditional_value_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Check for paid amounts that contradict the status, or a zero allowed or submitted amount."""
+    """Check for paid amounts that contradict the status, or a zero allowed or submitted amount.
+
+    Statuses match exactly, and a null or unreadable amount is no error. Returns five rows per batch.
+    """
     return check_batches(spark, source, [*standard.status_tests(), *standard.zero_amount_tests()])
 
 
 def diagnosis_lookup_check(spark: SparkSession, source: str) -> DataFrame:
-    """Check for lines on which neither of the first two diagnoses is a current code."""
+    """Check for lines on which neither of the first two diagnoses is a current code.
+
+    Dots are ignored. One listed or null diagnosis clears the line. Returns one row per batch.
+    """
     return _check_once(spark, source, standard.diagnosis_test(spark, source))
 
 
 def service_code_lookup_check(spark: SparkSession, source: str) -> DataFrame:
-    """Check for service codes that are not current."""
+    """Check for service codes that are not current.
+
+    Padding and a modifier after the fifth character are ignored. Returns one row per batch.
+    """
     return _check_once(spark, source, standard.service_test(spark, source))
 
 
 def missing_claim_lines_check(spark: SparkSession, source: str) -> DataFrame:
-    """Check for gaps in the line numbers of claims."""
+    """Check for gaps in the line numbers of claims.
+
+    Each gap is one error, however wide. Lines before a claim's first or after its last cannot be missed, and lines
+    of other batches close no gap. Returns one row per batch.
+    """
     return _check_once(spark, source, standard.gap_test())
 
 
 def client_duplicate_check(spark: SparkSession, source: str) -> DataFrame:
-    """Check for lines that repeat under their plan's key; plans without a key give no row."""
+    """Check for lines that repeat under their plan's key; plans without a key give no row.
+
+    Each repeated key is one error, however many lines carry it, so no batch exceeds 50 percent. Values compare as
+    stored, and nulls are equal.
+    """
     return check_batches(spark, source, standard.duplicate_tests())
 
 
@@ -117,7 +137,11 @@ def value_range_checks(spark: SparkSession, source: str, checks: Sequence[RangeC
 
 
 def member_lookup_check(spark: SparkSession, source: str, threshold: float = 5) -> DataFrame:
-    """Check for members that their plan's roster lacks, whatever the enrolment dates."""
+    """Check for members that their plan's roster lacks, whatever the enrolment dates.
+
+    Each plan's roster is a list of its own: a null member in it disables the test for that plan, and a plan without
+    a roster fails every line. Returns one row per batch.
+    """
     roster = CodeList(read_table(spark, source, "member_roster"), "member_id", per=["health_plan"])
     check = LookupCheck(name="Member_Lookup_Check", columns=["member_id"], code_list=roster, threshold=threshold)
     return _check_once(spark, source, check)
@@ -138,7 +162,10 @@ def member_coverage_check(spark: SparkSession, source: str, threshold: float = 5
 
 
 def validate_whole_plans(spark: SparkSession, source: str) -> DataFrame:
-    """Run the standard tests with each plan as one batch, so that gaps and duplicates span its processes."""
+    """Run the standard tests with each plan as one batch, so that gaps and duplicates span its processes.
+
+    The worklist is ignored. Returns one row per plan and test that applies to it.
+    """
     results = validate(read_claims(spark, source), standard.standard_tests(spark, source), keys=["health_plan"])
     return results.select("health_plan", "test_name", *VERDICT_COLUMNS)
 
@@ -160,7 +187,11 @@ def validate_selection(
 
 
 def validate_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
-    """Run the tests that match text twice: exactly, and ignoring case and trailing spaces as many databases do."""
+    """Run the tests that match text twice: exactly, and ignoring case and trailing spaces as many databases do.
+
+    Use it to explain why results differ from those of such a database. Returns both error counts and both verdicts
+    per batch and test.
+    """
     lookups = [standard.diagnosis_test(spark, source), standard.service_test(spark, source)]
     statuses = standard.status_tests()
     lines, exact = flag_lines(read_claims(spark, source), [*lookups, *statuses])

@@ -30,7 +30,11 @@ def _uses(lines: DataFrame, codes: CodeList, columns: tuple[str, ...]) -> DataFr
 
 
 def top_unknown_codes(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
-    """Rank each plan's most used codes that the lists lack, to show which fixes pay most."""
+    """Rank each plan's most used codes that the lists lack, to show which fixes pay most.
+
+    Diagnoses and services are ranked apart, and ties go to the lesser code. Null entries in a list are ignored
+    here.
+    """
     lines = read_claims(spark, source)
     unknown = []
     for code_set, (list_name, columns) in CODE_SETS.items():
@@ -71,7 +75,10 @@ def suggest_code_corrections(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lookup_list_health(spark: SparkSession, source: str) -> DataFrame:
-    """Audit the code lists: one null entry silently disables a lookup test, and an empty list fails every line."""
+    """Audit the code lists: one null entry silently disables a lookup test, and an empty list fails every line.
+
+    Returns one row per list, which also counts its repeated codes and those that no line uses.
+    """
     lines = read_claims(spark, source)
     audits = []
     for list_name, columns in CODE_SETS.values():

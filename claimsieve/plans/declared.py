@@ -64,7 +64,10 @@ def _vetted_rules(spark: SparkSession, source: str) -> DataFrame:
 
 
 def declared_rule_guard(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each declared rule whether it can be used, and if not, why."""
+    """Tell for each declared rule whether it can be used, and if not, why.
+
+    The jobs that run declared rules skip unusable ones without a word, so look here after changing the table.
+    """
     return _vetted_rules(spark, source).select("rule_id", "test_name", "problem", F.isnull("problem").alias("usable"))
 
 

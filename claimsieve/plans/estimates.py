@@ -26,7 +26,10 @@ PLACEHOLDER_COLUMNS = ("member_id", "claim_number", "service_code", "primary_dia
 
 
 def approx_column_profile(spark: SparkSession, source: str, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
-    """Profile each plan's columns with exact line and null counts and an estimated number of distinct values."""
+    """Profile each plan's columns with exact line and null counts and an estimated number of distinct values.
+
+    Only fixed-size sketches are shuffled. The estimates have a standard error of about 1 percent.
+    """
     lines = read_claims(spark, source)
     require_columns(lines, columns)
     summaries = {"total_count": Summary(F.count("*"))}
@@ -99,7 +102,10 @@ def approx_amount_quantiles(spark: SparkSession, source: str, percentiles: Seque
 def approx_dominant_values(
     spark: SparkSession, source: str, columns: Sequence[str] = PLACEHOLDER_COLUMNS, min_share: float = 0.0045
 ) -> DataFrame:
-    """Spot placeholders: values estimated to fill at least ``min_share`` of the whole table."""
+    """Spot placeholders: values estimated to fill at least ``min_share`` of the whole table.
+
+    Only fixed-size sketches are shuffled. Counts are off by at most about 0.03 percent of the rows.
+    """
     least_share = 10 / sketches.TRACKED_VALUES
     if not least_share <= min_share <= 1:
         raise ValueError(f"the sketch can only find shares between {least_share} and 1")
@@ -119,7 +125,10 @@ def approx_dominant_values(
 
 
 def sampled_error_rates(spark: SparkSession, source: str, lines_per_plan: int = 5000, seed: int = 7) -> DataFrame:
-    """Estimate each plan's line-test error rates from a uniform sample, as a quick look before a full run."""
+    """Estimate each plan's line-test error rates from a uniform sample, as a quick look before a full run.
+
+    Each plan gives about ``lines_per_plan`` lines across all its batches, or all its lines if it has no more.
+    """
     lines = read_claims(spark, source)
     sizes = lines.groupBy("health_plan").agg(F.count("*").alias("plan_lines"))
     # Drawn right at the scan, where a retried task sees the same rows in the same order. A hash of the

@@ -15,7 +15,8 @@ from claimsieve.operators.reshape import stack, subtotals, union_all
 from claimsieve.operators.validation import failed_names, fails_any, flag_lines, line_failures, validate
 from claimsieve.plans.standard import MODEL_NAME, line_tests
 from claimsieve.session import materialize
-from claimsieve.sources.inputs import read_claims, read_table
+from claimsieve.sources.inputs import read_claims
+from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY
 
 TRIAL_THRESHOLDS = (0, 1, 2, 5, 10, 20)
@@ -25,7 +26,10 @@ SIGN_CONDITIONS = ("< 0", "> 0", "= 0", "!= 0")
 
 
 def failure_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per plan how often two line tests fail on the same lines, to find shared causes and redundant rules."""
+    """Measure per plan how often two line tests fail on the same lines, to find shared causes and redundant rules.
+
+    ``overlap`` is the share of lines failing both among those failing either. Pairs that never meet give no row.
+    """
     lines, failing = flag_lines(read_claims(spark, source), line_tests(spark, source))
     # Lines collapse to the few combinations of tests that they fail before any tests are paired.
     combinations = lines.groupBy("health_plan", F.concat_ws(",", *failed_names(failing)).alias("tests")).count()
@@ -57,7 +61,10 @@ def failure_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def paid_amount_at_risk(spark: SparkSession, source: str) -> DataFrame:
-    """Total the money on failing lines by plan and line of business, by plan, and overall."""
+    """Total the money on failing lines by plan and line of business, by plan, and overall.
+
+    A line counts once however many line tests it fails. Amounts are absolute, so reversals do not offset payments.
+    """
     lines, failing = flag_lines(read_claims(spark, source), line_tests(spark, source))
     totals = lines.groupBy("health_plan", "line_of_business", fails_any(failing).alias("failing")).agg(
         F.count("*").alias("lines"), F.sum(F.abs("paid")).alias("money")
@@ -73,7 +80,10 @@ def paid_amount_at_risk(spark: SparkSession, source: str) -> DataFrame:
 
 
 def threshold_what_if(spark: SparkSession, source: str, thresholds: Sequence[int] = TRIAL_THRESHOLDS) -> DataFrame:
-    """Show how many of a plan's batches would fail each line test under other thresholds, and with how many lines."""
+    """Show how many of a plan's batches would fail each line test under other thresholds, and with how many lines.
+
+    ``detail_rows`` is what the failure log would have to hold at that threshold.
+    """
     fails = F.col("error_percentage") > F.col("threshold")
     return (
         validate(read_claims(spark, source), line_tests(spark, source))
@@ -87,13 +97,16 @@ def threshold_what_if(spark: SparkSession, source: str, thresholds: Sequence[int
     )
 
 
-def failure_detail_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Tell how many records in the failure log still fail, were fixed or are gone, and how many fail anew."""
+def failure_detail_changes(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Tell how many records in the failure log still fail, were fixed or are gone, and how many fail anew.
+
+    Records are matched by id within their batch, and judged on their present lines without regard to thresholds.
+    Returns one row per logged batch and line test.
+    """
     tests = line_tests(spark, source)
     names = [test.name for test in tests]
-    logged = read_table(spark, source, "failure_detail").where(
-        (F.col("model_name") == MODEL_NAME) & F.col("test_name").isin(names)
-    )
+    details = Logs(spark, output_dir, source).failure_detail.read()
+    logged = details.where((F.col("model_name") == MODEL_NAME) & F.col("test_name").isin(names))
     lines, failing = flag_lines(prune(read_claims(spark, source), logged, BATCH_KEY), tests)
 
     # One bit per test keeps the shuffle at one row per record. A record without lines has no ``failing`` bits.
@@ -128,7 +141,10 @@ def failure_detail_changes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sample_failure_examples(spark: SparkSession, source: str, examples: int = 5, seed: int = 7) -> DataFrame:
-    """Draw a few failing records of every failed line test and batch for manual review, the same ones each time."""
+    """Draw a few failing records of every failed line test and batch for manual review, the same ones each time.
+
+    Every failing record is equally likely to be drawn, however often its line repeats.
+    """
     lines, tests = read_claims(spark, source), line_tests(spark, source)
     test_key = [*BATCH_KEY, "test_name"]
     failures = line_failures(lines, tests, [*BATCH_KEY, "record_id"])

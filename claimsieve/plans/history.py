@@ -15,7 +15,9 @@ from claimsieve.functions.verdicts import FAIL, PASS, percentage
 from claimsieve.operators.checks import ConditionalCheck, LookupCheck, NullCheck
 from claimsieve.operators.ordering import quantile, running_totals
 from claimsieve.operators.reshape import union_all
-from claimsieve.plans.standard import MODEL_NAME
+from claimsieve.operators.worklist import CLOSED, WAITING
+from claimsieve.plans.rule_files import load_suite
+from claimsieve.plans.standard import MODEL_NAME, PROFILE_PREFIX
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY, LOG_KEY
 
@@ -39,7 +41,11 @@ def _last_runs(logs: Logs) -> DataFrame:
 
 
 def log_reconciliation(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Find the log keys on which interrupted or concurrent runs left the summary and failure logs at odds."""
+    """Find the log keys on which interrupted or concurrent runs left the summary and failure logs at odds.
+
+    A key should have one summary row, and as many detail rows as that row counts errors if it is a failed line
+    test.
+    """
     has_detail = (F.col("result_status") == FAIL) & F.col("test_category").isin(*CATEGORIES_WITH_DETAIL)
     promised = F.coalesce(F.when(has_detail, F.col("error_count")), F.lit(0))
     logs = Logs(spark, output_dir, source)
@@ -64,6 +70,51 @@ def log_reconciliation(spark: SparkSession, source: str, output_dir: str | None
     )
 
 
+def incomplete_runs(
+    spark: SparkSession, source: str, output_dir: str | None = None, rule_file: str | None = None
+) -> DataFrame:
+    """Find the closed batches whose logs do not show a complete run, and which nothing will check again.
+
+    ``problem`` is the first that applies: ``no_run`` in the run log, ``profiling_failed`` in the last run, or
+    ``missing_results`` in the summary log. After a test is added, the last names the batches that predate it.
+    """
+    logs, suite = Logs(spark, output_dir, source), load_suite(spark, source, rule_file)
+    plans = {PROFILE_PREFIX + column: None for column in suite.profiled_columns}
+    plans |= {check.name: check.health_plan for check in suite.checks}
+    results = logs.summary_log.read().where((F.col("model_name") == suite.model_name) & F.col("test_name").isin(*plans))
+    entries = logs.entries().where("health_plan is not null and process_id is not null")
+    closed = (
+        union_all([entries, results, logs.run_log.read()])
+        .groupBy(*BATCH_KEY)
+        .agg(
+            F.expr(f"bool_or(is_active = {CLOSED}) and not bool_or(is_active = {WAITING}) as is_closed"),
+            F.expr(f"max(struct(run_start_time as start, profiling_status = '{FAIL}' as unprofiled)) as run"),
+            F.collect_set("test_name").alias("logged"),
+        )
+        .where("is_closed")
+    )
+    expected = (
+        F.lit(name) if plan is None else F.when(F.col("health_plan") == plan, name)
+        for name, plan in sorted(plans.items())
+    )
+    problem = """case
+        when run.start is null then 'no_run'
+        when run.unprofiled then 'profiling_failed'
+        when size(missing) > 0 then 'missing_results'
+    end"""
+    return (
+        closed.withColumn("missing", F.array_except(F.array_compact(F.array(*expected)), "logged"))
+        .selectExpr(
+            *BATCH_KEY,
+            f"{problem} as problem",
+            "run.start as last_run",
+            "size(missing) as missing_count",
+            "nullif(array_join(missing, ','), '') as missing_results",
+        )
+        .where("problem is not null")
+    )
+
+
 def monthly_scorecard(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Total each plan's failed batches and errors per test and month of the batch's last run, for a dashboard.
 
@@ -92,7 +143,10 @@ def monthly_scorecard(spark: SparkSession, source: str, output_dir: str | None =
 def failure_streak_alerts(
     spark: SparkSession, source: str, output_dir: str | None = None, min_batches: int = 3
 ) -> DataFrame:
-    """Report every stretch in which a plan failed one test in at least ``min_batches`` batches in a row."""
+    """Report every stretch in which a plan failed one test in at least ``min_batches`` batches in a row.
+
+    Batches are ordered by their last run. A streak is ``ongoing`` if no batch has passed the test since.
+    """
     logs = Logs(spark, output_dir, source)
     results = (
         _logged_verdicts(logs)
@@ -164,7 +218,11 @@ def suggest_thresholds(
     passing_share: Fraction = Fraction(9, 10),
     min_batches: int = 5,
 ) -> DataFrame:
-    """Propose, per plan and test, the lowest threshold at which ``passing_share`` of the logged batches pass."""
+    """Propose, per plan and test, the lowest threshold at which ``passing_share`` of the logged batches pass.
+
+    Empty batches are left out, and a test needs ``min_batches`` logged ones. The proposal is a percentage that
+    occurred.
+    """
     frequencies = (
         current_summaries(Logs(spark, output_dir, source))
         .where("total_count > 0 and error_percentage is not null")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.operators import gaps, graphs
+from claimsieve.operators.checks import DuplicateCheck
 from claimsieve.operators.duplicates import key_columns, under_keys
 from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.validation import validate
 from claimsieve.plans.standard import DUPLICATE_KEYS, PAID, REVERSED
 from claimsieve.session import materialize
 from claimsieve.sources.inputs import read_claims
@@ -15,6 +19,13 @@ from claimsieve.sources.schemas import BATCH_KEY, CLAIM_KEY
 
 RESEND_KEY = (*CLAIM_KEY, "claim_line", "dos_from", "paid_date", "service_paid_amount")
 
+# What plans commonly mean by a duplicate.
+CANDIDATE_KEYS = {
+    "same_line": ("claim_number", "claim_line"),
+    "same_payment": ("claim_number", "claim_line", "dos_from", "paid_date", "service_paid_amount"),
+    "same_service": ("member_id", "dos_from", "service_code"),
+}
+
 # Records are versions of one service if they agree on either of these.
 SAME_SERVICE_KEYS = (
     ("health_plan", "claim_number", "claim_line"),
@@ -23,12 +34,18 @@ SAME_SERVICE_KEYS = (
 
 
 def claim_line_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """List each gap in a claim's line numbers within a batch, so that the missing lines can be requested."""
+    """List each gap in a claim's line numbers within a batch, so that the missing lines can be requested.
+
+    A gap is given by the numbers on either side of it. Lines without a claim number form one claim.
+    """
     return gaps.list_gaps(read_claims(spark, source), [*BATCH_KEY, "claim_number"])
 
 
 def gaps_filled_by_other_batches(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each gap whether the plan's other batches hold all, some or none of its missing lines."""
+    """Tell for each gap whether the plan's other batches hold all, some or none of its missing lines.
+
+    Such a gap is ``closed``, ``narrowed`` or ``open``; only what no batch holds needs to be requested again.
+    """
     lines = read_claims(spark, source).where("claim_number is not null")
     found = materialize(gaps.list_gaps(lines, [*BATCH_KEY, "claim_number"]))
     # Ranking a claim's numbers across all batches turns "how many lie between" into a subtraction.
@@ -49,7 +66,10 @@ def gaps_filled_by_other_batches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_claim_keys(spark: SparkSession, source: str) -> DataFrame:
-    """List the keys that repeat within a batch, with the records that carry them."""
+    """List the keys that repeat within a batch, with the records that carry them.
+
+    Key columns that a plan does not use are null. Fewer records than lines means that a record was loaded twice.
+    """
     return (
         under_keys(read_claims(spark, source), DUPLICATE_KEYS)
         .groupBy(*BATCH_KEY, *key_columns(DUPLICATE_KEYS))
@@ -63,8 +83,34 @@ def duplicate_claim_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def compare_duplicate_keys(
+    spark: SparkSession, source: str, candidates: Mapping[str, Sequence[str]] = CANDIDATE_KEYS
+) -> DataFrame:
+    """Try candidate duplicate keys on every plan's batches, to choose a rule for a plan that has none.
+
+    Per plan and key, it tells how many batches hold duplicates and how many keys repeat within a batch.
+    ``worst_percentage`` is the lowest threshold at which all present batches would be logged as PASS.
+    """
+    checks = [DuplicateCheck(name=name, columns=columns, threshold=0) for name, columns in candidates.items()]
+    return (
+        validate(read_claims(spark, source), checks)
+        .groupBy("health_plan", F.col("test_name").alias("key_name"))
+        .agg(
+            F.count("*").alias("batch_count"),
+            F.count_if(F.col("error_count") > 0).alias("affected_batches"),
+            F.sum("total_count").alias("line_count"),
+            F.sum("error_count").alias("duplicate_count"),
+            F.max("error_percentage").alias("worst_percentage"),
+        )
+    )
+
+
 def cross_batch_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Find lines that a plan sent again in another batch, where the per-batch test cannot see them."""
+    """Find lines that a plan sent again in another batch, where the per-batch test cannot see them.
+
+    A line is the same if its claim, line number, dates and paid amount are. The first and last process go by load
+    time.
+    """
     lines = read_claims(spark, source).where("claim_number is not null").withColumn("digest", F.xxhash64(*RESEND_KEY))
     # Most keys occur once, which their digests alone can show. The rest are compared in full.
     repeated = lines.groupBy("digest").count().where("count > 1").drop("count")
@@ -86,7 +132,10 @@ def cross_batch_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unmatched_reversals(spark: SparkSession, source: str) -> DataFrame:
-    """Find amounts that were reversed on a claim line more often than they were paid, in any batches."""
+    """Find amounts that were reversed on a claim line more often than they were paid, in any batches.
+
+    Payments and reversals match on the exact amount, in any order of time. A record loaded twice counts once.
+    """
     key = [*CLAIM_KEY, "line_number", "amount"]
     status, paid = F.col("claim_status"), F.col("paid")
     lines = read_claims(spark, source).where(status.isin(*PAID, *REVERSED))
@@ -106,7 +155,11 @@ def unmatched_reversals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Group the records that are versions of one service, directly or through any chain of other records."""
+    """Group the records that are versions of one service, directly or through any chain of other records.
+
+    Two records of a plan are linked by the same claim line, or by the same member, day and service. A cluster is
+    named after its least record; records without a link are left out.
+    """
     links = graphs.links_by_shared_key(read_claims(spark, source), "record_id", SAME_SERVICE_KEYS)
     members = graphs.connected_components(links)
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
@@ -114,7 +167,11 @@ def duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 
 def replacement_chains(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each replacement claim back to its original, and tell whether the chain is complete, broken or a loop."""
+    """Follow each replacement claim back to its original, and tell whether the chain is complete, broken or a loop.
+
+    A chain is broken if it ends at a number that the plan never sent. Where a claim's lines name several
+    predecessors, the least one counts.
+    """
     lines = read_claims(spark, source).where("claim_number is not null")
     links = (
         lines.where("replaces_claim_number is not null")

@@ -46,7 +46,10 @@ START_OF_2025 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 def staged_claims(
     spark: SparkSession, source: str, health_plan: str | None = "TessmirNM", process_id: str | None = None
 ) -> DataFrame:
-    """Return the stored claim lines of a plan, a process, or both. An unset or empty filter keeps everything."""
+    """Return the stored claim lines of a plan, a process, or both. An unset or empty filter keeps everything.
+
+    Values pass through as they are stored, and the filters reach the scan.
+    """
     return read_claims(spark, source, health_plan, process_id).drop(*NUMBERS.values())
 
 
@@ -83,7 +86,10 @@ def validate_claim_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
-    """Find, per batch and column, the amounts and line numbers that are not numbers and so escape the tests."""
+    """Find, per batch and column, the amounts and line numbers that are not numbers and so escape the tests.
+
+    Null is not unreadable. ``example`` is the least such text, to show the plan what to correct.
+    """
     lines = read_claims(spark, source)
     suspects = [(column, F.when(F.isnull(number), F.col(column))) for column, number in NUMBERS.items()]
     unreadable = (

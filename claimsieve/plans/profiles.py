@@ -21,13 +21,19 @@ PATTERN_COLUMNS = ("claim_line", "member_id", "service_code", "service_paid_amou
 
 
 def profile_all_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every column of the whole staging table."""
+    """Profile every column of the whole staging table.
+
+    Minimum and maximum follow the stored type's order and are then written as text. Returns one row per column.
+    """
     lines = read_table(spark, source, "claim_lines")
     return profile(lines, lines.columns, keys=[])
 
 
 def amount_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile each plan's amounts as numbers, since their minimum and maximum as text mislead."""
+    """Profile each plan's amounts as numbers, since their minimum and maximum as text mislead.
+
+    Null and unreadable amounts are left out. The median is exact, and is the lower one of two middle values.
+    """
     key = ["health_plan", "column_name"]
     amounts = stack([(name, F.col(value)) for name, value in AMOUNTS.items()], "column_name", "amount")
     frequencies = (
@@ -55,7 +61,10 @@ def amount_profile(spark: SparkSession, source: str) -> DataFrame:
 def top_column_values(
     spark: SparkSession, source: str, columns: Sequence[str] = PROFILED_COLUMNS, limit: int = 10
 ) -> DataFrame:
-    """List each plan's most frequent values per column, to reveal placeholders and odd spellings."""
+    """List each plan's most frequent values per column, to reveal placeholders and odd spellings.
+
+    Ties go to the lesser value. ``line_share`` is taken of all the plan's lines, those with null included.
+    """
     lines = read_claims(spark, source)
     values = ColumnValues(lines, columns)
     counts = values.count(lines, ["health_plan"]).where(~values.is_null()).withColumn("value_text", values.text())
@@ -71,7 +80,10 @@ def top_column_values(
 
 
 def value_patterns(spark: SparkSession, source: str, columns: Sequence[str] = PATTERN_COLUMNS) -> DataFrame:
-    """Count each plan's formats of identifiers, codes and amounts, to show which need cleaning."""
+    """Count each plan's formats of identifiers, codes and amounts, to show which need cleaning.
+
+    In a pattern, 9 stands for a digit, A for a capital and a for a small letter; all else stays as it is.
+    """
     lines = read_claims(spark, source)
     values = ColumnValues(lines, columns)
     # Counting values first computes each pattern once per distinct value rather than once per line.
@@ -88,7 +100,11 @@ def profile_drift(
     baseline_batches: int = 5,
     tolerance: float = 5,
 ) -> DataFrame:
-    """Flag batches whose share of nulls is over ``tolerance`` points off that of the plan's preceding batches."""
+    """Flag batches whose share of nulls is over ``tolerance`` points off that of the plan's preceding batches.
+
+    Batches are ordered by their first load, and the baseline pools the lines of the ``baseline_batches`` just
+    before. A jump often means that the plan changed its extract.
+    """
     lines = read_claims(spark, source)
     require_columns(lines, columns)
     batches = lines.groupBy(*BATCH_KEY).agg(

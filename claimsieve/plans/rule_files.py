@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.functions.values import register_sql_functions
 from claimsieve.operators import checks
 from claimsieve.operators.checks import Check
 from claimsieve.operators.lookups import CodeList
@@ -51,8 +52,11 @@ def load_suite(spark: SparkSession, source: str, rule_file: str | None = None) -
 
     Unknown settings, kinds, fields and test names are refused, since a misspelt one would disable a rule unseen.
     """
-    settings = tomllib.loads(Path(rule_file).read_text(encoding="utf-8"), parse_float=Decimal) if rule_file else {}
+    if rule_file is None:
+        return Suite(standard.standard_tests(spark, source), standard.PROFILED_COLUMNS, standard.MODEL_NAME)
+    settings = tomllib.loads(Path(rule_file).read_text(encoding="utf-8"), parse_float=Decimal)
     _refuse_unknown(settings, SETTINGS, "settings")
+    register_sql_functions(spark)
 
     tests = standard.standard_tests(spark, source) if settings.get("standard_tests", True) else []
     tests += [_build_check(spark, source, entry) for entry in settings.get("checks", [])]

@@ -41,7 +41,10 @@ NOT_PROFILED = "SKIPPED"
 def stream_claim_files(
     spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
-    """Load delivered lines into staging or quarantine as they come, and account for every line of each delivery."""
+    """Load delivered lines into staging or quarantine as they come, and account for every line of each delivery.
+
+    Returns, per delivery, its header lines, its accepted lines and those rejected for each reason.
+    """
     folder = f"{output_folder(spark, output_dir)}/claim_files"
     staging = StoredTable(spark, f"{folder}/staged_lines", claim_files.ACCEPTED_LINES)
     quarantine = StoredTable(spark, f"{folder}/rejected_lines", claim_files.REJECTED_LINES)
@@ -117,7 +120,11 @@ def stream_worklist(
     poll_interval: str | None = None,
     rule_file: str | None = None,
 ) -> DataFrame:
-    """Validate batches as their worklist entries arrive, and return each batch's outcome from the logs."""
+    """Validate batches as their worklist entries arrive, and return each batch's outcome from the logs.
+
+    Each active entry logs one run. Nothing is profiled or closed, and the logs are kept apart from those of batch
+    runs.
+    """
     logs = Logs(spark, f"{output_folder(spark, output_dir)}/worklist_runs")
 
     def run(entries: DataFrame, label: str) -> None:

@@ -28,7 +28,10 @@ OPEN_GAPS = layout(pick(CLAIM_LINES, CLAIM_KEY), gap_count=LONG, missing_lines=L
 def stream_duplicate_check(
     spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each batch's duplicate verdict current under its plan's key, along with the keys that repeat."""
+    """Keep each batch's duplicate verdict current under its plan's key, along with the keys that repeat.
+
+    The state is one count per key, so two copies are matched however far apart they arrive.
+    """
     folder = f"{output_folder(spark, output_dir)}/duplicate_check"
     duplicated = StoredTable(spark, f"{folder}/keys", DUPLICATED_KEYS, DUPLICATE_KEY)
     verdicts = StoredTable(spark, f"{folder}/verdicts", DUPLICATE_VERDICTS, BATCH_KEY)

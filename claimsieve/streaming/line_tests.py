@@ -41,7 +41,10 @@ def stream_line_tests(
 def stream_failing_records(
     spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
-    """Emit each record once per line test that it fails, however often and however late it is loaded again."""
+    """Emit each record once per line test that it fails, however often and however late it is loaded again.
+
+    Thresholds play no part: the table is a feed for those who correct records.
+    """
     folder = f"{output_folder(spark, output_dir)}/failing_records"
     table = StoredTable(spark, folder, FAILING_RECORDS)
     lines = stream_claims(spark, source)
@@ -53,7 +56,10 @@ def stream_failing_records(
 def stream_weekly_error_rates(
     spark: SparkSession, source: str, output_dir: str | None = None, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each plan's share of failing lines for the seven days of load time that start at every UTC midnight."""
+    """Keep each plan's share of failing lines for the seven days of load time that start at every UTC midnight.
+
+    A line counts once however many line tests it fails, and a late one counts in the periods of its own load time.
+    """
     folder = f"{output_folder(spark, output_dir)}/weekly_error_rates"
     lines, failing = flag_lines(stream_claims(spark, source), line_tests(spark, source))
     rates = (

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from claimsieve.plans.rule_files import load_suite
+from claimsieve.plans.rule_files import load_suite, validate_client_rules
 from claimsieve.plans.runs import run_single_batch
 from tests.support import bag, line, write_tables
 
@@ -45,6 +45,21 @@ def test_a_run_logs_the_files_tests_and_columns_under_its_model_name(spark, tmp_
     }
 
 
+@pytest.mark.parametrize(
+    "rule",
+    [
+        'kind = "range"\nvalue = "to_amount(remark)"\nhigh = "to_line_number(bill_type)"',
+        'kind = "query"\nquery = "SELECT * FROM {lines} WHERE to_amount(remark) > 111"',
+    ],
+    ids=["range", "query"],
+)
+def test_rules_can_read_any_column_as_a_number(spark, tmp_path, rule_file, rule):
+    lines = [line(remark=text, bill_type=" 111") for text in ("$1,200.50", "$12", "call back")]
+    rules = rule_file(f'standard_tests = false\n[[checks]]\nname = "own"\nthreshold = 0\n{rule}')
+    results = validate_client_rules(spark, write_tables(tmp_path / "in", claim_lines=lines), rules)
+    assert results.first().error_count == 1
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
