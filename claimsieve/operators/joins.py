@@ -19,6 +19,10 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 # Spark's size figures come from compressed files; rows are assumed to take this many times more in memory.
 COMPRESSION_MARGIN = 16
 
+# Keys are also given to the scan as filters if they are this few, and the scan is large enough to repay it.
+MAX_PUSHED_KEYS = 1000
+MIN_BYTES_FOR_PUSHDOWN = 128 * 1024 * 1024
+
 # Only the heaviest keys are split. Any other holds under 1 / MAX_HOT_KEYS of the rows and is joined as it is.
 MAX_HOT_KEYS = 100_000
 
@@ -43,7 +47,7 @@ def join_lookup(
         raise ValueError(f"a lookup cannot be joined by {how!r}")
     lookup, small = measure(lookup, stored)
     if small:
-        return facts.join(F.broadcast(lookup), list(on), how)
+        return _broadcast_join(facts, lookup, on, how)
     if facts.isStreaming:
         # A stream cannot be counted ahead; the size of a micro-batch bounds its hot keys.
         return facts.join(lookup, list(on), how)
@@ -56,7 +60,7 @@ def prune(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     This only saves work. It suits callers that reduce the facts and can then discard unwanted keys cheaply.
     """
     keys, small = measure(_key_set(wanted, on))
-    return facts.join(F.broadcast(keys), list(on), "left_semi") if small else facts
+    return _broadcast_join(facts, keys, on, "left_semi") if small else facts
 
 
 def measure(rows: DataFrame, stored: bool = False) -> tuple[DataFrame, bool]:
@@ -74,10 +78,13 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _has_tiny_files(rows: DataFrame) -> bool:
+def _file_size(rows: DataFrame) -> int:
     # The figure that ``explain("cost")`` prints; PySpark has no other accessor for it.
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size * COMPRESSION_MARGIN < _broadcast_limit(rows)
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _has_tiny_files(rows: DataFrame) -> bool:
+    return _file_size(rows) * COMPRESSION_MARGIN < _broadcast_limit(rows)
 
 
 def _key_set(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -101,6 +108,24 @@ def _width(value: str, kind: T.DataType) -> str:
     return str(_FIELD_WIDTH)
 
 
+def _broadcast_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join to a ``lookup`` that :func:`measure` has found small."""
+    if how in ("inner", "left_semi") and not facts.isStreaming and _file_size(facts) >= MIN_BYTES_FOR_PUSHDOWN:
+        facts = _push_down(facts, lookup.select(*on))
+    return facts.join(F.broadcast(lookup), list(on), how)
+
+
+def _push_down(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Turn the text columns of a short list of keys into filters, which let the scan skip files and row groups."""
+    listed = keys.take(MAX_PUSHED_KEYS + 1)
+    if len(listed) > MAX_PUSHED_KEYS:
+        return facts
+    for name, kind in keys.dtypes:
+        if kind == "string":
+            facts = facts.where(F.col(name).isin(sorted({key[name] for key in listed} - {None})))
+    return facts
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     rows_per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)

@@ -10,12 +10,12 @@ from claimsieve.operators.ordering import with_position
 from claimsieve.sources.schemas import BATCH_KEY
 
 WAITING, CLOSED = 1, 0
+IS_ACTIVE = f"is_active = {WAITING} and health_plan is not null and process_id is not null"
 
 
 def active_entries(worklist: DataFrame) -> DataFrame:
     """Return the entries that wait and name both a plan and a process."""
-    waiting = worklist.where(f"is_active = {WAITING} and health_plan is not null and process_id is not null")
-    return waiting.select("entry_id", *BATCH_KEY)
+    return worklist.where(IS_ACTIVE).select("entry_id", *BATCH_KEY)
 
 
 def with_batch_position(entries: DataFrame) -> DataFrame:

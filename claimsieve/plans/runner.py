@@ -72,7 +72,9 @@ class Runner:
         if batches_per_wave is not None and batches_per_wave < 1:
             raise ValueError("a wave needs at least one batch")
         # Stored, so that an entry which arrives during the run is not closed without having been checked.
-        entries, waiting = materialize_with_total(self.active_entries(), F.count("*"))
+        pinned, waiting = materialize_with_total(self.logs.entries().where(worklist.IS_ACTIVE), F.count("*"))
+        # Filtered again, because Spark prunes the lines' partitions only by a join side that has a filter.
+        entries = worklist.active_entries(pinned)
         logger.info("%d worklist entries are waiting", waiting)
         if not waiting:
             return no_rows(entries.sparkSession, layout(entries.schema, OUTCOME))

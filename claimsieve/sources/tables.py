@@ -21,7 +21,7 @@ SNAPSHOT, APPEND, REPLACE = "snapshot", "append", "replace"
 SEED_VERSION = 0
 
 # Readers resolve replacements with a join; after this many, the next writer folds them into a snapshot.
-MAX_PENDING_REPLACEMENTS = 20
+MAX_PENDING_REPLACEMENTS = 100
 
 
 class Commit(NamedTuple):

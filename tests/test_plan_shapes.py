@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimsieve import profile, validate
+from claimsieve.operators import joins
 from claimsieve.plans import batch_checks, codes, estimates, loading, profiles, runs, standard
 from claimsieve.sources.inputs import read_claims, read_table
-from tests.support import settings
+from claimsieve.sources.schemas import BATCH
+from tests.support import SOUND_CODES, add_file, arrow_table, bag, entry, line, settings
 
 
 @pytest.fixture
@@ -44,6 +47,32 @@ def test_a_worklist_too_large_to_broadcast_is_not_joined_to_the_lines(spark, odd
     assert "Join" not in plan_of(profile(lines, standard.PROFILED_COLUMNS, entries))
 
 
+def test_a_short_worklist_reaches_the_scan_as_filters(spark, odd_data, plan_of, monkeypatch):
+    lines = read_claims(spark, odd_data)
+    batches = spark.createDataFrame([("OrvelaVT", "P1"), ("Plan 'Q'", "P2"), ("OrvelaVT", None)], BATCH)
+    expected = bag(validate(lines, standard.null_tests(), batches))
+
+    monkeypatch.setattr(joins, "MIN_BYTES_FOR_PUSHDOWN", 0)
+    results = validate(lines, standard.null_tests(), batches)
+    assert "In(process_id, [P1,P2])" in plan_of(results)
+    assert bag(results) == expected
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 2)
+    assert bag(validate(lines, standard.null_tests(), batches)) == expected
+
+
+def test_a_run_opens_no_partition_outside_its_worklist(spark, tmp_path):
+    for name, rows in {"worklist": [entry(1, "P1")], **SOUND_CODES}.items():
+        add_file(tmp_path, name, rows)
+    lines = arrow_table("claim_lines", [line(), line(process_id="P2")])
+    pq.write_to_dataset(lines, tmp_path / "claim_lines.parquet", partition_cols=["process_id"])
+    # Corrupted on purpose: reading this file would fail the run.
+    (unwanted,) = (tmp_path / "claim_lines.parquet" / "process_id=P2").iterdir()
+    unwanted.write_text("not Parquet")
+
+    outcomes = runs.run_worklist(spark, str(tmp_path))
+    assert bag(outcomes) == {(1, "PlanA", "P1", 1, 10, 0, "SUCCESS", "SUCCESS"): 1}
+
+
 def test_a_profile_takes_one_scan(spark, odd_data, plan_of):
     assert len(claim_scans(plan_of(profiles.profile_all_columns(spark, odd_data)))) == 1
 
