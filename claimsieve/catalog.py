@@ -35,7 +35,7 @@ TOPICS = {
         runs.worklist_queue,
         runs.requeue_batches,
         runs.failed_verdicts,
-        upkeep.export_log,
+        upkeep.export_table,
         upkeep.compact_logs,
     ),
     "Checks of every batch": (

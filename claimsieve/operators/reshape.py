@@ -14,6 +14,11 @@ def stack(rows: Sequence[Sequence[object]], *names: str) -> Column:
     return F.stack(F.lit(len(rows)), *cells).alias(*names)
 
 
+def computed_once(value: Column) -> Column:
+    """Pass a costly ``value`` through a generator, so that the optimizer does not copy it into later filters."""
+    return F.explode(F.array(value))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Put tables under one another by column name; a column that a table lacks is null there."""
     first, *others = parts

@@ -58,7 +58,7 @@ def count_line_errors(lines: DataFrame, checks: Sequence[Check], keys: Sequence[
     return lines.groupBy(*keys).agg(F.count("*").alias("total_count"), *errors)
 
 
-def judge(counts: DataFrame, checks: Sequence[Check], keys: Sequence[str] = BATCH_KEY) -> DataFrame:
+def to_results(counts: DataFrame, checks: Sequence[Check], keys: Sequence[str] = BATCH_KEY) -> DataFrame:
     """Turn one row of counts per batch into one row per batch and check that applies to it."""
     tests = [
         (check.category, check.name, F.col(name), str(check.threshold), check.health_plan)
@@ -116,7 +116,7 @@ def validate(
         counts = union_all(parts).groupBy(*keys).agg(*sums)
     else:
         counts = parts[0]
-    return judge(counts, checks, keys)
+    return to_results(counts, checks, keys)
 
 
 def failing_lines(

@@ -10,35 +10,22 @@ from pyspark.sql.types import StructType
 
 from claimsieve.functions.values import NUMBERS, with_numbers
 from claimsieve.operators.joins import join_lookup, prune
-from claimsieve.operators.reshape import stack, union_all
-from claimsieve.operators.validation import VERDICT_COLUMNS, failed_names, fails_any, flag_lines, validate
+from claimsieve.operators.reshape import computed_once, stack, union_all
+from claimsieve.operators.validation import VERDICT_COLUMNS, failed_names, flag_lines, validate
 from claimsieve.operators.worklist import active_entries
 from claimsieve.plans.standard import line_tests, standard_tests
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources.claim_files import ACCEPTED_LINES, REJECTED_LINES, latest_deliveries, parse_lines
 from claimsieve.sources.inputs import read_claims, read_table
-from claimsieve.sources.schemas import (
-    AMOUNT,
-    BATCH_KEY,
-    CLAIM_KEY,
-    CLAIM_LINES,
-    DELIVERED_FIELDS,
-    INT,
-    TEXT,
-    layout,
-    pick,
-)
+from claimsieve.sources.schemas import BATCH_KEY, CLAIM_KEY, CLAIM_LINES, DELIVERED_FIELDS, INT, TEXT, layout, pick
 from claimsieve.sources.tables import StoredTable
 
 UNREADABLE = "Unreadable_Value"
 
-CLEAN_LINES = layout(CLAIM_LINES, line_number=INT, paid=AMOUNT, allowed=AMOUNT, submitted=AMOUNT)
-QUARANTINED_LINES = layout(CLEAN_LINES, reasons=TEXT)
-
 CURRENT_LINE_KEY = (*CLAIM_KEY, "line_number")
 # The greatest version of a line wins, compared by these columns in turn.
 VERSION_ORDER = ("loaded_at", "record_id", "process_id", "claim_status", "service_paid_amount")
-CURRENT_LINES = pick(CLEAN_LINES, [*CURRENT_LINE_KEY, *VERSION_ORDER[1:], "loaded_at"])
+CURRENT_LINES = pick(layout(CLAIM_LINES, line_number=INT), [*CURRENT_LINE_KEY, *VERSION_ORDER[1:], "loaded_at"])
 
 START_OF_2025 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -116,19 +103,21 @@ def publish_clean_claims(spark: SparkSession, source: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir)
     batches = active_entries(read_table(spark, source, "worklist")).select(*BATCH_KEY).distinct()
-    lines, failing = flag_lines(prune(read_claims(spark, source), batches, BATCH_KEY), line_tests(spark, source))
+    staged = read_claims(spark, source)
+    lines, failing = flag_lines(prune(staged, batches, BATCH_KEY), line_tests(spark, source))
     unreadable = (f"({column} is not null and {number} is null)" for column, number in NUMBERS.items())
     failing[UNREADABLE] = F.expr(" or ".join(unreadable))
-    judged = lines.withColumn("reasons", F.concat_ws(",", *failed_names(failing)))
+    lines = lines.withColumn("reasons", F.concat_ws(",", *failed_names(failing)))
+    lines = lines.withColumn("reasons", computed_once(F.col("reasons")))
 
     # Reading the lines twice costs less than storing them whole in between. Each is joined in one pass only.
     def publish(destination: str, schema: StructType, belongs: Column) -> DataFrame:
         table = StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
-        rows = join_lookup(judged.where(belongs), batches, BATCH_KEY, "inner")
+        rows = join_lookup(lines.where(belongs), batches, BATCH_KEY, "inner")
         return table.replace(rows, keys=batches).withColumn("destination", F.lit(destination))
 
-    clean = publish("clean", CLEAN_LINES, ~fails_any(failing))
-    quarantined = publish("quarantine", QUARANTINED_LINES, fails_any(failing))
+    clean = publish("clean", staged.schema, F.col("reasons") == "")
+    quarantined = publish("quarantine", layout(staged.schema, reasons=TEXT), F.col("reasons") != "")
     return union_all([clean, quarantined]).select(
         "record_id", *BATCH_KEY, "claim_number", *NUMBERS.values(), "reasons", "destination"
     )

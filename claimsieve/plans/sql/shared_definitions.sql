@@ -228,12 +228,12 @@ vetted_rules AS (
 rule_lines AS (
     SELECT rule_id, test_category, lookup_table, match_values, check_operator, check_value,
         row_number() OVER () AS line_id, l.health_plan, l.process_id,
-        list_transform(column_names, lambda name: to_json(l) ->> name) AS listed_values,
-        to_json(l) ->> match_column AS match_text,
+        list_transform(column_names, lambda name: line_json ->> name) AS listed_values,
+        line_json ->> match_column AS match_text,
         CASE check_column WHEN 'service_paid_amount' THEN paid WHEN 'allowed_amount' THEN allowed ELSE submitted END
             AS checked
     FROM vetted_rules r
-    JOIN lines l ON r.health_plan IS NULL OR r.health_plan = l.health_plan
+    JOIN (SELECT *, to_json(lines) AS line_json FROM lines) l ON r.health_plan IS NULL OR r.health_plan = l.health_plan
     WHERE problem IS NULL
 ),
 rule_failures AS (

@@ -1,18 +1,25 @@
-"""Looking after the worklist and logs that runs keep in ``output_dir``."""
+"""Looking after the tables that jobs keep in ``output_dir``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.sources.logs import Logs
+from claimsieve.sources.tables import StoredTable
 
 
-def export_log(spark: SparkSession, source: str, output_dir: str | None = None, name: str = "summary_log") -> DataFrame:
-    """Return the present rows of the worklist or a log, to look at or to save as a plain table for other tools."""
-    if name not in Logs.TABLES:
-        raise ValueError(f"name must be one of {', '.join(Logs.TABLES)}")
+def export_table(
+    spark: SparkSession, source: str, output_dir: str | None = None, name: str = "summary_log"
+) -> DataFrame:
+    """Return the present rows of a kept table, to look at or to save as plain Parquet for other tools.
+
+    ``name`` is the table's folder within ``output_dir``, such as ``failure_detail`` or ``quarantine``.
+    """
     logs = Logs(spark, output_dir, source)
-    return logs.entries() if name == "worklist" else getattr(logs, name).read()
+    if name == "worklist":
+        return logs.entries()
+    table = getattr(logs, name) if name in Logs.TABLES else StoredTable.open(spark, f"{logs.folder}/{name}")
+    return table.read()
 
 
 def compact_logs(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:

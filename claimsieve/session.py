@@ -21,6 +21,8 @@ STARTUP_SETTINGS = {
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Many rules in one scan can generate a method too long for the JVM to compile; have Spark split such code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that remember every key they have seen outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

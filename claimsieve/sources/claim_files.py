@@ -6,11 +6,12 @@ import re
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.values import strict_date
 from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.reshape import computed_once
 from claimsieve.sources.schemas import CLAIM_FILE_LINES, DATE, DELIVERED_FIELDS, TEXT, layout, pick
 
 SEPARATOR = "|"
@@ -36,25 +37,13 @@ def parse_lines(file_lines: DataFrame) -> DataFrame:
     fields or for a date that is not one, and its fields then mean nothing. Amounts and line numbers
     stay text and reject nothing.
     """
-    fields = {
-        field.name: F.expr(f"try_cast(nullif(get(_fields, {index}), '') as {field.dataType.simpleString()})")
-        for index, field in enumerate(DELIVERED_FIELDS)
-    }
+    texts = {name: F.expr(f"nullif(get(_fields, {index}), '')") for index, name in enumerate(DELIVERED_FIELDS.names)}
+    dates = {field.name: strict_date(texts[field.name]) for field in DELIVERED_FIELDS if field.dataType == DATE}
+    wrong_count = ~F.array_size("_fields").eqNullSafe(len(DELIVERED_FIELDS))
+    bad_date = reduce(or_, (texts[name].isNotNull() & date.isNull() for name, date in dates.items()))
     return (
         file_lines.where(F.col("line_no") != HEADER_LINE)
-        .withColumns({"reject_reason": _reject_reason(), "_fields": F.split("raw_text", re.escape(SEPARATOR))})
-        .withColumns(fields)
+        .withColumn("_fields", computed_once(F.split("raw_text", re.escape(SEPARATOR))))
+        .withColumns({**texts, **dates, "reject_reason": F.when(wrong_count, FIELD_COUNT).when(bad_date, BAD_DATE)})
         .drop("_fields")
     )
-
-
-def _reject_reason() -> Column:
-    # Judged without splitting the line: a filter on the reason would repeat the split for every term.
-    separators = F.expr(f"octet_length(raw_text) - octet_length(replace(raw_text, '{SEPARATOR}'))")
-    dates = [
-        F.substring_index(F.substring_index("raw_text", SEPARATOR, position), SEPARATOR, -1)
-        for position, field in enumerate(DELIVERED_FIELDS, start=1)
-        if field.dataType == DATE
-    ]
-    bad_date = reduce(or_, ((text != "") & strict_date(text).isNull() for text in dates))
-    return F.when(~separators.eqNullSafe(len(DELIVERED_FIELDS) - 1), FIELD_COUNT).when(bad_date, BAD_DATE)

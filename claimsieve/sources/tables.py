@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -59,6 +60,16 @@ class StoredTable:
         self.key = tuple(key)
         self.seed = seed
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """Return the table at ``path``, with the schema and key of its latest write."""
+        commits = cls(spark, path, StructType())._commits()
+        if not commits:
+            raise ValueError(f"there is no table at {path}")
+        latest = spark.read.parquet(f"{path}/data/{commits[-1].folder}")
+        key = json.loads(latest.schema["_version"].metadata["key"])
+        return cls(spark, path, latest.drop("_version", "_removed").schema, key)
+
     def exists(self) -> bool:
         """Tell whether the table has ever been written."""
         return bool(self._commits())
@@ -140,7 +151,8 @@ class StoredTable:
             parts.append(self._stamped(removed_keys, commit.version, removed=True))
         if self.seed is not None and not before and kind != SNAPSHOT:
             parts.append(self._stamped(self.seed, SEED_VERSION))
-        union_all(parts).write.parquet(f"{self.path}/data/{commit.folder}")
+        stored = union_all(parts).withMetadata("_version", {"key": json.dumps(self.key)})
+        stored.write.parquet(f"{self.path}/data/{commit.folder}")
 
         if self._commits() != before:
             raise RuntimeError(f"another writer changed {self.path}; this write was left out")

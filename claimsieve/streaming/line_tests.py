@@ -12,8 +12,8 @@ from claimsieve.operators.validation import (
     count_line_errors,
     fails_any,
     flag_lines,
-    judge,
     line_failures,
+    to_results,
 )
 from claimsieve.plans.standard import line_tests
 from claimsieve.session import output_folder
@@ -33,7 +33,7 @@ def stream_line_tests(
     folder = f"{output_folder(spark, output_dir)}/line_test_results"
     table = StoredTable(spark, folder, LINE_TEST_RESULTS, [*BATCH_KEY, "test_name"])
     tests = line_tests(spark, source)
-    results = judge(count_line_errors(stream_claims(spark, source), tests), tests)
+    results = to_results(count_line_errors(stream_claims(spark, source), tests), tests)
     run_stream(results, f"{folder}/checkpoint", lambda changed, _: table.replace(changed), poll_interval)
     return table.read()
 

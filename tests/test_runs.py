@@ -9,7 +9,6 @@ from claimsieve import Logs, NullCheck, Runner, StoredTable
 from claimsieve.crosscheck import expected_sql
 from claimsieve.plans import history, loading, runs, upkeep
 from claimsieve.sources.inputs import read_claims
-from claimsieve.sources.schemas import BATCH_KEY
 from tests.support import SOUND_CODES, add_file, bag, claims, entry, line, query, records, write_tables
 
 MEMBER_CHECK = NullCheck(name="member", columns=["member_id"], threshold=0)
@@ -76,7 +75,7 @@ def test_the_next_run_takes_the_entries_that_the_source_has_gained(spark, queue,
 
     outcomes = small_runner(spark, queue, output).run_worklist()
     assert bag(outcomes.select("entry_id", "process_id")) == {(5, "P3"): 1, (5, "P1"): 1}
-    assert bag(upkeep.export_log(spark, queue, output, "worklist").select("is_active")) == {(0,): 6}
+    assert bag(upkeep.export_table(spark, queue, output, "worklist").select("is_active")) == {(0,): 6}
 
 
 def test_reports_and_upkeep_see_what_runs_wrote(spark, queue, tmp_path):
@@ -143,8 +142,9 @@ def test_publishing_again_moves_a_repaired_line_out_of_quarantine(spark, tmp_pat
     for name, paid in (("broken", "N/A"), ("repaired", "80")):
         tables = {"claim_lines": [line(service_paid_amount=paid)], "worklist": [entry(1, "P1")], **SOUND_CODES}
         loading.publish_clean_claims(spark, write_tables(tmp_path / name, **tables), output)
-    assert StoredTable(spark, f"{output}/clean", loading.CLEAN_LINES, BATCH_KEY).read().count() == 1
-    assert StoredTable(spark, f"{output}/quarantine", loading.QUARANTINED_LINES, BATCH_KEY).read().isEmpty()
+    (clean,) = records(upkeep.export_table(spark, str(tmp_path), output, "clean"))
+    assert clean.items() >= line(service_paid_amount="80", paid=80).items()
+    assert upkeep.export_table(spark, str(tmp_path), output, "quarantine").isEmpty()
 
 
 def test_a_file_delivered_again_replaces_its_lines(spark, tmp_path):

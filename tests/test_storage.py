@@ -41,6 +41,14 @@ def test_replacing_removes_all_rows_of_the_keys_and_no_others(table, rows):
     assert before.count() == 4
 
 
+def test_a_table_can_be_opened_by_its_path_alone(spark, table, rows):
+    with pytest.raises(ValueError, match="no table"):
+        StoredTable.open(spark, table.path)
+    table.replace(rows(("a", 5)))
+    table.replace(rows())
+    assert bag(StoredTable.open(spark, table.path).read()) == {("a", 5): 1, ("b", 2): 1, (None, 3): 1}
+
+
 def test_a_write_that_fails_changes_nothing(spark, table, rows):
     table.replace(rows(("b", 5)))
     before = bag(table.read())
