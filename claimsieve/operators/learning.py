@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.sketches import task_group
 from claimsieve.session import materialize
 
 # Votes that every feature value is assumed to have lost, so that rare values earn little confidence.
@@ -67,8 +68,8 @@ class MedianEffects:
         The rows are read once: all else is learned from the median of each combination of features.
         """
         median = F.percentile_approx("residual", 0.5, MEDIAN_ACCURACY)
-        cells = rows.withColumn("residual", F.col(target)).groupBy(*features).agg(median.alias("residual"))
-        cells = materialize(cells)
+        combinations = rows.withColumn("residual", F.col(target)).groupBy(*features, task_group())
+        cells = materialize(combinations.agg(median.alias("residual")))
         baseline = cells.agg(median).first()[0]
         cells = cells.withColumn("residual", F.col("residual") - (baseline or 0.0))
         effects = {}

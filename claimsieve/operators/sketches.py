@@ -51,8 +51,13 @@ def frequent_values(column: str) -> Summary:
     )
 
 
+def task_group() -> Column:
+    """Return a grouping column that is the same for at most ``FAN_IN`` tasks, and so splits even the largest group."""
+    return F.expr(f"spark_partition_id() div {FAN_IN} as _task_group")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Summary]) -> DataFrame:
     """Return ``keys`` and the named ``summaries`` of each group, merged in two levels."""
-    branch = F.expr(f"spark_partition_id() div {FAN_IN} as _branch")
-    partial = rows.groupBy(*keys, branch).agg(*(summary.build.alias(name) for name, summary in summaries.items()))
-    return partial.groupBy(*keys).agg(*(summary.merge(name).alias(name) for name, summary in summaries.items()))
+    built = (summary.build.alias(name) for name, summary in summaries.items())
+    merged = (summary.merge(name).alias(name) for name, summary in summaries.items())
+    return rows.groupBy(*keys, task_group()).agg(*built).groupBy(*keys).agg(*merged)

@@ -49,16 +49,13 @@ def approx_distinct_rollup(spark: SparkSession, source: str, output_dir: str | N
 
     The totals come from the stored sketches alone. A batch counts in the month of its first line.
     """
-    per_batch = (
-        read_claims(spark, source)
-        .groupBy(*BATCH_KEY)
-        .agg(
-            utc_month(F.min("loaded_at")).alias("load_month"),
-            F.count("*").alias("line_count"),
-            sketches.distinct_values("member_id", "health_plan").build.alias("members"),
-            sketches.distinct_values("claim_number", "health_plan").build.alias("claims"),
-        )
-    )
+    summaries = {
+        "load_month": Summary(utc_month(F.min("loaded_at")), F.min),
+        "line_count": Summary(F.count("*")),
+        "members": sketches.distinct_values("member_id", "health_plan"),
+        "claims": sketches.distinct_values("claim_number", "health_plan"),
+    }
+    per_batch = summarize(read_claims(spark, source), BATCH_KEY, summaries)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/batch_sketches", per_batch.schema, BATCH_KEY)
     table.replace(per_batch)
 

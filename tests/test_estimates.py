@@ -20,7 +20,7 @@ def data_dir(request, data_root, odd_data):
 
 
 @pytest.fixture(autouse=True)
-def merge_sketches_in_several_branches(monkeypatch):
+def merge_sketches_in_several_groups(monkeypatch):
     monkeypatch.setattr(sketches, "FAN_IN", 1)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from claimsieve.catalog import JOBS
 from claimsieve.crosscheck import expected_sql
+from claimsieve.operators import joins
 from tests.support import assert_matches_sql, write_tables
 
 EXACT_JOBS = [name for name, job in JOBS.items() if expected_sql(job)]
@@ -43,6 +44,12 @@ def test_with_salted_joins_and_several_slices(spark, odd_data, name):
     assert_matches_sql(JOBS[name](spark, odd_data), JOBS[name], odd_data)
 
 
+@pytest.mark.parametrize("name", ["failure_detail_of_run", "load_claim_files", "unmatched_reversals"])
+def test_with_join_keys_pushed_to_the_scan(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "MIN_BYTES_FOR_PUSHDOWN", 0)
+    assert_matches_sql(JOBS[name](spark, odd_data), JOBS[name], odd_data)
+
+
 @pytest.mark.parametrize(
     "name",
     [

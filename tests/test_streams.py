@@ -1,12 +1,15 @@
 """Streams must end at the batch result however their rows arrive, and whenever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimsieve.catalog import JOBS
 from claimsieve.streaming import runtime
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, write_tables
+from tests.support import add_file, assert_matches_sql, bag, line, write_tables
 
 STREAMED_TABLES = {"stream_worklist": "worklist", "stream_claim_files": "claim_file_lines"}
 
@@ -32,3 +35,22 @@ def test_restarts_and_a_replayed_micro_batch_lose_and_double_nothing(spark, tmp_
         patch.setattr(f"{job.__module__}.run_stream", run_and_stop)
         job(spark, data_dir, output_dir)
     assert_matches_sql(job(spark, data_dir, output_dir), job, data_dir)
+
+
+def test_a_polling_job_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path, claim_lines=[line()])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_batch_deliveries"], spark, data_dir, poll_interval="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            # Moved into place once complete, so that the stream cannot see half a file.
+            add_file(tmp_path / "incoming", "claim_lines", [line(), line()])
+            (delivery,) = (tmp_path / "incoming").glob("*/*")
+            delivery.rename(tmp_path / "claim_lines.parquet" / "late.parquet")
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+        assert bag(job.result().select("line_count")) == {(3,): 1}
