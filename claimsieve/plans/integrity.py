@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators import gaps, graphs
 from claimsieve.operators.checks import DuplicateCheck
-from claimsieve.operators.duplicates import key_columns, under_keys
+from claimsieve.operators.duplicates import key_columns, maybe_repeated, under_keys
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.validation import validate
 from claimsieve.plans.standard import DUPLICATE_KEYS, PAID, REVERSED
@@ -111,11 +111,9 @@ def cross_batch_duplicates(spark: SparkSession, source: str) -> DataFrame:
     A line is the same if its claim, line number, dates and paid amount are. The first and last process go by load
     time.
     """
-    lines = read_claims(spark, source).where("claim_number is not null").withColumn("digest", F.xxhash64(*RESEND_KEY))
-    # Most keys occur once, which their digests alone can show. The rest are compared in full.
-    repeated = lines.groupBy("digest").count().where("count > 1").drop("count")
+    lines = read_claims(spark, source).where("claim_number is not null")
     per_batch = (
-        join_lookup(lines, repeated, ["digest"], "inner")
+        maybe_repeated(lines, RESEND_KEY)
         .groupBy(*RESEND_KEY, "process_id")
         .agg(F.count("*").alias("lines"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.values import service_form
 from claimsieve.operators.learning import MedianEffects, VotingClassifier
+from claimsieve.operators.reshape import computed_once
 from claimsieve.plans.loading import START_OF_2025
 from claimsieve.sources.inputs import read_claims
 from claimsieve.sources.schemas import BATCH_KEY
@@ -44,7 +45,8 @@ def expected_allowed_amount(
     The prediction is the usual price of the service times the plan's price level.
     """
     lines = read_claims(spark, source).withColumn("service", service_form("service_code"))
-    training, scored = _split(lines.where("allowed > 0"), train_until)
+    priced = lines.withColumn("allowed", computed_once(F.col("allowed"))).where("allowed > 0")
+    training, scored = _split(priced, train_until)
     prices = training.withColumn("log_price", F.ln("allowed"))
     model = MedianEffects.fit(prices, ["service", "health_plan"], "log_price")
     return model.predict(scored, "log_price").selectExpr(
