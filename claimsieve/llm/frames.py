@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +51,11 @@ def corpus(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).where("doc_id is not null")
 
 
+def with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``variant`` and ``text`` to one request per ``doc_id``, once for each distinct text that has this id."""
+    return texts.join(requests, "doc_id").dropDuplicates(DOCUMENT_KEY)
+
+
 def batch_function(function: Callable[..., Sequence], schema: str) -> Callable[..., Column]:
     """Turn a function from Arrow arrays to one array per field of ``schema`` into one from columns to a struct."""
     _limit_batches(SparkSession.active())
@@ -69,6 +74,12 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterable[Sequenc
     return rows.mapInArrow(lambda batches: (to_batch(columns, fields) for columns in function(batches)), schema)
 
 
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
+    """Pass each group, which must be of bounded size, to a function that returns one array per field of ``schema``."""
+    fields = arrow_schema(schema)
+    return groups.applyInArrow(lambda group: pa.table(to_batch(function(group), fields)), schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -153,11 +164,13 @@ def with_findings(docs: DataFrame, findings: DataFrame, result: Callable[[Column
 
     The finding is a struct, and null for a document that has none.
     """
-    name = _unused_name(docs)
+    variant = _unused_name(docs)
+    keyed = docs.withColumn(variant, F.hash(raw_text()))
+    name = _unused_name(keyed)
     finding = F.col(name)
-    same_document = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.hash(raw_text()) == finding["variant"])
-    joined = docs.join(findings.select(F.struct(*findings.columns).alias(name)), same_document, "left")
-    return with_fields(joined, result(finding)).drop(name)
+    same_document = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.col(variant) == finding["variant"])
+    joined = keyed.join(findings.select(F.struct(*findings.columns).alias(name)), same_document, "left")
+    return with_fields(joined, result(finding)).drop(variant, name)
 
 
 def keep_rows(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimsieve.llm.arrays import GOLDEN, mix, offsets_of, ranges, window_hashes
+from claimsieve.llm.arrays import GOLDEN, mix, offsets_of, outside_spans, ranges, window_hashes
 
 _ASCII_SPACE = b" \t\n\v\f\r"
 _NOT_SPACE = bytes(byte not in _ASCII_SPACE for byte in range(256))
@@ -49,6 +49,11 @@ class Texts:
         """Copy out the given byte ranges, which may overlap."""
         return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
 
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
+        """Drop ascending, disjoint byte ranges, none of them empty or across two texts."""
+        dropped = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Texts(self.data[outside_spans(starts, ends, len(self.data))], self.offsets - dropped)
+
     def flags(self, table: bytes) -> np.ndarray:
         """Flag each byte by a table of 256 zeros and ones."""
         return np.frombuffer(bytearray(self.data).translate(table), bool)
@@ -57,6 +62,10 @@ class Texts:
         """Return the runs of bytes between ASCII white space."""
         return self._runs_of(self.flags(_NOT_SPACE))
 
+    def lines(self) -> Words:
+        """Return the runs of bytes between line feeds and carriage returns."""
+        return self._runs_of((self.data != ord("\n")) & (self.data != ord("\r")))
+
     def terms(self) -> Words:
         """Return the runs of characters between white space and punctuation."""
         inside = self.flags(_IN_TERM)
