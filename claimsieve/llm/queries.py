@@ -2,23 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import bpe, language, token_files
+from claimsieve.llm import bpe, language, quality, search, token_files
+from claimsieve.llm.decontamination import find_leaks, with_item_lines
+from claimsieve.llm.line_dedup import remove_repeated_lines
+from claimsieve.llm.minhash import near_duplicates
 from claimsieve.llm.pieces import tokenizer_path
+from claimsieve.llm.substring_dedup import remove_repeated_words
+from claimsieve.llm.suffix_dedup import remove_repeated_bytes
 from claimsieve.session import output_folder
 from claimsieve.sources.inputs import open_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+TOXIC, POOR, GOOD = range(3)
+
+# Every document whose id is a multiple of this is searched for.
+QUERY_STRIDE = 50
+
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     """Read the ``documents`` table of a folder or catalog."""
     return open_table(spark, source, "documents", ["doc_id", "text"])
 
 
+def read_benchmark(spark: SparkSession, source: str) -> DataFrame:
+    """Read the texts that must not be trained on: the items of the ``benchmark`` table, and their longer lines."""
+    return with_item_lines(open_table(spark, source, "benchmark", ["item_id", "text"]))
+
+
+def read_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Read the ``labels`` table as grades. Toxic text is worst, however well it is written."""
+    labels = open_table(spark, source, "labels", ["doc_id", "quality", "toxic"])
+    by_quality = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, by_quality)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which other tokenizer builds can be compared."""
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
@@ -29,10 +56,9 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and identify all; the rest is ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_documents(spark, source)
-    identified = language.identify(docs, language.train(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+    identified = language.identify(docs, language.train(docs.where(~_held_out())))
+    return identified.select("doc_id", _held_out(), "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def token_file_round_trip(
@@ -43,3 +69,52 @@ def token_file_round_trip(
     token_files.write_token_files(read_documents(spark, source), path, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
+    """Report what is left of each document without the 50-byte strings that an earlier one has."""
+    cleaned = remove_repeated_bytes(read_documents(spark, source), min_bytes=50)
+    spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, source: str) -> DataFrame:
+    """Report what is left of each document without the runs of 13 words that an earlier one has."""
+    cleaned = remove_repeated_words(read_documents(spark, source), min_words=13)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Return each document without the runs of lines that have come before, and where they were."""
+    cleaned = remove_repeated_lines(read_documents(spark, source))
+    return cleaned.select("doc_id", "n_lines", "n_removed", F.to_json("removed").alias("removed_runs"), "text")
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, how many, and which one matches best."""
+    checked = find_leaks(read_documents(spark, source), read_benchmark(spark, source))
+    best = F.array_max(F.col("leaks.similarity"))
+    item = F.get(F.col("leaks.item_id"), F.array_position(F.col("leaks.similarity"), best).cast("int") - 1)
+    summary = F.size("leaks").alias("n_items"), item.alias("item_id"), F.coalesce(best, F.lit(0.0)).alias("similarity")
+    return checked.select("doc_id", "contaminated", *summary)
+
+
+def similar_documents(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Search all documents with the whole text of every fiftieth one, and return the ``k`` best for each by BM25."""
+    docs = read_documents(spark, source)
+    queries = docs.where(F.col("doc_id") % QUERY_STRIDE == 0).selectExpr("doc_id as query_id", "text")
+    return search.top_k(search.build_index(docs), queries, k)
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that share 80 % of their word pairs, directly or through others."""
+    grouped = near_duplicates(read_documents(spark, source), shingle_words=2, min_percent=80)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_grades(spark: SparkSession, source: str) -> DataFrame:
+    """Learn grades from three quarters of the labels, grade all documents, and select the probably good ones."""
+    docs = read_documents(spark, source)
+    graded = quality.grade(docs, quality.train(docs, read_ratings(spark, source).where(~_held_out())), min_grade=GOOD)
+    return graded.select("doc_id", "expected_grade", "tail_probability", F.col("selected").alias("keep"), _held_out())
