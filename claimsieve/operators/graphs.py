@@ -33,24 +33,28 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[Sequence[str]
     return join_lookup(keyed, hubs, flat_key, "inner").where("source != target").select("source", "target")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, link_count: int | None = None) -> DataFrame:
     """Return every linked ``node`` with a ``component`` label that exactly its component shares.
 
     Each pass groups the links by node and lets every task contract what it sees to local roots. Nodes
     that got different roots in different tasks link those roots, which is the next, smaller graph.
+    A graph that is known to fit one chunk, by ``link_count`` or from the pass before, is finished in one task.
     """
     levels = []
     while True:
-        both_ways = links.select(F.expr("stack(2, source, target, target, source) as (source, target)")).distinct()
-        # Unlike a plain repartition, rebalancing splits the partition of a node with very many links.
-        # The sort makes a task that is run again cut the same chunks, and so choose the same roots.
-        grouped = both_ways.hint("rebalance", "source").sortWithinPartitions("source", "target")
+        both_ways = links.select(F.expr("stack(2, source, target, target, source) as (source, target)"))
+        if link_count is not None and 2 * link_count <= LINKS_PER_CHUNK:
+            grouped = both_ways.coalesce(1)
+        else:
+            # Unlike a plain repartition, rebalancing splits the partition of a node with very many links.
+            # The sort makes a task that is run again cut the same chunks, and so choose the same roots.
+            grouped = both_ways.distinct().hint("rebalance", "source").sortWithinPartitions("source", "target")
         roots = grouped.mapInArrow(_contraction(len(levels)), "node long, root long")
         # A node has at most one root per chunk, however many links it has.
         nodes = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        nodes, split_nodes = materialize_with_total(nodes, F.count_if(F.size("roots") > 1))
+        nodes, link_count = materialize_with_total(nodes, F.sum(F.size("roots") - 1))
         levels.append(nodes.select("node", F.col("roots")[0].alias("component")))
-        if not split_nodes:
+        if not link_count:
             break
         links = nodes.select(F.col("roots")[0].alias("source"), F.explode("roots").alias("target"))
         links = links.where("source != target")
