@@ -16,8 +16,8 @@ ROWS_PER_TASK = "spark.claimsieve.join.rowsPerTask"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
-# Spark's size figures come from compressed files; rows are assumed to take this many times more in memory.
-COMPRESSION_MARGIN = 16
+# A lookup drawn from files up to this size is computed again after it was measured; any other is stored.
+MAX_BYTES_TO_RECOMPUTE = 4 * 1024 * 1024
 
 # Keys are also given to the scan as filters if they are this few, and the scan is large enough to repay it.
 MAX_PUSHED_KEYS = 1000
@@ -29,6 +29,12 @@ MAX_HOT_KEYS = 100_000
 # Hot keys are found in a sample that holds about this many rows for each task's worth of a key.
 SAMPLED_ROWS_PER_TASK = 100
 
+# The 64-bit words of the Bloom filter that stands in for a key set too large to broadcast.
+FILTER_WORDS = 1 << 20
+
+# A stream cannot be sampled ahead, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 8
+
 _ROW_OVERHEAD = 32
 _FIELD_WIDTH = 8
 
@@ -42,33 +48,32 @@ def join_lookup(
     several tasks. Measuring a lookup materializes it, unless ``stored`` says that it is a plain read already.
     """
     if how in ("left_semi", "left_anti"):
-        lookup = _key_set(lookup, on)
+        lookup, stored = lookup.select(*on).distinct(), False
     elif how not in ("inner", "left"):
         raise ValueError(f"a lookup cannot be joined by {how!r}")
-    lookup, small = measure(lookup, stored)
+    return join_measured(facts, *measure(lookup, stored), on, how)
+
+
+def join_measured(facts: DataFrame, lookup: DataFrame, small: bool, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to a ``lookup`` as :func:`measure` returned it, so that several joins need to measure it only once."""
     if small:
         return _broadcast_join(facts, lookup, on, how)
     if facts.isStreaming:
-        # A stream cannot be counted ahead; the size of a micro-batch bounds its hot keys.
-        return facts.join(lookup, list(on), how)
+        return _stream_join(facts, lookup, on, how)
+    if how in ("inner", "left_semi"):
+        facts = _probably_listed(facts, lookup, on)
     return _salted_join(facts, lookup, on, how)
 
 
 def prune(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the facts whose key is not ``wanted`` if that takes no shuffle, and else keep them all.
-
-    This only saves work. It suits callers that reduce the facts and can then discard unwanted keys cheaply.
-    """
-    keys, small = measure(_key_set(wanted, on))
-    return _broadcast_join(facts, keys, on, "left_semi") if small else facts
+    """Keep exactly the facts whose key is ``wanted``, with their columns in the same order."""
+    return join_lookup(facts, wanted, on, "left_semi").selectExpr(*(f"`{name}`" for name in facts.columns))
 
 
 def measure(rows: DataFrame, stored: bool = False) -> tuple[DataFrame, bool]:
-    """Return ``rows`` and whether they fit the broadcast limit. Their bytes are counted unless their files are tiny."""
-    if _has_tiny_files(rows):
-        return rows, True
-    if stored:
-        size = rows.agg(_total_bytes(rows)).first()[0] or 0
+    """Return ``rows`` and whether their counted bytes fit the broadcast limit."""
+    if stored or _file_size(rows) <= MAX_BYTES_TO_RECOMPUTE:
+        size = rows.agg(_total_bytes(rows)).collect()[0][0] or 0
     else:
         rows, size = materialize_with_total(rows, _total_bytes(rows))
     return rows, size < _broadcast_limit(rows)
@@ -83,15 +88,6 @@ def _file_size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _has_tiny_files(rows: DataFrame) -> bool:
-    return _file_size(rows) * COMPRESSION_MARGIN < _broadcast_limit(rows)
-
-
-def _key_set(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    keys = rows.select(*on)
-    return keys if _has_tiny_files(keys) else keys.distinct()
-
-
 def _total_bytes(rows: DataFrame) -> Column:
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
     return F.expr(f"sum({_ROW_OVERHEAD}L + {width})")
@@ -126,6 +122,27 @@ def _push_down(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return facts
 
 
+def _probably_listed(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most facts whose key the ``lookup`` lacks before they are shuffled, by a Bloom filter of fixed size."""
+    if facts.select(*on).dtypes != lookup.select(*on).dtypes:
+        # Equal values of different types hash differently.
+        return facts
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({key_hash} >>> {shift}) & 63))" for shift in (46, 52, 58)))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return facts.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _stream_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    # Null keys match nothing, so each input partition sends them to a task of its own.
+    has_null = " or ".join(f"`{name}` is null" for name in on)
+    salt = F.expr(f"if({has_null}, -1 - spark_partition_id(), spark_partition_id() % {STREAM_SALTS})")
+    copies = lookup.withColumn("_salt", F.explode(F.expr(f"sequence(0, {STREAM_SALTS - 1})")))
+    return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     rows_per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)

@@ -69,7 +69,8 @@ class MedianEffects:
         """
         median = F.percentile_approx("residual", 0.5, MEDIAN_ACCURACY)
         combinations = rows.withColumn("residual", F.col(target)).groupBy(*features, task_group())
-        cells = materialize(combinations.agg(median.alias("residual")))
+        partial = combinations.agg(median.alias("residual"), F.count("*").alias("rows"))
+        cells = materialize(partial.groupBy(*features).agg(F.expr("percentile(residual, 0.5, rows) as residual")))
         baseline = cells.agg(median).first()[0]
         cells = cells.withColumn("residual", F.col("residual") - (baseline or 0.0))
         effects = {}

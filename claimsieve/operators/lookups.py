@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.values import loose_form
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.joins import join_lookup, join_measured, measure
 
 
 @dataclass(eq=False)
@@ -53,14 +53,19 @@ class CodeList:
             return lines, F.lit(self._has_null is None)
 
         # A value is looked up only on the lines whose earlier values were all missing.
-        codes, missing = self.codes(), ~has_null
+        (codes, small), missing = self._measured_codes, ~has_null
         for value in values:
             code, listed = _helper_name(), _helper_name()
             entries = codes.selectExpr(*self.per, f"code as {code}", f"true as {listed}")
-            lines = join_lookup(lines.withColumn(code, F.when(missing, self.form(value))), entries, [*self.per, code])
+            lines = lines.withColumn(code, F.when(missing, self.form(value)))
+            lines = join_measured(lines, entries, small, [*self.per, code])
             missing = F.expr(f"{code} is not null and {listed} is null")
         return lines, has_null.isNull() | missing
 
+    @cached_property
+    def _measured_codes(self) -> tuple[DataFrame, bool]:
+        return measure(self.codes())
+
     @cached_property
     def _has_null(self) -> bool | None:
         """Whether an entry is null; ``None`` if the list is empty."""

@@ -116,15 +116,14 @@ def profile(
     elif not keys:
         batches = lines.sparkSession.range(1, numPartitions=1)
 
-    counts = values.count(lines, keys).withColumn("wanted", F.lit(batches is None))
+    counts = values.count(lines, keys)
     if batches is not None:
         every_column = f"explode(sequence(0, {len(values.columns) - 1})) as column_index"
-        counts = union_all([counts, batches.selectExpr(*keys, every_column, "0 as line_count", "true as wanted")])
+        counts = union_all([counts, batches.selectExpr(*keys, every_column, "0 as line_count")])
     figures = counts.groupBy(*keys, "column_index").agg(
         F.sum("line_count").alias("total_count"),
         F.sum(F.when(values.is_null(), F.col("line_count")).otherwise(0)).alias("null_count"),
         F.count_if(~values.is_null()).alias("distinct_count"),
         *values.extremes(),
-        F.bool_or("wanted").alias("wanted"),
     )
-    return values.report(figures.where("wanted"), keys, extreme_length)
+    return values.report(figures, keys, extreme_length)

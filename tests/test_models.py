@@ -6,6 +6,8 @@ from math import log
 from statistics import mean, median
 
 from claimsieve.crosscheck import with_definitions
+from claimsieve.operators import sketches
+from claimsieve.operators.learning import MedianEffects
 from claimsieve.plans import anomalies, models
 from tests.support import SOUND_CODES, bag, line, query, records, write_tables
 
@@ -75,3 +77,9 @@ def test_a_batch_that_passes_but_breaks_its_plans_habits_ranks_first(spark, tmp_
     }
     passing = records(ranked.where("health_plan = 'Tidy' and passes_all_tests"))
     assert sorted(row["anomaly_rank"] for row in passing) == list(range(1, 14))
+
+
+def test_a_combination_counts_once_however_many_tasks_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "FAN_IN", 1)
+    rows = spark.range(0, 60, numPartitions=6).selectExpr("least(id, 2) as service", "10D * least(id, 2) as price")
+    assert MedianEffects.fit(rows, ["service"], "price").baseline == 10

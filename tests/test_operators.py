@@ -40,7 +40,16 @@ def test_repeated_keys_multiply_no_facts_in_a_filtering_join(spark, any_size):
     keys = spark.range(100).selectExpr("id % 2 as key", "id as other")
     assert bag(joins.join_lookup(facts, keys, ["key"], "left_semi")) == {(0,): 100, (1,): 100}
     assert bag(joins.join_lookup(facts, keys, ["key"], "left_anti")) == {(2,): 100}
-    assert bag(joins.prune(facts, keys, ["key"]).where("key < 2")) == {(0,): 100, (1,): 100}
+    assert bag(joins.prune(facts, keys, ["key"])) == {(0,): 100, (1,): 100}
+
+
+def test_a_tiny_file_of_many_repeated_keys_is_not_broadcast_as_rows(spark, tmp_path, monkeypatch):
+    spark.range(3_000_000).selectExpr("'the same key' as key").write.parquet(str(tmp_path / "keys"))
+    keys, broadcast = spark.read.parquet(str(tmp_path / "keys")), []
+    assert not joins.measure(keys)[1]
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(rows.count()) or rows)
+    joins.prune(keys, keys, ["key"])
+    assert broadcast == [1]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
