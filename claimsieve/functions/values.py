@@ -48,7 +48,8 @@ def line_number(column: str) -> Column:
 def register_sql_functions(spark: SparkSession) -> None:
     """Let rules written in SQL read any text column as a number, with ``to_amount`` and ``to_line_number``."""
     for name, body in (("to_amount", _amount_sql("text")), ("to_line_number", _line_number_sql("text"))):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
+        if not spark.catalog.functionExists(name):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
 
 
 def is_zero_amount(column: str) -> Column:
@@ -60,12 +61,17 @@ def with_numbers(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``line_number``, ``paid``, ``allowed`` and ``submitted``, as far as ``lines`` have their text columns.
 
     Each is converted once per line however many tests use it, and not at all if none does. With ``strict``,
-    unreadable text stops the job that converts it instead of becoming null.
+    unreadable text stops the job that converts it instead of becoming null. A column that has one of these names
+    already is kept as ``stored_<name>``.
     """
-    numbers = {}
+    numbers, present = {}, {column.lower() for column in lines.columns}
     for column, name in NUMBERS.items():
         if column not in lines.columns:
             continue
+        if name in present:
+            if f"stored_{name}" in present:
+                raise ValueError(f"the lines have columns named both {name} and stored_{name}; rename one")
+            lines = lines.withColumnRenamed(name, f"stored_{name}")
         value = amount(column) if column in AMOUNTS else line_number(column)
         if strict:
             refusal = F.raise_error(F.concat(F.lit(f"{column} is not a number: "), column))

@@ -31,9 +31,12 @@ def percentage(part: str, whole: str) -> Column:
 def error_percentage(errors: str = "error_count", total: str = "total_count") -> Column:
     """Return the percentage rounded half up, as the logs store it.
 
-    It is null from 1,000 % on, which only a query that returns more rows than it reads can reach.
+    They cannot store 1,000 % or more, which only a query that returns more rows than it reads can reach. That is
+    an error of the rule.
     """
-    return _rounded_percentage(errors, total).try_cast("decimal(5,2)")
+    refusal = F.expr(f"raise_error(concat('a rule found ', {errors}, ' errors in ', {total}, ' lines: 1,000 % or more'))")
+    stored = _rounded_percentage(errors, total).try_cast("decimal(5,2)")
+    return F.coalesce(stored, F.when(F.expr(f"{errors} + {total} is not null"), refusal))
 
 
 def result_status(threshold: Column, errors: str = "error_count", total: str = "total_count") -> Column:

@@ -1,65 +1,161 @@
-"""Running SQL that was written for one batch on many batches."""
+"""Running SQL that was written for one batch on many batches, in one plan.
+
+The SQL becomes a subquery that is correlated with the list of batches, and Spark turns that into joins and
+aggregations on the batch keys. Spark follows a correlation through one level only. So each read of the lines hands
+its keys on under names of its own, and a nested read is tied to the keys of the read around it.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import islice
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.reshape import union_all
+from claimsieve.session import materialize
 
 logger = logging.getLogger(__name__)
 
 # What the SQL calls its batch's lines.
 PLACEHOLDER = "{lines}"
 
-# SQL that needs a plan of its own for every batch is refused beyond this many batches at a time.
-MAX_SEPARATE_BATCHES = 100
-
-
-def count_rows_per_batch(sql: str, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return ``keys`` and ``row_count``: how many rows ``sql`` gives when it sees only that batch's lines.
-
-    The SQL becomes a correlated subquery, which Spark rewrites into one plan for all batches. Where Spark
-    cannot, as when the batch is also read in a nested subquery, every batch gets a plan of its own.
-    """
-    counting = f"SELECT count(*) AS row_count FROM ({sql}\n)"
-    # Planned on all lines first, so that a mistake in the SQL is reported as such.
-    as_one_batch = _run(counting, lines)
-    if not keys:
-        return as_one_batch
-
-    same_batch = " AND ".join(f"_line.{key} = _batch.{key}" for key in keys)
-    correlated = counting.replace(PLACEHOLDER, f"(SELECT * FROM {PLACEHOLDER} _line WHERE {same_batch})")
-    batches = f"SELECT DISTINCT {', '.join(keys)} FROM {PLACEHOLDER}"
-    try:
-        return _run(f"SELECT * FROM ({batches}) _batch, LATERAL ({correlated})", lines)
-    except AnalysisException:
-        logger.warning("Spark cannot run this SQL on all batches at once, so it runs batch by batch: %s", sql)
-    return _batch_by_batch(counting, lines, keys)
-
-
-def _batch_by_batch(sql: str, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    batches = lines.select(*keys).distinct().take(MAX_SEPARATE_BATCHES + 1)
-    if len(batches) > MAX_SEPARATE_BATCHES:
-        raise ValueError(
-            f"this SQL needs a plan per batch; run it in waves of at most {MAX_SEPARATE_BATCHES} batches,"
-            " or write it as a function of the lines and their keys"
-        )
-    parts = [lines.selectExpr(*keys, "0L as row_count").limit(0)]
-    for batch in batches:
-        labels = {key: F.lit(batch[key]) for key in keys}
-        own_lines = lines
-        for key, value in labels.items():
-            own_lines = own_lines.where(F.col(key) == value)
-        parts.append(_run(sql, own_lines).withColumns(labels))
-    return union_all(parts)
-
-
-def _run(sql: str, lines: DataFrame) -> DataFrame:
-    # Other braces, as in a regular expression, must survive the formatting that binds the table.
-    pieces = (piece.replace("{", "{{").replace("}", "}}") for piece in sql.split(PLACEHOLDER))
-    return lines.sparkSession.sql(PLACEHOLDER.join(pieces), lines=lines)
+# Literals and comments, which are skipped; brackets; and the words that start the next clause.
+_LANDMARKS = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?P<open>\()|(?P<close>\))"""
+    r"|(?P<next>,|(?<![\w.])(?:where|group|having|order|limit|window|union|intersect|except|lateral"
+    r"|join|inner|cross|full|semi|anti|natural|(?:left|right)(?!\s*\())\b)",
+    re.IGNORECASE | re.DOTALL,
+)
+_ALIAS = r"(?:\s+(?:as\s+)?(?P<alias>\w+))?\s+"
+_JOIN_CONDITION = re.compile(rf"{_ALIAS}(?:on\b|(?P<using>using\s*\())", re.IGNORECASE)
+_FILTERED_READ = re.compile(rf"\bfrom\s+{re.escape(PLACEHOLDER)}{_ALIAS}where\b", re.IGNORECASE)
+_OUTER_JOINED_QUERY = re.compile(r"\bleft\s+(?:outer\s+)?join(?=\s*\(\s*select\b)", re.IGNORECASE)
+
+# A range of the SQL text, and what takes its place.
+_Edit = tuple[int, int, str]
+
+
+@dataclass(frozen=True)
+class BatchSql:
+    """A query on ``{lines}``. It may also name ``tables``, which it sees whole."""
+
+    sql: str
+    lines: DataFrame
+    keys: Sequence[str]
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def with_row_count(self, batches: DataFrame, name: str) -> DataFrame:
+        """Add to one row per batch how many rows the query gives when it sees only that batch's lines."""
+        # Planned on all lines first, so that a mistake in the SQL is reported as such.
+        self._run(self.sql)
+        if not self.keys:
+            return self._run(f"SELECT *, (SELECT count(*) FROM ({self.sql}\n)) AS {name} FROM _batches", batches)
+        edits = self._tie_reads(batches.select(*self.keys))
+        if edits is not None:
+            return self._correlated(edits, batches, name)
+        logger.warning("Spark cannot run this SQL on all batches at once, so it runs batch by batch: %s", self.sql)
+        return batches.join(self._batch_by_batch(name), list(self.keys), "left")
+
+    def filters(self) -> Iterator[tuple[DataFrame, str]]:
+        """Yield each WHERE condition that the query puts directly on the lines, with the lines under its alias."""
+        for read in _FILTERED_READ.finditer(self.sql):
+            condition = self.sql[read.end() : _clause_end(self.sql, read.end())]
+            if not re.search(r"\bselect\b", condition, re.IGNORECASE):
+                yield self.lines.alias(read["alias"] or "lines"), condition
+
+    def _tie_reads(self, batches: DataFrame) -> list[_Edit] | None:
+        """Tie each read to the list of batches, which is number 0, or to a read that is tied already.
+
+        Which keys are in scope for a read is Spark's to say: the first way that it can plan is taken.
+        """
+        reads = dict(enumerate(re.finditer(re.escape(PLACEHOLDER), self.sql), 1))
+        edits = {number: [(*read.span(), self._read(number, "true"))] for number, read in reads.items()}
+        tied = [0]
+        while len(tied) <= len(reads):
+            ways = (
+                (number, edits | {number: way})
+                for number, read in reads.items()
+                if number not in tied
+                for other in tied
+                for way in self._ways_to_tie(read, number, other)
+            )
+            number, edits = next((way for way in ways if self._can_plan(way[1], batches)), (None, None))
+            if number is None:
+                return None
+            tied.append(number)
+        return sum(edits.values(), [])
+
+    def _ways_to_tie(self, read: re.Match, number: int, other: int) -> Iterator[list[_Edit]]:
+        filtered = (*read.span(), self._read(number, " AND ".join(f"{key} = _{other}_{key}" for key in self.keys)))
+        yield [filtered]
+
+        # The right side of an outer or anti join cannot be correlated, but the join itself can match the keys.
+        if join := _JOIN_CONDITION.match(self.sql, read.end()):
+            whole, start, end = (*read.span(), self._read(number, "true")), join.end(), _clause_end(self.sql, join.end())
+            same_batch = " AND ".join(f"_{number}_{key} = _{other}_{key}" for key in self.keys)
+            if join["using"]:
+                yield [whole, (start, start, "".join(f"{key}, " for key in self.keys))]
+            elif other and not re.search(r"\b(?:right|full)\s+(?:outer\s+)?join\s*$", self.sql[: read.start()], re.I):
+                yield [whole, (start, start, f" {same_batch} AND ("), (end, end, "\n) ")]
+        for join in _OUTER_JOINED_QUERY.finditer(self.sql, 0, read.start()):
+            yield [filtered, (join.end(), join.end(), " LATERAL ")]
+
+    def _read(self, number: int, condition: str, table: str = PLACEHOLDER) -> str:
+        return f"(SELECT *, {', '.join(f'{key} AS _{number}_{key}' for key in self.keys)} FROM {table} WHERE {condition})"
+
+    def _can_plan(self, edits: Mapping[int, list[_Edit]], batches: DataFrame) -> bool:
+        try:
+            # Listing the input files makes Spark optimize the plan without running it.
+            self._correlated(sum(edits.values(), []), batches, "row_count").inputFiles()
+        except (PySparkException, Py4JJavaError):
+            return False
+        return True
+
+    def _correlated(self, edits: Sequence[_Edit], batches: DataFrame, name: str) -> DataFrame:
+        sql = self.sql
+        for start, end, text in sorted(set(edits), reverse=True):
+            sql = sql[:start] + text + sql[end:]
+        counted = f"SELECT * FROM {self._read(0, 'true', '_batches')}, LATERAL (SELECT count(*) AS {name} FROM ({sql}\n))"
+        return self._run(counted, batches).select(*batches.columns, name)
+
+    def _batch_by_batch(self, name: str) -> DataFrame:
+        """The last resort. The lines are stored in batch order once, so that each batch's plan reads little else."""
+        stored = materialize(self.lines.hint("rebalance", *self.keys).sortWithinPartitions(*self.keys))
+
+        def count(batch: Mapping[str, object]) -> DataFrame:
+            own = stored
+            for key, value in batch.items():
+                own = own.where(F.col(key) == value)
+            rows = BatchSql(self.sql, own, (), self.tables)._run(self.sql)
+            return rows.agg(*(F.lit(value).alias(key) for key, value in batch.items()), F.count("*").alias(name))
+
+        batches = stored.select(*self.keys).distinct().toLocalIterator()
+        counts = [stored.selectExpr(*self.keys, f"0L as {name}").limit(0)]
+        while some := list(islice(batches, 50)):
+            counts.append(materialize(union_all(count(batch.asDict()) for batch in some)))
+        return union_all(counts)
+
+    def _run(self, sql: str, batches: DataFrame | None = None) -> DataFrame:
+        tables = dict(self.tables) if batches is None else {**self.tables, "_batches": batches}
+        # Other braces, as in a regular expression, must survive the formatting that binds the tables.
+        sql = PLACEHOLDER.join(piece.replace("{", "{{").replace("}", "}}") for piece in sql.split(PLACEHOLDER))
+        if tables:
+            sql = f"WITH {', '.join(f'{name} AS (TABLE {{{name}}})' for name in tables)} SELECT * FROM ({sql}\n)"
+        return self.lines.sparkSession.sql(sql, lines=self.lines, **tables)
+
+
+def _clause_end(sql: str, start: int) -> int:
+    """Return where the condition that begins at ``start`` ends."""
+    depth = 0
+    for landmark in _LANDMARKS.finditer(sql, start):
+        if depth == 0 and landmark.lastgroup in ("close", "next"):
+            return landmark.start()
+        depth += {"open": 1, "close": -1}.get(landmark.lastgroup, 0)
+    return len(sql)

@@ -6,8 +6,8 @@ Wherever a check takes an expression, it takes a ``Column`` or Spark SQL text su
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import reduce
 from operator import and_, or_
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.values import loose_form
 from claimsieve.operators import gaps
-from claimsieve.operators.batch_sql import PLACEHOLDER, count_rows_per_batch
+from claimsieve.operators.batch_sql import PLACEHOLDER, BatchSql
 from claimsieve.operators.duplicates import DuplicateKey, key_columns, under_keys
 from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.reshape import union_all
@@ -30,10 +30,10 @@ def _column(expression: Expression | float | Decimal) -> Column:
     return F.expr(expression) if isinstance(expression, str) else F.lit(expression)
 
 
-def _require_list(check: Check, field: str) -> None:
-    items = getattr(check, field)
+def _require_list(check: Check, name: str) -> None:
+    items = getattr(check, name)
     if isinstance(items, str) or not items:
-        raise ValueError(f"{check.name}: {field} must be a list with at least one entry")
+        raise ValueError(f"{check.name}: {name} must be a list with at least one entry")
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -51,6 +51,14 @@ class Check(ABC):
     threshold: Decimal | float
     health_plan: str | None = None
 
+    def own_lines(self, lines: DataFrame) -> DataFrame:
+        """Return the lines to which the check applies."""
+        return lines if self.health_plan is None else lines.where(F.col("health_plan") == self.health_plan)
+
+    def line_conditions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
+        """List what the check evaluates on every line, so that the lines on which it raises an error can be found."""
+        return []
+
 
 class LineCheck(Check):
     """A test that each line passes or fails on its own. All line checks of a run share one scan."""
@@ -59,6 +67,9 @@ class LineCheck(Check):
     def apply(self, lines: DataFrame) -> tuple[DataFrame, Column]:
         """Return ``lines`` with any helper columns added, and the condition of a failing line."""
 
+    def line_conditions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
+        return [self.apply(lines)]
+
 
 class BatchCheck(Check):
     """A test that compares the lines of a batch with one another."""
@@ -70,11 +81,10 @@ class BatchCheck(Check):
     @classmethod
     def count_together(cls, lines: DataFrame, keys: Sequence[str], checks: Mapping[str, BatchCheck]) -> DataFrame:
         """Count several checks of this kind, each into the column that names it. Override it to share work."""
-        counts = []
-        for column, check in checks.items():
-            own_lines = lines if check.health_plan is None else lines.where(F.col("health_plan") == check.health_plan)
-            counts.append(check.count_errors(own_lines, keys).withColumnRenamed("error_count", column))
-        return union_all(counts)
+        return union_all(
+            check.count_errors(check.own_lines(lines), keys).withColumnRenamed("error_count", column)
+            for column, check in checks.items()
+        )
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -213,13 +223,14 @@ class DuplicateCheck(BatchCheck):
 class QueryCheck(BatchCheck):
     """Counts the rows that a user's own ``query`` returns for each batch.
 
-    SQL text is written for a single batch, which it reads as ``{lines}``. A function takes the lines of all
-    batches and the names of their keys, and returns the error rows with those keys.
+    SQL text is written for a single batch, which it reads as ``{lines}``; it sees ``tables`` whole, under their names.
+    A function takes the lines of all batches and the names of their keys, and returns the error rows with those keys.
     """
 
     category = "data_integrity_check"
 
     query: str | Callable[[DataFrame, Sequence[str]], DataFrame]
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         if isinstance(self.query, str) and PLACEHOLDER not in self.query:
@@ -227,5 +238,20 @@ class QueryCheck(BatchCheck):
 
     def count_errors(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         if callable(self.query):
-            return self.query(lines, keys).select(*keys, F.lit(1).alias("error_count"))
-        return count_rows_per_batch(self.query, lines, keys).withColumnRenamed("row_count", "error_count")
+            return self.query(self._fenced(lines), keys).select(*keys, F.lit(1).alias("error_count"))
+        return self.with_error_count(lines.groupBy(*keys).count(), lines, keys, "error_count").drop("count")
+
+    def with_error_count(self, batches: DataFrame, lines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the errors of an SQL query to one row per batch."""
+        return BatchSql(self.query, self._fenced(lines), keys, self.tables).with_row_count(batches, name)
+
+    def line_conditions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
+        filters = [] if callable(self.query) else BatchSql(self.query, lines, ()).filters()
+        return [(aliased, F.expr(condition)) for aliased, condition in filters]
+
+    def _fenced(self, lines: DataFrame) -> DataFrame:
+        """Keep Spark from pushing the query's filters down to lines of other batches, on which they might raise.
+
+        No filter passes a sample, and this one keeps every line.
+        """
+        return self.own_lines(lines).sample(1.0, seed=0)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import verdicts
-from claimsieve.operators.checks import BatchCheck, Check, LineCheck
+from claimsieve.functions.values import register_sql_functions
+from claimsieve.operators.checks import BatchCheck, Check, LineCheck, QueryCheck
 from claimsieve.operators.joins import join_lookup, prune
 from claimsieve.operators.reshape import stack, union_all
 from claimsieve.sources.schemas import BATCH_KEY, DETAIL_COLUMNS, THRESHOLD
@@ -20,6 +21,7 @@ VERDICT_COLUMNS = ("total_count", "error_count", "error_percentage", "result_sta
 def flag_lines(lines: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[str, Column]]:
     """Return ``lines`` made ready for the line checks, and by test name whether a line fails."""
     _require_distinct_names(checks)
+    register_sql_functions(lines.sparkSession)
     failing = {}
     for check in checks:
         if isinstance(check, LineCheck):
@@ -45,9 +47,9 @@ def line_failures(lines: DataFrame, checks: Sequence[Check], columns: Sequence[s
     lines, failing = flag_lines(lines, checks)
     categories = F.create_map(*(F.lit(text) for check in checks for text in (check.name, check.category)))
     return (
-        lines.select(*columns, F.explode(F.array(*failed_names(failing))).alias("test_name"))
+        lines.select(*columns, F.explode(F.array(*failed_names(failing)).cast("array<string>")).alias("test_name"))
         .where("test_name is not null")
-        .withColumn("test_category", categories[F.col("test_name")])
+        .withColumn("test_category", categories.cast("map<string, string>")[F.col("test_name")])
     )
 
 
@@ -100,22 +102,21 @@ def validate(
     if batches is not None:
         lines = prune(lines, batches, keys)
 
-    batch_checks = defaultdict(dict)
+    totals, batch_checks = count_line_errors(lines, checks, keys), defaultdict(dict)
     for name, check in _counters(checks):
-        if isinstance(check, BatchCheck):
+        if isinstance(check, QueryCheck) and isinstance(check.query, str):
+            # SQL runs against a list of the batches, which the totals give without another scan.
+            totals = check.with_error_count(totals, lines, keys, name)
+        elif isinstance(check, BatchCheck):
             batch_checks[type(check)][name] = check
-    parts = [count_line_errors(lines, checks, keys)]
+    parts = [totals]
     parts += [kind.count_together(lines, keys, of_kind) for kind, of_kind in batch_checks.items()]
     sums = [F.expr(f"nvl(sum({name}), 0) as {name}") for name in ("total_count", *dict(_counters(checks)))]
 
     if batches is not None:
-        # Batches are chosen among the counts, so that even a huge worklist never makes the lines shuffle.
-        parts.append(batches.selectExpr(*keys, "true as _wanted"))
-        counts = union_all(parts).groupBy(*keys).agg(*sums, F.bool_or("_wanted").alias("_wanted")).where("_wanted")
-    elif batch_checks:
-        counts = union_all(parts).groupBy(*keys).agg(*sums)
-    else:
-        counts = parts[0]
+        # A batch without lines has no counts, and still gets its row.
+        parts.append(batches.select(*keys))
+    counts = union_all(parts).groupBy(*keys).agg(*sums) if len(parts) > 1 else totals
     return to_results(counts, checks, keys)
 
 
@@ -124,7 +125,7 @@ def failing_lines(
 ) -> DataFrame:
     """Return the lines behind each line check that ``results``, from :func:`validate`, report as FAIL.
 
-    ``results`` are read twice and should be stored. Only lines that fail a test are ever shuffled.
+    ``results`` are read twice and should be stored.
     """
     names = [check.name for check in checks if isinstance(check, LineCheck)]
     failed = results.where((F.col("result_status") == verdicts.FAIL) & F.col("test_name").isin(names))

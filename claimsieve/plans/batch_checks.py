@@ -17,7 +17,7 @@ from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.reshape import stack
 from claimsieve.operators.validation import VERDICT_COLUMNS, flag_lines, validate
 from claimsieve.plans import standard
-from claimsieve.sources.inputs import read_claims, read_table
+from claimsieve.sources.inputs import read_claims, read_table, tables_named_in
 from claimsieve.sources.schemas import BATCH_KEY
 
 CLAIMS_WITH_SEVERAL_MEMBERS = """
@@ -28,6 +28,38 @@ CLAIMS_WITH_SEVERAL_MEMBERS = """
     HAVING count(DISTINCT member_id) > 1
 """
 
+# Rules that look beyond single lines, each as its name, its threshold and its SQL.
+CROSS_TABLE_RULES = (
+    (
+        "High_Paid_Check",
+        1,
+        "SELECT * FROM {lines} WHERE paid * (SELECT count(paid) FROM {lines}) > 10 * (SELECT sum(paid) FROM {lines})",
+    ),
+    (
+        "Mixed_Status_Check",
+        1,
+        """SELECT * FROM {lines} WHERE claim_status IN ('DENIED', 'D')
+           AND claim_number IN (SELECT claim_number FROM {lines} WHERE claim_status IN ('PAID', 'P'))""",
+    ),
+    (
+        "First_Line_Check",
+        1,
+        """SELECT DISTINCT claim_number FROM {lines} line WHERE claim_number IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM {lines} other WHERE other.claim_number = line.claim_number AND other.line_number = 1)""",
+    ),
+    (
+        "Paid_NonMember_Check",
+        1,
+        """SELECT * FROM {lines} LEFT ANTI JOIN member_roster USING (health_plan, member_id)
+           WHERE to_amount(service_paid_amount) > 0""",
+    ),
+)
+
+
+def sql_rule(spark: SparkSession, source: str, name: str, threshold: float, query: str) -> QueryCheck:
+    """Make a check of SQL that reads one batch as ``{lines}``, and any table of ``source`` by its name."""
+    return QueryCheck(name=name, threshold=threshold, query=query, tables=tables_named_in(spark, source, query))
+
 
 def check_batches(spark: SparkSession, source: str, checks: Sequence[Check]) -> DataFrame:
     """Return counts and verdict for each batch and check."""
@@ -95,7 +127,18 @@ def custom_query_check(
 
     The default rule finds claims whose lines name more than one member.
     """
-    return _check_once(spark, source, QueryCheck(name="Custom_Query_Check", query=query, threshold=threshold))
+    return _check_once(spark, source, sql_rule(spark, source, "Custom_Query_Check", threshold, query))
+
+
+def cross_table_rule_checks(
+    spark: SparkSession, source: str, rules: Sequence[tuple[str, float, str]] = CROSS_TABLE_RULES
+) -> DataFrame:
+    """Check each batch with SQL rules that use subqueries and other tables, given as name, threshold and SQL.
+
+    Every read of ``{lines}`` sees one batch. The default rules find payments above ten times the batch's mean, denied
+    lines of paid claims, claims without a first line, and payments for people who are not on the plan's roster.
+    """
+    return check_batches(spark, source, [sql_rule(spark, source, *rule) for rule in rules])
 
 
 def expression_rule_check(

@@ -14,13 +14,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.functions.values import register_sql_functions
 from claimsieve.operators import checks
 from claimsieve.operators.checks import Check
 from claimsieve.operators.lookups import CodeList
 from claimsieve.operators.validation import validate
 from claimsieve.plans import standard
-from claimsieve.sources.inputs import open_table, read_claims
+from claimsieve.sources.inputs import open_table, read_claims, tables_named_in
 
 CLIENT_RULES = str(Path(__file__).parent / "rules" / "client_rules.toml")
 
@@ -56,7 +55,6 @@ def load_suite(spark: SparkSession, source: str, rule_file: str | None = None) -
         return Suite(standard.standard_tests(spark, source), standard.PROFILED_COLUMNS, standard.MODEL_NAME)
     settings = tomllib.loads(Path(rule_file).read_text(encoding="utf-8"), parse_float=Decimal)
     _refuse_unknown(settings, SETTINGS, "settings")
-    register_sql_functions(spark)
 
     tests = standard.standard_tests(spark, source) if settings.get("standard_tests", True) else []
     tests += [_build_check(spark, source, entry) for entry in settings.get("checks", [])]
@@ -82,6 +80,8 @@ def _build_check(spark: SparkSession, source: str, entry: Mapping[str, Any]) ->
     try:
         if "code_list" in fields:
             fields["code_list"] = _code_list(spark, source, fields["code_list"])
+        if kind is checks.QueryCheck:
+            fields["tables"] = tables_named_in(spark, source, fields.get("query", ""))
         return kind(**fields)
     except TypeError as error:
         raise ValueError(f"{entry.get('name')}: {error}") from error

@@ -6,6 +6,7 @@ directories, or ``catalog:<database>`` for tables and views of any format that t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,18 +76,33 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return reader.schema(schema).parquet(address)
 
 
-def read_claims(
+def tables_named_in(spark: SparkSession, source: str, sql: str) -> dict[str, DataFrame]:
+    """Open the tables of ``source`` that a user's SQL may mean."""
+    text = sql.lower()
+    names = {*re.findall(r"\b(?:from|join)\s+([a-z]\w*)", text), *(INPUT_TABLES.keys() & re.findall(r"\w+", text))}
+    return {
+        name: read_table(spark, source, name, True) if name in INPUT_TABLES else open_table(spark, source, name, [])
+        for name in sorted(names)
+        if has_table(spark, source, name)
+    }
+
+
+def read_staged(
     spark: SparkSession, source: str, health_plan: str | None = None, process_id: str | None = None
 ) -> DataFrame:
-    """Read the claim lines with their numbers, cut to a plan and a process where these are set and not empty.
-
-    Columns beyond the declared ones are kept, so that rules and profiles can use them.
-    """
+    """Read the claim lines with all their columns, cut to a plan and a process where these are set and not empty."""
     lines = read_table(spark, source, "claim_lines", keep_other_columns=True)
     for name, wanted in (("health_plan", health_plan), ("process_id", process_id)):
         if wanted:
             lines = lines.where(F.col(name) == wanted)
-    return with_numbers(lines)
+    return lines
+
+
+def read_claims(
+    spark: SparkSession, source: str, health_plan: str | None = None, process_id: str | None = None
+) -> DataFrame:
+    """Read the staged lines with their numbers. Rules and profiles can use columns beyond the declared ones, too."""
+    return with_numbers(read_staged(spark, source, health_plan, process_id))
 
 
 def stream_claims(spark: SparkSession, source: str) -> DataFrame:

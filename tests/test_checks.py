@@ -21,7 +21,6 @@ from claimsieve import (
     profile,
     validate,
 )
-from claimsieve.operators import batch_sql
 from claimsieve.plans import batch_checks
 from claimsieve.plans.standard import standard_tests
 from claimsieve.sources.inputs import read_claims
@@ -131,12 +130,10 @@ def test_sql_may_hold_braces_and_read_the_batch_twice(spark):
     assert errors(spark, QueryCheck(query=sql, **RULE), rows) == {"P1": 0, "P2": 1}
 
 
-def test_sql_that_needs_a_plan_per_batch_is_refused_for_too_many_batches_at_once(spark, monkeypatch):
-    monkeypatch.setattr(batch_sql, "MAX_SEPARATE_BATCHES", 1)
+def test_a_subquery_sees_whatever_the_keys_make_a_batch(spark):
     checks = [QueryCheck(query="SELECT * FROM {lines} WHERE paid > (SELECT min(paid) FROM {lines})", **RULE)]
     lines = claims(spark, [line(), line(service_paid_amount="90"), line(process_id="P2", service_paid_amount="1")])
-    with pytest.raises(ValueError, match="waves"):
-        validate(lines, checks)
+    assert dict(validate(lines, checks)["process_id", "error_count"].collect()) == {"P1": 1, "P2": 0}
     assert validate(lines, checks, spark.createDataFrame([("PlanA", "P1")], BATCH)).first().error_count == 1
     assert validate(lines, checks, keys=[]).first().error_count == 2
 
