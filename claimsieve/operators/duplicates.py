@@ -1,4 +1,4 @@
-"""Finding repeated keys cheaply, also where the key differs from plan to plan."""
+"""Finding repeated keys, also where the key differs from plan to plan."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.joins import join_lookup
-
 
 class DuplicateKey(NamedTuple):
     """The columns that make two lines of a plan the same. Without a plan, the key holds for all."""
@@ -24,16 +22,6 @@ class DuplicateKey(NamedTuple):
         return F.lit(True) if self.health_plan is None else F.col("health_plan") == self.health_plan
 
 
-def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the rows whose ``key`` occurs only once, as far as a digest of it shows.
-
-    Most keys are unique, and digests are far cheaper to count. Compare the remaining rows in full.
-    """
-    rows = rows.withColumn("_digest", F.xxhash64(*key))
-    repeated = rows.groupBy("_digest").count().where("count > 1").drop("count")
-    return join_lookup(rows, repeated, ["_digest"], "inner").drop("_digest")
-
-
 def key_columns(keys: Sequence[DuplicateKey]) -> list[str]:
     """Return every column that any of ``keys`` uses, once."""
     return list(dict.fromkeys(name for key in keys for name in key.columns))

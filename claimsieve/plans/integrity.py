@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators import gaps, graphs
 from claimsieve.operators.checks import DuplicateCheck
-from claimsieve.operators.duplicates import key_columns, maybe_repeated, under_keys
+from claimsieve.operators.duplicates import key_columns, under_keys
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.validation import validate
 from claimsieve.plans.standard import DUPLICATE_KEYS, PAID, REVERSED
@@ -112,10 +112,8 @@ def cross_batch_duplicates(spark: SparkSession, source: str) -> DataFrame:
     time.
     """
     lines = read_claims(spark, source).where("claim_number is not null")
-    per_batch = (
-        maybe_repeated(lines, RESEND_KEY)
-        .groupBy(*RESEND_KEY, "process_id")
-        .agg(F.count("*").alias("lines"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest"))
+    per_batch = lines.groupBy(*RESEND_KEY, "process_id").agg(
+        F.count("*").alias("lines"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest")
     )
     return (
         per_batch.groupBy(*RESEND_KEY)
@@ -137,9 +135,8 @@ def unmatched_reversals(spark: SparkSession, source: str) -> DataFrame:
     key = [*CLAIM_KEY, "line_number", "amount"]
     status, paid = F.col("claim_status"), F.col("paid")
     lines = read_claims(spark, source).where(status.isin(*PAID, *REVERSED))
-    # Most claims were never reversed, and their payments need not be counted.
     movements = (
-        join_lookup(lines, lines.where(status.isin(*REVERSED)), CLAIM_KEY, "left_semi")
+        lines.where("claim_number is not null")
         .where(F.col("line_number").isNotNull() & (F.signum(paid) == F.when(status.isin(*PAID), 1).otherwise(-1)))
         .select(*CLAIM_KEY, "line_number", F.abs(paid).alias("amount"), "record_id", (paid > 0).alias("is_payment"))
         .distinct()

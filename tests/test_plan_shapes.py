@@ -7,7 +7,7 @@ import pytest
 
 from claimsieve import profile, validate
 from claimsieve.operators import joins
-from claimsieve.plans import batch_checks, codes, estimates, loading, profiles, runs, standard
+from claimsieve.plans import batch_checks, codes, estimates, integrity, loading, profiles, runs, standard
 from claimsieve.sources.inputs import read_claims, read_table
 from claimsieve.sources.schemas import BATCH
 from tests.support import SOUND_CODES, add_file, arrow_table, bag, entry, line, settings
@@ -41,10 +41,17 @@ def test_all_standard_tests_take_three_scans(spark, odd_data, plan_of):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_worklist_too_large_to_broadcast_is_not_joined_to_the_lines(spark, odd_data, plan_of):
+def test_a_worklist_too_large_to_broadcast_filters_the_lines_before_and_in_the_shuffle(spark, odd_data, plan_of):
     lines, entries = read_claims(spark, odd_data), read_table(spark, odd_data, "worklist")
-    assert "Join" not in plan_of(validate(lines, [*standard.null_tests(), standard.gap_test()], entries))
-    assert "Join" not in plan_of(profile(lines, standard.PROFILED_COLUMNS, entries))
+    for rows in (validate(lines, standard.null_tests(), entries), profile(lines, standard.PROFILED_COLUMNS, entries)):
+        assert re.findall(r"(?m)^\(\d+\) (\w+Join)", plan_of(rows)) == ["BroadcastHashJoin", "SortMergeJoin"]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("job", [integrity.cross_batch_duplicates, integrity.unmatched_reversals])
+def test_checks_across_batches_take_one_scan_and_store_nothing(spark, odd_data, plan_of, job):
+    plan = plan_of(job(spark, odd_data))
+    assert len(claim_scans(plan)) == 1 and "scratch" not in plan
 
 
 def test_a_short_worklist_reaches_the_scan_as_filters(spark, odd_data, plan_of, monkeypatch):
@@ -82,7 +89,10 @@ def test_the_gap_test_sorts_nothing(spark, odd_data, plan_of):
 
 
 def test_a_users_sql_becomes_equi_joins(spark, odd_data, plan_of):
-    assert not re.search("Cartesian|NestedLoop", plan_of(batch_checks.custom_query_check(spark, odd_data)))
+    # One scan gives the totals and the list of batches; each read in the SQL takes one more at most.
+    for job, reads in ((batch_checks.custom_query_check, 1), (batch_checks.cross_table_rule_checks, 8)):
+        plan = plan_of(job(spark, odd_data))
+        assert not re.search("Cartesian|NestedLoop", plan) and 0 < len(claim_scans(plan)) <= 1 + reads
 
 
 def test_batch_filters_reach_the_scan(spark, odd_data, plan_of):
