@@ -24,17 +24,18 @@ TOPICS = {
     "Runs and logs": (
         runs.run_worklist,
         runs.run_single_batch,
+        runs.contain_rule_errors,
         runs.validate_active_batches,
         runs.profile_active_batches,
         runs.failure_detail_of_run,
         runs.summary_log_upsert,
         runs.failure_detail_upsert,
-        runs.append_runs,
         runs.run_log_append,
         runs.worklist_close,
         runs.worklist_queue,
         runs.requeue_batches,
         runs.failed_verdicts,
+        upkeep.publish_log_tables,
         upkeep.export_table,
         upkeep.compact_logs,
     ),
@@ -46,6 +47,7 @@ TOPICS = {
         batch_checks.missing_claim_lines_check,
         batch_checks.client_duplicate_check,
         batch_checks.custom_query_check,
+        batch_checks.cross_table_rule_checks,
         batch_checks.expression_rule_check,
         batch_checks.value_range_checks,
         batch_checks.member_lookup_check,

@@ -75,7 +75,8 @@ def _list_jobs() -> None:
 def _describe(job: Callable) -> None:
     print(inspect.getdoc(job), end="\n\n")
     for parameter in _parameters(job).values():
-        print(f"  {parameter.name}: {parameter.annotation} = {parameter.default!r}")
+        default = ", required" if parameter.default is parameter.empty else f" = {parameter.default!r}"
+        print(f"  {parameter.name}: {parameter.annotation}{default}")
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
@@ -91,6 +92,8 @@ def _arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
         if name not in accepted:
             raise ValueError(f"{job.__name__} takes {', '.join(accepted) or 'no parameters'}, not {name}")
         arguments[name] = _value(text, accepted[name].annotation.removesuffix(" | None"))
+    if missing := [name for name, own in accepted.items() if own.default is own.empty and name not in arguments]:
+        raise ValueError(f"{job.__name__} needs {', '.join(missing)}")
     return arguments
 
 

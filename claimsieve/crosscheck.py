@@ -6,11 +6,11 @@ written for clarity on small data, and expect the input tables as views under th
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
-_DEFINITIONS = _PACKAGE / "plans" / "sql" / "shared_definitions.sql"
+_DEFINITIONS = Path(__file__).parent / "plans" / "sql" / "shared_definitions.sql"
 
 
 def with_definitions(query: str) -> str:
@@ -20,6 +20,5 @@ def with_definitions(query: str) -> str:
 
 def expected_sql(job: Callable) -> str | None:
     """Return the SQL for what ``job`` gives with its default parameters, or ``None`` if its result is not exact."""
-    subpackage = job.__module__.split(".")[1]
-    path = _PACKAGE / subpackage / "sql" / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None

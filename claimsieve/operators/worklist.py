@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.ordering import with_position
+from claimsieve.operators.reshape import union_all
+from claimsieve.session import materialize_with_total
 from claimsieve.sources.schemas import BATCH_KEY
 
 WAITING, CLOSED = 1, 0
@@ -25,14 +27,40 @@ def with_batch_position(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, positions, BATCH_KEY, "inner")
 
 
-def closed_entries(worklist: DataFrame, batches: DataFrame) -> DataFrame:
-    """Return, as closed, every entry of ``batches`` that is not closed yet, whatever its flag."""
+def closed_entries(worklist: DataFrame) -> DataFrame:
+    """Return, as closed, every stored entry that is not closed yet, whatever its flag."""
     still_open = worklist.where(f"is_active is distinct from {CLOSED}")
-    return join_lookup(still_open, batches, BATCH_KEY, "left_semi").withColumn("is_active", F.lit(CLOSED))
+    return still_open.withColumns({"is_active": F.lit(CLOSED), "closes": F.col("closes") + 1})
 
 
 def new_entries(worklist: DataFrame, batches: DataFrame) -> DataFrame:
     """Return one waiting entry per batch, with ids above all those in ``worklist``."""
     highest = worklist.agg(F.max("entry_id")).first()[0] or 0
     numbered = with_position(batches.select(*BATCH_KEY), [], BATCH_KEY, "entry_id")
-    return numbered.withColumns({"entry_id": F.col("entry_id") + highest, "is_active": F.lit(WAITING)})
+    return numbered.selectExpr(f"entry_id + {highest} as entry_id", *BATCH_KEY, f"{WAITING} as is_active", "0 as closes")
+
+
+def as_taken_in(offered: DataFrame) -> DataFrame:
+    """Return a source's entries as they are first stored."""
+    return offered.selectExpr("*", "entry_id as source_id", "is_active as source_flag", "0 as closes")
+
+
+def source_changes(stored: DataFrame, offered: DataFrame) -> DataFrame | None:
+    """Return the ``offered`` entries that are new or whose flag has changed, ready to be stored, or ``None``.
+
+    A new entry whose id is in use, as after requeueing, gets one above all others.
+    """
+    origin = F.struct("source_id", *BATCH_KEY).alias("origin")
+    known = stored.select(origin, F.struct("entry_id", "source_flag", "closes").alias("known"))
+    matched = offered.select("*", origin).join(known, "origin", "left")
+    changed = matched.where("known is null or known.source_flag is distinct from source_flag")
+    changed, count = materialize_with_total(changed, F.count("*"))
+    if not count:
+        return None
+
+    reflagged = changed.where("known is not null").withColumns({n: F.col("known")[n] for n in ("entry_id", "closes")})
+    new = changed.where("known is null").join(stored.selectExpr("entry_id", "true as in_use"), "entry_id", "left")
+    highest = stored.select("entry_id").union(offered.select("entry_id")).agg(F.max("entry_id")).first()[0]
+    moved = with_position(new.where("in_use"), [], ["source_id"], "entry_id")
+    parts = reflagged, new.where("in_use is null"), moved.withColumn("entry_id", F.col("entry_id") + highest)
+    return union_all(part.select(*stored.columns) for part in parts)

@@ -142,6 +142,7 @@ def log_declared_rules(spark: SparkSession, source: str, output_dir: str | None
     logged = [no_rows(spark, SUMMARY_LOG).drop(*PROFILE_FIGURES.names)]
     for checks in _per_scan(declared_checks(spark, source)):
         runner = Runner(lines, logs, checks, model_name=DECLARED_MODEL_NAME)
-        logged.append(runner.log_summary(runner.validate(entries)))
-        runner.log_failing_lines(logged[-1])
+        findings = runner.check(entries, runner.log_summary)
+        runner.log_failing_lines(findings)
+        logged.append(findings.results)
     return union_all(logged)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsieve.functions.values import NUMBERS, with_numbers
-from claimsieve.operators.joins import join_lookup, prune
+from claimsieve.operators.joins import prune
 from claimsieve.operators.reshape import computed_once, stack, union_all
 from claimsieve.operators.validation import VERDICT_COLUMNS, failed_names, flag_lines, validate
 from claimsieve.operators.worklist import active_entries
 from claimsieve.plans.standard import line_tests, standard_tests
 from claimsieve.session import materialize, output_folder
 from claimsieve.sources.claim_files import ACCEPTED_LINES, REJECTED_LINES, latest_deliveries, parse_lines
-from claimsieve.sources.inputs import read_claims, read_table
+from claimsieve.sources.inputs import read_claims, read_staged, read_table
 from claimsieve.sources.schemas import BATCH_KEY, CLAIM_KEY, CLAIM_LINES, DELIVERED_FIELDS, INT, TEXT, layout, pick
 from claimsieve.sources.tables import StoredTable
 
@@ -31,13 +31,13 @@ START_OF_2025 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def staged_claims(
-    spark: SparkSession, source: str, health_plan: str | None = "TessmirNM", process_id: str | None = None
+    spark: SparkSession, source: str, health_plan: str | None = None, process_id: str | None = None
 ) -> DataFrame:
     """Return the stored claim lines of a plan, a process, or both. An unset or empty filter keeps everything.
 
     Values pass through as they are stored, and the filters reach the scan.
     """
-    return read_claims(spark, source, health_plan, process_id).drop(*NUMBERS.values())
+    return read_staged(spark, source, health_plan, process_id)
 
 
 def load_claim_files(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -110,11 +110,10 @@ def publish_clean_claims(spark: SparkSession, source: str, output_dir: str | Non
     lines = lines.withColumn("reasons", F.concat_ws(",", *failed_names(failing)))
     lines = lines.withColumn("reasons", computed_once(F.col("reasons")))
 
-    # Reading the lines twice costs less than storing them whole in between. Each is joined in one pass only.
+    # Reading the lines twice costs less than storing them whole in between.
     def publish(destination: str, schema: StructType, belongs: Column) -> DataFrame:
         table = StoredTable(spark, f"{folder}/{destination}", schema, BATCH_KEY)
-        rows = join_lookup(lines.where(belongs), batches, BATCH_KEY, "inner")
-        return table.replace(rows, keys=batches).withColumn("destination", F.lit(destination))
+        return table.replace(lines.where(belongs), keys=batches).withColumn("destination", F.lit(destination))
 
     clean = publish("clean", staged.schema, F.col("reasons") == "")
     quarantined = publish("quarantine", layout(staged.schema, reasons=TEXT), F.col("reasons") != "")
@@ -125,7 +124,8 @@ def publish_clean_claims(spark: SparkSession, source: str, output_dir: str | Non
 
 def current_lines_table(spark: SparkSession, output_dir: str | None = None) -> StoredTable:
     """Return the table that holds the latest version of each claim line."""
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/current_lines", CURRENT_LINES, CURRENT_LINE_KEY)
+    path = f"{output_folder(spark, output_dir)}/current_lines"
+    return StoredTable(spark, path, CURRENT_LINES, CURRENT_LINE_KEY, bucket_by=CLAIM_KEY)
 
 
 def merge_load(table: StoredTable, load: DataFrame) -> None:
@@ -138,7 +138,7 @@ def merge_load(table: StoredTable, load: DataFrame) -> None:
     )
     if table.exists():
         # A small load shuffles only the stored lines of its own claims.
-        stored = prune(table.read(), load, CLAIM_KEY).select(*CURRENT_LINE_KEY, version.alias("stored"))
+        stored = table.read_matching(load).select(*CURRENT_LINE_KEY, version.alias("stored"))
         newest = newest.join(stored, list(CURRENT_LINE_KEY), "left").where("stored is null or offered > stored")
     table.replace(newest.select(*CURRENT_LINE_KEY, "offered.*"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.verdicts import FAIL, SUCCESS
 from claimsieve.operators import worklist
-from claimsieve.operators.checks import Check
+from claimsieve.operators.checks import Check, LineCheck
+from claimsieve.operators.containment import is_rule_error, validate_containing_errors
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.profiling import profile
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import batch_outcomes, failing_lines, validate
 from claimsieve.plans.standard import MODEL_NAME, PROFILE_CATEGORY, PROFILE_PREFIX, PROFILED_COLUMNS
-from claimsieve.session import materialize_with_total
+from claimsieve.session import materialize, materialize_with_total
 from claimsieve.sources.inputs import no_rows
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY, INT, LONG, SUMMARY_LOG, TEXT, layout
 
 logger = logging.getLogger(__name__)
 
-RUN_LABEL = "run-"
-
 OUTCOME = layout(total_count=LONG, tests_run=INT, tests_failed=INT, profiling_status=TEXT, validation_status=TEXT)
 
 
@@ -36,11 +35,19 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
+class Findings(NamedTuple):
+    """Stored test results and, if any rule raised an error, the batch and ``test_name`` of each that did."""
+
+    results: DataFrame
+    errors: DataFrame | None = None
+
+
 class Run(NamedTuple):
-    """What a run found: each entry with its batch's outcome, and the rows written to the summary log."""
+    """What a run found: each entry with its batch's outcome, the rows written to the summary log, and the tests' part."""
 
     outcomes: DataFrame
     summary: DataFrame
+    findings: Findings
 
 
 @dataclass
@@ -50,6 +57,9 @@ class Runner:
     Every step can be repeated without harm, and entries are closed last. After a stop at any point,
     running the entries that are still active leaves the same tables as an uninterrupted run.
 
+    A rule that raises an error on a batch fails that batch's run and leaves its own older log rows there. All other
+    tests and batches go ahead. Any other failure, such as one to read or write, leaves the entries active.
+
     Wherever a method takes ``entries``, any rows with a ``health_plan`` and a ``process_id`` will do.
     """
 
@@ -63,6 +73,18 @@ class Runner:
         """Return the worklist entries that wait for a run."""
         return worklist.active_entries(self.logs.entries())
 
+    def pin_active_entries(self) -> tuple[DataFrame, int]:
+        """Take in the source's changes; return a stored copy of the entries that wait, and their number.
+
+        An entry's ``ticket`` stays the same until it is closed, by which a retry knows the run rows it has logged.
+        """
+        self.logs.follow_source()
+        stored = self.logs.worklist.read(with_private=True)
+        pinned, waiting = materialize_with_total(stored.where(worklist.IS_ACTIVE), F.count("*"))
+        # Filtered again, because Spark prunes the lines' partitions only by a join side that has a filter.
+        entries = pinned.where(worklist.IS_ACTIVE)
+        return entries.selectExpr("entry_id", *BATCH_KEY, "concat(entry_id, '/', closes) as ticket"), waiting
+
     def run_worklist(self, batches_per_wave: int | None = None) -> DataFrame:
         """Run every active entry and return its outcome.
 
@@ -71,13 +93,10 @@ class Runner:
         """
         if batches_per_wave is not None and batches_per_wave < 1:
             raise ValueError("a wave needs at least one batch")
-        # Stored, so that an entry which arrives during the run is not closed without having been checked.
-        pinned, waiting = materialize_with_total(self.logs.entries().where(worklist.IS_ACTIVE), F.count("*"))
-        # Filtered again, because Spark prunes the lines' partitions only by a join side that has a filter.
-        entries = worklist.active_entries(pinned)
+        entries, waiting = self.pin_active_entries()
         logger.info("%d worklist entries are waiting", waiting)
         if not waiting:
-            return no_rows(entries.sparkSession, layout(entries.schema, OUTCOME))
+            return no_rows(entries.sparkSession, layout(entries.drop("ticket").schema, OUTCOME))
         if batches_per_wave is None:
             return self.run(entries).outcomes
 
@@ -90,23 +109,29 @@ class Runner:
     def run(self, entries: DataFrame) -> Run:
         """Run the batches that ``entries`` name, log one run per entry, and close the batches."""
         started = utc_now()
-        # Planning the tests first refuses a missing column before anything is written.
-        results = self.validate(entries)
+        # The tests come first, so that one that names a missing column is refused before anything is logged.
+        findings = self.check(entries, self.log_summary)
         try:
             profiles, profiling_status = [self.log_summary(self.profile(entries))], SUCCESS
         except Exception:
-            logger.exception("Profiling failed; validation goes ahead")
+            logger.exception("Profiling failed; the run goes ahead")
             profiles, profiling_status = [], FAIL
-        results = self.log_summary(results)
-        self.log_failing_lines(results)
-
-        # The label changes only with a close, so a retry replaces run rows that were logged but not closed.
-        closes = sum(name.startswith(RUN_LABEL) for name in self.logs.worklist.labels())
-        label = f"{RUN_LABEL}{closes + 1}"
-        outcomes = self.log_runs(entries, results, profiling_status, started, label=label)
-        self.close(entries, label)
-        logger.info("Finished %s; its logs are in %s", label, self.logs.folder)
-        return Run(outcomes, union_all([results, *profiles]))
+        self.log_failing_lines(findings)
+        outcomes = self.log_runs(entries, findings, profiling_status, started)
+        self.close(entries)
+        logger.info("Finished the run; its logs are in %s", self.logs.folder)
+        return Run(outcomes, union_all([findings.results, *profiles]), findings)
+
+    def check(self, entries: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Findings:
+        """Run the checks on the batches of ``entries`` and ``store`` the results, setting aside rules that raise."""
+        try:
+            return Findings(store(self.validate(entries)))
+        except Exception as error:
+            if not is_rule_error(error):
+                raise
+            logger.warning("A rule raised an error: %s", str(error).strip().partition("\n")[0])
+        results, errors = validate_containing_errors(self.lines, self.checks, entries)
+        return Findings(store(results), errors)
 
     def validate(self, entries: DataFrame) -> DataFrame:
         """Plan the checks on the batches of ``entries``; nothing is written."""
@@ -123,38 +148,55 @@ class Runner:
         filled = rows.withColumns({"model_name": F.lit(self.model_name), **dict.fromkeys(unused, F.lit(None))})
         return self.logs.summary_log.replace(filled).drop(*unused)
 
-    def log_failing_lines(self, results: DataFrame) -> DataFrame:
-        """Replace the failure log's rows for these stored results, and return the new rows.
+    def log_failing_lines(self, findings: Findings) -> DataFrame:
+        """Replace the failure log's rows for these findings, and return the new rows.
 
-        Every test that ran loses its old rows, so one that now passes ends without any.
+        Every test that finished loses its old rows, so one that now passes ends without any.
         """
+        results, errors = findings
         model = F.lit(self.model_name)
         owners = [check.name for check in self.checks if check.owns_failure_detail]
         cleared = results.where(F.col("test_name").isin(owners)).withColumn("model_name", model)
-        rows = failing_lines(self.lines, self.checks, results).withColumn("model_name", model)
-        return self.logs.failure_detail.replace(rows, keys=cleared)
+        # A check that has raised gets a scan of its own, which holds only the batches that it failed.
+        raised = set() if errors is None else {row.test_name for row in errors.select("test_name").distinct().collect()}
+        groups = [[check] for check in self.checks if check.name in raised and isinstance(check, LineCheck)]
+        groups.append([check for check in self.checks if check.name not in raised])
+        rows = union_all(failing_lines(self.lines, group, results) for group in groups)
+        return self.logs.failure_detail.replace(rows.withColumn("model_name", model), keys=cleared)
 
     def log_runs(
         self,
         entries: DataFrame,
-        results: DataFrame,
+        findings: Findings,
         profiling_status: str,
         started: datetime,
         ended: datetime | None = None,
         label: str = "",
     ) -> DataFrame:
-        """Append one run per entry to the run log, ending now by default, and return the entries' outcomes."""
+        """Append one run per entry to the run log, ending now by default, and return the entries' outcomes.
+
+        A run is left out if an attempt that stopped before closing logged the same outcome under its ticket.
+        """
         # A batch to which no check applies has no results, and nothing that could fail.
         outcomes = (
-            join_lookup(entries, batch_outcomes(results), BATCH_KEY)
+            join_lookup(entries, batch_outcomes(findings.results), BATCH_KEY)
             .fillna({"tests_run": 0, "validation_status": SUCCESS})
             .withColumn("tests_failed", F.expr("nvl(array_size(failed_tests), 0)"))
             .withColumn("profiling_status", F.lit(profiling_status))
         )
-        times = {"run_start_time": F.lit(started), "run_end_time": F.lit(ended or utc_now())}
-        self.logs.run_log.append(outcomes.withColumns(times), label)
-        return outcomes.select(*entries.columns, *OUTCOME.names)
-
-    def close(self, entries: DataFrame, label: str = "") -> None:
-        """Close every worklist row of the batches of ``entries``."""
-        self.logs.worklist.replace(worklist.closed_entries(self.logs.entries(), entries), label=label)
+        if findings.errors is not None:
+            raised = findings.errors.select(*BATCH_KEY, F.lit(FAIL).alias("_raised")).distinct()
+            status = F.coalesce("_raised", "validation_status")
+            outcomes = join_lookup(outcomes, raised, BATCH_KEY).withColumn("validation_status", status)
+
+        runs = outcomes.withColumns({"run_start_time": F.lit(started), "run_end_time": F.lit(ended or utc_now())})
+        if "ticket" in entries.columns and self.logs.run_log.exists():
+            logged = self.logs.run_log.read_matching(entries, with_private=True)
+            runs = join_lookup(runs, logged, ["ticket", "profiling_status", "validation_status"], "left_anti")
+        self.logs.run_log.append(runs, label)
+        return outcomes.select(*entries.drop("ticket").columns, *OUTCOME.names)
+
+    def close(self, entries: DataFrame) -> None:
+        """Close every stored worklist row of the batches of ``entries``."""
+        table = self.logs.worklist
+        table.replace(worklist.closed_entries(table.read_matching(entries, with_private=True)))

@@ -7,7 +7,7 @@ that take a ``rule_file`` use its tests and profiled columns instead of the stan
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +17,21 @@ from claimsieve.operators import worklist
 from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.ordering import running_totals
 from claimsieve.operators.reshape import union_all
+from claimsieve.plans.batch_checks import sql_rule
 from claimsieve.plans.rule_files import load_suite
 from claimsieve.plans.runner import Runner, utc_now
 from claimsieve.plans.standard import PROFILED_COLUMNS, line_tests
-from claimsieve.session import materialize
+from claimsieve.session import materialize, output_folder
 from claimsieve.sources.inputs import read_claims, read_table
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY
 
-# The slot of the nightly run: its start and its end.
-NIGHTLY_SLOT = (datetime(2025, 7, 1, 2, 0, tzinfo=timezone.utc), datetime(2025, 7, 1, 2, 30, tzinfo=timezone.utc))
+# A strict rule, which refuses to pass over a line number that it cannot read.
+HIGH_LINE_NUMBERS = """
+    SELECT * FROM {lines}
+    WHERE CASE WHEN claim_line IS NOT NULL
+        THEN nvl(line_number, raise_error('unreadable line number ' || claim_line)) > 50 END
+"""
 
 
 def open_runner(
@@ -58,23 +63,54 @@ def run_worklist(
     return open_runner(spark, source, output_dir, rule_file).run_worklist(batches_per_wave)
 
 
+def contain_rule_errors(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    name: str = "High_LineNumber_Check",
+    query: str = HIGH_LINE_NUMBERS,
+    threshold: float = 0,
+) -> DataFrame:
+    """Run the worklist with one more SQL rule, and show per entry whether that rule passed, failed or raised an error.
+
+    Where it raises, the run fails and the rule logs nothing; all else is logged, and the entry is closed.
+    """
+    runner = open_runner(spark, source, output_dir)
+    runner.checks = [*runner.checks, sql_rule(spark, source, name, threshold, query)]
+    outcomes, _, (results, _) = runner.run(runner.pin_active_entries()[0])
+    own = results.where(F.col("test_name") == name)
+    own = own.select(*BATCH_KEY, "error_count", verdicts.over_threshold().alias("fails"))
+    return join_lookup(outcomes, own, BATCH_KEY).selectExpr(
+        "entry_id",
+        *BATCH_KEY,
+        f"case when fails then '{verdicts.FAIL}' when not fails then '{verdicts.PASS}' else 'ERROR' end as rule_status",
+        "error_count",
+        "tests_run as tests_logged",
+        "tests_failed - int(fails is true) as standard_failed",
+        "profiling_status",
+        "validation_status",
+    )
+
+
 def run_single_batch(
     spark: SparkSession,
     source: str,
     output_dir: str | None = None,
     rule_file: str | None = None,
-    health_plan: str = "OrvelaVT",
-    process_id: str = "PRC00000001",
+    *,
+    health_plan: str,
+    process_id: str,
 ) -> DataFrame:
     """Run one batch, queued or not, and return the summary rows that the run wrote.
 
-    The batch is profiled, validated, logged and closed like any of the worklist. The default is the
-    weekly catch-all feed.
+    The batch is profiled, validated, logged and closed like any of the worklist. Every call logs a run of its own.
     """
     if not health_plan or not process_id:
         raise ValueError("a batch needs both a health plan and a process")
     batch = spark.sql("SELECT ? AS health_plan, ? AS process_id", args=[health_plan, process_id])
-    return open_runner(spark, source, output_dir, rule_file, health_plan, process_id).run(batch).summary
+    runner = open_runner(spark, source, output_dir, rule_file, health_plan, process_id)
+    runner.logs.follow_source()
+    return runner.run(batch).summary
 
 
 def validate_active_batches(
@@ -85,9 +121,9 @@ def validate_active_batches(
     This is the validation half of a run: it logs no run and closes no entry.
     """
     runner = open_runner(spark, source, output_dir, rule_file)
-    results = runner.log_summary(runner.validate(runner.active_entries()))
-    runner.log_failing_lines(results)
-    return results
+    findings = runner.check(runner.active_entries(), runner.log_summary)
+    runner.log_failing_lines(findings)
+    return findings.results
 
 
 def profile_active_batches(
@@ -104,11 +140,11 @@ def profile_active_batches(
 def failure_detail_of_run(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the lines behind every line test that an active batch fails, for those who fix them.
 
-    The table starts empty rather than from the source's failure log, so it can be handed over as it is.
+    They go to ``handover/failure_detail``, which is kept apart from the failure log and holds none of its history.
     """
-    runner = Runner(read_claims(spark, source), Logs(spark, output_dir), line_tests(spark, source))
-    entries = worklist.active_entries(read_table(spark, source, "worklist"))
-    return runner.log_failing_lines(materialize(runner.validate(entries)))
+    folder = output_folder(spark, output_dir)
+    runner = Runner(read_claims(spark, source), Logs(spark, f"{folder}/handover"), line_tests(spark, source))
+    return runner.log_failing_lines(runner.check(Logs(spark, folder, source).entries().where(worklist.IS_ACTIVE)))
 
 
 def summary_log_upsert(
@@ -120,7 +156,7 @@ def summary_log_upsert(
     """
     runner = open_runner(spark, source, output_dir, rule_file)
     entries = runner.active_entries()
-    runner.log_summary(union_all([runner.validate(entries), runner.profile(entries)]))
+    runner.log_summary(union_all([runner.check(entries).results, runner.profile(entries)]))
     return runner.logs.summary_log.read()
 
 
@@ -132,11 +168,11 @@ def failure_detail_upsert(
     A test that now passes loses its old lines.
     """
     runner = open_runner(spark, source, output_dir, rule_file)
-    runner.log_failing_lines(materialize(runner.validate(runner.active_entries())))
+    runner.log_failing_lines(runner.check(runner.active_entries()))
     return runner.logs.failure_detail.read()
 
 
-def append_runs(
+def run_log_append(
     spark: SparkSession,
     source: str,
     output_dir: str | None = None,
@@ -150,21 +186,17 @@ def append_runs(
     started = started or utc_now()
     runner = open_runner(spark, source, output_dir)
     entries = runner.active_entries()
-    runner.log_runs(entries, materialize(runner.validate(entries)), verdicts.SUCCESS, started, ended)
+    runner.log_runs(entries, runner.check(entries), verdicts.SUCCESS, started, ended)
     return runner.logs.run_log.read()
 
 
-def run_log_append(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Append the active entries' outcomes to the run log under the nightly slot's times, and return the log."""
-    return append_runs(spark, source, output_dir, *NIGHTLY_SLOT)
-
-
 def worklist_close(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Close every entry of every active batch, whatever its flag, and return the whole worklist."""
     logs = Logs(spark, output_dir, source)
-    entries = logs.entries()
-    logs.worklist.replace(worklist.closed_entries(entries, worklist.active_entries(entries)))
-    return logs.entries()
+    logs.follow_source()
+    table = logs.worklist
+    table.replace(worklist.closed_entries(table.read_matching(worklist.active_entries(table.read()), with_private=True)))
+    return table.read()
 
 
 def worklist_queue(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -195,7 +227,8 @@ def requeue_batches(spark: SparkSession, source: str, output_dir: str | None = N
     Batches that already wait are left alone, so a second call adds nothing.
     """
     logs = Logs(spark, output_dir, source)
-    lines, entries = read_claims(spark, source), logs.entries()
+    logs.follow_source()
+    lines, entries = read_claims(spark, source), logs.worklist.read()
     loads = lines.groupBy(*BATCH_KEY).agg(F.count("*").alias("lines"), F.max("loaded_at").alias("last_loaded_at"))
     due = materialize(
         union_all([loads, logs.run_log.read(), worklist.active_entries(entries)])

@@ -32,7 +32,7 @@ active_entries AS (
     WHERE is_active = 1 AND health_plan IS NOT NULL AND process_id IS NOT NULL
 ),
 active_batches AS (SELECT DISTINCT health_plan, process_id FROM active_entries),
--- Every batch that has lines, waits in the worklist, or is the single-batch job's default.
+-- Every batch that has lines, waits in the worklist, or is the weekly feed of the examples.
 known_batches AS (
     SELECT health_plan, process_id, coalesce(total_count, 0) AS total_count
     FROM (

@@ -7,6 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.tables import StoredTable
 
+LOG_DATABASE = "claim_logs"
+
+ROWS_PER_BATCH = """
+    SELECT health_plan, process_id,
+        count_if(log = 'summary') AS summary_rows, count_if(log = 'summary' AND status = 'FAIL') AS failed_results,
+        count_if(log = 'detail') AS detail_rows,
+        count_if(log = 'run') AS run_rows, count_if(log = 'run' AND status = 'FAIL') AS failed_runs
+    FROM (
+        SELECT health_plan, process_id, 'summary' AS log, result_status AS status FROM {database}.summary_log
+        UNION ALL SELECT health_plan, process_id, 'detail', NULL FROM {database}.failure_detail
+        UNION ALL SELECT health_plan, process_id, 'run', validation_status FROM {database}.run_log
+    )
+    GROUP BY health_plan, process_id
+"""
+
+
+def publish_log_tables(
+    spark: SparkSession, source: str, output_dir: str | None = None, database: str = LOG_DATABASE
+) -> DataFrame:
+    """Publish the summary, failure and run logs as views that any SQL tool can query, and count their rows by batch.
+
+    Once is enough: from then on, every job that writes to ``output_dir`` refreshes the views.
+    """
+    Logs(spark, output_dir, source).publish(database)
+    return count_published_rows(spark, database)
+
+
+def count_published_rows(spark: SparkSession, database: str = LOG_DATABASE) -> DataFrame:
+    """Count each batch's rows and failures in the published logs, with nothing but SQL on their names."""
+    return spark.sql(ROWS_PER_BATCH.format(database=database))
+
 
 def export_table(
     spark: SparkSession, source: str, output_dir: str | None = None, name: str = "summary_log"
@@ -23,13 +54,13 @@ def export_table(
 
 
 def compact_logs(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the tables whose rows get replaced, and list the folders that are then safe to remove.
+    """Rewrite the buckets that are spread over several folders, and list the folders that are then safe to remove.
 
     Run it between runs. It removes nothing itself, since a report may still be reading the old folders.
     """
     logs = Logs(spark, output_dir, source)
     unused = []
-    for table in (logs.worklist, logs.summary_log, logs.failure_detail):
+    for table in (getattr(logs, name) for name in Logs.TABLES):
         table.compact()
         unused += table.unused_folders()
     return spark.createDataFrame([(folder,) for folder in unused], "unused_folder string")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,12 +25,17 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Many rules in one scan can generate a method too long for the JVM to compile; have Spark split such code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+STREAM_DEFAULTS = {
     # Streams that remember every key they have seen outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The folders that `materialize` has made within the innermost `releasing_scratch`.
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that suits the jobs. The SQL defaults yield to ``settings`` and to those of the cluster."""
@@ -42,6 +49,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of ``defaults`` that the session has not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -75,6 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
+    _SCRATCH.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -84,3 +105,16 @@ def materialize_with_total(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("total")))
     return stored, observation.get.get("total") or 0
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` made inside. Nothing may read them afterwards."""
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

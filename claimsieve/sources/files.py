@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,7 +32,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` in a form that means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear with all its content at once, unless it exists. Tell whether it was made."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not file_system.exists(location) and file_system.rename(draft, location)

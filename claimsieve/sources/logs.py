@@ -6,24 +6,25 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
+from claimsieve.operators import worklist
+from claimsieve.operators.joins import join_lookup
 from claimsieve.session import output_folder
 from claimsieve.sources.inputs import has_table, read_table
-from claimsieve.sources.schemas import BATCH_KEY, INPUT_TABLES, LOG_KEY
+from claimsieve.sources.schemas import BATCH_KEY, INPUT_TABLES, INT, LOG_KEY, LONG, TEXT, layout
 from claimsieve.sources.tables import StoredTable
 
-# The source may later hand out an id that requeueing has used here, so the id alone is not enough.
-ENTRY_KEY = ("entry_id", *BATCH_KEY)
-
 
 class Logs:
-    """The worklist and logs stored under ``output_dir``.
+    """The worklist and logs stored under ``output_dir``, each bucketed by batch.
 
     A table that has not been written there yet starts from its namesake in ``source``, which is never
     changed, or empty if there is none.
     """
 
-    TABLES = ("worklist", "summary_log", "failure_detail", "run_log")
+    LOGS = ("summary_log", "failure_detail", "run_log")
+    TABLES = ("worklist", *LOGS)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, source: str | None = None):
         self.spark = spark
@@ -32,8 +33,14 @@ class Logs:
 
     @cached_property
     def worklist(self) -> StoredTable:
-        """The batches to check, in queue order."""
-        return self._table("worklist", ENTRY_KEY)
+        """The batches to check, in queue order.
+
+        An entry remembers its id and last flag in the source, if it came from there, and how often it was closed.
+        """
+        table = self._table("worklist", ["entry_id", *BATCH_KEY], source_id=LONG, source_flag=INT, closes=INT)
+        if table.seed is not None:
+            table.seed = worklist.as_taken_in(table.seed)
+        return table
 
     @cached_property
     def summary_log(self) -> StoredTable:
@@ -47,18 +54,34 @@ class Logs:
 
     @cached_property
     def run_log(self) -> StoredTable:
-        """One row for every time a batch was run."""
-        return self._table("run_log")
+        """One row for every time a batch was run. Rows are only ever added."""
+        return self._table("run_log", ticket=TEXT)
 
     def entries(self) -> DataFrame:
-        """Return the stored worklist, plus the entries that the source has gained since it was copied."""
-        stored, offered = self.worklist.read(), self.worklist.seed
-        if offered is None or not self.worklist.exists():
+        """Return the worklist as the next run will find it, with the source's new entries and changed flags."""
+        stored, changes = self.worklist.read(), self._source_changes()
+        if changes is None:
             return stored
-        known = [offered[name].eqNullSafe(stored[name]) for name in ENTRY_KEY]
-        return stored.unionByName(offered.join(stored, known, "left_anti"))
+        return join_lookup(stored, changes, ["entry_id"], "left_anti").unionByName(changes.select(*stored.columns))
+
+    def follow_source(self) -> None:
+        """Store the entries that the source has gained, and the flags that were changed there since it was last read."""
+        changes = self._source_changes()
+        if changes is not None:
+            self.worklist.replace(changes)
+
+    def publish(self, database: str) -> None:
+        """Keep the three logs as views in ``database``. Every later write refreshes them, whichever job makes it."""
+        for name in self.LOGS:
+            getattr(self, name).publish(f"{database}.{name}")
+
+    def _source_changes(self) -> DataFrame | None:
+        if self.worklist.seed is None or not self.worklist.exists():
+            return None
+        return worklist.source_changes(self.worklist.read(with_private=True), self.worklist.seed)
 
-    def _table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def _table(self, name: str, key: Sequence[str] = (), **private: DataType) -> StoredTable:
         seeded = self.source is not None and has_table(self.spark, self.source, name)
         seed = read_table(self.spark, self.source, name) if seeded else None
-        return StoredTable(self.spark, f"{self.folder}/{name}", INPUT_TABLES[name], key, seed)
+        schema = layout(INPUT_TABLES[name], **private)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, seed, BATCH_KEY, list(private))

@@ -4,46 +4,73 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from claimsieve.operators.joins import join_lookup
+from claimsieve.operators.joins import join_lookup, prune
 from claimsieve.operators.reshape import union_all
 from claimsieve.sources import files
 from claimsieve.sources.inputs import no_rows
 from claimsieve.sources.schemas import INT, layout
 
-SNAPSHOT, APPEND, REPLACE = "snapshot", "append", "replace"
+# Session setting: how many buckets a new table gets.
+BUCKETS = "spark.claimsieve.table.buckets"
+DEFAULT_BUCKETS = 64
 
-SEED_VERSION = 0
+# A bucket that lies in this many folders is rewritten into one before the next write.
+MAX_FOLDERS_PER_BUCKET = 32
+
+# Retries follow closely on what they repeat, so only the latest labels are remembered.
+REMEMBERED_LABELS = 100
 
-# Readers resolve replacements with a join; after this many, the next writer folds them into a snapshot.
-MAX_PENDING_REPLACEMENTS = 100
+SEED_VERSION = 0
 
 
-class Commit(NamedTuple):
-    """One finished write. Its fields, joined by dots, name its marker file."""
+class Part(NamedTuple):
+    """A folder of rows, the buckets for which it counts, and whether it replaces rows of earlier ones."""
 
-    version: int
-    kind: str
     folder: str
+    buckets: list[int]
+    replaces: bool = False
     label: str = ""
 
 
+@dataclass(frozen=True)
+class Version:
+    """All that a reader needs to know of a table. In a rewritten bucket, rows below its version floor are stale."""
+
+    number: int
+    definition: dict
+    buckets: int
+    parts: list[Part] = field(default_factory=list)
+    floors: dict[str, int] = field(default_factory=dict)
+    labels: list[str] = field(default_factory=list)
+    view: str | None = None
+
+    def is_live(self) -> str:
+        """Return SQL that tells whether a stored row is above its bucket's floor."""
+        floors = ", ".join(f"{bucket}, {floor}" for bucket, floor in self.floors.items())
+        return f"_version >= nvl(map({floors})[_bucket], 0)" if floors else "true"
+
+
 class StoredTable:
-    """A table whose every write is all or nothing and costs only as much as the rows it brings.
+    """A table whose every write is all or nothing and costs about as much as the rows it brings.
 
-    A write puts its rows in a new folder under ``data/`` and then creates an empty marker under
-    ``commits/``. Readers follow the markers and keep each key's latest rows, so a write that stops halfway
-    changes nothing, and a DataFrame from :meth:`read` keeps showing the table as it was. No file is ever
-    changed or deleted.
+    A write puts its rows in a new folder under ``data/``, and then lists the folders that count in a new file under
+    ``versions/``. Readers take the latest list and keep each key's latest rows, so a write that stops halfway changes
+    nothing, and a DataFrame from :meth:`read` keeps showing the table as it was. No file is ever changed or deleted.
 
-    ``key`` names the columns that :meth:`replace` matches on; nulls are equal. ``seed`` holds the rows that
-    a new table starts with, which its first write copies. A table takes one writer at a time.
+    ``key`` names the columns that :meth:`replace` matches on; nulls are equal. Rows fall into buckets by a hash of
+    ``bucket_by``, which is the key or a part of it, and buckets are read and compacted on their own. ``private``
+    columns are bookkeeping that readers see only on request. ``seed`` holds the rows that a new table starts with,
+    which its first write copies. A table takes one writer at a time.
     """
 
     def __init__(
@@ -53,117 +80,206 @@ class StoredTable:
         schema: StructType,
         key: Sequence[str] = (),
         seed: DataFrame | None = None,
+        bucket_by: Sequence[str] | None = None,
+        private: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.key = tuple(key)
+        self.key = list(key)
         self.seed = seed
+        self.bucket_by = list(key if bucket_by is None else bucket_by)
+        self.private = list(private)
+        if key and not set(self.bucket_by) <= set(key):
+            raise ValueError("all rows of a key must fall into one bucket")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
-        """Return the table at ``path``, with the schema and key of its latest write."""
-        commits = cls(spark, path, StructType())._commits()
-        if not commits:
+        """Return the table at ``path``, as its latest write defined it."""
+        version = cls(spark, path, StructType())._latest()
+        if not version.number:
             raise ValueError(f"there is no table at {path}")
-        latest = spark.read.parquet(f"{path}/data/{commits[-1].folder}")
-        key = json.loads(latest.schema["_version"].metadata["key"])
-        return cls(spark, path, latest.drop("_version", "_removed").schema, key)
+        return cls(spark, path, **version.definition | {"schema": StructType.fromJson(version.definition["schema"])})
 
     def exists(self) -> bool:
         """Tell whether the table has ever been written."""
-        return bool(self._commits())
+        return files.exists(self.spark, self._version_file(1))
 
-    def read(self) -> DataFrame:
+    def read(self, with_private: bool = False) -> DataFrame:
         """Return the rows that the table holds now."""
-        commits = self._live_commits()
-        if not commits:
-            return no_rows(self.spark, self.schema) if self.seed is None else self.seed.select(*self.schema.names)
-        rows = self._scan(commits).where("NOT _removed")
-        if retried := _retried_appends(commits):
-            rows = rows.where(~F.col("_version").isin(retried))
-        if replacements := [commit for commit in commits if commit.kind == REPLACE]:
-            key = F.struct(*self.key).alias("_key")
-            replacing = self._scan(replacements).where(f"_version > {SEED_VERSION}")
-            latest = replacing.groupBy(key).agg(F.max("_version").alias("_replaced_in"))
-            rows = join_lookup(rows.select("*", key), latest, ["_key"])
-            rows = rows.where("_replaced_in is null or _version >= _replaced_in")
-        return rows.select(*self.schema.names)
+        rows = self._current_rows(self._latest())
+        return rows if with_private else rows.drop(*self.private)
+
+    def read_matching(self, wanted: DataFrame, with_private: bool = False) -> DataFrame:
+        """Return the rows that equal one of ``wanted`` in the ``bucket_by`` columns, reading only their buckets."""
+        version, buckets = self._latest(), None
+        if version.parts:
+            buckets = {row[0] for row in wanted.select(self._bucket(version)).distinct().collect()}
+        rows = prune(self._current_rows(version, buckets), wanted, self.bucket_by)
+        return rows if with_private else rows.drop(*self.private)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored.
 
-        An append that repeats a ``label`` takes the place of the earlier one, which makes retries safe.
+        An append that repeats the ``label`` of the one before takes its place, which makes retries safe.
         """
-        return self._write(APPEND, rows, label=label)
+        return self._write(rows, label=label)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, label: str = "") -> DataFrame:
         """Remove all rows whose key occurs in ``rows`` or ``keys``, add ``rows``, and return them as stored."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to replace by")
-        commits = self._live_commits()
-        if not commits and self.seed is None:
-            return self._write(SNAPSHOT, rows, label=label)
-        if sum(commit.kind == REPLACE for commit in commits) >= MAX_PENDING_REPLACEMENTS:
-            self.compact()
-        return self._write(REPLACE, rows, keys, label)
+        return self._write(rows, True, keys, label)
 
-    def compact(self) -> DataFrame:
-        """Rewrite the current rows into one folder that is read without a join, and return them.
+    def compact(self) -> None:
+        """Rewrite every bucket that is spread over several folders or has replaced rows."""
+        version = self._latest()
+        replaced = {bucket for part in version.parts if part.replaces for bucket in part.buckets}
+        self._rewrite(version, replaced | _buckets_in(version.parts, 2))
 
-        Earlier appends can no longer be retried under their label afterwards.
-        """
-        return self._write(SNAPSHOT, self.read())
+    def publish(self, view: str) -> None:
+        """Keep the catalog view ``view``, named as ``database.name``, showing the current rows after every write."""
+        if not self.exists():
+            self.append(no_rows(self.spark, self.schema))
+        self._commit(self._latest(), view=view)
 
     def labels(self) -> set[str]:
-        """Return the labels of all finished writes."""
-        return {commit.label for commit in self._commits() if commit.label}
+        """Return the labels of the latest finished writes."""
+        return set(self._latest().labels)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that new readers do not need. Call it while nothing writes to the table."""
-        used = {commit.folder for commit in self._live_commits()}
+        used = {part.folder.partition("/")[0] for part in self._latest().parts}
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
-    def _commits(self) -> list[Commit]:
-        markers = (name.split(".", 3) for name in files.list_names(self.spark, f"{self.path}/commits"))
-        return [Commit(int(version), *others) for version, *others in markers]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        last_snapshot = max((index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[last_snapshot:]
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _latest(self) -> Version:
+        """Read the latest version. They are numbered without gaps, so a binary search finds it without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if number:
+            stored = json.loads(files.read_text(self.spark, self._version_file(number)))
+            return Version(**stored | {"parts": [Part(*part) for part in stored["parts"]]})
+        if files.exists(self.spark, f"{self.path}/commits"):
+            raise ValueError(f"{self.path} has no buckets; export it with the release that wrote it, and start from that")
+        return Version(SEED_VERSION, {}, int(self.spark.conf.get(BUCKETS, str(DEFAULT_BUCKETS))))
+
+    def _commit(self, before: Version, **changes: object) -> Version:
+        definition = {name: getattr(self, name) for name in ("key", "bucket_by", "private")}
+        definition["schema"] = self.schema.jsonValue()
+        version = replace(before, number=before.number + 1, definition=definition, **changes)
+        if not files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version))):
+            raise RuntimeError(f"another writer changed {self.path}; this write was left out")
+        if version.view:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {version.view.rpartition('.')[0] or 'default'}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {version.view} AS {self._current_rows_sql(version)}")
+        return version
+
+    def _bucket(self, version: Version) -> Column:
+        if not self.bucket_by:
+            # Successive appends share a bucket, so each row is compacted once at most.
+            return F.lit(version.number // (MAX_FOLDERS_PER_BUCKET + 1))
+        if version.definition.get("bucket_by", self.bucket_by) != self.bucket_by:
+            raise ValueError(f"{self.path} is bucketed by {version.definition['bucket_by']}")
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*typed), version.buckets).cast("int")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = layout(self.schema, _version=INT, _removed=BooleanType(), _bucket=INT)
+        if not folders:
+            return no_rows(self.spark, stored)
+        return self.spark.read.schema(stored).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+
+    def _current_rows(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
+        if not version.number and self.seed is not None:
+            return self._stamped(self.seed, SEED_VERSION).select(*self.schema.names)
+        parts, live = version.parts, F.expr(version.is_live())
+        if buckets is not None:
+            parts = [part for part in parts if not set(part.buckets).isdisjoint(buckets)]
+            live &= F.expr(f"_bucket in ({', '.join(map(str, buckets)) or 'null'})")
+        rows = self._scan([part.folder for part in parts]).where(live).where("NOT _removed")
+        if replacing := [part.folder for part in parts if part.replaces]:
+            key = F.struct(*self.key).alias("_key")
+            replacements = self._scan(replacing).where(live).where(f"_version > {SEED_VERSION}")
+            latest = replacements.groupBy(key).agg(F.max("_version").alias("_replaced_in"))
+            rows = join_lookup(rows.select("*", key), latest, ["_key"]).where("_version >= nvl(_replaced_in, 0)")
+        return rows.select(*self.schema.names)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = layout(self.schema, _version=INT, _removed=BooleanType())
-        return self.spark.read.schema(stored).parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
+    def _current_rows_sql(self, version: Version) -> str:
+        """State :meth:`read` as SQL on the folders, for readers without this library."""
+        public = [column for column in self.schema if column.name not in self.private]
+        if not version.parts:
+            nulls = (f"cast(null as {column.dataType.simpleString()}) AS `{column.name}`" for column in public)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+
+        def scan(parts: Sequence[Part]) -> str:
+            folders = f"{files.qualified(self.spark, self.path)}/data/{{{','.join(part.folder for part in parts)}}}"
+            return f"(SELECT * FROM parquet.`{folders}` WHERE {version.is_live()})"
+
+        rows = f"SELECT {', '.join(f'`{column.name}`' for column in public)} FROM {scan(version.parts)}"
+        if not (replacing := [part for part in version.parts if part.replaces]):
+            return f"{rows} WHERE NOT _removed"
+        key = f"struct({', '.join(f'`{name}`' for name in self.key)})"
+        return f"""{rows} LEFT JOIN (
+            SELECT {key} AS _key, max(_version) AS _replaced_in FROM {scan(replacing)}
+            WHERE _version > {SEED_VERSION} GROUP BY ALL
+        ) ON {key} = _key WHERE NOT _removed AND _version >= nvl(_replaced_in, 0)"""
 
     def _stamped(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
-        names = self.key if removed else self.schema.names
-        typed = (f"cast(`{name}` as {self.schema[name].dataType.simpleString()}) as `{name}`" for name in names)
+        absent = set(self.schema.names) - set(self.key) if removed else set(self.private) - set(rows.columns)
+        values = {name: "null" if name in absent else f"`{name}`" for name in self.schema.names}
+        typed = (f"cast({values[own.name]} as {own.dataType.simpleString()}) as `{own.name}`" for own in self.schema)
         return rows.selectExpr(*typed, f"{version} as _version", f"{removed} as _removed")
 
-    def _write(self, kind: str, rows: DataFrame, removed_keys: DataFrame | None = None, label: str = "") -> DataFrame:
-        before = self._commits()
-        commit = Commit((before[-1].version if before else SEED_VERSION) + 1, kind, uuid.uuid4().hex, label)
-        parts = [self._stamped(rows, commit.version)]
-        if removed_keys is not None:
-            parts.append(self._stamped(removed_keys, commit.version, removed=True))
-        if self.seed is not None and not before and kind != SNAPSHOT:
-            parts.append(self._stamped(self.seed, SEED_VERSION))
-        stored = union_all(parts).withMetadata("_version", {"key": json.dumps(self.key)})
-        stored.write.parquet(f"{self.path}/data/{commit.folder}")
-
-        if self._commits() != before:
-            raise RuntimeError(f"another writer changed {self.path}; this write was left out")
-        marker = ".".join(filter(None, (f"{commit.version:010d}", kind, commit.folder, label)))
-        files.create_marker(self.spark, f"{self.path}/commits/{marker}")
-        written = self._scan([commit]).where(f"_version = {commit.version} AND NOT _removed")
-        return written.drop("_version", "_removed")
-
-
-def _retried_appends(commits: Sequence[Commit]) -> list[int]:
-    """Return the versions of the appends whose label a later one repeats."""
-    appends = [commit for commit in commits if commit.kind == APPEND and commit.label]
-    latest = {commit.label: commit.version for commit in appends}
-    return [commit.version for commit in appends if commit.version != latest[commit.label]]
+    def _write(
+        self, rows: DataFrame, replaces: bool = False, removed_keys: DataFrame | None = None, label: str = ""
+    ) -> DataFrame:
+        before = self._latest()
+        if label not in before.labels:
+            before = self._rewrite(before, _buckets_in(before.parts, MAX_FOLDERS_PER_BUCKET))
+        seeds = [self._stamped(self.seed, SEED_VERSION)] if self.seed is not None and not before.number else []
+        part = Part(uuid.uuid4().hex, [], replaces and bool(seeds or before.parts), "" if replaces else label)
+        stamped = [self._stamped(rows, before.number + 1), *seeds]
+        if part.replaces and removed_keys is not None:
+            stamped.append(self._stamped(removed_keys, before.number + 1, removed=True))
+
+        # In bucket order, Parquet's statistics let a reader skip the other buckets of a large write.
+        ordered = union_all(stamped).withColumn("_bucket", self._bucket(before)).sortWithinPartitions("_bucket")
+        touched = Observation()
+        ordered.observe(touched, F.collect_set("_bucket").alias("buckets")).write.parquet(f"{self.path}/data/{part.folder}")
+        part = part._replace(buckets=sorted(touched.get.get("buckets") or []))
+        parts = [other for other in before.parts if not part.label or other.label != part.label]
+        labels = [*before.labels, label][-REMEMBERED_LABELS:] if label else before.labels
+        self._commit(before, parts=[*parts, part] if part.buckets else parts, labels=labels)
+        written = self._scan([part.folder]).where(f"_version > {SEED_VERSION} AND NOT _removed")
+        return written.drop("_version", "_removed", "_bucket", *self.private)
+
+    def _rewrite(self, before: Version, buckets: set[int]) -> Version:
+        """Put the current rows of each of ``buckets`` into a folder of its own."""
+        if not buckets:
+            return before
+        folder, number = uuid.uuid4().hex, before.number + 1
+        bucket = self._bucket(before) if self.bucket_by else F.lit(min(buckets))
+        rows = self._stamped(self._current_rows(before, buckets), number).withColumns({"_bucket": bucket, "of": bucket})
+        rows.hint("rebalance", "of").write.partitionBy("of").parquet(f"{self.path}/data/{folder}")
+
+        names = [name for name in files.list_names(self.spark, f"{self.path}/data/{folder}") if name.startswith("of=")]
+        parts = [part._replace(buckets=sorted(set(part.buckets) - buckets)) for part in before.parts]
+        parts += [Part(f"{folder}/{name}", [int(name.removeprefix("of="))]) for name in names]
+        # Without hashing, a folder holds a single bucket and is dropped whole.
+        floors = before.floors | {str(bucket): number for bucket in buckets if self.bucket_by}
+        return self._commit(before, parts=[part for part in parts if part.buckets], floors=floors)
+
+
+def _buckets_in(parts: Sequence[Part], folders: int) -> set[int]:
+    """Return the buckets that lie in at least this many folders."""
+    return {bucket for bucket, count in Counter(b for part in parts for b in part.buckets).items() if count >= folders}

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import batch_outcomes
 from claimsieve.operators.worklist import active_entries
@@ -89,7 +88,7 @@ def stream_batch_deliveries(
                 F.count("*").alias("line_count"),
             )
         )
-        stored = join_lookup(table.read(), slots, BATCH_KEY, "left_semi")
+        stored = table.read_matching(slots)
         table.replace(_merge_stretches(union_all([slots, stored]), pause), label=label)
 
     # Spark does not prune the columns that a micro-batch function leaves unused.
@@ -132,8 +131,7 @@ def stream_worklist(
         # Read anew each time, to see the lines, codes and rules that came since the stream began.
         suite = load_suite(spark, source, rule_file)
         runner = Runner(read_claims(spark, source), logs, suite.checks, model_name=suite.model_name)
-        results = runner.log_summary(runner.validate(entries))
-        runner.log_runs(entries, results, NOT_PROFILED, started, label=label)
+        runner.log_runs(entries, runner.check(entries, runner.log_summary), NOT_PROFILED, started, label=label)
 
     arrivals = active_entries(stream_table(spark, source, "worklist"))
     run_stream(arrivals, f"{logs.folder}/checkpoint", run, poll_interval)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimsieve.functions.verdicts import logged_verdict
 from claimsieve.operators import gaps
 from claimsieve.operators.duplicates import key_columns, under_keys
-from claimsieve.operators.joins import join_lookup, prune
 from claimsieve.operators.reshape import union_all
 from claimsieve.operators.validation import VERDICT_COLUMNS
 from claimsieve.plans.standard import DUPLICATE_KEYS
@@ -33,7 +32,7 @@ def stream_duplicate_check(
     The state is one count per key, so two copies are matched however far apart they arrive.
     """
     folder = f"{output_folder(spark, output_dir)}/duplicate_check"
-    duplicated = StoredTable(spark, f"{folder}/keys", DUPLICATED_KEYS, DUPLICATE_KEY)
+    duplicated = StoredTable(spark, f"{folder}/keys", DUPLICATED_KEYS, DUPLICATE_KEY, bucket_by=BATCH_KEY)
     verdicts = StoredTable(spark, f"{folder}/verdicts", DUPLICATE_VERDICTS, BATCH_KEY)
     counts = (
         under_keys(stream_claims(spark, source), DUPLICATE_KEYS)
@@ -46,7 +45,7 @@ def stream_duplicate_check(
         changes = materialize(changes)
         duplicated.replace(changes.where("not is_total"))
         totals = changes.where("is_total").selectExpr(*BATCH_KEY, "line_count as total_count")
-        errors = prune(duplicated.read(), totals, BATCH_KEY).groupBy(*BATCH_KEY).agg(F.count("*").alias("error_count"))
+        errors = duplicated.read_matching(totals).groupBy(*BATCH_KEY).agg(F.count("*").alias("error_count"))
         figures = totals.join(errors, list(BATCH_KEY), "left").fillna(0, ["error_count"])
         verdicts.replace(figures.withColumns(logged_verdict(threshold=0)))
 
@@ -65,7 +64,7 @@ def stream_open_gaps(
     folder = f"{output_folder(spark, output_dir)}/open_gaps"
     lines = stream_claims(spark, source).where("claim_number is not null")
     masks = gaps.number_masks(lines, CLAIM_KEY)
-    far_blocks = StoredTable(spark, f"{folder}/far_blocks", masks.schema, [*CLAIM_KEY, "block"])
+    far_blocks = StoredTable(spark, f"{folder}/far_blocks", masks.schema, [*CLAIM_KEY, "block"], bucket_by=CLAIM_KEY)
     open_gaps = StoredTable(spark, f"{folder}/claims", OPEN_GAPS, CLAIM_KEY)
 
     def update(changes: DataFrame, _label: str) -> None:
@@ -73,8 +72,8 @@ def stream_open_gaps(
         home = changes.where(F.col("block") == gaps.HOME_BLOCK)
         far_blocks.replace(changes.where(F.col("block") != gaps.HOME_BLOCK))
         touched = home.select(*CLAIM_KEY)
-        blocks = union_all([home, join_lookup(far_blocks.read(), touched, CLAIM_KEY, "left_semi")])
-        outdated = join_lookup(open_gaps.read(), touched, CLAIM_KEY, "left_semi")
+        blocks = union_all([home, far_blocks.read_matching(touched)])
+        outdated = open_gaps.read_matching(touched)
         open_gaps.replace(gaps.describe_gaps(blocks, CLAIM_KEY), keys=outdated)
 
     run_stream(masks, f"{folder}/checkpoint", update, poll_interval)

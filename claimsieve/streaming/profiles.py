@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimsieve.operators.joins import join_lookup
 from claimsieve.operators.profiling import ColumnValues
 from claimsieve.operators.reshape import union_all
 from claimsieve.plans.standard import PROFILED_COLUMNS
@@ -42,7 +41,7 @@ def stream_column_profile(
     # The table also keeps the extremes uncut and typed, to compare later values with.
     carried = [*key, *values.extreme_names()]
     blank = no_rows(spark, layout(BATCH, layout(column_index=INT), values.figures_layout()))
-    table = StoredTable(spark, folder, values.report(blank, carried).schema, key)
+    table = StoredTable(spark, folder, values.report(blank, carried).schema, key, bucket_by=BATCH_KEY)
 
     def update(changes: DataFrame, label: str) -> None:
         news = materialize(
@@ -57,7 +56,7 @@ def stream_column_profile(
         total = F.max("null_count").over(Window.partitionBy(*BATCH_KEY))
         news = news.withColumn("total_count", total).where(F.col("column_index") != ALL_LINES)
         figures = (
-            union_all([news, join_lookup(table.read(), news.select(*key), key, "left_semi")])
+            union_all([news, table.read_matching(news)])
             .groupBy(*key)
             .agg(
                 F.max("total_count").alias("total_count"),

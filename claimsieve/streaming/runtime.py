@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.session import STREAM_DEFAULTS, default_settings, releasing_scratch
+
 
 def run_stream(
     rows: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], object], poll_interval: str | None = None
@@ -14,16 +16,17 @@ def run_stream(
     """Pass each micro-batch's new or changed rows to ``write``, with a label that a replay repeats.
 
     ``write`` must compute the rows exactly once, since that is what saves Spark's state, and must be
-    safe to repeat under the same label.
+    safe to repeat under the same label. What it materializes is removed when it returns.
     """
+
+    def write_micro_batch(changes: DataFrame, number: int) -> None:
+        with releasing_scratch(changes.sparkSession):
+            write(changes, f"micro-batch-{number}")
+
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda changes, number: write(changes, f"micro-batch-{number}"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    with default_settings(rows.sparkSession, STREAM_DEFAULTS):
+        query = writer.foreachBatch(write_micro_batch).start()
     try:
         query.awaitTermination()
     finally:

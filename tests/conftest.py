@@ -14,13 +14,14 @@ from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone far from UTC shows up any job that leans on the session's clock.
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -32,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -100,8 +100,9 @@ def records(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, data_dir: Path | str) -> None:
+def assert_matches_sql(result: DataFrame, job: Callable, data_dir: Path | str, may_be_empty: bool = False) -> None:
     expected = query(data_dir, expected_sql(job))
+    assert expected.num_rows or may_be_empty, "two empty results prove nothing"
     assert result.columns == expected.column_names
     actual_rows, expected_rows = bag(result), bag(expected)
     assert not actual_rows - expected_rows, "rows that should not be there"

@@ -2,11 +2,13 @@
 
 import pytest
 
-from claimsieve.catalog import JOBS
+from claimsieve import catalog
 from claimsieve.crosscheck import expected_sql
 from claimsieve.operators import joins
+from claimsieve.plans.examples import EXAMPLES
 from tests.support import assert_matches_sql, write_tables
 
+JOBS = catalog.JOBS | EXAMPLES
 EXACT_JOBS = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
@@ -25,6 +27,13 @@ def test_on_odd_rows(spark, odd_data, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "run_worklist",
+        "cross_table_rule_checks",
+        "stream_line_tests",
+        "stream_open_gaps",
+        "stream_duplicate_check",
+        "stream_column_profile",
+        "stream_batch_deliveries",
         "failure_detail_upsert",
         "failure_detail_changes",
         "merge_current_claim_lines",
@@ -66,4 +75,4 @@ def test_with_join_keys_pushed_to_the_scan(spark, odd_data, monkeypatch, name):
 )
 def test_on_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path)
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir, may_be_empty=True)

@@ -7,9 +7,20 @@ from pyspark.errors import AnalysisException
 
 from claimsieve import Logs, NullCheck, Runner, StoredTable
 from claimsieve.crosscheck import expected_sql
-from claimsieve.plans import history, loading, runs, upkeep
+from claimsieve.plans import declared, history, loading, runs, upkeep
 from claimsieve.sources.inputs import read_claims
-from tests.support import SOUND_CODES, add_file, bag, claims, entry, line, query, records, write_tables
+from tests.support import (
+    SOUND_CODES,
+    add_file,
+    assert_matches_sql,
+    bag,
+    claims,
+    entry,
+    line,
+    query,
+    records,
+    write_tables,
+)
 
 MEMBER_CHECK = NullCheck(name="member", columns=["member_id"], threshold=0)
 
@@ -74,8 +85,42 @@ def test_the_next_run_takes_the_entries_that_the_source_has_gained(spark, queue,
     add_file(queue, "worklist", [entry(5, "P1")])
 
     outcomes = small_runner(spark, queue, output).run_worklist()
-    assert bag(outcomes.select("entry_id", "process_id")) == {(5, "P3"): 1, (5, "P1"): 1}
-    assert bag(upkeep.export_table(spark, queue, output, "worklist").select("is_active")) == {(0,): 6}
+    assert bag(outcomes.select("entry_id", "process_id")) == {(5, "P3"): 1, (6, "P1"): 1}
+    entries = upkeep.export_table(spark, queue, output, "worklist")
+    assert bag(entries.select("entry_id", "is_active")) == {(number, 0): 1 for number in range(1, 7)}
+
+
+def test_a_flag_changed_in_the_source_requeues_or_cancels_its_entry_once(spark, tmp_path):
+    def run_with_flags(name, *flags):
+        entries = [entry(number, f"P{number}") | {"is_active": flag} for number, flag in enumerate(flags)]
+        return small_runner(spark, write_tables(tmp_path / name, worklist=entries), tmp_path / "out")
+
+    first = run_with_flags("given", 1, 1, 0)
+    first.run(first.active_entries().where("entry_id = 0"))
+    second = run_with_flags("edited", 1, 0, 1)
+    assert [row.entry_id for row in second.active_entries().collect()] == [2]
+    assert [row.entry_id for row in second.run_worklist().collect()] == [2]
+    assert second.run_worklist().isEmpty()
+
+
+def test_a_run_that_stopped_before_closing_keeps_its_row_when_another_batch_runs(spark, queue, tmp_path, monkeypatch):
+    runner = small_runner(spark, queue, tmp_path / "out")
+    entries, _ = runner.pin_active_entries()
+    with monkeypatch.context() as patch:
+        patch.setattr(Runner, "close", lambda *_: None)
+        runner.run(entries.where("process_id = 'P1'"))
+    runner.run(entries.where("entry_id = 1"))
+    assert bag(runner.logs.run_log.read().select("process_id")) == {("P1",): 1, ("P2",): 1}
+
+
+def test_all_jobs_that_write_logs_can_share_one_folder(spark, odd_data, tmp_path):
+    for job in (runs.failure_detail_of_run, runs.failure_detail_upsert, runs.validate_active_batches):
+        assert_matches_sql(job(spark, odd_data, str(tmp_path)), job, odd_data)
+    for job in (runs.profile_active_batches, runs.summary_log_upsert, declared.log_declared_rules, runs.run_worklist):
+        assert_matches_sql(job(spark, odd_data, str(tmp_path)), job, odd_data)
+    assert_matches_sql(runs.worklist_close(spark, odd_data, str(tmp_path)), runs.worklist_close, odd_data)
+    details = Logs(spark, str(tmp_path)).failure_detail.read().where("model_name != 'declared_rules'")
+    assert_matches_sql(details, runs.failure_detail_upsert, odd_data)
 
 
 def test_reports_and_upkeep_see_what_runs_wrote(spark, queue, tmp_path):
@@ -124,7 +169,7 @@ def test_a_check_of_an_unknown_column_stops_the_run_before_it_writes(spark, queu
 
 def test_runs_are_logged_by_the_real_clock_unless_times_are_given(spark, queue):
     before = datetime.now(timezone.utc) - timedelta(seconds=1)
-    for run in records(runs.append_runs(spark, queue)):
+    for run in records(runs.run_log_append(spark, queue)):
         assert before <= run["run_start_time"] <= run["run_end_time"] <= datetime.now(timezone.utc)
 
 

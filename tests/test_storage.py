@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from claimsieve import Logs, StoredTable
 from claimsieve.plans.batch_checks import null_checks
 from claimsieve.plans.loading import staged_claims
-from claimsieve.session import shared_folder
-from claimsieve.sources import tables
-from claimsieve.sources.inputs import MissingColumnError, read_table, stream_table
+from claimsieve.plans.profiles import profile_all_columns
+from claimsieve.session import materialize, releasing_scratch, shared_folder
+from claimsieve.sources import files, tables
+from claimsieve.sources.inputs import MissingColumnError, read_claims, read_table, stream_table
 from claimsieve.sources.schemas import INT, TEXT, layout
 from claimsieve.streaming.intake import stream_batch_deliveries
 from tests.support import arrow_table, assert_matches_sql, bag, line, write_tables
@@ -65,13 +66,50 @@ def test_a_repeated_label_replaces_the_earlier_append(table, rows):
     assert table.labels() == {"load.1", "load.2"}
 
 
-def test_replacements_are_folded_into_a_snapshot_without_deleting(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_REPLACEMENTS", 2)
-    for value in range(3):
+def test_small_writes_read_and_rewrite_only_their_own_bucket(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_BUCKET", 3)
+    table.replace(rows(("a", 4)))
+    table.compact()
+    others = set(table.read_matching(rows(("a", 0))).inputFiles())
+    for value in range(9):
         table.replace(rows(("b", value)))
-    assert bag(table.read()) == {("a", 1): 2, ("b", 2): 1, (None, 3): 1}
-    # The first replacement shares its folder with the seed.
-    assert [Path(folder).exists() for folder in table.unused_folders()] == [True] * 2
+
+    own = table.read_matching(rows(("b", 0)))
+    assert bag(own) == {("b", 8): 1}
+    assert len({Path(name).parent for name in own.inputFiles() if table.path in name}) <= 3
+    others = {name for name in others if table.path in name}
+    assert others and others.isdisjoint(own.inputFiles()) and others < set(table.read().inputFiles())
+    assert bag(table.read()) == {("a", 4): 1, ("b", 8): 1, (None, 3): 1}
+    assert {Path(folder).exists() for folder in table.unused_folders()} == {True}
+
+
+def test_appends_are_compacted_once_and_can_still_be_retried(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_BUCKET", 3)
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for value in (0, 1, 2, 3, 4, 5, 5, 6):
+        table.append(rows(("a", value)), f"load-{value}")
+    assert bag(table.read()) == {("a", value): 1 for value in range(7)}
+    assert len({Path(name).parent for name in table.read().inputFiles()}) < 7
+
+
+def test_a_published_view_follows_every_write(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_BUCKET", 2)
+    table.publish("published.pairs")
+    assert bag(spark.sql("SELECT * FROM published.pairs")) == {("a", 1): 2, ("b", 2): 1, (None, 3): 1}
+    for value in (5, 6):
+        StoredTable.open(spark, table.path).replace(rows((None, value)), keys=rows(("a", None)))
+        assert bag(spark.sql("SELECT * FROM published.pairs")) == {("b", 2): 1, (None, value): 1}
+
+    StoredTable(spark, f"{table.path}/empty", SCHEMA).publish("published.nothing")
+    assert spark.table("published.nothing").dtypes == rows().dtypes and spark.table("published.nothing").isEmpty()
+
+
+def test_only_the_scratch_folders_made_inside_are_released(spark, rows):
+    outside = materialize(rows(("a", 1)))
+    with releasing_scratch(spark):
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(files.exists(spark, name) for name in inside)
+    assert outside.count() == 1
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])
@@ -86,9 +124,11 @@ def test_a_source_without_logs_starts_them_empty(spark, tmp_path):
 
 
 def test_further_claim_columns_pass_through_staging(spark, tmp_path):
-    lines = arrow_table("claim_lines", [line()]).append_column("provider_id", [["X1"]])
+    lines = arrow_table("claim_lines", [line()]).append_column("provider_id", [["X1"]]).append_column("paid", [["yes"]])
     pq.write_table(lines, tmp_path / "claim_lines.parquet")
-    assert staged_claims(spark, str(tmp_path), "PlanA").first().provider_id == "X1"
+    assert staged_claims(spark, str(tmp_path), process_id="P1").first()[-2:] == ("X1", "yes")
+    assert read_claims(spark, str(tmp_path))["paid", "stored_paid"].first() == (80, "yes")
+    assert profile_all_columns(spark, str(tmp_path)).count() == 26
 
 
 def test_inputs_can_be_tables_of_a_catalog(spark, tmp_path):
