@@ -23,6 +23,7 @@ from claimsieve.llm.arrays import GOLDEN, as_lists, changes, mix, offsets_of, wi
 from claimsieve.llm.frames import (
     DOCUMENT_KEY,
     corpus,
+    join_summary,
     keyed_texts,
     map_batches,
     store,
@@ -58,7 +59,7 @@ def near_duplicates(
     copies = linkable.selectExpr("digest", "doc_id as source").join(distinct, "digest").where("source != doc_id")
 
     members = _bucket_members(distinct)
-    stars = store(members.selectExpr("doc_id as source", "centre as target").distinct())
+    stars, star_edges = store_with_total(members.selectExpr("doc_id source", "centre target").distinct(), F.count("*"))
     candidates = stars.selectExpr("explode(array(source, target)) as doc_id").distinct()
     schema = "doc_id long, variant int, shingles array<long>"
     sets = store(map_batches(with_texts(candidates, corpus(docs)), sketcher.shingle_batches, schema))
@@ -66,7 +67,7 @@ def near_duplicates(
 
     unsettled, count = _unsettled(members, labels)
     if count:
-        areas = connected_components(stars).toDF("doc_id", "area")
+        areas = connected_components(stars, star_edges).toDF("doc_id", "area")
         prefixes = _prefixes(sets.join(unsettled, "doc_id").join(areas, "doc_id"), min_percent)
         labels = _settle(prefixes, sets, labels, min_percent)
 
@@ -144,10 +145,9 @@ class Sketcher:
 def _bucket_members(distinct: DataFrame) -> DataFrame:
     """Return each ``bucket``'s members other than its ``centre``: the smallest set, closest to what all share."""
     placed = distinct.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    crowded = store(placed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = store(placed.join(crowded, "bucket"))
-    centres = store(members.groupBy("bucket").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("centre")))
-    return store(members.join(centres, "bucket").where("doc_id != centre").drop("size"))
+    members = store(join_summary(placed, placed.groupBy("bucket").count().where("count > 1").drop("count"), "bucket"))
+    centres = members.groupBy("bucket").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("centre"))
+    return store(join_summary(members, centres, "bucket").where("doc_id != centre").drop("size"))
 
 
 def _reaches(overlap: Column, left_size: Column, right_size: Column, min_percent: int) -> Column:
@@ -164,9 +164,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 def _label(links: DataFrame) -> DataFrame:
     """Return each linked ``doc_id`` with the least id of its ``component``."""
-    nodes = connected_components(store(links)).toDF("doc_id", "group")
-    least = store(nodes.groupBy("group").agg(F.min("doc_id").alias("component")))
-    return store(nodes.join(least, "group").drop("group"))
+    nodes = connected_components(*store_with_total(links, F.count("*"))).toDF("doc_id", "group")
+    least = nodes.groupBy("group").agg(F.min("doc_id").alias("component"))
+    return store(join_summary(nodes, least, "group").drop("group"))
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -175,9 +175,9 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
     """Return the documents that share a bucket with another component, neither being its centre, and their number."""
-    members = store(_with_component(members, labels))
+    members = _with_component(members, labels)
     split = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split")
-    unsettled = members.join(store(split), "bucket").select("doc_id", "component").distinct()
+    unsettled = join_summary(members, split, "bucket").select("doc_id", "component").distinct()
     return store_with_total(unsettled, F.count("*"))
 
 
@@ -187,17 +187,17 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     Only shingles that several components have can be common to such a pair. Taken from the rarest on, their first
     common shingle must have enough ``left`` after it, itself included, to reach the threshold.
     """
-    shingles = sets.select(*DOCUMENT_KEY, "component", "area", F.size("shingles").alias("size"), F.explode("shingles"))
-    shingles = shingles.withColumn("bucket", F.xxhash64("area", "col"))
+    shingles = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
+    shingles = shingles.select(*DOCUMENT_KEY, "component", "size", F.xxhash64("area", "shingle").alias("bucket"))
     crosses = (F.min("component") < F.max("component")).alias("crosses")
-    crossing = store(shingles.groupBy("bucket").agg(F.count("*").alias("uses"), crosses).where("crosses"))
+    crossing = shingles.groupBy("bucket").agg(F.count("*").alias("uses"), crosses).where("crosses")
     from_commonest = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.desc("uses"), "bucket")
-    ranked = shingles.join(crossing, "bucket").withColumn("left", F.row_number().over(from_commonest))
+    ranked = join_summary(shingles, crossing, "bucket").withColumn("left", F.row_number().over(from_commonest))
     enough = _reaches(F.col("left"), F.col("size"), F.col("left"), min_percent)
     prefixes = store(ranked.where(enough).select("bucket", "doc_id", "size", "left"))
-    smallest = store(prefixes.groupBy("bucket").agg(F.min("size").alias("smallest")))
+    smallest = prefixes.groupBy("bucket").agg(F.min("size").alias("smallest"))
     enough = _reaches(F.col("left"), F.col("size"), F.col("smallest"), min_percent)
-    return prefixes.join(smallest, "bucket").where(enough).drop("smallest")
+    return join_summary(prefixes, smallest, "bucket").where(enough).drop("smallest")
 
 
 def _settle(prefixes: DataFrame, sets: DataFrame, labels: DataFrame, min_percent: int) -> DataFrame:
