@@ -22,6 +22,9 @@ from claimsieve.llm.texts import Texts, Words, lower_case_terms
 HASH_BITS = 20
 STEPS_PER_SCALE = 24
 
+# A chi-squared value that hardly any of a million unrelated features reaches.
+CLEAR_EVIDENCE = 50
+
 # Capitals, digits, sentence punctuation, and all other visible ASCII signs.
 _BYTE_CLASSES = (bytes(range(65, 91)), b"0123456789", b".,", rb"""!"#$%&'()*+-/:;<=>?@[\]^_`{|}~""")
 _SCALES = len(_BYTE_CLASSES) + 4
@@ -149,19 +152,19 @@ def fit(rows: np.ndarray, features: np.ndarray, ratings: np.ndarray, ridge: floa
 
 
 def _leeway(rows: np.ndarray, features: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the features worth a weight, and how far each weight may go: the share of its variance that grades explain.
+    """Return the features worth a weight, and how far each weight may go, from 0 to 1 by its chi-squared evidence.
 
-    With a few hundred ratings, an even penalty would let thousands of chance words outvote the few that matter.
+    Under an even penalty, thousands of chance words would outvote a rare one that always marks a low grade.
     """
     overall = np.bincount(features, minlength=_FEATURES) / len(levels)
     explained = np.zeros(_FEATURES)
     for level, count in enumerate(np.bincount(levels)):
         within = np.bincount(features[(levels == level)[rows]], minlength=_FEATURES) / count
         explained += count / len(levels) * (within - overall) ** 2
-    share_explained = explained / np.maximum(overall * (1 - overall), 1e-12)
-    # Chance alone explains about this much.
-    used = np.flatnonzero(share_explained > levels.max() / len(levels))
-    return used, share_explained[used]
+    evidence = len(levels) * explained / np.maximum(overall * (1 - overall), 1e-12)
+    # Chance alone gives about one unit per threshold.
+    used = np.flatnonzero(evidence > 2 * levels.max())
+    return used, evidence[used] ** 2 / (evidence[used] ** 2 + CLEAR_EVIDENCE**2)
 
 
 def _minimize(objective: Callable, point: np.ndarray, steps: int = 300, memory: int = 10) -> np.ndarray:
