@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsieve.operators.ordering import running_totals
-from claimsieve.session import materialize, materialize_with_total
+from claimsieve.session import default_settings, materialize, materialize_with_total
 
 # A task's arrays take tens of times the text they describe, so batches are kept far below Spark's default.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -28,6 +27,7 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -113,27 +113,15 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
-@contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _WHILE_STORING if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _WHILE_STORING[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor, and read on from there."""
-    with _storing(rows.sparkSession):
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 
 def store_with_total(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
     """Store ``rows`` and take a count or sum of them in the same job."""
-    with _storing(rows.sparkSession):
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         return materialize_with_total(rows, aggregate)
 
 

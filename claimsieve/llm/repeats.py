@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import GOLDEN, changes, mix, runs
-from claimsieve.llm.frames import DOCUMENT_KEY, map_batches, map_groups, store
+from claimsieve.llm.frames import DOCUMENT_KEY, map_batches, map_groups
 from claimsieve.llm.texts import Texts
 
 # A task holds the fingerprints of this much text at a time.
@@ -41,7 +41,7 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter) -> DataF
     # The sort makes a task that is run again cut the same batches, and so send the same entries.
     parcels = map_batches(texts.sortWithinPartitions(*DOCUMENT_KEY), scatter, "bucket long, entries binary")
     schema = "doc_id long, place long, owner_id long, owner_place long"
-    return store(map_groups(parcels.groupBy("bucket"), _match_bucket, schema))
+    return map_groups(parcels.groupBy("bucket"), _match_bucket, schema)
 
 
 def _find_owners(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,7 @@ def _route(shared: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
     """Return the passages to cut from each document, with their shards, and the shards that get the most visits."""
     pieces = F.expr(f"place div {WINDOWS_PER_PASSAGE} as own"), F.expr(f"owner_place div {WINDOWS_PER_PASSAGE} as piece")
     visits = store(
-        shared.where("doc_id > owner_id")
+        store(shared.where("doc_id > owner_id"))
         .groupBy("doc_id", "owner_id", *pieces)
         .agg(
             F.min("place").alias("first"),

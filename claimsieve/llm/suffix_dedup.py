@@ -46,9 +46,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts, bundler = corpus(docs), Bundler(min_bytes)
-    shared = shared_fingerprints(texts, bundler.anchors).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    shared = store(shared_fingerprints(texts, bundler.anchors).select("doc_id", "place"))
     # Stored, because drawing the splitters reads its input a second time.
-    suspects = store(with_texts(shared, texts))
+    suspects = store(with_texts(shared.groupBy("doc_id").agg(F.collect_set("place").alias("places")), texts))
     bundles = map_batches(suspects, bundler.cut, "lead binary, around binary, doc_id long, variant int, anchor int")
     buckets = bundles.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead")
     found = store(map_batches(buckets, bundler.compare, "doc_id long, variant int, start int, end int, suffix binary"))
