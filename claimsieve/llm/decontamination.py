@@ -93,7 +93,7 @@ def find_leaks(
 
 
 def with_item_lines(items: DataFrame, min_words: int = 13) -> DataFrame:
-    """Add each line of ``min_words`` words or more as a text of its item, so that a question leaks without its answer."""
+    """Add each line of ``min_words`` words or more as a text of its item, to find a question without its answer."""
     lines = items.select("item_id", F.explode(F.split("text", "[\r\n]+")).alias("text"))
     return items.select("item_id", "text").union(lines.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words))
 
@@ -162,7 +162,9 @@ class HammingIndex:
 class ItemIndex:
     """Some items' shingles, and a Hamming index per window size over a few windows of each."""
 
-    def __init__(self, items: pa.Table, weights: Weights, radius: int, shingle_words: int, min_similarity: float) -> None:
+    def __init__(
+        self, items: pa.Table, weights: Weights, radius: int, shingle_words: int, min_similarity: float
+    ) -> None:
         self._weights, self._shingle_words, self._min_similarity = weights, shingle_words, min_similarity
         self._item_ids = items["item_id"].to_pylist()
         self._shingles = [row.values.to_numpy().astype(np.uint64) for row in items["shingles"]]

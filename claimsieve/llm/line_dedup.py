@@ -33,7 +33,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_bytes: int =
     matches = longest_earlier_matches(suffix_array(tokens)).where(F.col("length") >= min_lines)
     runs = (
         tokens.join(matches, "place")
-        .selectExpr(*DOCUMENT_KEY, "line as start", "line + length as end", "place + length - 1 as last", "bytes_before")
+        .withColumn("last", F.expr("place + length - 1"))
+        .selectExpr(*DOCUMENT_KEY, "line as start", "line + length as end", "last", "bytes_before")
         .join(tokens.selectExpr("place as last", "bytes_before + size as bytes_reached"), "last")
     )
     long_enough = F.col("bytes_reached") - F.col("bytes_before") >= min_bytes

@@ -57,7 +57,8 @@ def train(
     usable = ratings.select("doc_id", F.col("grade").cast("long")).dropna().distinct()
     drawn = usable.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "grade").limit(max_ratings)
     features = batch_function(list_features, "features array<int>")(valid_text())["features"].alias("features")
-    rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("draw", "grade", features).distinct()
+    rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    rated = rated.select("draw", "grade", features).distinct()
     block = next(bounded_blocks(rated, rated.columns, F.size("features") + 1, max_features), None)
     if block is None:
         return OrdinalModel(np.empty(0, np.int64), np.empty(0), np.zeros(_FEATURES))
@@ -69,7 +70,7 @@ def train(
 def grade(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
     """Add ``expected_grade``, ``tail_probability`` of ``min_grade`` or better, and whether the row is ``selected``.
 
-    Each row is graded on its own whole text, without a shuffle; a null text is graded as an empty one. A row is selected
+    Each row is graded on its whole text, without a shuffle; a null text is graded as an empty one. A row is selected
     from ``min_probability`` on. A model that has seen no rating gives nulls and selects every row.
     """
     shared = share(docs.sparkSession, model)

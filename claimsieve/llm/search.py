@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsieve.llm.arrays import as_lists, changes, flatten, look_up, offsets_of, ranges, row_numbers, runs
-from claimsieve.llm.frames import batch_function, bounded_blocks, map_batches, share, store, store_with_total, valid_text
+from claimsieve.llm.frames import (
+    batch_function,
+    bounded_blocks,
+    map_batches,
+    share,
+    store,
+    store_with_total,
+    valid_text,
+)
 from claimsieve.llm.texts import lower_case_terms
 from claimsieve.sources.inputs import no_rows
 
@@ -170,7 +178,8 @@ class QueryBlock:
 
     def impacts(self, numbers: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Return what each posting adds to a score, as a whole, positive number of units."""
-        saturation = counts * (self._k1 + 1) / (counts + self._k1 * (1 - self._b + self._b * lengths / self._mean_length))
+        damping = self._k1 * (1 - self._b + self._b * lengths / self._mean_length)
+        saturation = counts * (self._k1 + 1) / (counts + damping)
         return np.maximum(np.rint(self._idf[numbers] * saturation / SCORE_UNIT), 1)
 
     def search(self, shards: Iterator[dict[str, np.ndarray]]) -> Iterator[tuple]:

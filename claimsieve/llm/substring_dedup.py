@@ -76,7 +76,7 @@ def _windows(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def _route(shared: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
     """Return the passages to cut from each document, with their shards, and the shards that get the most visits."""
-    pieces = F.expr(f"place div {WINDOWS_PER_PASSAGE} as own"), F.expr(f"owner_place div {WINDOWS_PER_PASSAGE} as piece")
+    pieces = F.expr(f"place div {WINDOWS_PER_PASSAGE} own"), F.expr(f"owner_place div {WINDOWS_PER_PASSAGE} piece")
     visits = store(
         store(shared.where("doc_id > owner_id"))
         .groupBy("doc_id", "owner_id", *pieces)
@@ -164,4 +164,5 @@ def _stream_by_shard(passages: DataFrame, min_words: int) -> DataFrame:
 
     references = passages.where("is_reference").withColumn("copy", F.explode(F.expr("sequence(0L, copies - 1)")))
     visits = passages.where("not is_reference").withColumn("copy", F.pmod(F.xxhash64("doc_id", "first"), "copies"))
-    return references.groupBy("shard", "copy").cogroup(visits.groupBy("shard", "copy")).applyInArrow(stream, _SPAN_SCHEMA)
+    tasks = references.groupBy("shard", "copy").cogroup(visits.groupBy("shard", "copy"))
+    return tasks.applyInArrow(stream, _SPAN_SCHEMA)

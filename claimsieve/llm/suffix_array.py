@@ -57,7 +57,8 @@ def _name_prefixes(tokens: DataFrame, fan: int) -> tuple[DataFrame, list[_Level]
         still_tied = (F.count("*") > 1) & (F.max(F.col("end") - F.col("place")) > fan * span)
         prefixes = keyed.groupBy(*parts).agg(still_tied.alias("tied")).orderBy(*parts)
         names, ties = store_with_total(prefixes.withColumn("name", F.monotonically_increasing_id()), F.count_if("tied"))
-        suffixes = store(keyed.join(names, parts).withColumn("path", F.array_append("path", F.col("name"))).drop(*parts))
+        renamed = keyed.join(names, parts).drop(*parts)
+        suffixes = store(renamed.withColumn("path", F.array_append("path", F.col("name"))))
         sorted_out.append(suffixes.where("path is not null and not tied").select("place", "end", "path"))
         levels.append(_Level(names.select("name", F.array(*parts).alias("parts")), span))
     return reduce(DataFrame.union, sorted_out), levels

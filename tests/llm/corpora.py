@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 Row = tuple[int | None, str | None]
@@ -18,15 +20,24 @@ ODD_TEXTS = [
     "a" * 300,
     "ab " * 120,
     "naïve ΣΊΣΥΦΟΣ İstanbul é ́, 漢字。かな 🙂🙂 it's I'LL don't 12,345.6",
-    "nul\0byte no  break   wide　\nspace\x1c \x85 end\v\f",
+    "nul\0byte no\xa0 break   wide　\nspace\x1c \x85 end\v\f",
     "before  <|endoftext|> after<|startoftext|>.<|ENDOFTEXT|>",
 ]
 
+# Batches of texts that are dense in what tokenizers split on.
+_FRAGMENTS = [*" \n\r\t\x1c\x85\xa0   　́.,'!1aZéßΣİ×漢🙂", "  ", "'s", " the", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=40).map("".join) | st.text(), max_size=6)
+
+
+def unpack(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()
+
 
 def frame(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) -> DataFrame:
     """Return rows of ``doc_id`` and ``text``, dealt over several partitions."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], pa.string())}
+    doc_ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())}
     return spark.createDataFrame(pa.table(columns)).repartition(partitions)
 
 
@@ -51,7 +62,7 @@ def with_odd_rows(rows: list[Row]) -> list[Row]:
 
 
 def overlapping_texts(seed: int, count: int = 70) -> list[Row]:
-    """Return texts with whole copies, edited copies, parts of shared passages, and a passage that a third of them has."""
+    """Return texts with whole and edited copies, parts of shared passages, and a passage that a third of them has."""
     rng = random.Random(seed)
     passages, texts = [prose(rng, 60) for _ in range(4)], []
     for number in range(count):

@@ -44,7 +44,8 @@ def test_finds_planted_items_and_leaves_other_texts_alone(spark, monkeypatch, en
     rng = random.Random(8)
     sizes = [5, 6, 14, 23, 37, 59, 104, 400]
     items = [prose(rng, size) for size in sizes]
-    rows = [(item, f"{prose(rng, 30)}\n{text.upper().replace(' ', ', ')}. {prose(rng, 9)}") for item, text in enumerate(items)]
+    shouted = [text.upper().replace(" ", ", ") for text in items]
+    rows = [(item, f"{prose(rng, 30)}\n{text}. {prose(rng, 9)}") for item, text in enumerate(shouted)]
     expected = {item: [(item, 30, 30 + size, 1.0)] for item, size in enumerate(sizes)}
 
     words = items[6].split()
@@ -64,7 +65,8 @@ def test_finds_planted_items_and_leaves_other_texts_alone(spark, monkeypatch, en
 def test_a_shared_template_weighs_little_and_a_long_line_counts_alone(spark):
     rng = random.Random(9)
     template, question = prose(rng, 104), prose(rng, 20)
-    items = items_of(spark, [*(f"{template} {prose(rng, 10)}" for _ in range(8)), f"{question}\nAnswer: {prose(rng, 9)}"])
+    templated = [f"{template} {prose(rng, 10)}" for _ in range(8)]
+    items = items_of(spark, [*templated, f"{question}\nAnswer: {prose(rng, 9)}"])
     result = find_leaks(frame(spark, [(1, f"{template} {prose(rng, 10)}"), (2, question)]), with_item_lines(items))
     assert dict(result["doc_id", "leaks"].collect()) == {1: [], 2: [(8, 0, 20, 1.0)]}
 

@@ -39,7 +39,8 @@ def test_grades_held_out_documents_from_a_bounded_sample(spark):
     model = quality.train(docs, ratings_of(spark, ratings), max_ratings=250, max_features=25_000)
     result = quality.grade(docs, model, min_grade=4).collect()
     assert len(result) == len(rows) + len(ODD_TEXTS)
-    assert all(1 <= round(r.expected_grade, 9) <= 5 and 0 <= r.tail_probability <= 1 and r.grade == "own" for r in result)
+    for r in result:
+        assert 1 <= round(r.expected_grade, 9) <= 5 and 0 <= r.tail_probability <= 1 and r.grade == "own"
     held_out = [r for r in result if r.doc_id in range(300, 450)]
     assert np.mean([r.selected == (r.doc_id % 3 == 2) for r in held_out]) > 0.97
     assert np.mean([abs(r.expected_grade - [1, 3, 5][r.doc_id % 3]) for r in held_out]) < 0.2

@@ -19,7 +19,8 @@ from tests.llm.corpora import frame
 
 def zipf_texts(count):
     rng, weights = random.Random(10), [1 / rank for rank in range(1, 2001)]
-    return [" ".join(f"w{word}" for word in rng.choices(range(2000), weights, k=rng.randint(1, 90))) for _ in range(count)]
+    words = [f"w{number}" for number in range(2000)]
+    return [" ".join(rng.choices(words, weights, k=rng.randint(1, 90))) for _ in range(count)]
 
 
 def brute_force(rows, query, k):

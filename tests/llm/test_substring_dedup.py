@@ -46,11 +46,12 @@ def test_matching_statistics_count_only_earlier_documents(seed):
         for number, text in enumerate(streamed)
         for end in range(1, len(text) + 1)
     ]
-    assert SuffixAutomaton.build(indexed, np.arange(12)).matching_statistics(passages, np.arange(13)).tolist() == expected
+    automaton = SuffixAutomaton.build(indexed, np.arange(12))
+    assert automaton.matching_statistics(passages, np.arange(13)).tolist() == expected
 
 
 @pytest.mark.parametrize("width, broadcast_bytes", [(13, 10**7), (3, 0)])
-def test_removes_the_same_through_broadcast_and_sent_shards(spark, as_on_a_cluster, monkeypatch, width, broadcast_bytes):
+def test_broadcast_and_sent_shards_remove_the_same(spark, as_on_a_cluster, monkeypatch, width, broadcast_bytes):
     monkeypatch.setattr(substring_dedup, "WINDOWS_PER_PASSAGE", 16)
     monkeypatch.setattr(substring_dedup, "WORDS_PER_SHARD", 150)
     monkeypatch.setattr(substring_dedup, "VISITING_WORDS_PER_TASK", 200)
@@ -61,7 +62,7 @@ def test_removes_the_same_through_broadcast_and_sent_shards(spark, as_on_a_clust
 def test_long_texts_the_threshold_and_the_layout_of_what_stays(spark):
     rng = random.Random(2)
     long, run = prose(rng, 40_000), " ".join(map(str, range(13)))
-    rows = [(1, long), (2, edited(rng, long, 900)), (3, run), (4, f" a\n\n{run}\tb  c\n"), (5, f"d {run}\n"), (6, run[:-3])]
+    rows = list(enumerate([long, edited(rng, long, 900), run, f" a\n\n{run}\tb  c\n", f"d {run}\n", run[:-3]], 1))
     texts = assert_matches_brute_force(spark, rows, 13)
     assert [texts[doc_id] for doc_id in (3, 4, 5, 6)] == [run, " a\n\nb  c\n", "d\n", run[:-3]]
 
