@@ -34,7 +34,7 @@ def error_percentage(errors: str = "error_count", total: str = "total_count") ->
     They cannot store 1,000 % or more, which only a query that returns more rows than it reads can reach. That is
     an error of the rule.
     """
-    refusal = F.expr(f"raise_error(concat('a rule found ', {errors}, ' errors in ', {total}, ' lines: 1,000 % or more'))")
+    refusal = F.expr(f"raise_error(printf('%s errors in %s lines are 1,000 percent or more', {errors}, {total}))")
     stored = _rounded_percentage(errors, total).try_cast("decimal(5,2)")
     return F.coalesce(stored, F.when(F.expr(f"{errors} + {total} is not null"), refusal))
 

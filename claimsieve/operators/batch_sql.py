@@ -15,7 +15,7 @@ from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.reshape import union_all
@@ -33,9 +33,15 @@ _LANDMARKS = re.compile(
     r"|join|inner|cross|full|semi|anti|natural|(?:left|right)(?!\s*\())\b)",
     re.IGNORECASE | re.DOTALL,
 )
-_ALIAS = r"(?:\s+(?:as\s+)?(?P<alias>\w+))?\s+"
+_ALIAS = r"(?:\s+(?:as\s+)?(?P<alias>\w+)\b)??\s*"
 _JOIN_CONDITION = re.compile(rf"{_ALIAS}(?:on\b|(?P<using>using\s*\())", re.IGNORECASE)
-_FILTERED_READ = re.compile(rf"\bfrom\s+{re.escape(PLACEHOLDER)}{_ALIAS}where\b", re.IGNORECASE)
+_PLAIN_SELECT = re.compile(
+    rf"\bselect\b(?P<list>(?:(?!\bselect\b).)*?)\bfrom\s+{re.escape(PLACEHOLDER)}{_ALIAS}"
+    r"(?:(?P<where>where\b)|group\b|\)|$)",
+    re.IGNORECASE | re.DOTALL,
+)
+# Whatever can keep an expression from being evaluated on some line, or make text look like one.
+_GUARD = re.compile(r"\b(?:case|if\w*|coalesce|nvl2?|decode|and|or|filter|try_\w+)\b|--|/\*|->", re.IGNORECASE)
 _OUTER_JOINED_QUERY = re.compile(r"\bleft\s+(?:outer\s+)?join(?=\s*\(\s*select\b)", re.IGNORECASE)
 
 # A range of the SQL text, and what takes its place.
@@ -61,14 +67,23 @@ class BatchSql:
         if edits is not None:
             return self._correlated(edits, batches, name)
         logger.warning("Spark cannot run this SQL on all batches at once, so it runs batch by batch: %s", self.sql)
-        return batches.join(self._batch_by_batch(name), list(self.keys), "left")
-
-    def filters(self) -> Iterator[tuple[DataFrame, str]]:
-        """Yield each WHERE condition that the query puts directly on the lines, with the lines under its alias."""
-        for read in _FILTERED_READ.finditer(self.sql):
-            condition = self.sql[read.end() : _clause_end(self.sql, read.end())]
-            if not re.search(r"\bselect\b", condition, re.IGNORECASE):
-                yield self.lines.alias(read["alias"] or "lines"), condition
+        return batches.join(self._batch_by_batch(name), list(self.keys), "left").fillna(0, [name])
+
+    def line_expressions(self) -> Iterator[tuple[DataFrame, Column]]:
+        """Yield the WHERE conditions put directly on the lines, and the calls selected from them without a guard."""
+        for select in _PLAIN_SELECT.finditer(self.sql):
+            lines, condition = self.lines.alias(select["alias"] or "lines"), "true"
+            if select["where"]:
+                condition = self.sql[select.end() : _end_of(self.sql, select.end())]
+                if re.search(r"\bselect\b", condition, re.IGNORECASE):
+                    continue
+                yield lines, F.expr(condition)
+            selected = "" if _GUARD.search(select["list"]) else select["list"]
+            calls = {
+                selected[call.start() : _end_of(selected, call.end(), ["close"]) + 1]
+                for call in re.finditer(r"\w+\s*\(", selected)
+            }
+            yield from ((lines, F.when(F.expr(condition), F.expr(call))) for call in sorted(calls))
 
     def _tie_reads(self, batches: DataFrame) -> list[_Edit] | None:
         """Tie each read to the list of batches, which is number 0, or to a read that is tied already.
@@ -76,7 +91,7 @@ class BatchSql:
         Which keys are in scope for a read is Spark's to say: the first way that it can plan is taken.
         """
         reads = dict(enumerate(re.finditer(re.escape(PLACEHOLDER), self.sql), 1))
-        edits = {number: [(*read.span(), self._read(number, "true"))] for number, read in reads.items()}
+        edits = {number: [(*read.span(), self._read(number))] for number, read in reads.items()}
         tied = [0]
         while len(tied) <= len(reads):
             ways = (
@@ -96,19 +111,21 @@ class BatchSql:
         filtered = (*read.span(), self._read(number, " AND ".join(f"{key} = _{other}_{key}" for key in self.keys)))
         yield [filtered]
 
-        # The right side of an outer or anti join cannot be correlated, but the join itself can match the keys.
-        if join := _JOIN_CONDITION.match(self.sql, read.end()):
-            whole, start, end = (*read.span(), self._read(number, "true")), join.end(), _clause_end(self.sql, join.end())
-            same_batch = " AND ".join(f"_{number}_{key} = _{other}_{key}" for key in self.keys)
+        # The right side of a left or anti join cannot be correlated, but the join itself can match the keys.
+        if other and (join := _JOIN_CONDITION.match(self.sql, read.end())):
+            start, end = join.end(), _end_of(self.sql, join.end())
             if join["using"]:
-                yield [whole, (start, start, "".join(f"{key}, " for key in self.keys))]
-            elif other and not re.search(r"\b(?:right|full)\s+(?:outer\s+)?join\s*$", self.sql[: read.start()], re.I):
-                yield [whole, (start, start, f" {same_batch} AND ("), (end, end, "\n) ")]
+                shared = "".join(f"_{other}_{key}, " for key in self.keys)
+                yield [(*read.span(), self._read(other)), (start, start, shared)]
+            else:
+                same = "".join(f" _{number}_{key} = _{other}_{key} AND" for key in self.keys)
+                yield [(*read.span(), self._read(number)), (start, start, f"{same} ("), (end, end, "\n) ")]
         for join in _OUTER_JOINED_QUERY.finditer(self.sql, 0, read.start()):
             yield [filtered, (join.end(), join.end(), " LATERAL ")]
 
-    def _read(self, number: int, condition: str, table: str = PLACEHOLDER) -> str:
-        return f"(SELECT *, {', '.join(f'{key} AS _{number}_{key}' for key in self.keys)} FROM {table} WHERE {condition})"
+    def _read(self, number: int, condition: str = "true", table: str = PLACEHOLDER) -> str:
+        handed_on = ", ".join(f"{key} AS _{number}_{key}" for key in self.keys)
+        return f"(SELECT *, {handed_on} FROM {table} WHERE {condition})"
 
     def _can_plan(self, edits: Mapping[int, list[_Edit]], batches: DataFrame) -> bool:
         try:
@@ -122,8 +139,10 @@ class BatchSql:
         sql = self.sql
         for start, end, text in sorted(set(edits), reverse=True):
             sql = sql[:start] + text + sql[end:]
-        counted = f"SELECT * FROM {self._read(0, 'true', '_batches')}, LATERAL (SELECT count(*) AS {name} FROM ({sql}\n))"
-        return self._run(counted, batches).select(*batches.columns, name)
+        # Grouped, so that Spark need not list the batches again to give those without rows their zero.
+        counted = f"SELECT count(*) AS {name} FROM ({sql}\n) GROUP BY true"
+        joined = self._run(f"SELECT * FROM {self._read(0, table='_batches')} LEFT JOIN LATERAL ({counted})", batches)
+        return joined.select(*batches.columns, name).fillna(0, [name])
 
     def _batch_by_batch(self, name: str) -> DataFrame:
         """The last resort. The lines are stored in batch order once, so that each batch's plan reads little else."""
@@ -151,11 +170,11 @@ class BatchSql:
         return self.lines.sparkSession.sql(sql, lines=self.lines, **tables)
 
 
-def _clause_end(sql: str, start: int) -> int:
-    """Return where the condition that begins at ``start`` ends."""
+def _end_of(sql: str, start: int, ended_by: Sequence[str] = ("close", "next")) -> int:
+    """Return where the text that begins at ``start`` ends: at its closing bracket or at the next clause."""
     depth = 0
     for landmark in _LANDMARKS.finditer(sql, start):
-        if depth == 0 and landmark.lastgroup in ("close", "next"):
+        if depth == 0 and landmark.lastgroup in ended_by:
             return landmark.start()
         depth += {"open": 1, "close": -1}.get(landmark.lastgroup, 0)
     return len(sql)

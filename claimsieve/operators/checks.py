@@ -55,7 +55,7 @@ class Check(ABC):
         """Return the lines to which the check applies."""
         return lines if self.health_plan is None else lines.where(F.col("health_plan") == self.health_plan)
 
-    def line_conditions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
+    def line_expressions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
         """List what the check evaluates on every line, so that the lines on which it raises an error can be found."""
         return []
 
@@ -67,7 +67,7 @@ class LineCheck(Check):
     def apply(self, lines: DataFrame) -> tuple[DataFrame, Column]:
         """Return ``lines`` with any helper columns added, and the condition of a failing line."""
 
-    def line_conditions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
+    def line_expressions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
         return [self.apply(lines)]
 
 
@@ -245,13 +245,12 @@ class QueryCheck(BatchCheck):
         """Add the errors of an SQL query to one row per batch."""
         return BatchSql(self.query, self._fenced(lines), keys, self.tables).with_row_count(batches, name)
 
-    def line_conditions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
-        filters = [] if callable(self.query) else BatchSql(self.query, lines, ()).filters()
-        return [(aliased, F.expr(condition)) for aliased, condition in filters]
+    def line_expressions(self, lines: DataFrame) -> Iterable[tuple[DataFrame, Column]]:
+        return [] if callable(self.query) else BatchSql(self.query, lines, ()).line_expressions()
 
     def _fenced(self, lines: DataFrame) -> DataFrame:
         """Keep Spark from pushing the query's filters down to lines of other batches, on which they might raise.
 
         No filter passes a sample, and this one keeps every line.
         """
-        return self.own_lines(lines).sample(1.0, seed=0)
+        return self.own_lines(lines).sample(1.0, seed=1)

@@ -36,8 +36,9 @@ def validate_containing_errors(
 
     Returns the results of the tests that finished, and the batch and ``test_name`` of each that raised instead.
 
-    The checks are halved until the one that raises stands alone. One scan then finds all batches on which its
-    conditions on single lines raise. Only for errors elsewhere, as in an aggregate, are the batches halved too.
+    The checks are halved until the one that raises stands alone. A scan for each of its expressions on single
+    lines then finds all batches on which that raises.
+    Only for errors elsewhere, as in a HAVING clause, are the batches halved too.
     """
     batches = materialize(batches.select(*BATCH_KEY).distinct())
     results, errors = [], [batches.limit(0).withColumn("test_name", F.lit(""))]
@@ -83,16 +84,16 @@ def validate_containing_errors(
 
 def _batches_with_raising_lines(lines: DataFrame, check: Check) -> DataFrame:
     found = [lines.select(*BATCH_KEY).limit(0)]
-    try:
-        for prepared, condition in check.line_conditions(check.own_lines(lines)):
-            found.append(materialize(prepared.where(_raises(condition)).select(*BATCH_KEY).distinct()))
-    except Exception as error:
-        # A condition that needs its surroundings, or raises out of reach, is left to the halving.
-        if not isinstance(error, AnalysisException) and not is_rule_error(error):
-            raise
+    for prepared, expression in check.line_expressions(check.own_lines(lines)):
+        try:
+            found.append(materialize(prepared.where(_raises(expression)).select(*BATCH_KEY).distinct()))
+        except Exception as error:
+            # An expression that needs more than its line, or raises out of reach, is left to the halving.
+            if not isinstance(error, AnalysisException) and not is_rule_error(error):
+                raise
     return union_all(found).distinct()
 
 
-def _raises(condition: Column) -> Column:
-    """Tell whether evaluating ``condition`` raises. Unlike ``try_cast``, this conversion guards its argument too."""
-    return F.try_to_binary(F.concat_ws("", condition.cast("string")), F.lit("utf-8")).isNull()
+def _raises(expression: Column) -> Column:
+    """Tell whether evaluating ``expression`` raises. Unlike ``try_cast``, this conversion guards its argument too."""
+    return F.try_to_binary(F.concat_ws("", expression.cast("string")), F.lit("utf-8")).isNull()

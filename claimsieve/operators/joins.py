@@ -16,8 +16,8 @@ ROWS_PER_TASK = "spark.claimsieve.join.rowsPerTask"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
-# A lookup drawn from files up to this size is computed again after it was measured; any other is stored.
-MAX_BYTES_TO_RECOMPUTE = 4 * 1024 * 1024
+# Rows drawn from files up to this size are handled by one task, and computed again rather than stored.
+TINY_FILE_BYTES = 4 * 1024 * 1024
 
 # Keys are also given to the scan as filters if they are this few, and the scan is large enough to repay it.
 MAX_PUSHED_KEYS = 1000
@@ -48,7 +48,7 @@ def join_lookup(
     several tasks. Measuring a lookup materializes it, unless ``stored`` says that it is a plain read already.
     """
     if how in ("left_semi", "left_anti"):
-        lookup, stored = lookup.select(*on).distinct(), False
+        lookup, stored = distinct_rows(lookup.select(*on)), False
     elif how not in ("inner", "left"):
         raise ValueError(f"a lookup cannot be joined by {how!r}")
     return join_measured(facts, *measure(lookup, stored), on, how)
@@ -70,10 +70,16 @@ def prune(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     return join_lookup(facts, wanted, on, "left_semi").selectExpr(*(f"`{name}`" for name in facts.columns))
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Return the distinct ``rows``, without a shuffle if their files are tiny."""
+    return (rows.coalesce(1) if _file_size(rows) <= TINY_FILE_BYTES else rows).distinct()
+
+
 def measure(rows: DataFrame, stored: bool = False) -> tuple[DataFrame, bool]:
     """Return ``rows`` and whether their counted bytes fit the broadcast limit."""
-    if stored or _file_size(rows) <= MAX_BYTES_TO_RECOMPUTE:
-        size = rows.agg(_total_bytes(rows)).collect()[0][0] or 0
+    tiny = _file_size(rows) <= TINY_FILE_BYTES
+    if stored or tiny:
+        size = (rows.coalesce(1) if tiny else rows).agg(_total_bytes(rows)).collect()[0][0] or 0
     else:
         rows, size = materialize_with_total(rows, _total_bytes(rows))
     return rows, size < _broadcast_limit(rows)
@@ -151,7 +157,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     # agree on it, and at two integers per hot key it takes a few megabytes at most.
     hot_keys, hot_key_count = materialize_with_total(
         facts.select(key_hash)
-        .sample(fraction, seed=0)
+        .sample(fraction, seed=1)
         .groupBy("_key_hash")
         .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_pieces"))
         .where("_pieces > 1")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.values import loose_form
-from claimsieve.operators.joins import join_lookup, join_measured, measure
+from claimsieve.operators.joins import distinct_rows, join_lookup, join_measured, measure
 
 
 @dataclass(eq=False)
@@ -29,7 +29,7 @@ class CodeList:
 
     def codes(self) -> DataFrame:
         """Return the distinct non-null entries, in a column named ``code``."""
-        return self.table.select(*self.per, F.col(self.column).alias("code")).where("code is not null").distinct()
+        return distinct_rows(self.table.select(*self.per, F.col(self.column).alias("code")).where("code is not null"))
 
     def ignoring_case(self) -> CodeList:
         """Return the same list, matched without regard to case and trailing spaces."""

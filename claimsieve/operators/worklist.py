@@ -37,7 +37,8 @@ def new_entries(worklist: DataFrame, batches: DataFrame) -> DataFrame:
     """Return one waiting entry per batch, with ids above all those in ``worklist``."""
     highest = worklist.agg(F.max("entry_id")).first()[0] or 0
     numbered = with_position(batches.select(*BATCH_KEY), [], BATCH_KEY, "entry_id")
-    return numbered.selectExpr(f"entry_id + {highest} as entry_id", *BATCH_KEY, f"{WAITING} as is_active", "0 as closes")
+    flags = f"{WAITING} as is_active", "0 as closes"
+    return numbered.selectExpr(f"entry_id + {highest} as entry_id", *BATCH_KEY, *flags)
 
 
 def as_taken_in(offered: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class Findings(NamedTuple):
 
 
 class Run(NamedTuple):
-    """What a run found: each entry with its batch's outcome, the rows written to the summary log, and the tests' part."""
+    """What a run found: each entry with its batch's outcome, all rows written to the summary log, and the tests'."""
 
     outcomes: DataFrame
     summary: DataFrame
@@ -109,6 +109,8 @@ class Runner:
     def run(self, entries: DataFrame) -> Run:
         """Run the batches that ``entries`` name, log one run per entry, and close the batches."""
         started = utc_now()
+        if "ticket" not in entries.columns:
+            self.logs.follow_source()
         # The tests come first, so that one that names a missing column is refused before anything is logged.
         findings = self.check(entries, self.log_summary)
         try:

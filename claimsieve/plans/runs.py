@@ -22,7 +22,7 @@ from claimsieve.plans.rule_files import load_suite
 from claimsieve.plans.runner import Runner, utc_now
 from claimsieve.plans.standard import PROFILED_COLUMNS, line_tests
 from claimsieve.session import materialize, output_folder
-from claimsieve.sources.inputs import read_claims, read_table
+from claimsieve.sources.inputs import read_claims
 from claimsieve.sources.logs import Logs
 from claimsieve.sources.schemas import BATCH_KEY
 
@@ -108,9 +108,7 @@ def run_single_batch(
     if not health_plan or not process_id:
         raise ValueError("a batch needs both a health plan and a process")
     batch = spark.sql("SELECT ? AS health_plan, ? AS process_id", args=[health_plan, process_id])
-    runner = open_runner(spark, source, output_dir, rule_file, health_plan, process_id)
-    runner.logs.follow_source()
-    return runner.run(batch).summary
+    return open_runner(spark, source, output_dir, rule_file, health_plan, process_id).run(batch).summary
 
 
 def validate_active_batches(
@@ -195,7 +193,8 @@ def worklist_close(spark: SparkSession, source: str, output_dir: str | None = No
     logs = Logs(spark, output_dir, source)
     logs.follow_source()
     table = logs.worklist
-    table.replace(worklist.closed_entries(table.read_matching(worklist.active_entries(table.read()), with_private=True)))
+    waiting = worklist.active_entries(table.read())
+    table.replace(worklist.closed_entries(table.read_matching(waiting, with_private=True)))
     return table.read()
 
 

@@ -65,7 +65,7 @@ class Logs:
         return join_lookup(stored, changes, ["entry_id"], "left_anti").unionByName(changes.select(*stored.columns))
 
     def follow_source(self) -> None:
-        """Store the entries that the source has gained, and the flags that were changed there since it was last read."""
+        """Store the entries that the source has gained, and the flags changed there since it was last read."""
         changes = self._source_changes()
         if changes is not None:
             self.worklist.replace(changes)

@@ -170,7 +170,7 @@ class StoredTable:
             stored = json.loads(files.read_text(self.spark, self._version_file(number)))
             return Version(**stored | {"parts": [Part(*part) for part in stored["parts"]]})
         if files.exists(self.spark, f"{self.path}/commits"):
-            raise ValueError(f"{self.path} has no buckets; export it with the release that wrote it, and start from that")
+            raise ValueError(f"{self.path} has an older layout; export it with the release that wrote it")
         return Version(SEED_VERSION, {}, int(self.spark.conf.get(BUCKETS, str(DEFAULT_BUCKETS))))
 
     def _commit(self, before: Version, **changes: object) -> Version:
@@ -255,7 +255,8 @@ class StoredTable:
         # In bucket order, Parquet's statistics let a reader skip the other buckets of a large write.
         ordered = union_all(stamped).withColumn("_bucket", self._bucket(before)).sortWithinPartitions("_bucket")
         touched = Observation()
-        ordered.observe(touched, F.collect_set("_bucket").alias("buckets")).write.parquet(f"{self.path}/data/{part.folder}")
+        observed = ordered.observe(touched, F.collect_set("_bucket").alias("buckets"))
+        observed.write.parquet(f"{self.path}/data/{part.folder}")
         part = part._replace(buckets=sorted(touched.get.get("buckets") or []))
         parts = [other for other in before.parts if not part.label or other.label != part.label]
         labels = [*before.labels, label][-REMEMBERED_LABELS:] if label else before.labels

@@ -44,7 +44,7 @@ def test_all_standard_tests_take_three_scans(spark, odd_data, plan_of):
 def test_a_worklist_too_large_to_broadcast_filters_the_lines_before_and_in_the_shuffle(spark, odd_data, plan_of):
     lines, entries = read_claims(spark, odd_data), read_table(spark, odd_data, "worklist")
     for rows in (validate(lines, standard.null_tests(), entries), profile(lines, standard.PROFILED_COLUMNS, entries)):
-        assert re.findall(r"(?m)^\(\d+\) (\w+Join)", plan_of(rows)) == ["BroadcastHashJoin", "SortMergeJoin"]
+        assert re.findall(r"(\w+Join) LeftSemi", plan_of(rows)) == ["SortMergeJoin", "BroadcastHashJoin"]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

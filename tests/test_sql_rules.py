@@ -39,6 +39,7 @@ RULES = {
            WHERE a.record_id = 1""",
         [1, 0, 1],
     ),
+    "join using": ("FROM {lines} a LEFT JOIN {lines} b USING (claim_number)", [5, 2, 1]),
     "outer join to a query": (
         """FROM {lines} a LEFT JOIN (SELECT claim_number, min(line_number) AS least FROM {lines} GROUP BY 1) b
            ON a.claim_number = b.claim_number AND b.least = 1 WHERE b.least IS NULL""",
@@ -83,7 +84,7 @@ def test_rules_can_name_other_tables_and_read_amounts_in_a_new_session(spark, tm
 def test_a_bad_value_outside_the_chosen_batches_is_never_evaluated(spark, tmp_path):
     source = write_tables(tmp_path, claim_lines=[line(bill_type="7"), line(process_id="P2", bill_type="1A")])
     strict = "int(bill_type) > 5"
-    checks = [PredicateCheck(name="line", fails=strict, threshold=0), sql_check("sql", f"FROM {{lines}} WHERE {strict}")]
+    checks = [PredicateCheck(name="line", fails=strict, threshold=0), sql_check("sql", "FROM {lines} WHERE " + strict)]
     results = validate(read_claims(spark, source), checks, spark.createDataFrame([("PlanA", "P1")], BATCH))
     assert bag(results["process_id", "test_name", "error_count"]) == {("P1", "line", 1): 1, ("P1", "sql", 1): 1}
 
@@ -126,6 +127,12 @@ def test_a_rule_that_raises_fails_only_its_own_batch_and_keeps_its_older_rows(sp
     ("query", "bill_types", "most_attempts"),
     [
         ("FROM {lines} l WHERE int(l.bill_type) > 5", ["3", "1A"] * 100, 3),
+        (
+            """FROM (SELECT lead(CAST(bill_type AS INT)) OVER (PARTITION BY claim_number ORDER BY record_id) AS next
+                     FROM {lines}) WHERE next > 5""",
+            ["3", "1A"] * 100,
+            3,
+        ),
         ("SELECT claim_number FROM {lines} GROUP BY 1 HAVING sum(int(bill_type)) > 5", ["3", "1A", "3"], 9),
     ],
 )
@@ -135,7 +142,8 @@ def test_the_batches_on_which_sql_raises_are_found(spark, tmp_path, monkeypatch,
     runner = strict_runner(spark, tmp_path, bill_types, sql_check("strict", query))
     results, errors = runner.check(runner.active_entries())
     assert bag(errors) == {("PlanA", f"P{number}", "strict"): 1 for number in range(1, len(bill_types), 2)}
-    assert bag(results["test_name", "error_count"]) == {("sound", 0): len(bill_types), ("strict", 0): bill_types.count("3")}
+    expected = {("sound", 0): len(bill_types), ("strict", 0): bill_types.count("3")}
+    assert bag(results["test_name", "error_count"]) == expected
     assert len(attempts) <= most_attempts
 
 

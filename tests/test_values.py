@@ -93,7 +93,7 @@ def test_days_and_months_are_those_of_utc(spark):
         (5005, 100_000, 5, "5.01", "FAIL", True),
         (201, 20_000, 1, "1.01", "FAIL", True),
         (1, 10**13, 0, "0.00", "PASS", True),
-        (10, 1, 0, None, "FAIL", True),
+        (99_999, 10_000, 0, "999.99", "FAIL", True),
     ],
 )
 def test_logged_and_exact_verdicts(spark, errors, total, threshold, percentage, status, fails_run):
@@ -101,4 +101,4 @@ def test_logged_and_exact_verdicts(spark, errors, total, threshold, percentage,
     row = counts.select(
         verdicts.error_percentage(), verdicts.result_status(F.col("threshold_percentage")), verdicts.over_threshold()
     ).first()
-    assert tuple(row) == (percentage and Decimal(percentage), status, fails_run)
+    assert tuple(row) == (Decimal(percentage), status, fails_run)

@@ -99,7 +99,8 @@ def test_declared_rules_with_one_name_are_logged_apart(spark, run, tmp_path):
 def test_coverage_includes_the_first_and_last_day(run):
     member = {"member_id": "M1", "health_plan": "PlanA"}
     spans = [{"enrolled_from": date(2024, 3, 2), "enrolled_to": date(2024, 3, 4)}, {"enrolled_from": date(2024, 3, 6)}]
-    lines = [*(line(dos_from=date(2024, 3, day)) for day in (1, 2, 4, 5, 6, 31)), line(dos_from=None), line(member_id="M2")]
+    lines = [line(dos_from=date(2024, 3, day)) for day in (1, 2, 4, 5, 6, 31)]
+    lines += [line(dos_from=None), line(member_id="M2")]
     tables = {"claim_lines": lines, "member_roster": [member | span for span in spans]}
     assert run(batch_checks.member_coverage_check, tables) == [("P1", 6, 8, 2, 25, "FAIL")]
 
@@ -128,7 +129,7 @@ def test_the_scorecard_takes_the_worst_result_and_the_month_of_the_last_run(run)
 
 def test_streaks_need_three_batches_and_ties_go_by_process(run):
     statuses = dict(zip("abcdefghij", "FAIL FAIL FAIL PASS FAIL FAIL PASS FAIL FAIL FAIL".split()))
-    summary = [*(result(name, result_status=status) for name, status in statuses.items()), result("b", result_status="PASS")]
+    summary = [result(name, result_status=status) for name, status in [*statuses.items(), ("b", "PASS")]]
     runs = [logged_run(name, at(1 + place // 2)) for place, name in enumerate(statuses)]
     assert run(history.failure_streak_alerts, {"summary_log": summary, "run_log": runs}) == [
         ("T", "a", "c", at(1), at(2), 3, False),
@@ -152,7 +153,7 @@ def test_incomplete_runs_are_judged_on_closed_batches_and_their_last_run(run, tm
     rule_file.write_text('standard_tests = false\nprofiled_columns = ["a", "b"]')
     tables = {
         "worklist": [*(entry(number, f"P{number}") | {"is_active": 0} for number in range(5)), entry(9, "P4")],
-        "summary_log": [result(name, f"ColumnProfile_{column}") for name, column in (("P0", "a"), ("P0", "b"), ("P3", "a"))],
+        "summary_log": [result(f"P{number}", f"ColumnProfile_{name}") for number, name in zip("003", "aba")],
         "run_log": [
             *(logged_run(name, at(2)) for name in ("P0", "P2", "P3")),
             *(logged_run(name, at(month), "FAIL") for name, month in (("P0", 1), ("P2", 3))),
@@ -194,7 +195,8 @@ def test_overlap_is_both_among_either(run):
 
 
 def test_a_logged_record_still_fails_if_any_of_its_lines_does(run):
-    lines = [line(record_id=record, service_code=code) for record, code in ((1, "?"), (1, "99213"), (2, "99213"), (4, "?"))]
+    codes = [(1, "?"), (1, "99213"), (2, "99213"), (4, "?")]
+    lines = [line(record_id=record, service_code=code) for record, code in codes]
     details = [result("P1", SERVICE_TEST, record_id=record) for record in (1, 1, 2, 3, 5)]
     tables = {"claim_lines": [*lines, line(record_id=3, process_id="P2")], "failure_detail": details}
     assert run(failures.failure_detail_changes, tables) == [("P1", SERVICE_TEST, 4, 1, 1, 2, 1)]
@@ -224,12 +226,14 @@ def test_reversals_match_payments_of_any_batch_by_value(run):
         for record, text in reversals
     ]
     lines += [line(), line(claim_number="C2"), *(lines[0] | {"claim_number": claim} for claim in ("C2", None))]
-    assert run(integrity.unmatched_reversals, {"claim_lines": lines}) == [("C1", 1, 79, 0, 1, 1), ("C1", 1, 80, 1, 2, 1)]
+    expected = [("C1", 1, 79, 0, 1, 1), ("C1", 1, 80, 1, 2, 1)]
+    assert run(integrity.unmatched_reversals, {"claim_lines": lines}) == expected
 
 
 def test_only_the_same_plans_batches_fill_a_gap(run):
     lines = [line(claim_line=number) for number in "1369"] + [line(process_id="P2", claim_line=n) for n in "2344"]
-    assert run(integrity.gaps_filled_by_other_batches, {"claim_lines": [*lines, line(health_plan="B", claim_line="7")]}) == [
+    lines.append(line(health_plan="B", claim_line="7"))
+    assert run(integrity.gaps_filled_by_other_batches, {"claim_lines": lines}) == [
         ("P1", "C1", 1, 3, 1, 1, "closed"),
         ("P1", "C1", 3, 6, 2, 1, "narrowed"),
         ("P1", "C1", 6, 9, 2, 0, "open"),
