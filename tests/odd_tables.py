@@ -52,7 +52,7 @@ def odd_tables(seed: int = 1, size: int = 900) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     lines = _with_repeats(rng, [_claim_line(rng, size) for _ in range(size)])
     return {
-        "claim_lines": lines,
+        "claim_lines": lines + _patterned_lines(random.Random(-seed), lines),
         "diagnosis_codes": [{"diagnosis_code_nodec": code} for code in LISTED_DIAGNOSES],
         "service_codes": [{"service_code": code} for code in ("99213", "J3546", "J3546", "992 ", "00000")],
         "member_roster": _with_repeats(rng, [_enrolment(rng) for _ in range(50)]),
@@ -71,6 +71,13 @@ def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
     return rows
 
 
+def _patterned_lines(rng: random.Random, lines: list[dict]) -> list[dict]:
+    """Return what chance alone does not make: lines sent again, and a line of business that never pays."""
+    resent = [{**line, "process_id": rng.choice(PROCESSES), "loaded_at": _moment(rng)} for line in lines[:20] * 2]
+    unpaid = [{**line, "line_of_business": "Capitated", "service_paid_amount": "0"} for line in lines[-100:]]
+    return resent + unpaid
+
+
 def _batch(rng: random.Random) -> dict:
     return {"health_plan": rng.choice(PLANS), "process_id": rng.choice(PROCESSES)}
 

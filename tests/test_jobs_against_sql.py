@@ -15,7 +15,8 @@ EXACT_JOBS = [name for name, job in JOBS.items() if expected_sql(job)]
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+    # Every closed batch of this sample has a complete run.
+    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir, may_be_empty=name == "incomplete_runs")
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
