@@ -6,6 +6,7 @@ Text that is not a number becomes null, so that one bad line cannot stop a run.
 from __future__ import annotations
 
 import string
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 AMOUNTS = {"service_paid_amount": "paid", "allowed_amount": "allowed", "submitted_amount": "submitted"}
 NUMBERS = {"claim_line": "line_number", **AMOUNTS}
 
+_SESSIONS_WITH_FUNCTIONS: WeakSet[SparkSession] = WeakSet()
+
 
 def _number_sql(text: str, pattern: str, data_type: str) -> str:
     return f"cast(case when {text} rlike r'{pattern}' then {text} when {text} = '' then '0' end as {data_type})"
@@ -47,9 +50,11 @@ def line_number(column: str) -> Column:
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Let rules written in SQL read any text column as a number, with ``to_amount`` and ``to_line_number``."""
+    if spark in _SESSIONS_WITH_FUNCTIONS:
+        return
     for name, body in (("to_amount", _amount_sql("text")), ("to_line_number", _line_number_sql("text"))):
-        if not spark.catalog.functionExists(name):
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
+    _SESSIONS_WITH_FUNCTIONS.add(spark)
 
 
 def is_zero_amount(column: str) -> Column:
