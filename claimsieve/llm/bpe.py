@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from claimsieve.llm.arrays import offsets_of
 from claimsieve.llm.frames import batch_function, share, valid_text, with_fields
-from claimsieve.llm.pieces import TOKEN_ID, PieceEncoder, tokenizer_steps, works_by_piece
+from claimsieve.llm.pieces import TOKEN_ID, PieceEncoder, byte_symbols, pack_ids, tokenizer_steps, works_by_piece
 from claimsieve.llm.texts import Texts, join_items
 
 MAX_REMEMBERED_PAIRS = 500_000
@@ -68,13 +68,6 @@ def _read_spec(tokenizer_file: str) -> dict:
     return spec
 
 
-def _byte_symbols() -> dict[str, int]:
-    """Map the characters of a byte-level vocabulary to bytes: visible ones to themselves, the rest from U+0100 on."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    visible = {chr(byte): byte for byte in range(256) if byte not in hidden}
-    return visible | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
-
-
 class PrefixEncoder:
     """The tables of one vocabulary. Normalizing and splitting into words are left to the steps that its file names."""
 
@@ -99,7 +92,7 @@ class PrefixEncoder:
 
     def _learn_merges(self, model: dict) -> dict[int, str]:
         """Record the rank and halves of each merge. Return the symbols of every token that merging can produce."""
-        vocabulary, symbols = model["vocab"], {symbol: symbol for symbol in _byte_symbols()}
+        vocabulary, symbols = model["vocab"], {symbol: symbol for symbol in byte_symbols()}
         if self._marks_ends:
             symbols |= {symbol + model["end_of_word_suffix"]: chr(ord(symbol) + _WORD_END) for symbol in symbols}
         if not symbols.keys() <= vocabulary.keys():
@@ -170,7 +163,7 @@ class PrefixEncoder:
                 for word, _ in self._splitter.pre_tokenize_str(normal):
                     ids += self.encode_word(word)
             offsets.append(len(ids))
-        return Texts(np.array(ids, TOKEN_ID).view(np.uint8), TOKEN_ID.itemsize * np.array(offsets)).to_arrow()
+        return pack_ids(ids, offsets)
 
 
 class Decoder:
@@ -182,7 +175,7 @@ class Decoder:
             raise ValueError(f"the decoder {spec['decoder']['type']} is not supported")
         names = {token: name for name, token in spec["model"]["vocab"].items()}
         names |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-        symbols = _byte_symbols() if self._to_bytes else {}
+        symbols = byte_symbols() if self._to_bytes else {}
         spelled = {
             token: bytes(map(symbols.get, name)) if set(name) <= symbols.keys() else name.encode()
             for token, name in names.items()

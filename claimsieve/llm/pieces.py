@@ -6,7 +6,7 @@ Token ids travel packed: a text's ids are one binary value of little-endian unsi
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +44,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def pack_ids(ids: Sequence[int], offsets: Sequence[int]) -> pa.LargeBinaryArray:
+    """Pack the ids between each pair of successive offsets."""
+    return Texts(np.asarray(ids, TOKEN_ID).view(np.uint8), TOKEN_ID.itemsize * np.asarray(offsets)).to_arrow()
+
+
+def byte_symbols() -> dict[str, int]:
+    """Map the characters of a byte-level vocabulary to bytes: visible ones to themselves, the rest from U+0100 on."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    visible = {chr(byte): byte for byte in range(256) if byte not in hidden}
+    return visible | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+
+
 def tokenizer_steps(spec: dict) -> list[dict]:
     """List the normalizers and pre-tokenizers of a parsed tokenizer file."""
     parts = [spec[part] for part in ("normalizer", "pre_tokenizer") if spec[part]]

@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-from claimsieve.llm.arrays import offsets_of, ranges
+from claimsieve.llm.arrays import offsets_of
 from claimsieve.llm.pieces import TOKEN_ID
 
 MAGIC = b"CMR1"
@@ -27,7 +27,9 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 
 _DIGIT_BITS = 32
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
-_WEIGHT_BITS = 10
+_WEIGHT_BITS = 9
+# Keeps every interval within a signed 32-bit integer.
+_MAX_FREQUENCY_BITS = 21
 _ORDER_2_SLOTS = 1 << 17
 _CONFIDENCE_BITS = 4
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
@@ -48,14 +50,15 @@ class _Mixture:
     """
 
     def __init__(self, symbols: int, lanes: int) -> None:
-        self._frequency_bits = min(symbols.bit_length() + 5, _DIGIT_BITS - _WEIGHT_BITS)
+        self._frequency_bits = min(symbols.bit_length() + 5, _MAX_FREQUENCY_BITS)
         self.total_bits = self._frequency_bits + _WEIGHT_BITS
         self._counts = np.zeros(symbols, np.int64)
         # Per situation: how often neither guess was right, that of order 1, that of order 2, and both.
         self._outcomes = np.tile([8, 1, 1, 0], (2 << 2 * _CONFIDENCE_BITS, 1))
         # A slot holds a guess above its confidence. Order 2 is hashed; order 1 follows with a slot per symbol.
-        self._slots = np.zeros(_ORDER_2_SLOTS + symbols, np.int64)
+        self._slots = np.zeros(_ORDER_2_SLOTS + symbols, np.int32)
         self._contexts = np.zeros((2, lanes), np.int64)
+        self._previous, self._rewards = np.zeros(lanes, np.int32), np.full((2, lanes), _REWARD + 1, np.int32)
         self._steps, self._unfitted = 0, []
         self._refit()
         self._predict()
@@ -67,53 +70,60 @@ class _Mixture:
             self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
             self._unfitted = []
         smoothed, spare = 4 * self._counts + 1, (1 << self._frequency_bits) - len(self._counts)
-        self._frequency = 1 + smoothed * spare // smoothed.sum()
-        self._below = offsets_of(self._frequency)
+        self._frequency = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
+        self._below = offsets_of(self._frequency).astype(np.int32)
         self._symbol_at = None
 
         _, first, second, both = self._outcomes.T
         weights = np.stack([first, second + both]) * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)
-        self._weights = np.vstack([(1 << _WEIGHT_BITS) - weights.sum(axis=0), weights << self._frequency_bits])
+        self._weights = (weights << self._frequency_bits).astype(np.int32)
 
     def _predict(self) -> None:
-        self._entries = self._slots.take(self._contexts)
-        self._guesses, self._confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _MAX_CONFIDENCE
+        entries = self._slots.take(self._contexts)
+        self._guesses, self._confidence = entries >> _CONFIDENCE_BITS, entries & _MAX_CONFIDENCE
         agree = self._guesses[0] == self._guesses[1]
         self._situation = (self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree
-        weights = self._weights.take(self._situation, axis=1)
-        self._scale, self._stakes = weights[0], weights[1:]
+        self._stakes = self._weights.take(self._situation, axis=1)
+        self._scale = (1 << _WEIGHT_BITS) - (self._stakes[0] + self._stakes[1] >> self._frequency_bits)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """Return the symbols whose intervals hold ``points``."""
         if self._symbol_at is None:
             self._symbol_at = np.repeat(np.arange(len(self._frequency), dtype=np.int32), self._frequency)
-        stake_starts = self._below.take(self._guesses) * self._scale
-        in_order = self._guesses[0] <= self._guesses[1]
-        stake_starts[0] += self._stakes[1] * ~in_order
-        stake_starts[1] += self._stakes[0] * in_order
-        staked = np.minimum(np.maximum(points - stake_starts, 0), self._stakes)
-        return self._symbol_at.take(((points - staked[0] - staked[1]) / self._scale).astype(np.int64)).astype(np.int64)
+        into_stakes = points - self._below.take(self._guesses) * self._scale
+        second_is_lower = _if_negative(self._guesses[1] - self._guesses[0])
+        into_stakes[0] -= self._stakes[1] & second_is_lower
+        into_stakes[1] -= self._stakes[0] & ~second_is_lower
+        staked = np.minimum(into_stakes, self._stakes) & ~_if_negative(into_stakes)
+        return self._symbol_at.take(((points - staked[0] - staked[1]) / self._scale).astype(np.intp))
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of each symbol's interval out of ``2 ** total_bits``, and learn from it."""
-        hits = self._guesses == symbols
-        passed, won = self._stakes * (self._guesses < symbols), self._stakes * hits
-        starts = self._below.take(symbols) * self._scale + passed[0] + passed[1]
-        sizes = self._frequency.take(symbols) * self._scale + won[0] + won[1]
+        index, error = symbols.astype(np.intp), self._guesses - symbols
+        too_low = _if_negative(error)
+        right = _if_negative(error - 1) ^ too_low
+        passed, won = self._stakes & too_low, self._stakes & right
+        starts = self._below.take(index) * self._scale + passed[0] + passed[1]
+        sizes = self._frequency.take(index) * self._scale + won[0] + won[1]
 
         # A guess gains confidence when right and loses some when wrong; with none left it is replaced.
-        confidence = np.minimum(self._confidence + hits * (_REWARD + 1) - 1, _MAX_CONFIDENCE)
-        kept = self._entries - self._confidence + confidence
-        self._slots.put(self._contexts, kept + ((symbols << _CONFIDENCE_BITS) - kept) * (confidence < 0))
-        self._contexts[1] = (self._contexts[0] * 0x9E37 + symbols) & (_ORDER_2_SLOTS - 1)
-        self._contexts[0] = symbols + _ORDER_2_SLOTS
-
-        self._unfitted.append((symbols, self._situation << 2 | hits[1].view(np.uint8) * 2 + hits[0]))
-        self._steps += 1
+        confidence = self._confidence - 1 + (np.minimum(_MAX_CONFIDENCE + 1 - self._confidence, self._rewards) & right)
+        kept = (error << _CONFIDENCE_BITS) + confidence & ~_if_negative(confidence)
+        self._slots[self._contexts.ravel()] = (kept + (symbols << _CONFIDENCE_BITS)).ravel()
+        np.bitwise_and(self._previous * 0x9E37 + symbols, _ORDER_2_SLOTS - 1, out=self._contexts[1])
+        np.add(index, _ORDER_2_SLOTS, out=self._contexts[0])
+
+        self._unfitted.append((symbols, (self._situation << 2) - 2 * right[1] - right[0]))
+        self._previous, self._steps = symbols, self._steps + 1
         if self._steps.bit_count() == 1 or self._steps % _STEPS_BETWEEN_REFITS == 0:
             self._refit()
         self._predict()
-        return starts.view(np.uint64), sizes.view(np.uint64)
+        return starts.astype(np.uint64), sizes.astype(np.uint64)
+
+
+def _if_negative(values: np.ndarray) -> np.ndarray:
+    """Return all bits set for a negative 32-bit integer and none otherwise. Masking is faster than choosing."""
+    return values >> 31
 
 
 def _grid(count: int) -> tuple[int, int]:
@@ -169,22 +179,20 @@ def _encode_lanes(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray,
     lanes, steps = symbols.shape
     model = _Mixture(alphabet_size, lanes)
     low, width, carry = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, bool)
-    digits, firsts = np.empty(lanes * (steps + 1), np.uint64), (steps + 1) * np.arange(lanes)
-    cursors = firsts.copy()
+    emitted, counts = [], np.zeros(lanes, np.intp)
 
     def raise_low(amount: np.ndarray | int) -> None:
         np.add(low, amount, out=low)
         np.logical_or(carry, low < amount, out=carry)
 
     def emit(due: np.ndarray) -> None:
-        digits[cursors[due]] = low[due] >> _DIGIT_BITS | carry[due].astype(np.uint64) << _DIGIT_BITS
-        cursors[due] += 1
-        carry[due] = False
-        low[due] <<= _DIGIT_BITS
+        top, place = low[due], counts[due]
+        emitted.append((due, place, top >> _DIGIT_BITS | carry[due].astype(np.uint64) << _DIGIT_BITS))
+        low[due], counts[due], carry[due] = top << _DIGIT_BITS, place + 1, False
         width[due] <<= _DIGIT_BITS
 
     for step in np.ascontiguousarray(symbols.T):
-        starts, sizes = model.advance(step.astype(np.int64))
+        starts, sizes = model.advance(step)
         width >>= model.total_bits
         raise_low(width * starts)
         width *= sizes
@@ -193,11 +201,14 @@ def _encode_lanes(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray,
     raise_low(_DIGIT_MASK)
     emit(np.arange(lanes))
 
-    used = digits[ranges(firsts, cursors - firsts)]
-    while (overflow := used >> _DIGIT_BITS).any():
-        used &= _DIGIT_MASK
-        used[:-1] += overflow[1:]
-    return used, cursors - firsts
+    bounds = offsets_of(counts)
+    digits = np.empty(bounds[-1], np.uint64)
+    for due, place, digit in emitted:
+        digits[bounds[due] + place] = digit
+    while (overflow := digits >> _DIGIT_BITS).any():
+        digits &= _DIGIT_MASK
+        digits[:-1] += overflow[1:]
+    return digits, counts
 
 
 def _decode_lanes(digits: np.ndarray, lengths: np.ndarray, steps: int, alphabet_size: int) -> np.ndarray:
@@ -210,7 +221,7 @@ def _decode_lanes(digits: np.ndarray, lengths: np.ndarray, steps: int, alphabet_
     decoded = np.empty((steps, lanes), np.int32)
     for step in range(steps):
         width >>= model.total_bits
-        decoded[step] = symbols = model.symbols_at((code // width).view(np.int64))
+        decoded[step] = symbols = model.symbols_at((code // width).astype(np.int32))
         starts, sizes = model.advance(symbols)
         code -= width * starts
         width *= sizes

@@ -7,9 +7,10 @@ commit protocol covers lost tasks on any file system, and a reader can pick bloc
 from __future__ import annotations
 
 import json
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from claimsieve.llm.arrays import as_lists, offsets_of
 from claimsieve.llm.frames import DOCUMENT_KEY, keyed_texts, map_batches, share, valid_text
-from claimsieve.llm.pieces import TOKEN_ID, PieceEncoder, works_by_piece
+from claimsieve.llm.pieces import TOKEN_ID, PieceEncoder, byte_symbols, pack_ids, tokenizer_steps, works_by_piece
 from claimsieve.llm.range_coder import MAX_VOCABULARY, CorruptBlockError, decode_block, encode_block
 from claimsieve.llm.texts import Texts
 from claimsieve.operators.joins import join_lookup
@@ -32,7 +33,8 @@ BLOCK_SCHEMA = (
     " doc_ids array<long>, lengths array<long>, block binary"
 )
 
-_PIECES_PER_CALL = 1000
+# A word of Latin letters, which the byte-level split pattern leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # Rows are large and already compressed, so the size of a row group is checked after each.
 _PARQUET_OPTIONS = {
@@ -59,8 +61,7 @@ def write_token_files(
         raise ValueError(f"ids must be below {MAX_VOCABULARY}")
     if ids_per_block < 1:
         raise ValueError("ids_per_block must be positive")
-    by_piece = works_by_piece(json.loads(tokenizer.to_str()))
-    encoder = share(docs.sparkSession, PieceEncoder(partial(_tokenize, tokenizer), by_piece))
+    encoder = share(docs.sparkSession, library_encoder(tokenizer))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         shard, offset = TaskContext.get().partitionId(), 0
@@ -90,16 +91,28 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(placed, _read_blocks, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _tokenize(tokenizer: Tokenizer, pieces: list[str]) -> pa.LargeBinaryArray:
-    """Return the packed ids of each piece, encoded on its own."""
-    ids, counts = [], np.zeros(len(pieces), np.int64)
-    for first in range(0, len(pieces), _PIECES_PER_CALL):
-        some = pieces[first : first + _PIECES_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
-    packed = np.fromiter(chain.from_iterable(ids), TOKEN_ID).view(np.uint8)
-    return Texts(packed, TOKEN_ID.itemsize * offsets_of(counts)).to_arrow()
+def library_encoder(tokenizer: Tokenizer) -> PieceEncoder:
+    """Return an encoder that asks ``tokenizer`` once for each distinct piece of text."""
+    spec = json.loads(tokenizer.to_str())
+    by_piece = works_by_piece(spec)
+    only_splits = by_piece and [step["type"] for step in tokenizer_steps(spec)] == ["ByteLevel"]
+    added = [token["content"] for token in spec["added_tokens"]]
+    added_words = " " in added or any(map(_PLAIN_WORD.fullmatch, added))
+    return PieceEncoder(partial(_tokenize, tokenizer, only_splits and not added_words), by_piece)
+
+
+def _tokenize(tokenizer: Tokenizer, words_are_final: bool, pieces: list[str]) -> pa.LargeBinaryArray:
+    """Return the packed ids of each piece. Plain words go straight to the library's model, which is far faster."""
+    symbols = byte_symbols()
+    table, merge = "".join(sorted(symbols, key=symbols.get)), tokenizer.model.tokenize
+    ids, offsets = [], [0]
+    for piece in pieces:
+        if words_are_final and _PLAIN_WORD.fullmatch(piece):
+            ids += [token.id for token in merge(charmap_decode(piece.encode(), "strict", table)[0])]
+        else:
+            ids += tokenizer.encode(piece, add_special_tokens=False).ids
+        offsets.append(len(ids))
+    return pack_ids(ids, offsets)
 
 
 def _fill_blocks(encoded: Iterator[tuple[pa.Array, pa.Array]], ids_per_block: int) -> Iterator[tuple[pa.Array, Texts]]:
@@ -122,5 +135,4 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             ids, bounds = decode_block(block.as_py()), offsets_of(lengths.values.to_numpy())
             if bounds[-1] != len(ids):
                 raise CorruptBlockError("a block does not hold as many ids as its documents")
-            packed = Texts(ids.view(np.uint8), TOKEN_ID.itemsize * bounds).to_arrow()
-            yield doc_ids.values, start.as_py() + bounds[:-1], lengths.values, packed
+            yield doc_ids.values, start.as_py() + bounds[:-1], lengths.values, pack_ids(ids, bounds)
