@@ -111,18 +111,28 @@ class Runner:
         started = utc_now()
         if "ticket" not in entries.columns:
             self.logs.follow_source()
-        # The tests come first, so that one that names a missing column is refused before anything is logged.
-        findings = self.check(entries, self.log_summary)
-        try:
-            profiles, profiling_status = [self.log_summary(self.profile(entries))], SUCCESS
-        except Exception:
-            logger.exception("Profiling failed; the run goes ahead")
-            profiles, profiling_status = [], FAIL
+        findings, summary, profiling_status = self._log_results_and_profile(entries)
         self.log_failing_lines(findings)
         outcomes = self.log_runs(entries, findings, profiling_status, started)
         self.close(entries)
         logger.info("Finished the run; its logs are in %s", self.logs.folder)
-        return Run(outcomes, union_all([findings.results, *profiles]), findings)
+        return Run(outcomes, summary, findings)
+
+    def _log_results_and_profile(self, entries: DataFrame) -> tuple[Findings, DataFrame, str]:
+        """Return the findings, the new summary rows and the profiling status. If nothing fails, this is one write."""
+        # Planning the tests first refuses a missing column before anything is logged.
+        results = self.validate(entries)
+        try:
+            summary = self.log_summary(union_all([results, self.profile(entries)]))
+            return Findings(summary.where("result_status is not null").select(*results.columns)), summary, SUCCESS
+        except Exception:
+            logger.warning("Testing and profiling failed together, and are now tried one at a time")
+        findings = self.check(entries, self.log_summary)
+        try:
+            return findings, union_all([findings.results, self.log_summary(self.profile(entries))]), SUCCESS
+        except Exception:
+            logger.exception("Profiling failed; the run goes ahead")
+            return findings, findings.results, FAIL
 
     def check(self, entries: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Findings:
         """Run the checks on the batches of ``entries`` and ``store`` the results, setting aside rules that raise."""

@@ -134,8 +134,8 @@ def test_reports_and_upkeep_see_what_runs_wrote(spark, queue, tmp_path):
 
     before = contents(runner.logs)
     unused = [row.unused_folder for row in upkeep.compact_logs(spark, queue, output).collect()]
-    # The run wrote the profile, the test results, the failing lines and the closed entries.
-    assert len(unused) == 4
+    # The run wrote the summary rows, the failing lines and the closed entries.
+    assert len(unused) == 3
     files_in_use = [path for name in Logs.TABLES for path in getattr(runner.logs, name).read().inputFiles()]
     assert not [path for path in files_in_use for folder in unused if folder in path]
     assert contents(runner.logs) == before
