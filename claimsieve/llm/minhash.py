@@ -29,10 +29,10 @@ from claimsieve.llm.frames import (
     store,
     store_with_total,
     with_findings,
-    with_texts,
 )
 from claimsieve.llm.texts import Texts
 from claimsieve.operators.graphs import connected_components
+from claimsieve.operators.joins import prune
 
 # The centres per bucket grow by this factor from pass to pass, so that groups merge before many pairs are tried.
 CENTRE_GROWTH = 32
@@ -46,7 +46,7 @@ def near_duplicates(
     Two documents are linked if their sets of shingles, as 64-bit hashes, have a Jaccard similarity of ``min_percent``
     or more. With the default bands, about one pair in 100,000 right at 80 % shares no bucket. Words lie between ASCII
     white space, with A to Z lowered; a text with too few is one shingle, and a null or blank one links to nothing.
-    Rows that share an id are one node with the links of all its texts. A row without an id has no component and is kept.
+    Rows that share an id are one node with the links of all its texts. A row without an id is kept, in no component.
     """
     if not 0 < min_percent <= 100 or min(shingle_words, bands, rows_per_band) < 1:
         raise ValueError("min_percent must be from 1 to 100, and the other parameters positive")
@@ -60,16 +60,16 @@ def near_duplicates(
 
     members = _bucket_members(distinct)
     stars, star_edges = store_with_total(members.selectExpr("doc_id source", "centre target").distinct(), F.count("*"))
-    candidates = stars.selectExpr("explode(array(source, target)) as doc_id").distinct()
+    candidates = prune(corpus(docs), stars.selectExpr("explode(array(source, target)) as doc_id"), ["doc_id"])
     schema = "doc_id long, variant int, shingles array<long>"
-    sets = store(map_batches(with_texts(candidates, corpus(docs)), sketcher.shingle_batches, schema))
+    sets = store(map_batches(candidates.dropDuplicates(DOCUMENT_KEY), sketcher.shingle_batches, schema))
     labels = _label(copies.selectExpr("source", "doc_id as target").union(_confirm(stars, sets, min_percent)))
 
     unsettled, count = _unsettled(members, labels)
     if count:
         areas = connected_components(stars, star_edges).toDF("doc_id", "area")
-        prefixes = _prefixes(sets.join(unsettled, "doc_id").join(areas, "doc_id"), min_percent)
-        labels = _settle(prefixes, sets, labels, min_percent)
+        sets = store(sets.join(unsettled.join(areas, "doc_id"), "doc_id"))
+        labels = _settle(_prefixes(sets, min_percent), sets, labels, min_percent)
 
     def result(found: Column) -> Column:
         kept = F.col("doc_id").eqNullSafe(found["component"])
@@ -216,7 +216,7 @@ def _settle(prefixes: DataFrame, sets: DataFrame, labels: DataFrame, min_percent
         centres = members.join(split, "bucket").where(drawn & (F.col("component") != F.col("largest")))
         possible = _reaches(F.least("left", "centre.left"), F.col("size"), F.col("centre.size"), min_percent)
         pairs = (
-            members.join(centres.select("bucket", F.struct("*").alias("centre")), "bucket")
+            join_summary(members, centres.select("bucket", F.struct("*").alias("centre")), "bucket")
             .where(possible & (F.col("component") != F.col("centre.component")))
             .selectExpr("least(doc_id, centre.doc_id) as source", "greatest(doc_id, centre.doc_id) as target")
         )
