@@ -42,7 +42,9 @@ _PLAIN_SELECT = re.compile(
 )
 # Whatever can keep an expression from being evaluated on some line, or make text look like one.
 _GUARD = re.compile(r"\b(?:case|if\w*|coalesce|nvl2?|decode|and|or|filter|try_\w+)\b|--|/\*|->", re.IGNORECASE)
-_OUTER_JOINED_QUERY = re.compile(r"\bleft\s+(?:outer\s+)?join(?=\s*\(\s*select\b)", re.IGNORECASE)
+_JOINED_QUERY = re.compile(
+    r"\b(?:(?:left\s+)?(?P<filters>anti|semi)|left(?:\s+outer)?)\s+join\s*\((?=\s*select\b)", re.IGNORECASE
+)
 
 # A range of the SQL text, and what takes its place.
 _Edit = tuple[int, int, str]
@@ -108,8 +110,14 @@ class BatchSql:
         return sum(edits.values(), [])
 
     def _ways_to_tie(self, read: re.Match, number: int, other: int) -> Iterator[list[_Edit]]:
-        filtered = (*read.span(), self._read(number, " AND ".join(f"{key} = _{other}_{key}" for key in self.keys)))
-        yield [filtered]
+        def filtered(value: str = "{}") -> _Edit:
+            same_batch = " AND ".join(f"{key} = {value.format(f'_{other}_{key}')}" for key in self.keys)
+            return *read.span(), self._read(number, same_batch)
+
+        yield [filtered()]
+        # In a HAVING clause, only an aggregate of the keys is in scope.
+        if other and re.search(r"\bhaving\b", self.sql[: read.start()], re.IGNORECASE):
+            yield [filtered("max({})")]
 
         # The right side of a left or anti join cannot be correlated, but the join itself can match the keys.
         if other and (join := _JOIN_CONDITION.match(self.sql, read.end())):
@@ -120,8 +128,20 @@ class BatchSql:
             else:
                 same = "".join(f" _{number}_{key} = _{other}_{key} AND" for key in self.keys)
                 yield [(*read.span(), self._read(number)), (start, start, f"{same} ("), (end, end, "\n) ")]
-        for join in _OUTER_JOINED_QUERY.finditer(self.sql, 0, read.start()):
-            yield [filtered, (join.end(), join.end(), " LATERAL ")]
+
+        # A query on the right side can be made lateral. An anti or semi join then becomes a count of the matches.
+        for join in _JOINED_QUERY.finditer(self.sql, 0, read.start()):
+            closed = _end_of(self.sql, join.end(), ["close"])
+            on = _JOIN_CONDITION.match(self.sql, closed + 1)
+            if closed < read.end() or not on or on["using"]:
+                continue
+            if not join["filters"]:
+                yield [filtered(), (*join.span(), "LEFT JOIN LATERAL (")]
+                continue
+            matches, end = f"_matches_{closed}", _end_of(self.sql, on.end())
+            opening = (*join.span(), f"JOIN LATERAL (SELECT count(*) AS {matches} FROM (")
+            closing = (end, end, f"\n) ON {matches} {'=' if join['filters'].lower() == 'anti' else '>'} 0 ")
+            yield [filtered(), opening, (on.end() - len("ON"), on.end(), "WHERE"), closing]
 
     def _read(self, number: int, condition: str = "true", table: str = PLACEHOLDER) -> str:
         handed_on = ", ".join(f"{key} AS _{number}_{key}" for key in self.keys)

@@ -37,8 +37,8 @@ def validate_containing_errors(
     Returns the results of the tests that finished, and the batch and ``test_name`` of each that raised instead.
 
     The checks are halved until the one that raises stands alone. A scan for each of its expressions on single
-    lines then finds all batches on which that raises.
-    Only for errors elsewhere, as in a HAVING clause, are the batches halved too.
+    lines then finds all batches on which that raises. Only for errors elsewhere, as in a HAVING clause, are the
+    batches halved too.
     """
     batches = materialize(batches.select(*BATCH_KEY).distinct())
     results, errors = [], [batches.limit(0).withColumn("test_name", F.lit(""))]

@@ -45,7 +45,17 @@ RULES = {
            ON a.claim_number = b.claim_number AND b.least = 1 WHERE b.least IS NULL""",
         [1, 1, 1],
     ),
-    "batch by batch": (
+    "anti join to a query": (
+        """FROM {lines} a ANTI JOIN (SELECT claim_number FROM {lines} WHERE line_number = 1) b
+           ON a.claim_number = b.claim_number WHERE a.record_id = 1""",
+        [1, 1, 1],
+    ),
+    "semi join to a query": (
+        "FROM {lines} LEFT SEMI JOIN (SELECT claim_number c FROM {lines} WHERE line_number = 1) ON claim_number = c",
+        [2, 1, 0],
+    ),
+    "batch by batch": ("SELECT 1 FROM {lines} a FULL JOIN {lines} b ON a.line_number = b.line_number + 1", [5, 3, 2]),
+    "having": (
         "SELECT claim_number FROM {lines} GROUP BY 1 HAVING 2 * count(*) > (SELECT count(*) FROM {lines})",
         [1, 0, 1],
     ),
