@@ -128,10 +128,10 @@ def store_with_total(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join ``rows`` to an aggregate by an integer ``key`` that may be hot.
 
-    Spark splits a hot key only if both sides come straight from a shuffle. Adding 0 hides from it that the aggregate
-    is partitioned by the key already.
+    Spark splits a hot key only if both sides come straight from a shuffle. A bitwise or with 0 hides from it that the
+    aggregate is partitioned by the key already.
     """
-    return rows.join(summary.withColumn(key, F.col(key) + 0), key)
+    return rows.join(summary.withColumn(key, F.col(key).bitwiseOR(0)), key)
 
 
 def bounded_blocks(rows: DataFrame, order: Sequence[str], size: Column, limit: int) -> Iterator[DataFrame]:
