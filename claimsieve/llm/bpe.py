@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from claimsieve.llm.arrays import offsets_of
@@ -37,13 +38,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     The ids equal that library's, without truncation, padding or special tokens other than those the text spells
     out. A null or empty text has no ids. Each row is encoded on its own, whatever its ``doc_id``.
     """
-    spec = _read_spec(tokenizer_file)
-    encoder = share(docs.sparkSession, PieceEncoder(PrefixEncoder(spec).encode_pieces, works_by_piece(spec)))
-
-    def encode_batch(texts: pa.Array) -> tuple:
-        ids = encoder.value.encode(texts)
-        return ids, Texts.of(ids).lengths // TOKEN_ID.itemsize
-
+    encode_batch = _batch_encoder(docs.sparkSession, _read_spec(tokenizer_file))
     return with_fields(docs, batch_function(encode_batch, "ids binary, n_tokens long")(valid_text()))
 
 
@@ -56,6 +51,28 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_fields(rows, batch_function(lambda ids: [decoder.value.decode(ids)], "decoded string")("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add the columns of :func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    spec = _read_spec(tokenizer_file)
+    encode_batch, decoder = _batch_encoder(docs.sparkSession, spec), share(docs.sparkSession, Decoder(spec))
+
+    def both_ways(texts: pa.Array) -> tuple:
+        ids, counts = encode_batch(texts)
+        return ids, counts, decoder.value.decode(ids)
+
+    return with_fields(docs, batch_function(both_ways, "ids binary, n_tokens long, decoded string")(valid_text()))
+
+
+def _batch_encoder(spark: SparkSession, spec: dict) -> Callable[[pa.Array], tuple]:
+    encoder = share(spark, PieceEncoder(PrefixEncoder(spec).encode_pieces, works_by_piece(spec)))
+
+    def encode_batch(texts: pa.Array) -> tuple:
+        ids = encoder.value.encode(texts)
+        return ids, Texts.of(ids).lengths // TOKEN_ID.itemsize
+
+    return encode_batch
+
+
 def _read_spec(tokenizer_file: str) -> dict:
     spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     model, options = spec["model"], ("normalized", "lstrip", "rstrip", "single_word")

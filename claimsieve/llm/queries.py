@@ -48,8 +48,7 @@ def _held_out() -> Column:
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which other tokenizer builds can be compared."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    coded = bpe.decode(bpe.encode(read_documents(spark, source), tokenizer), tokenizer)
+    coded = bpe.round_trip(read_documents(spark, source), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return coded.select("doc_id", "n_tokens", *digests)
 

@@ -63,8 +63,8 @@ def test_tables_with_odd_rows(spark, tokenizer_file):
     docs = frame(spark, rows).withColumns({"ids": F.lit("own"), "_result": F.lit("own")})
     tokenizer = Tokenizer.from_file(tokenizer_file)
     result = bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file)
-    coded = result.collect()
-    assert len(coded) == len(rows)
+    coded = result.union(bpe.round_trip(docs, tokenizer_file)).collect()
+    assert len(coded) == 2 * len(rows)
     for r in coded:
         ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids
         assert (unpack(r.ids), r.n_tokens, r["_result"]) == (ids, len(ids), "own")
