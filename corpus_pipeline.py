@@ -47,8 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's packed token ids and their number, with digests of the ids and of their decoded text."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    coded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    coded = bpe.round_trip(docs, tokenizer_path(WORD_TOKENIZER))
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return coded.select("doc_id", "n_tokens", *digests, "ids")
 
