@@ -1,4 +1,4 @@
-"""Finding the fingerprints that several documents share, so that exact methods need to look only there."""
+"""Finding the fingerprints that occur more than once, so that exact methods need to look only there."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.arrays import GOLDEN, changes, mix, runs
-from claimsieve.llm.frames import DOCUMENT_KEY, map_batches, map_groups
+from claimsieve.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges, runs
+from claimsieve.llm.frames import DOCUMENT_KEY, map_batches, map_groups, store
 from claimsieve.llm.texts import Texts
 
 # A task holds the fingerprints of this much text at a time.
@@ -22,12 +23,12 @@ _ENTRY_BYTES = 24
 Fingerprinter = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
-    """Return ``doc_id`` and ``place`` of every occurrence of a fingerprint that two documents or more have.
+def repeated_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
+    """Return ``doc_id`` and ``place`` of every occurrence of a fingerprint that occurs more than once.
 
     ``fingerprinter`` gives the row in the batch, an integer place and a 64-bit hash for each occurrence.
-    ``owner_id`` and ``owner_place`` name an occurrence of the same fingerprint. An occurrence may be listed twice,
-    and one of its owners is a document with a smaller id exactly if there is one with that fingerprint.
+    ``owner_id`` and ``owner_place`` name an occurrence of the same fingerprint that is no later. An occurrence may be
+    listed twice; one of its owners, or one of theirs, is the earliest of all.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // TEXT_BYTES_PER_BUCKET + 1, texts.sparkSession.sparkContext.defaultParallelism)
@@ -36,7 +37,7 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter) -> DataF
         for batch in batches:
             batch = batch.filter(changes(*(batch[name].to_numpy() for name in DOCUMENT_KEY)))
             rows, places, hashes = fingerprinter(Texts.of(batch["text"]))
-            yield _pack(_spread_repeats(hashes, batch["doc_id"].to_numpy()[rows], places), buckets)
+            yield pack(spread_repeats(hashes, batch["doc_id"].to_numpy()[rows], places), buckets)
 
     # The sort makes a task that is run again cut the same batches, and so send the same entries.
     parcels = map_batches(texts.sortWithinPartitions(*DOCUMENT_KEY), scatter, "bucket long, entries binary")
@@ -44,44 +45,71 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter) -> DataF
     return map_groups(parcels.groupBy("bucket"), _match_bucket, schema)
 
 
+def copied_from_earlier(repeats: DataFrame) -> DataFrame:
+    """Reduce :func:`repeated_fingerprints` to the occurrences that a smaller id has too, each with such an owner."""
+    later = store(repeats.where("doc_id > owner_id or place > owner_place"))
+    copied = later.where("doc_id > owner_id")
+    echoes = later.where("doc_id = owner_id").selectExpr("doc_id", "owner_place as place", "place as echo")
+    # These rows compress so well that the size of their files would pass far too many for a broadcast.
+    echoed = copied.join(echoes.hint("merge"), ["doc_id", "place"])
+    return copied.union(echoed.select("doc_id", "echo", "owner_id", "owner_place"))
+
+
 def _find_owners(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the entries whose hash another document has too, and for each the earliest entry with that hash."""
+    """Return the entries whose hash occurs more than once, and for each the earliest entry with that hash."""
     order = np.argsort(hashes)
     begins = changes(hashes[order])
     order = order[~(begins & np.roll(begins, -1))]
     order = order[np.lexsort((places[order], doc_ids[order], hashes[order]))]
     starts, sizes = runs(changes(hashes[order]))
-    shared = np.repeat(doc_ids[order[starts]] != doc_ids[order[starts + sizes - 1]], sizes)
-    return order[shared], np.repeat(order[starts], sizes)[shared]
+    return order, np.repeat(order[starts], sizes)
 
 
-def _spread_repeats(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+def spread_repeats(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Return a batch's entries. Those that repeat within it meet under a key of their own.
 
-    Only their first document also reports under the true fingerprint. A passage that a third of all documents share
-    thus sends its bucket one entry per batch.
+    Only the earliest of them also reports under the true fingerprint. However many documents share a passage, and
+    however often each repeats it, a batch thus sends its bucket one entry.
     """
-    shared, owners = _find_owners(hashes, doc_ids, places)
+    repeated, owners = _find_owners(hashes, doc_ids, places)
     reports = np.ones(len(hashes), bool)
-    reports[shared] = doc_ids[shared] == doc_ids[owners]
-    keys = np.concatenate([hashes[reports], mix(hashes[shared] + doc_ids[owners].view(np.uint64) * GOLDEN)])
-    sent = np.concatenate([np.flatnonzero(reports), shared])
+    reports[repeated] = repeated == owners
+    keys = np.concatenate([hashes[reports], mix(hashes[repeated] + doc_ids[owners].view(np.uint64) * GOLDEN)])
+    sent = np.concatenate([np.flatnonzero(reports), repeated])
     return np.column_stack([keys.view(np.int64), doc_ids[sent], places[sent]])
 
 
-def _pack(entries: np.ndarray, buckets: int) -> tuple[np.ndarray, list[bytes]]:
+def pack(entries: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.Array]:
     """Make one parcel per bucket. Like bytes of all entries lie together, so that ids and places compress well."""
     bucket = ((entries[:, 0].view(np.uint64) >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts, sizes = runs(changes(bucket[order]))
-    raw = entries.take(order, axis=0).view(np.uint8)
-    return bucket[order[starts]], [raw[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
+    by_size = np.argsort(sizes, kind="stable")
+    starts, sizes = starts[by_size], sizes[by_size]
+    raw = entries.take(order[ranges(starts, sizes)], axis=0).ravel().view(np.uint8)
+    parcels = _transposed(Texts(raw, _ENTRY_BYTES * offsets_of(sizes)), (-1, _ENTRY_BYTES))
+    return bucket[order[starts]], parcels.to_arrow()
+
+
+def unpack(parcels: pa.Array) -> np.ndarray:
+    """Return the entries of all ``parcels``."""
+    by_size = Texts.of(parcels.take(pc.sort_indices(pc.binary_length(parcels))))
+    return _transposed(by_size, (_ENTRY_BYTES, -1)).data.reshape(-1, _ENTRY_BYTES).view(np.int64)
+
+
+def _transposed(parcels: Texts, shape: tuple[int, int]) -> Texts:
+    """Transpose each parcel as a byte matrix. A large corpus makes many tiny ones, so each size takes one step."""
+    data = np.empty_like(parcels.data)
+    for first, count in zip(*runs(changes(parcels.lengths))):
+        part = slice(parcels.offsets[first], parcels.offsets[first + count])
+        turned = parcels.data[part].reshape(count, *shape).transpose(0, 2, 1)
+        data[part].reshape(turned.shape)[:] = turned
+    return Texts(data, parcels.offsets)
 
 
 def _match_bucket(parcels: pa.Table) -> tuple:
-    planes = [np.frombuffer(parcel, np.uint8).reshape(_ENTRY_BYTES, -1) for parcel in parcels["entries"].to_pylist()]
-    hashes, doc_ids, places = np.concatenate([plane.T.copy() for plane in planes]).view(np.int64).T.copy()
-    shared, owners = _find_owners(hashes, doc_ids, places)
-    as_sent = np.argsort(shared)
-    shared, owners = shared[as_sent], owners[as_sent]
-    return doc_ids[shared], places[shared], doc_ids[owners], places[owners]
+    hashes, doc_ids, places = unpack(parcels["entries"].combine_chunks()).T.copy()
+    repeated, owners = _find_owners(hashes, doc_ids, places)
+    as_sent = np.argsort(repeated)
+    repeated, owners = repeated[as_sent], owners[as_sent]
+    return doc_ids[repeated], places[repeated], doc_ids[owners], places[owners]

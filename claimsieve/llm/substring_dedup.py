@@ -32,7 +32,7 @@ from claimsieve.llm.frames import (
     to_batch,
     with_texts,
 )
-from claimsieve.llm.repeats import shared_fingerprints
+from claimsieve.llm.repeats import copied_from_earlier, repeated_fingerprints
 from claimsieve.llm.spans import remove_units
 from claimsieve.llm.suffix_automaton import SuffixAutomaton
 from claimsieve.llm.texts import Texts
@@ -58,7 +58,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 13) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = corpus(docs)
-    requests, busiest = _route(shared_fingerprints(texts, partial(_windows, min_words)), min_words)
+    copied = copied_from_earlier(repeated_fingerprints(texts, partial(_windows, min_words)))
+    requests, busiest = _route(copied, min_words)
     passages = store(map_batches(with_texts(requests, texts), _cut_passages, _PASSAGE_SCHEMA))
 
     automata = _collect_automata(passages.where(F.col("is_reference") & F.col("shard").isin(busiest)))
@@ -74,13 +75,11 @@ def _windows(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return rows, np.arange(len(rows)) - offsets[rows], hashes
 
 
-def _route(shared: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
+def _route(copied: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
     """Return the passages to cut from each document, with their shards, and the shards that get the most visits."""
     pieces = F.expr(f"place div {WINDOWS_PER_PASSAGE} own"), F.expr(f"owner_place div {WINDOWS_PER_PASSAGE} piece")
     visits = store(
-        store(shared.where("doc_id > owner_id"))
-        .groupBy("doc_id", "owner_id", *pieces)
-        .agg(
+        copied.groupBy("doc_id", "owner_id", *pieces).agg(
             F.min("place").alias("first"),
             (F.max("place") + width).alias("end"),
             F.min("owner_place").alias("owner_first"),

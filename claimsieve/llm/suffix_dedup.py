@@ -4,7 +4,7 @@ Shuffling every suffix would move fifty times the corpus. Instead each suffix's
 the stretch in them with the least hash. Equal suffixes elect equal anchors, and neighbours mostly the same one, so
 they travel as one bundle that is led by the anchor's bytes.
 
-1. Bundles whose anchor no other document has are left out, since none of their suffixes can repeat.
+1. Bundles whose anchor occurs nowhere else are left out, since none of their suffixes can repeat.
 2. Splitters from a sample range-partition the rest by their leading bytes, and a frequent lead further by document.
 3. Each bucket sorts its bundles by multikey quicksort, then the single suffixes of those that differ under one lead.
 4. Suffixes under a bucket's first or last lead are compared across the boundaries.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import changes, doubling_steps, flatten, ranges, row_numbers, runs, window_hashes
 from claimsieve.llm.frames import corpus, map_batches, store, with_texts
-from claimsieve.llm.repeats import shared_fingerprints
+from claimsieve.llm.repeats import repeated_fingerprints
 from claimsieve.llm.spans import remove_bytes
 from claimsieve.llm.texts import Texts, Words
 
@@ -46,7 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts, bundler = corpus(docs), Bundler(min_bytes)
-    shared = store(shared_fingerprints(texts, bundler.anchors).select("doc_id", "place"))
+    shared = store(repeated_fingerprints(texts, bundler.anchors).select("doc_id", "place"))
     # Stored, because drawing the splitters reads its input a second time.
     suspects = store(with_texts(shared.groupBy("doc_id").agg(F.collect_set("place").alias("places")), texts))
     bundles = map_batches(suspects, bundler.cut, "lead binary, around binary, doc_id long, variant int, anchor int")
