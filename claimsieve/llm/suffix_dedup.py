@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import changes, doubling_steps, flatten, ranges, row_numbers, runs, window_hashes
-from claimsieve.llm.frames import corpus, map_batches, store, with_texts
+from claimsieve.llm.frames import DOCUMENT_KEY, corpus, map_batches, store, with_texts
 from claimsieve.llm.repeats import repeated_fingerprints
 from claimsieve.llm.spans import remove_bytes
 from claimsieve.llm.texts import Texts, Words
@@ -52,11 +52,20 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     bundles = map_batches(suspects, bundler.cut, "lead binary, around binary, doc_id long, variant int, anchor int")
     buckets = bundles.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead")
     found = store(map_batches(buckets, bundler.compare, "doc_id long, variant int, start int, end int, suffix binary"))
+    across = _across_boundaries(found.where("suffix is not null")).withColumn("end", F.col("start") + min_bytes)
+    return remove_bytes(docs, found.where("suffix is null").drop("suffix").union(across))
 
-    on_boundary = found.where("suffix is not null")
-    earliest = on_boundary.groupBy("suffix").agg(F.min("doc_id").alias("first_id"))
-    across = on_boundary.join(earliest, "suffix").where("doc_id > first_id").select(found.columns)
-    return remove_bytes(docs, found.where("suffix is null").union(across))
+
+def _across_boundaries(suffixes: DataFrame) -> DataFrame:
+    """Return the document key and ``start`` of each suffix that another bucket has from a smaller id.
+
+    A bucket passes a suffix on for its earliest document only. With that document's repeats gathered in one row,
+    the most frequent suffix has a row per bucket, and Spark can split even those since the other side is stored.
+    """
+    gathered = store(suffixes.groupBy("suffix", *DOCUMENT_KEY).agg(F.collect_list("start").alias("starts")))
+    earliest = store(gathered.groupBy("suffix").agg(F.min("doc_id").alias("first_id")))
+    later = gathered.join(earliest, "suffix").where("doc_id > first_id")
+    return later.select(*DOCUMENT_KEY, F.explode("starts").alias("start"))
 
 
 def multikey_quicksort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
