@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsieve.operators.ordering import running_totals
-from claimsieve.session import default_settings, materialize, materialize_with_total
+from claimsieve.session import default_settings, materialize, materialize_with_total, releasing_scratch
+from claimsieve.sources import files
 
 # A task's arrays take tens of times the text they describe, so batches are kept far below Spark's default.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -125,6 +127,22 @@ def store_with_total(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int
         return materialize_with_total(rows, aggregate)
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the table that a call has finished in ``folder``, computing and writing it first if there is none.
+
+    Each attempt writes to a new subfolder, and the file ``_FINISHED`` names the one that came to its end. The steps
+    that ``compute`` stores on its way are removed once its result is written.
+    """
+    marker = f"{folder}/_FINISHED"
+    if not files.exists(spark, marker):
+        with releasing_scratch(spark):
+            rows, attempt = compute(), uuid.uuid4().hex
+            with default_settings(spark, _WHILE_STORING):
+                rows.write.parquet(f"{folder}/{attempt}")
+            files.create_text(spark, marker, attempt)
+    return spark.read.parquet(f"{folder}/{files.read_text(spark, marker)}")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join ``rows`` to an aggregate by an integer ``key`` that may be hot.
 

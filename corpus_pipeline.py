@@ -7,6 +7,8 @@ copy, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm import bpe, language
 from claimsieve.llm.decontamination import find_leaks
-from claimsieve.llm.frames import keep_rows, store
+from claimsieve.llm.frames import keep_rows, store_once
 from claimsieve.llm.line_dedup import remove_repeated_lines
 from claimsieve.llm.minhash import near_duplicates
 from claimsieve.llm.pieces import tokenizer_path
 from claimsieve.llm.queries import WORD_TOKENIZER, read_benchmark, read_documents
+from claimsieve.session import build_session, output_folder
+from claimsieve.sources import files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +65,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read from there."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table, and return the result of the last.
+
+    Each result is written as Parquet under the stage's name in ``output_dir``, by default a new place in the shared
+    folder, and the next stage reads it from there. Given the same ``output_dir`` after a stop, the run goes on with
+    the first unfinished stage. Finished ones are never redone, so changed documents need a new folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), output_folder(spark, output_dir)
+    origin = f"{folder}/_SOURCE"
+    if not files.exists(spark, origin):
+        files.create_text(spark, origin, sf_dir)
+    if (source := files.read_text(spark, origin)) != sf_dir:
+        raise ValueError(f"{folder} holds the results of another source: {source}")
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean and deduplicate documents, and encode them as token ids.")
+    parser.add_argument("--source", required=True, help="folder of the input tables, or catalog:DATABASE")
+    parser.add_argument("--output", required=True, help="folder of the stages' results; pass it again to resume")
+    args = parser.parse_args(argv)
+    totals = run(build_session(), args.source, args.output).agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{totals[0]} documents, {totals[1] or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()

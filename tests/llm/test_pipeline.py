@@ -10,9 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from claimsieve.llm.frames import store
+from claimsieve.llm.frames import store, store_once
 from claimsieve.llm.pieces import tokenizer_path
 from claimsieve.llm.queries import WORD_TOKENIZER
+from claimsieve.sources import files
 from tests.llm.corpora import edited, prose, unpack
 
 # Columns that are named like the operators' results and helpers.
@@ -27,7 +28,7 @@ SCHEMA = pa.schema(
 def run(spark, tmp_path, monkeypatch):
     """Run the pipeline on rows of id, text and language, and return the result of every stage."""
     results = []
-    monkeypatch.setattr(corpus_pipeline, "store", lambda rows: results.append(store(rows)) or results[-1])
+    monkeypatch.setattr(corpus_pipeline, "store_once", lambda *args: results.append(store_once(*args)) or results[-1])
 
     def run_pipeline(rows, item):
         docs = [dict(zip(SCHEMA.names, row)) | dict.fromkeys(CLASHING, "own") for row in rows]
@@ -64,3 +65,30 @@ def test_every_stage_takes_effect(run):
 
 def test_no_rows(run):
     assert run([], "one two three four five") == [[]] * 5
+
+
+def test_a_stopped_run_goes_on_with_its_unfinished_stage_and_releases_its_steps(spark, tmp_path, monkeypatch, capsys):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "bb", "ccc"]}), tmp_path / "documents.parquet")
+    source, output = str(tmp_path), str(tmp_path / "output")
+    steps, counts = [], iter(["int(raise_error('stopped on purpose'))", "length(text)"])
+
+    def drop_first(spark, docs, sf_dir):
+        steps.append(store(docs.where("doc_id > 1")))
+        return steps[-1]
+
+    def count(spark, docs, sf_dir):
+        return docs.selectExpr("doc_id", f"{next(counts)} as n_tokens")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first), ("count", count)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, source, output)
+    assert sorted(corpus_pipeline.run(spark, source, output).collect()) == [(2, 2), (3, 3)]
+    corpus_pipeline.main(["--source", source, "--output", output])
+    assert capsys.readouterr().out.endswith("2 documents, 5 tokens\n")
+
+    (step,) = steps
+    assert [files.exists(spark, path) for path in step.inputFiles()] == [False]
+    (other := tmp_path / "other").mkdir()
+    pq.write_table(pa.table({"doc_id": [4], "text": ["d"]}), other / "documents.parquet")
+    with pytest.raises(ValueError, match="another source"):
+        corpus_pipeline.run(spark, str(other), output)
