@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions import verdicts
 from claimsieve.functions.values import register_sql_functions
 from claimsieve.operators.checks import BatchCheck, Check, LineCheck, QueryCheck
-from claimsieve.operators.joins import join_lookup, prune
+from claimsieve.operators.joins import distinct_rows, join_measured, measure, prune
 from claimsieve.operators.reshape import stack, union_all
 from claimsieve.sources.schemas import BATCH_KEY, DETAIL_COLUMNS, THRESHOLD
 
@@ -129,8 +129,11 @@ def failing_lines(
     """
     names = [check.name for check in checks if isinstance(check, LineCheck)]
     failed = results.where((F.col("result_status") == verdicts.FAIL) & F.col("test_name").isin(names))
-    failures = line_failures(prune(lines, failed, BATCH_KEY), checks, [*BATCH_KEY, *columns])
-    logged = join_lookup(failures, failed, [*BATCH_KEY, "test_name"], "left_semi")
+    tests, small = measure(distinct_rows(failed.select(*BATCH_KEY, "test_name")))
+    # The failed batches take no more room than their failed tests, so one count serves both joins.
+    suspects = join_measured(lines, distinct_rows(tests.select(*BATCH_KEY)), small, BATCH_KEY, "left_semi")
+    failures = line_failures(suspects, checks, [*BATCH_KEY, *columns])
+    logged = join_measured(failures, tests, small, tests.columns, "left_semi")
     return logged.select(*BATCH_KEY, "test_category", "test_name", *columns)
 
 
