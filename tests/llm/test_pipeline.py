@@ -14,7 +14,7 @@ from claimsieve.llm.frames import store, store_once
 from claimsieve.llm.pieces import tokenizer_path
 from claimsieve.llm.queries import WORD_TOKENIZER
 from claimsieve.sources import files
-from tests.llm.corpora import edited, prose, unpack
+from tests.llm.corpora import edited, frame, prose, unpack
 
 # Columns that are named like the operators' results and helpers.
 CLASHING = ["rejected", "score", "n_removed", "kept", "contaminated", "ids", "variant", "_row", "_result"]
@@ -67,6 +67,15 @@ def test_no_rows(run):
     assert run([], "one two three four five") == [[]] * 5
 
 
+def test_dropping_repeated_lines_takes_one_python_worker_per_task(spark, capsys):
+    header = "a line that is long enough to count"
+    docs = frame(spark, [(1, header), (2, header), (3, f"{header}\nits own"), (4, None)])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(kept.collect()) == [(1, header), (3, "its own"), (4, "")]
+
+
 def test_a_stopped_run_goes_on_with_its_unfinished_stage_and_releases_its_steps(spark, tmp_path, monkeypatch, capsys):
     pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "bb", "ccc"]}), tmp_path / "documents.parquet")
     source, output = str(tmp_path), str(tmp_path / "output")
